@@ -1,8 +1,8 @@
 """Plain SQL statements of what the plans return, for checking them against another engine.
 
 Each file in ``sql/`` is named after its plan and is written for DuckDB, over views named after the tables.
-The statements favour being obviously right over being fast. A first line ``-- uses: a, b`` makes the files
-of those names in ``sql/shared/`` available as common table expressions.
+The statements favour being obviously right over being fast. A first line ``-- uses: a, b as c`` makes the
+files of those names in ``sql/shared/`` available as common table expressions, the second under another name.
 """
 
 from importlib.resources import files
@@ -29,7 +29,8 @@ def _shared_parts(statement: str) -> dict[str, str]:
     first_line = statement.partition("\n")[0]
     parts: dict[str, str] = {}
     if first_line.startswith(_USES):
-        for name in first_line.removeprefix(_USES).replace(",", " ").split():
+        for use in first_line.removeprefix(_USES).split(","):
+            name, _, alias = use.strip().partition(" as ")
             part = (files(__package__) / "sql" / "shared" / f"{name}.sql").read_text("utf-8")
-            parts |= _shared_parts(part) | {name: part}
+            parts |= _shared_parts(part) | {alias or name: part}
     return parts
