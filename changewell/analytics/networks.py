@@ -7,36 +7,57 @@ from changewell.functions.changes import PAGE, has_editor, has_type, is_human, i
 from changewell.functions.json_values import EVENT, parse_json_strictly
 from changewell.layouts import EVENT_IDENTITY
 from changewell.operators.graph import connected_components, follow_to_root, page_rank
-from changewell.operators.ordered import OrderedRows
+from changewell.operators.ordered import PLACE, OrderedRows
 from changewell.scratch import checkpointed, written
 
 
 def revision_roots(changes: DataFrame) -> DataFrame:
     """For each revision, the oldest one that stored history leads back to, and in how many steps.
 
-    A revision's parent is the smallest earlier revision that its rows name and that is itself stored.
+    A revision's parent is the smallest earlier revision that its rows name and that is itself stored. Nearly
+    always that is the page's previous revision, so one sort folds histories into runs, however long they are.
+    Only the few links from one run into another are then followed as a graph.
     """
+    revision = EVENT["revision"]
     claims = checkpointed(
         parse_json_strictly(changes, "raw_json")
-        .select("wiki", EVENT["revision"]["new"].integer().alias("id"), EVENT["revision"]["old"].integer().alias("old"))
+        .select("wiki", "title", revision["new"].integer().alias("id"), revision["old"].integer().alias("old"))
         .where(F.col("id").isNotNull())
-        .distinct()
+        .select("wiki", "id", F.hash("title").alias("page"), F.when(F.col("old") < F.col("id"), F.col("old")).alias("old"))
     )
-    node = F.struct("wiki", "id").alias("node")
-    revisions = checkpointed(claims.select("wiki", "id").distinct())
-    parents = (
-        claims.where("old < id")
-        .join(revisions.toDF("wiki", "old"), ["wiki", "old"], "left_semi")
-        .unionByName(revisions, allowMissingColumns=True)
-        .groupBy("wiki", "id")
-        .agg(F.min("old").alias("old"))
+    revisions = checkpointed(_fold_into_runs(claims))
+    run_starts = revisions.where("depth_in_run = 0")
+    parents = revisions.select("wiki", F.col("id").alias("old"), "run", "depth_in_run")
+    links = (
+        claims.join(run_starts, ["wiki", "id"], "left_semi")
+        .join(parents, ["wiki", "old"])
+        .groupBy(F.struct("wiki", F.col("id").alias("run")).alias("node"))
+        .agg(F.min_by(F.struct("wiki", "run"), "old").alias("parent"), (F.min_by("depth_in_run", "old") + 1).alias("steps"))
     )
-    parent = F.when(F.col("old").isNotNull(), F.struct("wiki", F.col("old").alias("id"))).alias("parent")
-    return follow_to_root(written(parents.select(node, parent))).select(
-        "node.wiki",
-        F.col("node.id").alias("revision_id"),
-        F.col("root.id").alias("root_revision"),
-        F.col("depth").alias("chain_depth"),
+    run_roots = follow_to_root(written(links)).select("node.*", F.col("root.run").alias("root"), "steps")
+    return revisions.join(run_roots, ["wiki", "run"], "left").select(
+        "wiki",
+        F.col("id").alias("revision_id"),
+        F.coalesce("root", "run").alias("root_revision"),
+        (F.col("depth_in_run") + F.zeroifnull("steps")).alias("chain_depth"),
+    )
+
+
+def _fold_into_runs(claims: DataFrame) -> DataFrame:
+    """Each revision once, with the first revision of its ``run`` and its ``depth_in_run``.
+
+    In a run, each revision's parent is the one before. Pages only serve to bring such revisions together, and
+    a run may end anywhere, so neither a wrong title nor the end of a slice can change the final result.
+    """
+    revisions = claims.groupBy("wiki", "id").agg(F.min("page").alias("page"), F.min("old").alias("old"))
+    history = OrderedRows.of(revisions, ["page", "wiki"], ["id"])
+    starts_run = ~F.coalesce(F.lag("id").over(history.slice_window) == F.col("old"), F.lit(False))
+    latest_start = F.last("start", ignorenulls=True).over(history.slice_window)
+    return (
+        history.with_slice_columns({"start": F.when(starts_run, F.struct("id", PLACE))})
+        .with_slice_columns({"start": latest_start})
+        .with_column("depth_in_run", F.col(PLACE) - F.col("start")[PLACE])
+        .rows.select("wiki", "id", F.col("start.id").alias("run"), "depth_in_run")
     )
 
 
@@ -59,15 +80,16 @@ def final_titles(changes: DataFrame) -> DataFrame:
     successors = (
         OrderedRows.of(moves.select(*EVENT_IDENTITY, "node", F.inline(visits)), PAGE, backwards)
         .with_last_known("parent", F.when(F.col("departs"), F.col("node")))
-        .rows.where(~F.col("departs"))
-        .select("node", "parent")
+        .rows.where("NOT departs AND parent IS NOT NULL")
+        .select("node", "parent", F.lit(1).alias("steps"))
     )
-    last_moves = moves.select(F.col("node").alias("root"), F.col("target").alias("final_title"))
-    return (
-        follow_to_root(written(successors))
-        .join(last_moves, "root")
-        .join(moves, "node")
-        .select(*EVENT_IDENTITY, "title", "final_title", (F.col("depth") + 1).alias("moves"))
+    last_moves = moves.select(F.col("node").alias("root"), F.col("target").alias("last_target"))
+    moved_on = follow_to_root(written(successors)).join(last_moves, "root")
+    return moves.join(moved_on, "node", "left").select(
+        *EVENT_IDENTITY,
+        "title",
+        F.coalesce("last_target", "target").alias("final_title"),
+        (F.zeroifnull("steps") + 1).alias("moves"),
     )
 
 

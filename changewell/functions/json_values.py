@@ -15,11 +15,8 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 # How Spark spells the values other than null and "" that count as false: false, zero and empty containers.
 _FALSY_SPELLINGS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_A_NUMBER = rf'(?:[^"\d-]++|{_STRING_LITERAL})*+'
-_NEXT_NUMBER = rf"\G({_UP_TO_A_NUMBER})([\d-][\d.eE+-]*+)"
-_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,37}+)(?![\d.eE])"
-_ONLY_PLAIN_INTEGERS = rf"\A{_UP_TO_A_NUMBER}(?:{_PLAIN_INTEGER}{_UP_TO_A_NUMBER})*+\z"
+# Everything up to the next number, with string literals skipped whole, and then that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -102,14 +99,18 @@ EVENT = JsonValue("$[0]")
 
 
 def canonical_json(text: Column) -> Column:
-    """Valid JSON text made compact, with keys sorted at every depth and only the escapes that are needed.
+    """The parsed event as compact JSON, with keys sorted at every depth and only the escapes that are needed.
 
-    Numbers stay as written. Spark would respell some (``1.0``, ``-0``, more than 38 digits), so in the few
-    events that hold anything but plain integers, numbers make the trip as tagged strings.
+    Numbers stay as written in ``text``, the event's source. Spark would respell some, such as ``1.0``, so in
+    the few events that may hold more than 64-bit integers, numbers make the trip as tagged strings.
     """
+    types = F.array(F.schema_of_variant(EVENT.cast("variant")))
+    may_be_respelt = F.exists(types, lambda t: t.contains("DECIMAL") | t.contains("DOUBLE") | t.contains("VARIANT"))
+
     tag = F.concat(F.lit("number"), F.hex(F.xxhash64(text)), F.lit(":"))
     tagged = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), tag, F.lit('$2"')))
     tagged_number = F.concat(F.lit('"'), tag, F.lit('([^"]*)"'))
-    with_numbers_as_written = F.regexp_replace(F.to_json(F.try_parse_json(tagged)), tagged_number, F.lit("$1"))
-    direct = F.to_json(F.try_parse_json(text))
-    return F.when(text.rlike(_ONLY_PLAIN_INTEGERS), direct).otherwise(with_numbers_as_written)
+    as_written = F.regexp_replace(F.to_json(F.try_parse_json(tagged)), tagged_number, F.lit("$1"))
+
+    # The map has the variant's sorted keys, and Spark writes it out a third faster than the variant itself.
+    return F.when(may_be_respelt, as_written).otherwise(F.to_json(EVENT.cast("map<string, variant>")))

@@ -7,22 +7,28 @@ FRAME_POSITION = ("capture_id", "frame_no")
 
 
 def split_frames(captures: DataFrame) -> DataFrame:
-    """One row per frame that has a ``data:`` line, with its number in the capture, its id and its payload.
+    """One row per frame that has a ``data:`` line, with its number in the capture and its text.
 
-    Lines end at CRLF, LF or CR. An empty line or the end of the body closes a frame, so a frame cut off by
-    a lost connection still appears. Several ``data:`` lines are joined with LF.
+    Lines end at CRLF, LF or CR and nowhere else. An empty line or the end of the body closes a frame, so a
+    frame cut off by a lost connection still appears.
     """
     line_feed = F.lit("\n")
     body = F.replace(F.replace("body", F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
     frames = F.filter(F.split(body, "\n\n"), lambda text: text.startswith("data:") | text.contains("\ndata:"))
-    return captures.select("capture_id", F.posexplode(frames).alias("place", "frame")).select(
-        "capture_id",
-        (F.col("place") + 1).alias("frame_no"),
+    numbered = captures.select("capture_id", F.posexplode(frames).alias("place", "frame"))
+    return numbered.select("capture_id", (F.col("place") + 1).alias("frame_no"), "frame")
+
+
+def extract_payloads(frames: DataFrame) -> DataFrame:
+    """Replace each frame's text by ``frame_id``, its last ``id:`` value, and its ``data:`` lines joined by LF."""
+    return frames.select(
+        *FRAME_POSITION,
         F.try_element_at(_line_values("id"), F.lit(-1)).alias("frame_id"),
         F.array_join(_line_values("data"), "\n").alias("payload"),
     )
 
 
 def _line_values(field: str) -> Column:
-    # The flag "d" makes LF the only line end, so U+2028 inside a payload doesn't cut it short.
-    return F.regexp_extract_all("frame", F.lit(rf"(?md)^{field}: ?(.*)"), 1)
+    """What follows the colon, less one space, in each of the frame's lines for this field."""
+    lines = F.filter(F.split("frame", "\n"), lambda line: line.startswith(f"{field}:"))
+    return F.transform(lines, lambda line: F.regexp_replace(line, rf"\A{field}: ?", ""))

@@ -4,8 +4,6 @@ Nodes may be of any orderable type, structs included. Hubs are handled in two wa
 before their shuffle, and joins read saved tables on both sides, which lets Spark split a skewed key.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,51 +13,52 @@ from changewell.scratch import checkpointed, written
 _JUMPS_PER_PASS = 3
 
 
-def follow_to_root(forest: DataFrame) -> DataFrame:
-    """For rows ``(node, parent)``, the ``root`` that each node's parents lead to and its ``depth`` in steps.
+def follow_to_root(links: DataFrame) -> DataFrame:
+    """For saved rows ``(node, parent, steps)``, the ``root`` that each node leads to and the ``steps`` to it.
 
-    Every parent must be a node, a root's parent is null, and there must be no cycle. Each node repeatedly
-    jumps to where its target has got to, so the passes grow with the logarithm of the longest chain.
+    A root is a parent that has no row of its own. A node may have only one row, and there must be no cycle.
+    Each node repeatedly jumps to where its target has got to, so the passes grow with the logarithm of the
+    longest chain.
     """
-    is_root = F.col("parent").isNull()
-    unsettled = forest.select(
-        "node",
-        F.coalesce("parent", "node").alias("root"),
-        (~is_root).cast("bigint").alias("depth"),
-        is_root.alias("settled"),
-    )
-    settled = []
-    while True:
-        everyone = reduce(DataFrame.unionByName, settled, unsettled)
-        walking = unsettled.where(~F.col("settled"))
-        if walking.isEmpty():
-            return everyone.drop("settled")
-        settled.append(unsettled.where("settled"))
-        ahead = everyone.select(F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("ahead"))
+    settled = F.col("settled")
+    walking = links.select("node", F.col("parent").alias("root"), F.col("steps").cast("bigint"))
+    walking = walking.withColumn("settled", F.lit(False))
+    arrived = walking.limit(0)
+    while not walking.isEmpty():
+        position = F.struct("root", "steps", "settled").alias("ahead")
+        positions = arrived.unionByName(walking).select(F.col("node").alias("target"), position)
         for _ in range(_JUMPS_PER_PASS):
-            walking = walking.join(ahead, "root").select(
-                "node", "ahead.root", (F.col("depth") + F.col("ahead.depth")).alias("depth"), "ahead.settled"
+            # Settled nodes look up themselves. Looking up their root would pile a whole tree on one task.
+            aimed = walking.withColumn("target", F.when(settled, F.col("node")).otherwise(F.col("root")))
+            stays = settled | F.col("ahead").isNull()
+            walking = aimed.join(positions, "target", "left").select(
+                "node",
+                F.when(stays, F.col("root")).otherwise(F.col("ahead.root")).alias("root"),
+                (F.col("steps") + F.when(stays, 0).otherwise(F.col("ahead.steps"))).alias("steps"),
+                (stays | F.col("ahead.settled")).alias("settled"),
             )
-        unsettled = written(walking)
+        walked = written(walking)
+        arrived, walking = arrived.unionByName(walked.where(settled)), walked.where(~settled)
+    return arrived.drop("settled")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)``, each linked ``node`` with the smallest node of its ``component``.
+    """For undirected edges ``(a, b)``, each ``node`` with the smallest node of its ``component``.
 
-    In each pass every node attaches to its smallest neighbour, the resulting trees shrink to their roots,
-    and only the edges between trees go on. The number of nodes at least halves every two passes.
+    The smallest nodes themselves get no row. In each pass every node attaches to its smallest neighbour, the
+    resulting trees shrink to their roots, and only the edges between trees go on. The number of nodes at
+    least halves every two passes.
     """
     remaining = written(_distinct_edges(edges))
-    merges = remaining.select(F.col("b").alias("node"), F.col("a").alias("root")).limit(0)
+    merges = _smallest_neighbours(remaining).limit(0)
     while not remaining.isEmpty():
-        hooks = remaining.select(F.col("b").alias("node"), F.col("a").alias("parent"))
-        roots = follow_to_root(written(_as_forest(hooks))).select("node", "root")
-        merges = merges.unionByName(roots.where(F.col("node") != F.col("root")))
+        roots = follow_to_root(written(_smallest_neighbours(remaining)))
+        merges = merges.unionByName(roots.withColumnRenamed("root", "parent"))
         for end in ("a", "b"):
-            remaining = remaining.join(roots.toDF(end, "root"), end).drop(end).withColumnRenamed("root", end)
+            renamed = remaining.join(roots.select(F.col("node").alias(end), "root"), end, "left")
+            remaining = renamed.withColumn(end, F.coalesce("root", end)).drop("root")
         remaining = written(_distinct_edges(remaining))
-    components = follow_to_root(written(_as_forest(merges.withColumnRenamed("root", "parent"))))
-    return components.select("node", F.col("root").alias("component"))
+    return follow_to_root(merges).select("node", F.col("root").alias("component"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -68,11 +67,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _as_forest(hooks: DataFrame) -> DataFrame:
-    """One row for every node that ``(node, parent)`` rows mention, with its smallest parent if it has any."""
-    parents = hooks.select(F.col("parent").alias("node"))
-    mentioned = hooks.unionByName(parents, allowMissingColumns=True)
-    return mentioned.groupBy("node").agg(F.min("parent").alias("parent"))
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"), F.lit(1).alias("steps"))
 
 
 def page_rank(

@@ -5,29 +5,35 @@ table. The operators here cut long groups into pieces and pass on only what the
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changewell.scratch import checkpointed
 
-# A number that is unique to each row and rises with the order.
+# A number that is unique to each row. It rises with the order, by exactly 1 within a slice.
 PLACE = "_place"
+
 _SLICE = "_slice"
-_CARRY = "_carry"
+
+# monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
+_PLACES_PER_SLICE = 2**33
 
 
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows sorted within groups and cut into slices of about equal size, wherever the groups end.
 
-    A window function runs within each slice. Only the last group of a slice can continue in the next, so
-    one summary row per slice is enough to correct the results.
+    A window function runs within each slice. Only the first group of a slice can have begun in an earlier
+    one, so one carried summary per slice is enough to correct the results.
     """
 
-    sliced: DataFrame
-    keys: tuple[str, ...]
+    _sliced: DataFrame
+    _keys: tuple[str, ...]
+    _slices: int
+    _first_groups: DataFrame
+    _one_slice_per_task: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Iterable[str], order: Iterable[Column | str]) -> "OrderedRows":
@@ -39,79 +45,102 @@ class OrderedRows:
         """
         keys = tuple(keys)
         sort = [*keys, *order]
-        ranged = rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
         tags = {_SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
-        return cls(checkpointed(ranged.withColumns(tags)), keys)
+        sliced = checkpointed(rows.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumns(tags))
+        first_rows = sliced.where(F.col(PLACE) == F.col(_SLICE).cast("bigint") * _PLACES_PER_SLICE)
+        first_groups = first_rows.select(F.col(_SLICE).alias("_into"), _group(keys).alias("_group"))
+        return cls(sliced, keys, sliced.rdd.getNumPartitions(), first_groups)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, PLACE)
+        return self._sliced.drop(_SLICE, PLACE)
 
     def with_column(self, name: str, value: Column) -> "OrderedRows":
-        return OrderedRows(self.sliced.withColumn(name, value), self.keys)
+        return replace(self, _sliced=self._sliced.withColumn(name, value))
 
     def with_previous(self, name: str, value: Column) -> "OrderedRows":
         """Add ``value`` as it is in the group's row before; null in its first row."""
-        window = self._within_slice()
-        previous = F.when(F.row_number().over(window) == 1, F.col(_CARRY)[name])
-        return self._with_carry(
-            {name: previous.otherwise(F.lag(value).over(window))},
-            summaries={name: F.max_by(value, PLACE)},
+        is_first = F.row_number().over(self.slice_window) == 1
+        return self._scan(
+            {name: (F.lag(value).over(self.slice_window), F.max_by(value, PLACE))},
             combine=F.last,
+            correct=lambda local, carried: F.when(is_first, carried).otherwise(local),
         )
 
     def with_last_known(self, name: str, value: Column) -> "OrderedRows":
         """Add the latest non-null ``value`` in the group up to and including this row."""
-        known = F.last(value, ignorenulls=True).over(self._so_far())
-        return self._with_carry(
-            {name: F.coalesce(known, F.col(_CARRY)[name])},
-            summaries={name: F.max_by(value, F.when(value.isNotNull(), F.col(PLACE)))},
+        in_slice = F.last(value, ignorenulls=True).over(self._so_far)
+        return self._scan(
+            {name: (in_slice, F.max_by(value, F.when(value.isNotNull(), F.col(PLACE))))},
             combine=lambda summary: F.last(summary, ignorenulls=True),
+            correct=F.coalesce,
         )
 
     def with_running_sums(self, **values: Column) -> "OrderedRows":
         """Add the sum of each non-null value over the group's rows up to and including this one."""
-        sums = {name: F.sum(value) for name, value in values.items()}
-        window = self._so_far()
-        return self._with_carry(
-            {name: total.over(window) + F.zeroifnull(F.col(_CARRY)[name]) for name, total in sums.items()},
-            summaries=sums,
+        return self._scan(
+            {name: (F.sum(value).over(self._so_far), F.sum(value)) for name, value in values.items()},
             combine=F.sum,
+            correct=lambda local, carried: local + F.zeroifnull(carried),
         )
 
     def with_row_number(self, name: str) -> "OrderedRows":
         return self.with_running_sums(**{name: F.lit(1)})
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(PLACE)
+    @property
+    def slice_window(self) -> WindowSpec:
+        """The ordered part of a group that lies in one slice. Use it with :meth:`with_slice_columns`."""
+        return Window.partitionBy(_SLICE, *self._keys).orderBy(PLACE)
+
+    def with_slice_columns(self, columns: Mapping[str, Column]) -> "OrderedRows":
+        """Add window functions over :attr:`slice_window`, for work that may start afresh in every slice."""
+        sliced = self._sliced
+        if not self._one_slice_per_task:
+            # Hashing could send all slices of a hot group to the same task.
+            tasks = max(self._slices, sliced.sparkSession.sparkContext.defaultParallelism)
+            sliced = sliced.repartitionById(tasks, _SLICE)
+        return replace(self, _sliced=sliced.withColumns(dict(columns)), _one_slice_per_task=True)
 
+    @property
     def _so_far(self) -> WindowSpec:
-        return self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self.slice_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def _with_carry(
+    def _scan(
         self,
-        results: Mapping[str, Column],
-        summaries: Mapping[str, Column],
+        columns: Mapping[str, tuple[Column, Column]],
         combine: Callable[[Column], Column],
+        correct: Callable[[Column, Column], Column],
     ) -> "OrderedRows":
-        """Add ``results``, which may read the group's ``summaries`` of earlier slices, merged by ``combine``."""
-        # The constant lets a struct stand for the one group that there is without keys.
-        group = F.struct(F.lit(True).alias("_all"), *self.keys)
-        pieces = self.sliced.groupBy(_SLICE, *self.keys).agg(
-            F.max(PLACE).alias("_end"),
-            F.struct(*(summary.alias(name) for name, summary in summaries.items())).alias("_summary"),
+        """Add columns that depend on all earlier rows of the group.
+
+        Args:
+            columns: For each name, its value within the slice, and the aggregate that sums up a slice's rows.
+            combine: The window aggregate that merges the summaries of a group's earlier slices.
+            correct: Gives the final value from the one within the slice and the merged summary, if any.
+        """
+        if self._slices <= 1:
+            return self.with_slice_columns({name: local for name, (local, _) in columns.items()})
+
+        # Both broadcasts hold at most one row per slice. Each slice bound is a row, so no slice is skipped.
+        same_group = _group(self._keys) == F.col("_group")
+        earlier = Window.partitionBy("_group").orderBy("_into")
+        carries = (
+            self._sliced.join(F.broadcast(self._first_groups), (F.col(_SLICE) + 1 == F.col("_into")) & same_group)
+            .groupBy("_into", "_group")
+            .agg(*(summary.alias(name) for name, (_, summary) in columns.items()))
+            .withColumn("_carry", F.struct(*(combine(F.col(name)).over(earlier).alias(name) for name in columns)))
+            .drop(*columns)
         )
-        last_pieces = pieces.groupBy(_SLICE).agg(
-            F.max_by(group, "_end").alias("_group"), F.max_by("_summary", "_end").alias("_summary")
+        carried = self._sliced.join(F.broadcast(carries), (F.col(_SLICE) == F.col("_into")) & same_group, "left")
+        corrected = replace(self, _sliced=carried.drop("_into", "_group")).with_slice_columns(
+            {name: correct(local, F.col("_carry")[name]) for name, (local, _) in columns.items()}
         )
-        earlier = Window.partitionBy("_group").orderBy(_SLICE)
-        carried = [combine(F.col("_summary")[name]).over(earlier).alias(name) for name in summaries]
-        # Every slice bound is one of the rows, so no slice between two others is empty.
-        carries = last_pieces.select((F.col(_SLICE) + 1).alias("_into"), "_group", F.struct(*carried).alias(_CARRY))
-        continues = (F.col(_SLICE) == F.col("_into")) & (group == F.col("_group"))
-        # At most one carry per shuffle partition, whatever the size of the data.
-        joined = self.sliced.join(F.broadcast(carries), continues, "left")
-        return OrderedRows(joined.withColumns(dict(results)).drop("_into", "_group", _CARRY), self.keys)
+        return replace(corrected, _sliced=corrected._sliced.drop("_carry"))
+
+
+def _group(keys: Iterable[str]) -> Column:
+    """The keys as one value. Nulls in it compare as equal, and the constant lets it stand for no keys too."""
+    return F.struct(F.lit(True).alias("_all"), *keys)
 
 
 def with_trailing_sum(

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewell.layouts import FEED_CAPTURES, Layout
-from changewell.operators.frames import FRAME_POSITION, split_frames
-from changewell.sources.store import Store, spread
+from changewell.operators.frames import FRAME_POSITION, extract_payloads, split_frames
+from changewell.sources.store import Store, spreader
 
 _TEXT_FILES = Layout("text_files", {"value": "string"})
 
 
 def read_frames(spark: SparkSession, feed: Store) -> DataFrame:
     """The frames of all captures."""
-    captures = _captures(spark, feed, Store.read)
-    return spread(split_frames(captures), captures, *FRAME_POSITION)
+    return _frames(spark, feed, _captures(spark, feed, Store.read))
 
 
 def stream_frames(spark: SparkSession, feed: Store) -> DataFrame:
     """The frames of the captures as they arrive."""
-    frames = split_frames(_captures(spark, feed, Store.stream))
-    return spread(frames, _captures(spark, feed, Store.read), *FRAME_POSITION)
+    return _frames(spark, feed, _captures(spark, feed, Store.stream))
+
+
+def _frames(spark: SparkSession, feed: Store, captures: DataFrame) -> DataFrame:
+    spread = spreader(_captures(spark, feed, Store.read))
+    frames = split_frames(spread(captures, ["capture_id"]))
+    # In a small feed, one long connection can hold much of the whole, so its frames are spread again.
+    return extract_payloads(spread(frames, FRAME_POSITION))
 
 
 def _captures(

@@ -1,6 +1,6 @@
 """The location and format of a dataset."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +83,12 @@ def key_filter(layout: Layout, keys: DataFrame) -> Callable[[DataFrame], DataFra
     return lambda rows: rows.where(on_dates).join(wanted, keys.columns, "left_semi")
 
 
-def spread(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle ``rows`` over all cores if ``source``, the files they come from, has fewer splits than that.
+def spreader(source: DataFrame) -> Callable[[DataFrame, Iterable[str]], DataFrame]:
+    """A step that shuffles rows by key over all cores, if the files of ``source`` have fewer splits than that.
 
-    Parsing costs far more than reading, so a few small files would leave most cores idle. A large input has
-    splits enough and is never shuffled.
+    Parsing costs far more than reading, so a few small files would leave most cores idle. A large source has
+    splits enough, and then the step does nothing.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if source.rdd.getNumPartitions() < cores else rows
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = source.rdd.getNumPartitions() < cores
+    return lambda rows, keys: rows.repartition(cores, *keys) if has_few_splits else rows

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewell.functions.changes import PAGE, editor, is_human, is_page_change
@@ -59,7 +59,7 @@ class BurstWatch:
     def _apply(self, batch: DataFrame, token: str) -> None:
         self._slots.upsert(batch, token)
         pages = batch.select(*PAGE)
-        current = checkpointed(find_bursts(self._slots.matching(pages), self._rule))
+        current = checkpointed(find_bursts(checkpointed(self._slots.matching(pages)), self._rule))
         absorbed = self.bursts.matching(pages).join(current, list(PAGE_BURSTS.key), "left_anti")
         removals = absorbed.withColumn(DELETED, F.lit(True))
         self.bursts.upsert(current.unionByName(removals, allowMissingColumns=True), token)
@@ -68,11 +68,16 @@ class BurstWatch:
 def find_bursts(editor_slots: DataFrame, rule: BurstRule) -> DataFrame:
     """The bursts in edits that are folded by page, time slot and editor."""
     page_slots = editor_slots.groupBy(*PAGE, "slot").agg(*merged_span())
-    runs = number_sessions(page_slots, PAGE, rule.gap_seconds).select(*PAGE, "slot", "session_no")
+    run_edits = F.sum("edits").over(Window.partitionBy(*PAGE, "session_no"))
+    long_runs = (
+        number_sessions(page_slots, PAGE, rule.gap_seconds)
+        .select(*PAGE, "slot", "session_no", run_edits.alias("run_edits"))
+        .where(F.col("run_edits") >= rule.min_edits)
+    )
     return (
-        editor_slots.join(runs, [*PAGE, "slot"])
+        editor_slots.join(long_runs, [*PAGE, "slot"])
         .groupBy(*PAGE, "session_no")
         .agg(*merged_span(), F.count_distinct(editor()).alias("editors"))
-        .where((F.col("edits") >= rule.min_edits) & (F.col("editors") >= rule.min_editors))
+        .where(F.col("editors") >= rule.min_editors)
         .drop("session_no")
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from changewell.scratch import checkpointed
 from changewell.session import overridden
 from changewell.sources.keyed_table import KeyedTable
 from changewell.sources.store import Store
@@ -59,7 +60,8 @@ def for_each_batch(
     """Call ``handle(rows, token)`` for each micro-batch that has rows. Returns the observed totals.
 
     Progress is saved only after ``handle`` returns, so a batch that was cut short comes again, with the same
-    rows and token. The rows are cached and may be read several times.
+    rows and token. The rows are checkpointed first. The stream's own plan, with its state updates and observed
+    counts, thus runs exactly once, whether ``handle`` reads the rows several times or not at all.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -68,13 +70,9 @@ def for_each_batch(
         token = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         # Spark turns adaptive execution off for stateful streams, but the work on a batch needs it for skew.
         with overridden(spark, {"spark.sql.adaptive.enabled": "true"}):
-            rows.persist()
-            try:
-                # Counting runs every partition, which stateful operators need even if nothing gets written.
-                if rows.count():
-                    handle(rows, token)
-            finally:
-                rows.unpersist()
+            saved = checkpointed(rows)
+            if not saved.isEmpty():
+                handle(saved, token)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return _run(stream.sparkSession, writer, settings)
