@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewell.functions.aggregates import approx_quantiles
+from changewell.functions.aggregates import approx_quantiles, share_within
 from changewell.functions.json_values import EVENT, parse_json_strictly, with_column_once
-from changewell.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, utc_date
+from changewell.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, period_start, utc_date
 from changewell.layouts import EVENT_IDENTITY
 from changewell.operators.frames import FRAME_POSITION
 from changewell.operators.gate import drop_reason
-from changewell.operators.normalize import accepted_events, normalize_events, validate_events
+from changewell.operators.normalize import (
+    accepted_events,
+    is_accepted,
+    normalize_events,
+    validate_events,
+    validate_messages,
+)
 from changewell.operators.ordered import OrderedRows
 from changewell.operators.sessions import fold_into_slots
 
@@ -42,6 +48,20 @@ def frame_outcomes(frames: DataFrame) -> DataFrame:
     return groups.select(F.inline(shares)).where("frames > 0").groupBy("outcome").agg(F.sum("frames").alias("frames"))
 
 
+def hourly_rejects(messages: DataFrame) -> DataFrame:
+    """Per hour of arrival and reason, the rejected messages and their share of all messages of that hour.
+
+    A share that jumps shows when a sender broke, and ``first_offset`` where to start looking.
+    """
+    return (
+        validate_messages(messages)
+        .groupBy(period_start("received_at", HOUR).alias("hour_start"), "reject_reason")
+        .agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
+        .withColumn("share", share_within("messages", "hour_start"))
+        .where(~is_accepted())
+    )
+
+
 def redeliveries(messages: DataFrame) -> DataFrame:
     """The events delivered more than once. More than one version means that an overwrite changed content."""
     digest = F.unhex(F.sha2("raw_json", 256)).alias("digest")

@@ -21,18 +21,18 @@ def revision_roots(changes: DataFrame) -> DataFrame:
     revision = EVENT["revision"]
     claims = checkpointed(
         parse_json_strictly(changes, "raw_json")
-        .select("wiki", "title", revision["new"].integer().alias("id"), revision["old"].integer().alias("old"))
+        .withColumns({"id": revision["new"].integer(), "old": revision["old"].integer(), "page": F.hash("title")})
         .where(F.col("id").isNotNull())
-        .select("wiki", "id", F.hash("title").alias("page"), F.when(F.col("old") < F.col("id"), F.col("old")).alias("old"))
+        .select("wiki", "page", "id", F.when(F.col("old") < F.col("id"), F.col("old")).alias("old"))
     )
     revisions = checkpointed(_fold_into_runs(claims))
-    run_starts = revisions.where("depth_in_run = 0")
-    parents = revisions.select("wiki", F.col("id").alias("old"), "run", "depth_in_run")
+    link = F.struct(F.struct("wiki", "run").alias("parent"), (F.col("depth_in_run") + 1).alias("steps"))
     links = (
-        claims.join(run_starts, ["wiki", "id"], "left_semi")
-        .join(parents, ["wiki", "old"])
+        claims.join(revisions.where("depth_in_run = 0"), ["wiki", "id"], "left_semi")
+        .join(revisions.withColumnRenamed("id", "old"), ["wiki", "old"])
         .groupBy(F.struct("wiki", F.col("id").alias("run")).alias("node"))
-        .agg(F.min_by(F.struct("wiki", "run"), "old").alias("parent"), (F.min_by("depth_in_run", "old") + 1).alias("steps"))
+        .agg(F.min_by(link, "old").alias("link"))
+        .select("node", "link.*")
     )
     run_roots = follow_to_root(written(links)).select("node.*", F.col("root.run").alias("root"), "steps")
     return revisions.join(run_roots, ["wiki", "run"], "left").select(
@@ -106,7 +106,8 @@ def page_communities(changes: DataFrame) -> DataFrame:
     )
     linked = connected_components(edges).select("node.*", F.col("component.title").alias("component_title"))
     alone = worked_on.select(*PAGE, F.col("title").alias("component_title"))
-    pages = checkpointed(linked.unionByName(alone).groupBy(*PAGE).agg(F.min("component_title").alias("component_title")))
+    smallest = F.min("component_title").alias("component_title")
+    pages = checkpointed(linked.unionByName(alone).groupBy(*PAGE).agg(smallest))
     sizes = checkpointed(pages.groupBy("wiki", "component_title").agg(F.count("*").alias("component_pages")))
     return pages.join(sizes, ["wiki", "component_title"]).select(*PAGE, "component_title", "component_pages")
 

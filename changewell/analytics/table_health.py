@@ -27,6 +27,53 @@ def reused_ids(changes: DataFrame) -> DataFrame:
     )
 
 
+def doubled_changes(changes: DataFrame) -> DataFrame:
+    """Changes stored under more than one event id, recognised by the wiki's own change number in the JSON."""
+    return (
+        parse_json_strictly(changes, "raw_json")
+        .select(*EVENT_IDENTITY, EVENT["id"].integer().alias("change_id"))
+        .where(F.col("change_id").isNotNull())
+        .groupBy("wiki", "change_id")
+        .agg(
+            F.count_distinct("source_event_id").alias("event_ids"),
+            F.count("*").alias("stored_rows"),
+            F.min("timestamp_event").alias("first_time"),
+        )
+        .where("event_ids > 1")
+    )
+
+
+def misspelt_wikis(changes: DataFrame) -> DataFrame:
+    """Wiki names that differ only in case or outer spaces from a more used one, and so split its counts."""
+    spellings = Window.partitionBy(F.lower(F.trim("wiki"))).orderBy(F.desc("events"), "wiki")
+    return (
+        changes.groupBy("wiki")
+        .agg(F.count("*").alias("events"))
+        .withColumns({"usual_wiki": F.first("wiki").over(spellings), "usual_events": F.first("events").over(spellings)})
+        .where("wiki != usual_wiki")
+    )
+
+
+def label_quality(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per wiki, how many reviewed edits make poor labels: not stored, undecided, or with opposite verdicts."""
+    identity = list(EVENT_IDENTITY)
+    verdicts = (
+        reviews.dropna(subset=identity)
+        .groupBy(identity)
+        .agg(F.bool_or("is_vandalism").alias("any_true"), F.bool_and("is_vandalism").alias("all_true"))
+    )
+    return (
+        verdicts.join(changes.select(*identity, F.lit(True).alias("stored")), identity, "left")
+        .groupBy("wiki")
+        .agg(
+            F.count("*").alias("reviewed_edits"),
+            F.count_if(F.col("stored").isNull()).alias("not_stored"),
+            F.count_if(F.col("any_true").isNull()).alias("undecided"),
+            F.count_if(F.col("any_true") != F.col("all_true")).alias("disputed"),
+        )
+    )
+
+
 def row_problems(changes: DataFrame) -> DataFrame:
     """One row for each stored column that disagrees with the row's own timestamp or JSON, named in ``problem``.
 

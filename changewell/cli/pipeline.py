@@ -1,0 +1,102 @@
+"""Commands for the pipeline's stages."""
+
+from argparse import Namespace
+
+from pyspark.sql import SparkSession
+
+from changewell.cli.arguments import (
+    add_command,
+    add_namespace,
+    add_store,
+    add_stream_settings,
+    namespace_of,
+    store_of,
+    stream_settings_of,
+)
+from changewell.jobs.feed_to_report import run_flow
+from changewell.jobs.hourly_report import ReportRun, run_report
+from changewell.layouts import HOURLY_COUNTS, RAW_CHANGES, REJECTED_MESSAGES
+from changewell.sources.batch_log import BatchLog
+from changewell.sources.feed import stream_frames
+from changewell.sources.keyed_table import open_table, read_changes
+from changewell.sources.topic import EARLIEST, LATEST, subscribe
+from changewell.streaming.ingest import IngestCounts, ingest
+from changewell.streaming.relay import relay
+
+FEED_HELP = "the captured feed: a table of captures, or in the format text one file per connection"
+TOPIC_HELP = "the topic: a folder, or the format kafka"
+
+
+def add_commands(commands) -> None:
+    add_namespace(add_command(commands, "create-tables", _create_tables))
+
+    parser = add_command(commands, "relay", _relay)
+    add_store(parser, "feed", FEED_HELP)
+    add_store(parser, "topic", TOPIC_HELP)
+    add_stream_settings(parser)
+
+    parser = add_command(commands, "ingest", _ingest)
+    add_store(parser, "topic", TOPIC_HELP)
+    add_store(parser, "table", "the raw table")
+    add_store(parser, "rejects", "the folder for invalid messages")
+    add_stream_settings(parser)
+    parser.add_argument(
+        "--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a new checkpoint begins; default: latest"
+    )
+
+    parser = add_command(commands, "report", _report)
+    add_store(parser, "source", "the raw or the legacy table")
+    parser.add_argument("--output", required=True, metavar="PATH", help="the folder to replace with the CSV")
+    parser.add_argument("--in-parts", action="store_true", help="write several ordered files in parallel")
+    parser.add_argument("--write-aggregates", action="store_true", help="also upsert into the aggregate table")
+    add_store(parser, "aggregates", "the aggregate table")
+
+    parser = add_command(commands, "feed-to-report", _feed_to_report)
+    add_store(parser, "feed", FEED_HELP)
+    add_store(parser, "topic", TOPIC_HELP)
+    add_namespace(parser)
+    parser.add_argument("--checkpoint", required=True, metavar="PATH", help="the folder for saved progress")
+    parser.add_argument("--output", required=True, metavar="PATH", help="the folder to replace with the CSV")
+
+
+def _create_tables(spark: SparkSession, args: Namespace) -> None:
+    """Create the namespace and its raw, legacy and aggregate tables, where absent."""
+    namespace_of(spark, args).create()
+
+
+def _relay(spark: SparkSession, args: Namespace) -> None:
+    """Publish the captured feed to the topic, without junk and canary events."""
+    frames = stream_frames(spark, store_of(args, "feed"))
+    print(f"events sent: {relay(frames, store_of(args, 'topic'), stream_settings_of(args))}")
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the topic's valid events into the raw table, and set the others aside."""
+    table = open_table(spark, RAW_CHANGES, store_of(args, "table"))
+    rejects = BatchLog(spark, REJECTED_MESSAGES, store_of(args, "rejects"))
+    messages = subscribe(spark, store_of(args, "topic"), args.checkpoint, args.start)
+    _print_ingested(ingest(messages, table, rejects, stream_settings_of(args)))
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Export changes and bot changes per date, wiki, hour and type as CSV."""
+    aggregates = open_table(spark, HOURLY_COUNTS, store_of(args, "aggregates")) if args.write_aggregates else None
+    changes = read_changes(spark, store_of(args, "source"))
+    _print_reported(run_report(changes, args.output, aggregates, single_file=not args.in_parts))
+
+
+def _feed_to_report(spark: SparkSession, args: Namespace) -> None:
+    """Create missing tables, relay and ingest what is new in the feed, and export the report."""
+    feed, topic = store_of(args, "feed"), store_of(args, "topic")
+    run = run_flow(feed, topic, namespace_of(spark, args), args.checkpoint, args.output)
+    print(f"events sent: {run.sent}")
+    _print_ingested(run.ingested)
+    _print_reported(run.reported)
+
+
+def _print_ingested(counts: IngestCounts) -> None:
+    print(f"events inserted: {counts.inserted}\nmessages skipped: {counts.skipped}")
+
+
+def _print_reported(run: ReportRun) -> None:
+    print(f"rows read: {run.rows_read}\nrows after cleaning: {run.rows_cleaned}\nreport rows: {run.report_rows}")

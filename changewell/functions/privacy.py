@@ -31,22 +31,12 @@ def mask_user_page(title: Column) -> Column:
 
 
 def mask_comment(comment: Column) -> Column:
-    """The comment with ``[user]`` for each user link and ``[address]`` for each word that is an address."""
-    return _replace_addresses(_replace_user_links(comment, "[user]"), "[address]")
+    """The comment with ``[user]`` for each user link, and then ``[address]`` for each word that is an address.
 
-
-def without_people(comment: Column) -> Column:
-    """The comment with a space for each user link and address."""
-    return _replace_addresses(_replace_user_links(comment, " "), " ")
-
-
-def _replace_user_links(comment: Column, replacement: str) -> Column:
-    """Replace each stretch from ``[[User:`` through the next ``]]``; an unclosed one stays."""
+    A user link runs from ``[[User:`` through the next ``]]``; an unclosed one stays.
+    """
     # Text after the last "]]" can hold no link. Leaving it out spares each unclosed opener a futile search.
     tail = F.substring_index(comment, "]]", -1)
     head = F.left(comment, F.length(comment) - F.length(tail))
-    return F.concat(F.regexp_replace(head, rf"(?s)\[\[{USER_PREFIX}.*?\]\]", replacement), tail)
-
-
-def _replace_addresses(comment: Column, replacement: str) -> Column:
-    return F.regexp_replace(comment, rf"(?<![^ \t\r\n]){ADDRESS}(?![^ \t\r\n])", replacement)
+    without_links = F.concat(F.regexp_replace(head, rf"(?s)\[\[{USER_PREFIX}.*?\]\]", "[user]"), tail)
+    return F.regexp_replace(without_links, rf"(?<![^ \t\r\n]){ADDRESS}(?![^ \t\r\n])", "[address]")

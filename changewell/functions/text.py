@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # An IPv4 address, or hex digits with at least two colons. Unregistered editors appear under these.
 ADDRESS = r"(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9a-fA-F]*+:[0-9a-fA-F]*+:[0-9a-fA-F:]*+)"
 
+_ADDRESS_IN_TEXT = rf"(?<![\w:]){ADDRESS}(?![\w:])"
+_LINK = r"\[\[[^\[\]]*+\]\]"
+
 
 def is_address(name: Column) -> Column:
     return name.rlike(rf"\A{ADDRESS}\z")
@@ -32,12 +35,16 @@ def has_letter_run(comment: Column) -> Column:
     return F.coalesce(comment.rlike(r"(\p{L})\1{5}"), F.lit(False))
 
 
+def prose(comment: Column) -> Column:
+    """The comment without its links and addresses."""
+    return F.regexp_replace(comment, f"{_LINK}|{_ADDRESS_IN_TEXT}", " ")
+
+
 def comment_shape(comment: Column) -> Column:
     """A comment's punctuation pattern, such as ``a: a (a)`` for "Fix: dead link (12)".
 
     Links, addresses and whole phrases each shrink to one mark, so the shape shows a tool's template and
     nothing of the words or names in it.
     """
-    without_links = F.regexp_replace(comment, r"\[\[[^\[\]]*+\]\]", "[[]]")
-    without_addresses = F.regexp_replace(without_links, rf"(?<![\w:]){ADDRESS}(?![\w:])", "a")
-    return F.regexp_replace(without_addresses, r"[\p{L}\p{M}\p{N}]++(?:[ _'.-]?[\p{L}\p{M}\p{N}]++)*+", "a")
+    without_names = F.regexp_replace(F.regexp_replace(comment, _LINK, "[[]]"), _ADDRESS_IN_TEXT, "a")
+    return F.regexp_replace(without_names, r"[\p{L}\p{M}\p{N}]++(?:[ _'.-][\p{L}\p{M}\p{N}]++)*+", "a")

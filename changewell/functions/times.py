@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 MINUTE = 60
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+HOURS_PER_DAY = 24
+DAY = HOURS_PER_DAY * HOUR
 WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
@@ -25,7 +26,7 @@ def utc_date(instant: Column | str) -> Column:
 
 
 def utc_hour(instant: Column | str) -> Column:
-    return F.pmod(period_no(instant, HOUR), F.lit(24)).cast("int")
+    return F.pmod(period_no(instant, HOUR), F.lit(HOURS_PER_DAY)).cast("int")
 
 
 def utc_weekday(instant: Column | str) -> Column:

@@ -1,7 +1,5 @@
 """Arithmetic on short arrays of numbers, such as a wiki's 24 hourly counts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +16,12 @@ def distance(left: Column | str, right: Column | str) -> Column:
     return F.sqrt(total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
 
 
-def vector_of(size: int, element: Callable[[int], Column]) -> Column:
-    """An array built place by place. The elements may be aggregates."""
-    return F.array(*map(element, range(size)))
+def vector_sum(vector: Column, size: int) -> Column:
+    """The aggregate that adds up arrays place by place."""
+    return F.array(*(F.sum(vector[place]) for place in range(size)))
+
+
+def scattered(place: str, value: str, size: int) -> Column:
+    """The aggregate that puts each row's value at its place in an array of zeros. Places must be unique."""
+    by_place = F.map_from_entries(F.collect_list(F.struct(place, value)))
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda at: F.coalesce(by_place[at], F.lit(0)))

@@ -11,21 +11,22 @@ from changewell.operators.ranking import first_per_key
 from changewell.operators.report import adapt_legacy_schema
 from changewell.scratch import checkpointed
 from changewell.sources.keyed_table import KeyedTable
-from changewell.sources.store import Store
 
-REJECTED_LEGACY_ROWS = Layout("rejected_legacy_rows", {**LEGACY_CHANGES.columns, "reject_reason": "string"})
+REJECTED_LEGACY_ROWS = Layout(
+    "rejected_legacy_rows", {**LEGACY_CHANGES.columns, "reject_reason": "string"}, key=LEGACY_CHANGES.key
+)
 
 # Legacy ids were drawn at insert and say nothing about the event, so events are recognised by these.
 _CONTENT = ("wiki", "timestamp_event", "title", "user_name", "change_type", "comment")
 
 
-def migrate_legacy(legacy: DataFrame, raw_table: KeyedTable, rejects: Store) -> DataFrame:
+def migrate_legacy(legacy: DataFrame, raw_table: KeyedTable, rejects: KeyedTable) -> DataFrame:
     """Add the legacy events that the raw table lacks, and return them. A second run adds nothing.
 
-    Rows that can't be keyed replace the content of ``rejects``, each with its reason.
+    Rows that can't be keyed go to ``rejects``, each with its reason.
     """
     checked = legacy.withColumn("reject_reason", _reject_reason())
-    rejects.write(checked.where(F.col("reject_reason").isNotNull()), REJECTED_LEGACY_ROWS, "overwrite")
+    rejects.upsert(checked.where(F.col("reject_reason").isNotNull()))
     usable = as_raw_rows(checked.where(F.col("reject_reason").isNull()))
     added = checkpointed(missing_events(usable, raw_table.read()))
     raw_table.upsert(added)

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewell.functions.changes import event_date, event_hour, happened_between, is_human
-from changewell.functions.times import HOUR
-from changewell.functions.vectors import dot, vector_of
-
-HOURS = 24
+from changewell.functions.times import HOUR, HOURS_PER_DAY
+from changewell.functions.vectors import dot, scattered, vector_sum
 
 # Weights of the hours around an hour, by their distance from it.
 _NEIGHBOURS = {-2: 1 / 6, -1: 2 / 6, 1: 2 / 6, 2: 1 / 6}
@@ -30,15 +28,14 @@ def forecast_day(changes: DataFrame, day: date, learning_days: int = 13) -> Data
         .groupBy("wiki", event_date(), event_hour())
         .count()
         .groupBy("wiki", "event_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("event_hour", "count"))).alias("by_hour"))
-        .withColumn("counts", F.transform(F.lit(list(range(HOURS))), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0))))
+        .agg(scattered("event_hour", "count", HOURS_PER_DAY).alias("counts"))
         .withColumn("pull", _pull(F.col("counts")))
     )
     is_past = F.col("event_date") < day
     wikis = (
         daily.groupBy("wiki")
         .agg(
-            vector_of(HOURS, lambda hour: F.sum(F.when(is_past, F.col("counts")[hour]))).alias("totals"),
+            vector_sum(F.when(is_past, F.col("counts")), HOURS_PER_DAY).alias("totals"),
             F.sum(F.when(is_past, dot("counts", "pull"))).alias("own_agreement"),
             F.sum(F.when(is_past, dot("pull", "pull"))).alias("own_strength"),
             F.max(F.when(~is_past, F.col("counts"))).alias("actual"),
@@ -70,6 +67,7 @@ def _pull(counts: Column) -> Column:
     """For each hour, the weighted mean of its neighbours less its own count. The day wraps around."""
 
     def toward_neighbours(own: Column, hour: Column) -> Column:
-        return sum(counts[(hour + step + HOURS) % HOURS] * weight for step, weight in _NEIGHBOURS.items()) - own
+        around = (counts[F.pmod(hour + step, HOURS_PER_DAY)] * weight for step, weight in _NEIGHBOURS.items())
+        return sum(around) - own
 
     return F.transform(counts, toward_neighbours)

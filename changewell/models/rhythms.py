@@ -4,14 +4,14 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewell.functions.changes import event_hour, is_human
-from changewell.functions.vectors import distance, vector_of
+from changewell.functions.times import HOURS_PER_DAY
+from changewell.functions.vectors import distance, scattered
 from changewell.scratch import checkpointed
 
-HOURS = 24
 _MAX_ITERATIONS = 100
 
 
@@ -20,22 +20,18 @@ def cluster_rhythms(changes: DataFrame, clusters: int = 4, min_events: int = 10,
 
     No cluster is empty, so there are fewer only if there are fewer distinct profiles.
     """
-    count = F.col("count")
     wikis = checkpointed(
         changes.where(is_human())
         .groupBy("wiki", event_hour())
         .count()
         .groupBy("wiki")
-        .agg(
-            F.sum(count).alias("human_events"),
-            vector_of(HOURS, lambda hour: F.sum(F.when(F.col("event_hour") == hour, count).otherwise(0))).alias("counts"),
-        )
+        .agg(F.sum("count").alias("human_events"), scattered("event_hour", "count", HOURS_PER_DAY).alias("counts"))
         .where(F.col("human_events") >= min_events)
         .select("wiki", "human_events", F.transform("counts", lambda n: n / F.col("human_events")).alias("profile"))
         .withColumn("features", array_to_vector("profile"))
     )
     clusters = min(clusters, wikis.select("profile").distinct().count())
-    centres = [np.zeros(HOURS)]
+    centres = [np.zeros(HOURS_PER_DAY)]
     if clusters > 1:
         centres = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=0.0, seed=seed).fit(wikis).clusterCenters()
     if clusters:
@@ -63,8 +59,8 @@ def settle(wikis: DataFrame, centres: list[np.ndarray], clusters: int) -> list[n
 
 
 def _assigned(wikis: DataFrame, centres: list[np.ndarray]) -> DataFrame:
-    candidates = F.transform(
-        F.array(*map(F.lit, centres)),
-        lambda centre, number: F.struct(distance("profile", centre).alias("centre_distance"), number.alias("cluster_no")),
-    )
+    def candidate(centre: Column, number: Column) -> Column:
+        return F.struct(distance("profile", centre).alias("centre_distance"), number.alias("cluster_no"))
+
+    candidates = F.transform(F.array(*map(F.lit, centres)), candidate)
     return wikis.select("*", F.inline(F.array(F.array_min(candidates))))

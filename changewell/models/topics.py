@@ -1,63 +1,73 @@
 """Recurring topics in human edit comments, learned by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewell.functions.aggregates import share_within
-from changewell.functions.changes import is_human
-from changewell.functions.privacy import without_people
-from changewell.functions.text import terms
+from changewell.functions.aggregates import share_within, summed
+from changewell.functions.changes import event_date, is_human
+from changewell.functions.text import prose, terms
 from changewell.layouts import Layout
 from changewell.scratch import checkpointed
-from changewell.sources.store import no_rows
+from changewell.sources.store import no_rows, spreader
 
 WIKI_TOPICS = Layout(
     "wiki_topics",
-    {"wiki": "string", "topic_no": "int", "top_terms": "string", "comments": "double", "share": "double"},
+    {"wiki": "string", "topic_no": "int", "top_terms": "string", "term_uses": "double", "share": "double"},
     key=("wiki", "topic_no"),
 )
 
+_DOCUMENT = ["wiki", "user_name", "event_date"]
+
 
 def learn_topics(
     changes: DataFrame,
     topics: int = 10,
     leading_terms: int = 10,
     vocabulary_size: int = 2**16,
-    iterations: int = 10,
+    iterations: int = 8,
     seed: int = 1,
 ) -> DataFrame:
-    """One row per wiki and topic: the topic's leading terms, and how many of the wiki's comments it makes up.
+    """One row per wiki and topic: the topic's leading terms, and its part of the terms used in the wiki.
+
+    A single comment is too short to show which terms go together, so a document is all that one editor wrote
+    in one wiki on one day. It is kept as a set of vocabulary terms, which bounds its size however busy the
+    editor. Links and addresses are left out, since they name pages and people. Every iteration learns from
+    all documents.
 
-    A comment may be part one topic and part another, so ``comments`` is fractional; a wiki's shares add up to
-    1. Every iteration learns from all comments, in full, with user links and addresses removed. The model's
-    size is fixed by ``topics`` times ``vocabulary_size``, the number of most frequent terms that it knows.
+    Args:
+        vocabulary_size: How many of the most widely used terms the model knows. This fixes its size.
     """
-    spark = changes.sparkSession
-    comments = checkpointed(
+    uses = checkpointed(
         changes.where(is_human())
-        .select("wiki", terms(without_people(F.col("comment"))).alias("terms"))
-        .where(F.size("terms") > 0)
+        .select("wiki", "user_name", event_date(), F.explode(terms(prose(F.col("comment")))).alias("term"))
+        .groupBy(*_DOCUMENT, "term")
+        .agg(F.count("*").alias("term_uses"))
     )
-    if comments.isEmpty():
-        return no_rows(spark, WIKI_TOPICS)
+    known = uses.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
+    vocabulary = [row.term for row in known.collect()]
+    if not vocabulary:
+        return no_rows(changes.sparkSession, WIKI_TOPICS)
 
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size).fit(comments)
-    documents = checkpointed(vectorizer.transform(comments).select("wiki", "features"))
-    model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.51, seed=seed
-    ).fit(documents)
+    pooled = checkpointed(
+        uses.join(F.broadcast(known), "term", "left_semi")
+        .groupBy(_DOCUMENT)
+        .agg(F.collect_list("term").alias("terms"), *summed("term_uses"))
+    )
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    in_fixed_order = spreader(pooled)(pooled, _DOCUMENT).sortWithinPartitions(_DOCUMENT)
+    documents = checkpointed(vectorizer.transform(in_fixed_order).select("wiki", "term_uses", "features"))
+    model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=seed).fit(documents)
 
-    vocabulary, described = vectorizer.vocabulary, sorted(model.describeTopics(leading_terms).collect())
+    described = sorted(model.describeTopics(leading_terms).collect())
     labels = F.lit([", ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
     return (
         model.transform(documents)
-        .select("wiki", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "weight"))
+        .select("wiki", "term_uses", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "part"))
         .groupBy("wiki", "topic_no")
-        .agg(F.sum("weight").alias("comments"))
-        .where("comments > 0")
-        .withColumns({"top_terms": labels[F.col("topic_no")], "share": share_within("comments", "wiki")})
+        .agg(F.sum(F.col("term_uses") * F.col("part")).alias("term_uses"))
+        .withColumns({"top_terms": labels[F.col("topic_no")], "share": share_within("term_uses", "wiki")})
         .select(*WIKI_TOPICS.columns)
     )

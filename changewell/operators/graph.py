@@ -114,7 +114,7 @@ def _routes(senders: DataFrame, links: DataFrame) -> DataFrame:
     result, so an iteration needs only one join.
     """
     loops = senders.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    receivers = senders.select(F.col("node").alias("target"), F.struct("node", "out_weight", "shards").alias("receiver"))
+    receivers = senders.select(F.col("node").alias("target"), F.struct(*senders.columns).alias("receiver"))
     return (
         links.unionByName(loops)
         .withColumnRenamed("source", "node")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changewell.analytics import delivery, table_health
-from changewell.layouts import HOURLY_COUNTS
+from changewell.layouts import EDIT_REVIEWS, HOURLY_COUNTS
 from changewell.sources import data_folder
 
 
@@ -12,6 +12,11 @@ def feed_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.frame_outcomes(data_folder.frames(spark, data_dir))
 
 
+def hourly_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the topic's messages that is rejected, per hour of arrival and reason."""
+    return delivery.hourly_rejects(data_folder.messages(spark, data_dir))
+
+
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the topic delivered more than once, and in how many versions."""
     return delivery.redeliveries(data_folder.messages(spark, data_dir))
@@ -37,6 +42,22 @@ def reused_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_health.reused_ids(data_folder.changes(spark, data_dir))
 
 
+def doubled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that are stored under more than one event id."""
+    return table_health.doubled_changes(data_folder.changes(spark, data_dir))
+
+
+def wiki_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt wiki names, each with the usual spelling whose counts it splits."""
+    return table_health.misspelt_wikis(data_folder.changes(spark, data_dir))
+
+
+def review_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each wiki's reviewed edits are unfit as labels for vandalism."""
+    reviews = data_folder.table(spark, data_dir, EDIT_REVIEWS)
+    return table_health.label_quality(reviews, data_folder.changes(spark, data_dir))
+
+
 def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored columns that disagree with their row's timestamp or JSON."""
     return table_health.row_problems(data_folder.changes(spark, data_dir))

@@ -11,6 +11,7 @@ from changewell.streaming import pages, windows
 from changewell.streaming.bursts import BurstWatch
 from changewell.streaming.live_counts import LiveCounts
 from changewell.streaming.redeliveries import FORWARDED_MESSAGES, forward_new_versions
+from changewell.streaming.runner import keep_appended, keep_updated
 from changewell.streaming.surges import SurgeRule, SurgeWatch
 
 
@@ -24,8 +25,9 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wiki's messages per minute, emitted once after waiting an hour for stragglers."""
+    work = Workspace(spark)
     minutes = windows.closed_minutes(data_folder.message_stream(spark, data_dir))
-    return Workspace(spark).appended(minutes, windows.CLOSED_MINUTES)
+    return keep_appended(minutes, work.folder.child("closed_minutes"), work.settings)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +50,9 @@ def stream_surge_alerts(
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wiki's changes and bot share over an hour, advancing every fifteen minutes."""
+    work = Workspace(spark)
     activity = windows.sliding_activity(data_folder.change_stream(spark, data_dir))
-    return Workspace(spark).upserted(activity, windows.SLIDING_ACTIVITY)
+    return keep_updated(activity, windows.SLIDING_ACTIVITY, work.folder.child("activity"), work.settings)
 
 
 def stream_page_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +65,13 @@ def stream_page_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's latest known revision and size."""
+    work = Workspace(spark)
     state = pages.page_state(data_folder.message_stream(spark, data_dir))
-    return Workspace(spark).upserted(state, pages.PAGE_STATE)
+    return keep_updated(state, pages.PAGE_STATE, work.folder.child("pages"), work.settings)
 
 
 def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new page paired with the edits that others made to it within a day."""
+    work = Workspace(spark)
     pairs = pages.new_page_followups(data_folder.change_stream(spark, data_dir))
-    return Workspace(spark).appended(pairs, pages.NEW_PAGE_FOLLOWUPS)
+    return keep_appended(pairs, work.folder.child("followups"), work.settings)

@@ -10,6 +10,8 @@ WITH RECURSIVE worked_on AS (
     UNION
     SELECT wiki, neighbour, origin FROM reached JOIN links USING (wiki, title) WHERE origin < neighbour
 )
-SELECT wiki, title, min(origin) AS component_title, count(*) OVER (PARTITION BY wiki, component_title) AS component_pages
+SELECT
+    wiki, title, min(origin) AS component_title,
+    count(*) OVER (PARTITION BY wiki, component_title) AS component_pages
 FROM reached
 GROUP BY wiki, title

@@ -10,7 +10,9 @@ WITH edits AS (
     WHERE change_type = 'edit' AND title IS NOT NULL
     WINDOW history AS (PARTITION BY wiki, title ORDER BY timestamp_event, source_event_id)
 ), runs AS (
-    SELECT *, edit_no - row_number() OVER (PARTITION BY wiki, title ORDER BY edit_no) AS run FROM edits WHERE is_reversal
+    SELECT *, edit_no - row_number() OVER (PARTITION BY wiki, title ORDER BY edit_no) AS run
+    FROM edits
+    WHERE is_reversal
 )
 SELECT
     wiki, title, (row_number() OVER (PARTITION BY wiki, title ORDER BY run))::INTEGER AS war_no,

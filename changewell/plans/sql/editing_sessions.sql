@@ -6,7 +6,8 @@ WITH edits AS (
     FROM changes
     WHERE change_type IN ('edit', 'new') AND human AND editor IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY wiki, editor ORDER BY epoch_second) AS session_no FROM edits
+    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY wiki, editor ORDER BY epoch_second) AS session_no
+    FROM edits
 ), spans AS (
     SELECT wiki, editor, session_no, count(*) AS edits, max(epoch_second) - min(epoch_second) AS duration
     FROM numbered

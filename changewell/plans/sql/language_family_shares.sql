@@ -1,6 +1,8 @@
 -- uses: changes
 WITH sites AS (
-    SELECT *, CASE WHEN regexp_full_match(server_name, '[^.]+(\.[^.]+){2,}') THEN split(lower(server_name), '.') END AS pieces
+    SELECT
+        *,
+        CASE WHEN regexp_full_match(server_name, '[^.]+(\.[^.]+){2,}') THEN split(lower(server_name), '.') END AS pieces
     FROM changes
 )
 SELECT

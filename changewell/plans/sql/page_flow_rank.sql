@@ -19,7 +19,9 @@ WITH RECURSIVE visits AS (
         0.15 / count(*) OVER () + 0.85 * (coalesce(received, 0) + avg(if(previous IS NULL, score, 0)) OVER ())
     FROM scores
     LEFT JOIN (
-        SELECT links.page, sum(score * part) AS received FROM links JOIN scores ON scores.page = links.previous GROUP BY ALL
+        SELECT links.page, sum(score * part) AS received
+        FROM links JOIN scores ON scores.page = links.previous
+        GROUP BY ALL
     ) USING (page)
     LEFT JOIN (SELECT DISTINCT previous FROM links) ON previous = page
     WHERE iteration < 20

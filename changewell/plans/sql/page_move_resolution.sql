@@ -15,6 +15,8 @@ WITH RECURSIVE numbered AS (
     UNION ALL
     SELECT first_no, next_no FROM walks JOIN successors USING (move_no)
 )
-SELECT m.wiki, m.timestamp_event, m.source_event_id, m.title, arg_max(s.target, s.move_no) AS final_title, count(*) AS moves
+SELECT
+    m.wiki, m.timestamp_event, m.source_event_id, m.title,
+    arg_max(s.target, s.move_no) AS final_title, count(*) AS moves
 FROM walks JOIN numbered AS m ON m.move_no = walks.first_no JOIN numbered AS s ON s.move_no = walks.move_no
 GROUP BY ALL

@@ -1,5 +1,7 @@
 WITH sizes AS (
-    SELECT event_date, wiki, event_hour, count(*) AS stored_rows, coalesce(sum(strlen(raw_json)), 0)::BIGINT AS json_bytes
+    SELECT
+        event_date, wiki, event_hour,
+        count(*) AS stored_rows, coalesce(sum(strlen(raw_json)), 0)::BIGINT AS json_bytes
     FROM changes_raw
     GROUP BY ALL
 )

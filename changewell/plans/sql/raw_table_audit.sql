@@ -7,7 +7,8 @@ WITH checked AS (
             CASE WHEN json_type(doc, path) = 'VARCHAR' THEN json_extract_string(doc, path) END
             FOR path IN ['$.wiki', '$.title', '$.user', '$.type', '$.server_name', '$.comment']
         ] AS texts,
-        coalesce((doc -> '$.bot')::VARCHAR, 'null') NOT IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}') AS flag,
+        coalesce((doc -> '$.bot')::VARCHAR, 'null')
+            NOT IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}') AS flag,
         [
             CASE WHEN event_date <> utc_date THEN 'event_date' END,
             CASE WHEN event_hour <> utc_hour THEN 'event_hour' END,

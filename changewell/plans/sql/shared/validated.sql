@@ -20,7 +20,8 @@ SELECT
     utc::DATE AS event_date,
     hour(utc)::INTEGER AS event_hour,
     doc::VARCHAR AS raw_json,
-    if(coalesce((doc -> '$.meta.id')::VARCHAR, 'null') IN falsy, sha1(raw_json), doc ->> '$.meta.id') AS source_event_id,
+    if(coalesce((doc -> '$.meta.id')::VARCHAR, 'null') IN falsy, sha1(raw_json), doc ->> '$.meta.id')
+        AS source_event_id,
     doc ->> '$.wiki' AS wiki,
     doc ->> '$.title' AS title,
     doc ->> '$.user' AS user_name,

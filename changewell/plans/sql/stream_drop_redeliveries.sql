@@ -5,5 +5,7 @@ WITH forwarded AS (
         PARTITION BY wiki, timestamp_event, source_event_id ORDER BY msg_offset
     )
 )
-SELECT *, (row_number() OVER (PARTITION BY wiki, timestamp_event, source_event_id ORDER BY msg_offset))::INTEGER AS version_no
+SELECT
+    *,
+    (row_number() OVER (PARTITION BY wiki, timestamp_event, source_event_id ORDER BY msg_offset))::INTEGER AS version_no
 FROM forwarded

@@ -11,6 +11,7 @@ from changewell.operators.frames import FRAME_POSITION
 from changewell.plans.workspace import Workspace
 from changewell.sources import data_folder
 from changewell.sources.topic import EARLIEST, subscribe
+from changewell.streaming.runner import keep_appended
 
 _FRAME = [*FRAME_POSITION, "payload"]
 
@@ -47,7 +48,7 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a subscriber gets who starts at the beginning of the topic."""
     work = Workspace(spark)
     messages = subscribe(spark, data_folder.locate(data_dir, TOPIC_MESSAGES), work.settings.checkpoint, EARLIEST)
-    received = work.appended(messages, TOPIC_MESSAGES)
+    received = keep_appended(messages, work.store(TOPIC_MESSAGES), work.settings)
     return received.select("msg_offset", "msg_partition", "received_at", F.hex("msg_value").alias("value_hex"))
 
 

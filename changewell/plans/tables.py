@@ -11,7 +11,6 @@ from changewell.operators import lookups
 from changewell.plans.workspace import Workspace
 from changewell.sources import data_folder
 from changewell.sources.catalog import NAMESPACE_TABLES
-from changewell.sources.keyed_table import open_table
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current rows of the raw table."""
-    return open_table(spark, RAW_CHANGES, data_folder.locate(data_dir, RAW_CHANGES)).read()
+    return data_folder.changes(spark, data_dir)
 
 
 def count_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def migrate_legacy_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     raw_table = work.table(RAW_CHANGES, loaded_from=data_folder.locate(data_dir, RAW_CHANGES))
     legacy = data_folder.table(spark, data_dir, LEGACY_CHANGES)
-    return migrate_legacy(legacy, raw_table, work.store(REJECTED_LEGACY_ROWS))
+    return migrate_legacy(legacy, raw_table, work.table(REJECTED_LEGACY_ROWS))
 
 
 def flatten_event_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """An output folder to which each batch of rows is added exactly once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,50 +16,57 @@ BATCH_NO = "batch_no"
 class BatchLog:
     """Numbered batches of rows in the folders ``batch_no=0``, ``batch_no=1`` and so on.
 
-    A batch counts once a marker in ``_batches`` records its token. A stream that replays a micro-batch
-    brings the same token and adds nothing, and a half-written batch is invisible until the next write takes
-    its place. A log has one writer at a time.
+    A batch counts once a marker in ``_batches`` records its number and token. A stream that replays a
+    micro-batch brings the same token and adds nothing. Nothing is ever overwritten: the folder of a write that
+    failed has no marker, so it is not read, and its number is passed over. A log has one writer at a time.
     """
 
     spark: SparkSession
     layout: Layout
     store: Store
 
-    def tokens(self) -> list[str]:
-        """The tokens of the complete batches, in order."""
-        markers = Files(self.spark).names_in(self._markers.path)
-        return [name.partition("-")[2] for name in markers if not name.startswith(".")]
-
     def append(self, rows: DataFrame, token: str) -> None:
         """Add ``rows`` as the next batch, unless the log has a batch with this token already."""
-        tokens = self.tokens()
-        if token in tokens:
+        files, batches = Files(self.spark), self._batches()
+        if token in batches.values():
             return
-        self._batch(len(tokens)).write(rows.select(*self.layout.columns), self.layout, "overwrite")
-        Files(self.spark).write_text(self._markers.child(f"{len(tokens):012d}-{token}").path)
+        number = max(batches, default=-1) + 1
+        while files.exists(self._folder(number).path):
+            number += 1
+        self._folder(number).write(rows.select(*self.layout.columns), self.layout, "errorifexists")
+        files.write_text(self._markers.child(f"{number}-{token}").path)
 
     def read(self) -> DataFrame:
-        return self.read_batches(range(len(self.tokens()))).drop(BATCH_NO)
+        return self.read_numbered().drop(BATCH_NO)
+
+    def read_numbered(self) -> DataFrame:
+        """All rows, each with its ``batch_no``."""
+        return self._read(sorted(self._batches()))
+
+    def read_last_batch(self) -> DataFrame:
+        return self._read(sorted(self._batches())[-1:]).drop(BATCH_NO)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in its columns."""
         return self.read().transform(key_filter(self.layout, keys))
 
-    def read_last_batch(self) -> DataFrame:
-        return self.read_batches(range(len(self.tokens()))[-1:]).drop(BATCH_NO)
+    def _batches(self) -> dict[int, str]:
+        """The token of each complete batch, by number."""
+        markers = (name.split("-", 1) for name in Files(self.spark).names_in(self._markers.path))
+        return {int(number): token for number, token in markers}
 
-    def read_batches(self, numbers: range) -> DataFrame:
-        """The rows of some complete batches, each with its ``batch_no``."""
+    def _read(self, numbers: Sequence[int]) -> DataFrame:
         numbered = replace(self.layout, columns={**self.layout.columns, BATCH_NO: "bigint"})
         if not numbers:
             return no_rows(self.spark, numbered)
-        paths = [self._batch(number).path for number in numbers]
+        paths = [self._folder(number).path for number in numbers]
         options = {**self.store.options, "basePath": self.store.path}
-        return self.spark.read.load(paths, self.store.format, numbered.ddl, **options).select(*numbered.columns)
+        rows = self.spark.read.load(paths, self.store.format, numbered.ddl, **options)
+        return rows.select(*numbered.columns)
 
     @property
     def _markers(self) -> Store:
         return self.store.child("_batches")
 
-    def _batch(self, number: int) -> Store:
+    def _folder(self, number: int) -> Store:
         return self.store.child(f"{BATCH_NO}={number}")

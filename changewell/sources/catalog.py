@@ -19,7 +19,7 @@ _KEY_PROPERTY = "changewell.identified_by"
 class Namespace:
     """A database in the session's catalog, whose tables are the folders of ``store``.
 
-    SQL on these tables sees loaded and compacted rows. :meth:`table` also sees the upserts since then.
+    SQL on these tables sees only their loaded rows. :meth:`table` and :meth:`create_views` see upserts too.
     """
 
     spark: SparkSession
@@ -48,14 +48,15 @@ class Namespace:
 
     def load(self, layout: Layout, rows: DataFrame) -> None:
         self.table(layout).load(rows)
-        self.refresh(layout)
-
-    def refresh(self, layout: Layout) -> None:
-        """Make the catalog notice files that were added to a table's folder."""
         if layout.partition_by:
             self.spark.catalog.recoverPartitions(self._qualified(layout))
         self.spark.catalog.refreshTable(self._qualified(layout))
 
+    def create_views(self) -> None:
+        """Give each table's current rows, as of now, a temporary view of the table's name."""
+        for layout in NAMESPACE_TABLES:
+            self.table(layout).read().createOrReplaceTempView(layout.name)
+
     def describe(self) -> DataFrame:
         """One row per table and column as the catalog has them, with its place in the key and the row count."""
         return reduce(DataFrame.unionByName, map(self._describe, NAMESPACE_TABLES))

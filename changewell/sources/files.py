@@ -18,12 +18,16 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system(path).isFile(self._path(path))
 
+    def has_child(self, path: str, name: str) -> bool:
+        # Some file systems raise an error when asked for a path below a file.
+        return not self.is_file(path) and self.exists(f"{path}/{name}")
+
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries; none if it doesn't exist."""
+        """The names in a folder, less those that Spark hides for a leading "_" or "."; none if it is missing."""
         if not self.exists(folder):
             return []
-        entries = self._system(folder).listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in self._system(folder).listStatus(self._path(folder)))
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def read_text(self, path: str) -> str:
         stream = self._system(path).open(self._path(path))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewell.layouts import Layout
+from changewell.layouts import LEGACY_CHANGES, RAW_CHANGES, Layout
 from changewell.operators.ranking import latest_per_key
 from changewell.sources.batch_log import BATCH_NO, BatchLog
 from changewell.sources.files import Files
@@ -16,6 +16,8 @@ from changewell.sources.store import Store, key_filter, no_rows
 # An upserted row whose column of this name is true removes its key from the table.
 DELETED = "deleted"
 
+_UPSERTS = "_upserts"
+
 
 @dataclass(frozen=True)
 class FileTable:
@@ -35,7 +37,7 @@ class FileTable:
 
     def load(self, rows: DataFrame) -> None:
         """Fill a table that has never been loaded with rows that are unique by key."""
-        if any(not name.startswith(("_", ".")) for name in Files(self.spark).names_in(self.store.path)):
+        if self.loaded_from or Files(self.spark).names_in(self.store.path):
             raise ValueError(f"{self.store.path} is loaded already; upsert further rows instead")
         self.store.write(rows.select(*self.layout.columns), self.layout, "append")
 
@@ -46,10 +48,9 @@ class FileTable:
         written. Without version columns, ``rows`` must be unique by key. An upsert that brings the ``token``
         of an earlier one is skipped.
         """
-        log = self.upserts
         optional = {**self.layout.version, DELETED: "boolean"}
         blanks = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in rows.columns}
-        log.append(rows.withColumns(blanks), token or uuid.uuid4().hex)
+        self._upserts.append(rows.withColumns(blanks), token or uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files of both the loaded and upserted rows."""
@@ -64,9 +65,9 @@ class FileTable:
         return self._merged(key_filter(self.layout, keys)).drop(*self.layout.version)
 
     @property
-    def upserts(self) -> BatchLog:
+    def _upserts(self) -> BatchLog:
         columns = {**self.layout.columns, **self.layout.version, DELETED: "boolean"}
-        return BatchLog(self.spark, replace(self.layout, columns=columns), self.store.child("_upserts"))
+        return BatchLog(self.spark, replace(self.layout, columns=columns), self.store.child(_UPSERTS))
 
     def _loaded(self) -> DataFrame:
         store = self.loaded_from or self.store
@@ -76,7 +77,7 @@ class FileTable:
 
     def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         layout = self.layout
-        upserts = self.upserts.read_batches(range(len(self.upserts.tokens())))
+        upserts = self._upserts.read_numbered()
         latest = latest_per_key(narrow(upserts), layout.key, [*layout.version, BATCH_NO])
         # A loaded row may carry a wrong date or hour, so it is matched without them.
         replaced = upserts.select(layout.identity).distinct()
@@ -109,4 +110,28 @@ KeyedTable = FileTable | ConnectorTable
 
 
 def open_table(spark: SparkSession, layout: Layout, store: Store) -> KeyedTable:
+    """The table in a store. A folder that doesn't exist yet is an empty table."""
     return FileTable(spark, layout, store) if store.holds_files else ConnectorTable(spark, layout, store)
+
+
+def read_current(spark: SparkSession, layout: Layout, store: Store) -> DataFrame:
+    """The current rows of an existing table. Here a mistyped path is an error, not an empty table."""
+    return FileTable(spark, layout, store).read() if _has_upserts(spark, store) else store.read(spark, layout)
+
+
+def read_changes(spark: SparkSession, store: Store) -> DataFrame:
+    """A table of changes: in the legacy layout if it has a column ``type``, else in the raw one."""
+    has_schema = not store.holds_files or Files(spark).names_in(store.path)
+    is_legacy = has_schema and "type" in spark.read.load(store.path, store.format, **store.options).columns
+    return read_current(spark, LEGACY_CHANGES if is_legacy else RAW_CHANGES, store)
+
+
+def stream_loaded_rows(spark: SparkSession, layout: Layout, store: Store) -> DataFrame:
+    """A table's files as a stream. A stream can't take rows back, so the table must be free of upserts."""
+    if _has_upserts(spark, store):
+        raise ValueError(f"{store.path} has upserts; compact it to read it as a stream")
+    return store.stream(spark, layout)
+
+
+def _has_upserts(spark: SparkSession, store: Store) -> bool:
+    return store.holds_files and Files(spark).has_child(store.path, _UPSERTS)

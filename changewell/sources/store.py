@@ -62,10 +62,15 @@ class Store:
         rows.write.save(self.path, self.format, mode, dates or None, **options)
 
 
+def one_row(spark: SparkSession, layout: Layout, values: Mapping[str, object]) -> DataFrame:
+    """A table of one row, with null where no value is given. Unlike a local list, it starts no Python worker."""
+    columns = [F.lit(values.get(name)).cast(data_type).alias(name) for name, data_type in layout.columns.items()]
+    return spark.range(1, numPartitions=1).select(columns)
+
+
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """An empty table, which the optimiser removes from any plan that uses it."""
-    columns = [F.lit(None).cast(data_type).alias(name) for name, data_type in layout.columns.items()]
-    return spark.range(0).select(columns).limit(0)
+    return one_row(spark, layout, {}).limit(0)
 
 
 def key_filter(layout: Layout, keys: DataFrame) -> Callable[[DataFrame], DataFrame]:

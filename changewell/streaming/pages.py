@@ -22,19 +22,6 @@ PAGE_STATE = Layout(
     key=PAGE,
 )
 
-NEW_PAGE_FOLLOWUPS = Layout(
-    "new_page_followups",
-    {
-        "wiki": "string",
-        "title": "string",
-        "created_at": "timestamp",
-        "creation_id": "string",
-        "edited_at": "timestamp",
-        "edit_id": "string",
-    },
-    key=("wiki", "created_at", "creation_id", "edited_at", "edit_id"),
-)
-
 
 def page_state(messages: DataFrame) -> DataFrame:
     """Each page's first and latest change, for upserting by page.
@@ -86,5 +73,5 @@ def new_page_followups(changes: DataFrame, within_seconds: int = DAY, salts: int
     return (
         creations.join(edits, [*PAGE, "period", "salt"])
         .where(delay.between(0, within_seconds * MICROS_PER_SECOND) & (F.col("editor") != F.col("creator")))
-        .select(*NEW_PAGE_FOLLOWUPS.columns)
+        .select(*PAGE, "created_at", "creation_id", "edited_at", "edit_id")
     )

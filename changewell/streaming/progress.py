@@ -13,7 +13,7 @@ from changewell.operators.gate import gate
 from changewell.operators.normalize import is_accepted, validate_messages
 from changewell.operators.ordered import OrderedRows
 from changewell.sources.batch_log import BatchLog
-from changewell.sources.store import Store
+from changewell.sources.store import Store, one_row
 from changewell.streaming.runner import StreamSettings, for_each_batch
 
 MARK_EVERY = 100
@@ -74,7 +74,7 @@ def _track(
         )
         # The totals go last: until they are saved, a replay starts from the same counts.
         marks.append(marked(numbered, after["handled"]), token)
-        totals.append(spark.range(1, numPartitions=1).withColumns({n: F.lit(c).cast("bigint") for n, c in after.items()}), token)
+        totals.append(one_row(spark, _TOTALS, after), token)
 
     for_each_batch(steps, record, settings)
     return marked(marks.read(), saved_totals()["handled"])

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from changewell.layouts import Layout
 from changewell.scratch import checkpointed
 from changewell.session import overridden
-from changewell.sources.keyed_table import KeyedTable
+from changewell.sources.keyed_table import open_table
 from changewell.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -46,9 +47,17 @@ def append_to_folder(stream: DataFrame, store: Store, settings: StreamSettings)
     return _run(stream.sparkSession, writer, settings)
 
 
-def upsert_into(updates: DataFrame, table: KeyedTable, settings: StreamSettings) -> Counter[str]:
-    """Keep a table equal to a streaming aggregate by writing only the groups that each batch changes."""
-    return for_each_batch(updates, table.upsert, settings, output_mode="update")
+def keep_appended(stream: DataFrame, store: Store, settings: StreamSettings) -> DataFrame:
+    """Append a stream's rows to a folder, and return all that the folder then holds."""
+    append_to_folder(stream, store, settings)
+    return store.read(stream.sparkSession, Layout("appended", dict(stream.dtypes)))
+
+
+def keep_updated(aggregate: DataFrame, layout: Layout, store: Store, settings: StreamSettings) -> DataFrame:
+    """Keep a table equal to a streaming aggregate, and return it. A batch writes only the groups it changes."""
+    table = open_table(aggregate.sparkSession, layout, store)
+    for_each_batch(aggregate, table.upsert, settings, output_mode="update")
+    return table.read()
 
 
 def for_each_batch(

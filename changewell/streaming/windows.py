@@ -8,12 +8,6 @@ from changewell.functions.event_fields import FIRST_SECOND
 from changewell.layouts import Layout
 from changewell.operators.normalize import accepted_events
 
-CLOSED_MINUTES = Layout(
-    "closed_minutes",
-    {"wiki": "string", "minute_start": "timestamp", "messages": "bigint"},
-    key=("wiki", "minute_start"),
-)
-
 SLIDING_ACTIVITY = Layout(
     "sliding_activity",
     {

@@ -30,11 +30,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, expected {len(expected_rows)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """Column names, column types and rows must all agree."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> int:
+    """Column names, column types and rows must all agree. Returns the number of rows."""
     table, expected = actual.toArrow(), run_sql(statement, data_dir)
     assert _signature(table) == _signature(expected), f"got {_signature(table)}, expected {_signature(expected)}"
     assert_same_rows(table, expected)
+    return table.num_rows
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
