@@ -18,6 +18,9 @@ _FALSY_SPELLINGS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 # Everything up to the next number, with string literals skipped whole, and then that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
+# A control character's escape up to its last digit, unless its backslash is itself escaped.
+_CONTROL_ESCAPE_START = r"(?<!\\)((?:\\\\)*+\\u00[01])"
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
@@ -101,16 +104,27 @@ EVENT = JsonValue("$[0]")
 def canonical_json(text: Column) -> Column:
     """The parsed event as compact JSON, with keys sorted at every depth and only the escapes that are needed.
 
-    Numbers stay as written in ``text``, the event's source. Spark would respell some, such as ``1.0``, so in
-    the few events that may hold more than 64-bit integers, numbers make the trip as tagged strings.
+    Numbers stay as written in ``text``, the event's source, and escapes have lower-case hex digits. Spark's
+    writer differs in both, so the few events that could show it take a slower route.
     """
-    types = F.array(F.schema_of_variant(EVENT.cast("variant")))
-    may_be_respelt = F.exists(types, lambda t: t.contains("DECIMAL") | t.contains("DOUBLE") | t.contains("VARIANT"))
 
+    def has_other_than_integers(types: Column) -> Column:
+        return types.contains("DECIMAL") | types.contains("DOUBLE") | types.contains("VARIANT")
+
+    # Passed through an array so that the schema is derived once and not for each test.
+    may_have_odd_number = F.exists(F.array(F.schema_of_variant(EVENT.cast("variant"))), has_other_than_integers)
+    may_have_control_escape = text.contains(r"\u000") | text.contains(r"\u001")
+    # The map has the variant's sorted keys, and Spark writes it out a third faster than the variant itself.
+    plain = F.to_json(EVENT.cast("map<string, variant>"))
+    return F.when(may_have_odd_number | may_have_control_escape, _with_exact_spelling(text)).otherwise(plain)
+
+
+def _with_exact_spelling(text: Column) -> Column:
+    """Canonical JSON in which numbers have made the trip through the parser as tagged strings."""
     tag = F.concat(F.lit("number"), F.hex(F.xxhash64(text)), F.lit(":"))
     tagged = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), tag, F.lit('$2"')))
     tagged_number = F.concat(F.lit('"'), tag, F.lit('([^"]*)"'))
-    as_written = F.regexp_replace(F.to_json(F.try_parse_json(tagged)), tagged_number, F.lit("$1"))
-
-    # The map has the variant's sorted keys, and Spark writes it out a third faster than the variant itself.
-    return F.when(may_be_respelt, as_written).otherwise(F.to_json(EVENT.cast("map<string, variant>")))
+    spelt = F.regexp_replace(F.to_json(F.try_parse_json(tagged)), tagged_number, F.lit("$1"))
+    for digit in "ABCDEF":
+        spelt = F.regexp_replace(spelt, _CONTROL_ESCAPE_START + digit, f"$1{digit.lower()}")
+    return spelt

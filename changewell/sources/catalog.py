@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewell.layouts import HOURLY_COUNTS, LEGACY_CHANGES, RAW_CHANGES, Layout
+from changewell.sources.files import Files
 from changewell.sources.keyed_table import FileTable
 from changewell.sources.store import Store
 
@@ -36,21 +37,15 @@ class Namespace:
         """Create whatever is missing. Existing tables, and files that await a table, are left as they are."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.store.path)}")
         for layout in NAMESPACE_TABLES:
-            partitioning = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._qualified(layout)} ({layout.ddl})"
-                f" USING {self.store.format} {partitioning} LOCATION {_quoted(self.table(layout).store.path)}"
-                f" TBLPROPERTIES ('{_KEY_PROPERTY}' = '{','.join(layout.key)}')"
-            )
+            if not self.spark.catalog.tableExists(self._qualified(layout)):
+                self._create_table(layout)
 
     def table(self, layout: Layout) -> FileTable:
         return FileTable(self.spark, layout, self.store.child(layout.name))
 
     def load(self, layout: Layout, rows: DataFrame) -> None:
         self.table(layout).load(rows)
-        if layout.partition_by:
-            self.spark.catalog.recoverPartitions(self._qualified(layout))
-        self.spark.catalog.refreshTable(self._qualified(layout))
+        self._register_files(layout)
 
     def create_views(self) -> None:
         """Give each table's current rows, as of now, a temporary view of the table's name."""
@@ -61,6 +56,23 @@ class Namespace:
         """One row per table and column as the catalog has them, with its place in the key and the row count."""
         return reduce(DataFrame.unionByName, map(self._describe, NAMESPACE_TABLES))
 
+    def _create_table(self, layout: Layout) -> None:
+        folder = self.table(layout).store.path
+        files = Files(self.spark)
+        files.make_folder(folder)
+        partitioning = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._qualified(layout)} ({layout.ddl}) USING {self.store.format}"
+            f" {partitioning} LOCATION {_quoted(folder)} TBLPROPERTIES ('{_KEY_PROPERTY}' = '{','.join(layout.key)}')"
+        )
+        if files.names_in(folder):
+            self._register_files(layout)
+
+    def _register_files(self, layout: Layout) -> None:
+        if layout.partition_by:
+            self.spark.catalog.recoverPartitions(self._qualified(layout))
+        self.spark.catalog.refreshTable(self._qualified(layout))
+
     def _describe(self, layout: Layout) -> DataFrame:
         name = self._qualified(layout)
         table = self.spark.table(name)

@@ -29,6 +29,9 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system(folder).listStatus(self._path(folder)))
         return [name for name in names if not name.startswith(("_", "."))]
 
+    def make_folder(self, path: str) -> None:
+        self._system(path).mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._system(path).open(self._path(path))
         try:

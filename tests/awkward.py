@@ -31,7 +31,7 @@ COMMENTS = [
     "loooooong",
     "looooong 1111111",
     "\U0001d400" * 6,
-    "café café नमस्ते ab",
+    "cafe\N{COMBINING ACUTE ACCENT} café नमस्ते ab",
     "see [[User:Bo]] and 10.0.0.1",
     "word " * 3000 + "last",
     "",
@@ -182,7 +182,7 @@ def _captures(rng: random.Random) -> list[dict]:
         ending = _sometimes(rng, "\n\n", ["\n\n\n", "\n\nretry: 5\n\n", "\n\ndata\n\n", "\n \n\n"], 0.3)
         return heading + rng.choice(["data: ", "data:"]) + data + ending
 
-    frames = [frame(payload.replace("Intro", "In tro")) for payload in _payloads(rng, 600, [])]
+    frames = [frame(payload.replace("Intro", "In\N{LINE SEPARATOR}tro")) for payload in _payloads(rng, 600, [])]
     bodies = ["".join(frames[:250]), None, "", "<html>\n\n</html>"]
     for first in range(250, len(frames), 30):
         body = "".join(frames[first : first + 30]).replace("\n", rng.choice(["\n", "\r\n", "\r"]))

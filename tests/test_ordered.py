@@ -1,0 +1,65 @@
+"""The sliced window functions against Spark's plain ones."""
+
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from changewell.operators.ordered import OrderedRows, with_trailing_sum
+from changewell.operators.ranking import with_count_rank
+from tests.builders import rows_of
+from tests.compare import assert_same_rows
+
+
+@pytest.fixture
+def rows(spark):
+    """A hot key and a null key that each span several slices, among many small ones. Marks are rare."""
+    rng = random.Random(3)
+    keys = ["hot"] * 400 + [None] * 250 + [f"key{rng.randrange(60)}" for _ in range(150)]
+    ticks = rng.sample(range(-2000, 2000), len(keys))
+    values = [(key, tick, rng.randrange(5), tick if rng.random() < 0.005 else None) for key, tick in zip(keys, ticks)]
+    return rows_of(spark, values, key="string", tick="bigint", amount="int", mark="bigint")
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("direction", [F.asc, F.desc])
+def test_sliced_functions_equal_plain_windows(many_tasks, rows, keys, direction):
+    sliced = (
+        OrderedRows.of(rows, keys, [direction("tick")])
+        .with_previous("previous", F.col("amount"))
+        .with_previous("previous_mark", F.col("mark"))
+        .with_last_known("last_mark", F.col("mark"))
+        .with_running_sums(total=F.col("amount"), total_before=F.zeroifnull("previous"))
+        .with_row_number("number")
+    )
+    window = Window.partitionBy(*keys).orderBy(direction("tick"))
+    plain = rows.withColumns(
+        {
+            "previous": F.lag("amount").over(window),
+            "previous_mark": F.lag("mark").over(window),
+            "last_mark": F.last("mark", ignorenulls=True).over(window),
+            "total": F.sum("amount").over(window),
+            "total_before": F.sum("amount").over(window) - F.col("amount"),
+            "number": F.row_number().over(window),
+        }
+    )
+    assert_same_rows(sliced.rows, plain)
+
+
+def test_no_task_gets_much_of_a_hot_group(many_tasks, rows):
+    numbered = OrderedRows.of(rows, ["key"], ["tick"]).with_row_number("number").rows
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows"), F.max("number"))
+    assert max(row.rows for row in per_task.collect()) < 200
+
+
+@pytest.mark.parametrize("width", [1, 7, 60])
+def test_trailing_sum_equals_a_sliding_window(rows, width):
+    sliding = Window.partitionBy("key").orderBy("tick").rangeBetween(1 - width, 0)
+    expected = rows.withColumn("recent", F.sum("amount").over(sliding))
+    assert_same_rows(with_trailing_sum(rows, ["key"], "tick", "amount", width, "recent"), expected)
+
+
+def test_count_rank_equals_rank(rows):
+    expected = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("amount"))))
+    assert_same_rows(with_count_rank(rows, "amount", "rank").select(expected.columns), expected)
