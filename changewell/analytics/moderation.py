@@ -10,6 +10,7 @@ from changewell.functions.text import has_letter_run, is_shouting
 from changewell.layouts import EVENT_IDENTITY
 from changewell.operators.ordered import OrderedRows
 from changewell.operators.ranking import first_per_key
+from changewell.operators.skew import salted_join
 from changewell.scratch import checkpointed
 
 _EDIT_ORDER = ("timestamp_event", "source_event_id")
@@ -58,17 +59,13 @@ def reverts(changes: DataFrame) -> DataFrame:
         "title",
         F.col("second").alias("made_at"),
     )
-    return (
-        revisions.drop("title")
-        .join(undoable, ["wiki", "parent", "new_len"])
-        .select(
-            "wiki",
-            F.col("revision").alias("reverting_revision"),
-            F.col("parent").alias("reverted_revision"),
-            "title",
-            (F.col("second") - F.col("made_at")).alias("seconds_to_revert"),
-            "by_bot",
-        )
+    return salted_join(revisions.drop("title"), undoable, ["wiki", "parent", "new_len"]).select(
+        "wiki",
+        F.col("revision").alias("reverting_revision"),
+        F.col("parent").alias("reverted_revision"),
+        "title",
+        (F.col("second") - F.col("made_at")).alias("seconds_to_revert"),
+        "by_bot",
     )
 
 

@@ -8,6 +8,7 @@ from changewell.functions.json_values import EVENT, parse_json_strictly
 from changewell.layouts import EVENT_IDENTITY
 from changewell.operators.graph import connected_components, follow_to_root, page_rank
 from changewell.operators.ordered import PLACE, OrderedRows
+from changewell.operators.skew import salted_join
 from changewell.scratch import checkpointed, written
 
 
@@ -24,12 +25,14 @@ def revision_roots(changes: DataFrame) -> DataFrame:
         .withColumns({"id": revision["new"].integer(), "old": revision["old"].integer(), "page": F.hash("title")})
         .where(F.col("id").isNotNull())
         .select("wiki", "page", "id", F.when(F.col("old") < F.col("id"), F.col("old")).alias("old"))
+        .distinct()
     )
     revisions = checkpointed(_fold_into_runs(claims))
     link = F.struct(F.struct("wiki", "run").alias("parent"), (F.col("depth_in_run") + 1).alias("steps"))
+    run_starts = revisions.where("depth_in_run = 0")
+    open_claims = checkpointed(salted_join(claims.dropna(), run_starts, ["wiki", "id"], "left_semi"))
     links = (
-        claims.join(revisions.where("depth_in_run = 0"), ["wiki", "id"], "left_semi")
-        .join(revisions.withColumnRenamed("id", "old"), ["wiki", "old"])
+        salted_join(open_claims, revisions.withColumnRenamed("id", "old"), ["wiki", "old"])
         .groupBy(F.struct("wiki", F.col("id").alias("run")).alias("node"))
         .agg(F.min_by(link, "old").alias("link"))
         .select("node", "link.*")
@@ -84,7 +87,7 @@ def final_titles(changes: DataFrame) -> DataFrame:
         .select("node", "parent", F.lit(1).alias("steps"))
     )
     last_moves = moves.select(F.col("node").alias("root"), F.col("target").alias("last_target"))
-    moved_on = follow_to_root(written(successors)).join(last_moves, "root")
+    moved_on = salted_join(follow_to_root(written(successors)), last_moves, ["root"])
     return moves.join(moved_on, "node", "left").select(
         *EVENT_IDENTITY,
         "title",
@@ -100,23 +103,23 @@ def page_communities(changes: DataFrame) -> DataFrame:
     """
     account = ["wiki", "user_name"]
     worked_on = checkpointed(_human_page_changes(changes).select(*account, "title").distinct())
-    first_titles = checkpointed(worked_on.groupBy(account).agg(F.min("title").alias("first_title")))
-    edges = worked_on.join(first_titles, account).select(
+    first_titles = worked_on.groupBy(account).agg(F.min("title").alias("first_title"))
+    edges = salted_join(worked_on, first_titles, account).select(
         F.struct("wiki", F.col("first_title").alias("title")).alias("a"), F.struct(*PAGE).alias("b")
     )
     linked = connected_components(edges).select("node.*", F.col("component.title").alias("component_title"))
     alone = worked_on.select(*PAGE, F.col("title").alias("component_title"))
     smallest = F.min("component_title").alias("component_title")
     pages = checkpointed(linked.unionByName(alone).groupBy(*PAGE).agg(smallest))
-    sizes = checkpointed(pages.groupBy("wiki", "component_title").agg(F.count("*").alias("component_pages")))
-    return pages.join(sizes, ["wiki", "component_title"]).select(*PAGE, "component_title", "component_pages")
+    sizes = pages.groupBy("wiki", "component_title").agg(F.count("*").alias("component_pages"))
+    return salted_join(pages, sizes, ["wiki", "component_title"]).select(*PAGE, "component_title", "component_pages")
 
 
 def attention_rank(changes: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the steps that human editors take from one page to the next, across wikis."""
     visits = _human_page_changes(changes).select("user_name", *EVENT_IDENTITY, "title")
     pages = checkpointed(visits.select(*PAGE).distinct().withColumn("node", F.monotonically_increasing_id()))
-    numbered = visits.join(pages, list(PAGE)).drop("title")
+    numbered = salted_join(visits, pages, PAGE).drop("title")
     links = checkpointed(
         OrderedRows.of(numbered, ["user_name"], ["timestamp_event", "wiki", "source_event_id"])
         .with_previous("source", F.col("node"))

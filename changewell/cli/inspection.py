@@ -1,6 +1,6 @@
 """Commands that only read."""
 
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +37,10 @@ def add_commands(commands) -> None:
     sql.add_argument("statement")
     add_namespace(sql)
 
-    add_command(commands, "list-queries", _list_queries)
     query = add_command(commands, "query", _query)
-    query.add_argument("name", choices=all_plans(), metavar="NAME", help="see list-queries")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name:32}{plan.__doc__}" for name, plan in all_plans().items())
+    query.add_argument("name", choices=all_plans(), metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, metavar="PATH", help="the folder that holds <table>.parquet")
 
     for parser in (count, preview, hour, day, sql, query):
@@ -74,12 +75,6 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     deliver(spark.sql(args.statement), args)
 
 
-def _list_queries(_spark: SparkSession, _args: Namespace) -> None:
-    """List the named queries."""
-    for name, plan in all_plans().items():
-        print(f"{name:32}{plan.__doc__}")
-
-
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
     deliver(all_plans()[args.name](spark, args.data), args)

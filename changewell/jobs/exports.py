@@ -11,6 +11,7 @@ from changewell.functions.event_fields import emitted_at
 from changewell.functions.json_values import EVENT, parse_json_strictly
 from changewell.functions.privacy import mask_comment, mask_user_page, pseudonym
 from changewell.layouts import EVENT_IDENTITY
+from changewell.sources.files import check_replaceable
 from changewell.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -68,6 +69,7 @@ def masked_changes(changes: DataFrame, secret: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, store: Store) -> DataFrame:
-    """Write ``rows`` in place of whatever the store held, without a shuffle, and return them as read back."""
+    """Write ``rows`` in place of the folder's earlier export, without a shuffle, and return them as read back."""
+    check_replaceable(rows.sparkSession, store.path, store.format)
     rows.write.save(store.path, store.format, "overwrite", **store.options)
     return rows.sparkSession.read.load(store.path, store.format, rows.schema, **store.options)

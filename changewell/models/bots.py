@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewell.functions.changes import has_editor
 from changewell.functions.event_fields import namespace, size_change
 from changewell.functions.json_values import parse_json_strictly
 from changewell.functions.text import comment_shape
 from changewell.functions.times import HOUR, period_no
 from changewell.layouts import EVENT_IDENTITY
 from changewell.models.scoring import Scored, Scorer, magnitude, measure, trait
+from changewell.operators.skew import salted_join
 from changewell.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -35,24 +35,21 @@ def score_bots(changes: DataFrame, split_at: datetime) -> Scored:
 
 
 def _described(changes: DataFrame) -> DataFrame:
-    account_hour = ["user_name", "hour"]
-    timed = changes.withColumn("hour", period_no("timestamp_event", HOUR))
-    second, count = F.unix_seconds("timestamp_event"), F.count("*")
-    # Checkpointed so that the join shuffles both sides, which lets Spark split a hot account's hour.
-    paces = checkpointed(
-        timed.where(has_editor())
-        .groupBy(account_hour)
-        .agg(count.alias("volume"), F.try_divide(F.max(second) - F.min(second), count - 1).alias("mean_gap"))
-    )
-    own_traits = parse_json_strictly(timed, "raw_json").select(
-        *EVENT_IDENTITY,
-        *account_hour,
-        "bot",
-        trait(F.col("change_type")).alias("kind"),
-        trait(F.hash(comment_shape(F.col("comment")))).alias("comment_shape"),
-        trait(magnitude(size_change())).alias("size_change"),
-        trait(namespace()).alias("namespace"),
+    own_traits = checkpointed(
+        parse_json_strictly(changes, "raw_json").select(
+            *EVENT_IDENTITY,
+            "bot",
+            "user_name",
+            period_no("timestamp_event", HOUR).alias("hour"),
+            trait(F.col("change_type")).alias("kind"),
+            trait(F.hash(comment_shape(F.col("comment")))).alias("comment_shape"),
+            trait(magnitude(size_change())).alias("size_change"),
+            trait(namespace()).alias("namespace"),
+        )
     )
-    return own_traits.join(paces, account_hour, "left").withColumns(
+    second, count = F.unix_seconds("timestamp_event"), F.count("*")
+    mean_gap = F.try_divide(F.max(second) - F.min(second), count - 1)
+    account_hours = own_traits.groupBy("user_name", "hour").agg(count.alias("volume"), mean_gap.alias("mean_gap"))
+    return salted_join(own_traits, account_hours, ["user_name", "hour"], "left").withColumns(
         {"hourly_volume": trait(magnitude(F.col("volume"))), "pace": trait(magnitude(F.col("mean_gap")))}
     )

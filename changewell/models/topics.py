@@ -11,7 +11,7 @@ from changewell.functions.changes import event_date, is_human
 from changewell.functions.text import prose, terms
 from changewell.layouts import Layout
 from changewell.scratch import checkpointed
-from changewell.sources.store import no_rows, spreader
+from changewell.sources.store import has_few_splits, no_rows, over_all_cores
 
 WIKI_TOPICS = Layout(
     "wiki_topics",
@@ -57,7 +57,9 @@ def learn_topics(
         .agg(F.collect_list("term").alias("terms"), *summed("term_uses"))
     )
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    in_fixed_order = spreader(pooled)(pooled, _DOCUMENT).sortWithinPartitions(_DOCUMENT)
+    if has_few_splits(pooled):
+        pooled = over_all_cores(pooled, _DOCUMENT)
+    in_fixed_order = pooled.sortWithinPartitions(_DOCUMENT)
     documents = checkpointed(vectorizer.transform(in_fixed_order).select("wiki", "term_uses", "features"))
     model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=seed).fit(documents)
 

@@ -48,8 +48,13 @@ class BatchLog:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in its columns."""
+        if self.is_new():
+            return no_rows(self.spark, self.layout)
         return self.read().transform(key_filter(self.layout, keys))
 
+    def is_new(self) -> bool:
+        return not self._batches()
+
     def _batches(self) -> dict[int, str]:
         """The token of each complete batch, by number."""
         markers = (name.split("-", 1) for name in Files(self.spark).names_in(self._markers.path))

@@ -35,7 +35,7 @@ class Namespace:
 
     def create(self) -> None:
         """Create whatever is missing. Existing tables, and files that await a table, are left as they are."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.store.path)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {self._location(self.store.path)}")
         for layout in NAMESPACE_TABLES:
             if not self.spark.catalog.tableExists(self._qualified(layout)):
                 self._create_table(layout)
@@ -63,7 +63,8 @@ class Namespace:
         partitioning = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(layout)} ({layout.ddl}) USING {self.store.format}"
-            f" {partitioning} LOCATION {_quoted(folder)} TBLPROPERTIES ('{_KEY_PROPERTY}' = '{','.join(layout.key)}')"
+            f" {partitioning} LOCATION {self._location(folder)}"
+            f" TBLPROPERTIES ('{_KEY_PROPERTY}' = '{','.join(layout.key)}')"
         )
         if files.names_in(folder):
             self._register_files(layout)
@@ -91,6 +92,7 @@ class Namespace:
     def _qualified(self, layout: Layout) -> str:
         return f"`{self.name}`.`{layout.name}`"
 
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _location(self, path: str) -> str:
+        """The path as an SQL literal. It is made absolute, or the catalog would look under its warehouse."""
+        escaped = Files(self.spark).absolute(path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from changewell.layouts import Layout
+from changewell.sources.files import check_replaceable
 
 # Text is written exactly as it is, with quotes doubled as RFC 4180 asks. Spark would otherwise trim it,
 # which makes the wikis " a" and "a" look like one.
@@ -18,11 +19,12 @@ CSV_OPTIONS = {
 
 
 def export_csv(rows: DataFrame, folder: str, order: Sequence[str], single_file: bool = True) -> None:
-    """Replace the folder's content with ``rows`` as sorted CSV with a header.
+    """Write ``rows`` as sorted CSV with a header, in place of the folder's earlier export.
 
     One file is written by one task, which suits aggregates. Without ``single_file`` all executors write,
     and the parts are in order when taken by name.
     """
+    check_replaceable(rows.sparkSession, folder, "csv")
     ordered = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
     ordered.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")
 

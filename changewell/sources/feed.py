@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changewell.layouts import FEED_CAPTURES, Layout
 from changewell.operators.frames import FRAME_POSITION, extract_payloads, split_frames
-from changewell.sources.store import Store, spreader
+from changewell.sources.store import Store, has_few_splits, over_all_cores
 
 _TEXT_FILES = Layout("text_files", {"value": "string"})
 
@@ -23,10 +23,12 @@ def stream_frames(spark: SparkSession, feed: Store) -> DataFrame:
 
 
 def _frames(spark: SparkSession, feed: Store, captures: DataFrame) -> DataFrame:
-    spread = spreader(_captures(spark, feed, Store.read))
-    frames = split_frames(spread(captures, ["capture_id"]))
-    # In a small feed, one long connection can hold much of the whole, so its frames are spread again.
-    return extract_payloads(spread(frames, FRAME_POSITION))
+    if not has_few_splits(_captures(spark, feed, Store.read), per_core=2):
+        return extract_payloads(split_frames(captures))
+    # A capture can't outgrow a full split by much. But in a feed this small, one long connection can hold
+    # much of the whole, so its frames are spread as well.
+    frames = split_frames(over_all_cores(captures, ["capture_id"]))
+    return extract_payloads(over_all_cores(frames, FRAME_POSITION))
 
 
 def _captures(

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,9 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def absolute(self, path: str) -> str:
+        return self._system(path).makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system(path).exists(self._path(path))
 
@@ -53,3 +57,10 @@ class Files:
 
     def _system(self, path: str):
         return self._path(path).getFileSystem(self._conf)
+
+
+def check_replaceable(spark: SparkSession, folder: str, file_format: str) -> None:
+    """Refuse to overwrite a folder that holds anything but an earlier export, as a mistyped path might."""
+    foreign = [name for name in Files(spark).names_in(folder) if not fnmatch(name, f"part-*.{file_format}*")]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, so it is not an earlier export and won't be replaced")

@@ -37,7 +37,7 @@ class FileTable:
 
     def load(self, rows: DataFrame) -> None:
         """Fill a table that has never been loaded with rows that are unique by key."""
-        if self.loaded_from or Files(self.spark).names_in(self.store.path):
+        if self._is_loaded():
             raise ValueError(f"{self.store.path} is loaded already; upsert further rows instead")
         self.store.write(rows.select(*self.layout.columns), self.layout, "append")
 
@@ -62,6 +62,8 @@ class FileTable:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with some row of ``keys`` in its columns, all of them key columns."""
+        if self._upserts.is_new() and not self._is_loaded():
+            return no_rows(self.spark, self.layout)
         return self._merged(key_filter(self.layout, keys)).drop(*self.layout.version)
 
     @property
@@ -69,11 +71,13 @@ class FileTable:
         columns = {**self.layout.columns, **self.layout.version, DELETED: "boolean"}
         return BatchLog(self.spark, replace(self.layout, columns=columns), self.store.child(_UPSERTS))
 
+    def _is_loaded(self) -> bool:
+        return bool(self.loaded_from or Files(self.spark).names_in(self.store.path))
+
     def _loaded(self) -> DataFrame:
-        store = self.loaded_from or self.store
-        if Files(self.spark).exists(store.path):
-            return store.read(self.spark, self.layout)
-        return no_rows(self.spark, self.layout)
+        if not self._is_loaded():
+            return no_rows(self.spark, self.layout)
+        return (self.loaded_from or self.store).read(self.spark, self.layout)
 
     def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         layout = self.layout

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewell.layouts import Layout
+from changewell.operators.skew import salted_join
+from changewell.scratch import checkpointed
 from changewell.sources.files import Files
 
 FILE_FORMATS = ("parquet", "orc", "json", "avro", "csv", "text")
@@ -78,22 +80,27 @@ def key_filter(layout: Layout, keys: DataFrame) -> Callable[[DataFrame], DataFra
 
     If these include the table's date, only the folders of those dates are read.
     """
+    wanted = checkpointed(keys.distinct())
     on_dates = F.lit(True)
     if layout.partition_by in keys.columns:
         day = F.unix_date(layout.partition_by)
-        days = [row[0] for row in keys.select(day).distinct().take(_MOST_DATES_TO_NAME + 1)]
+        days = [row[0] for row in wanted.select(day).distinct().take(_MOST_DATES_TO_NAME + 1)]
         if len(days) <= _MOST_DATES_TO_NAME:
             on_dates = day.isin(days)
-    wanted = keys.distinct()
-    return lambda rows: rows.where(on_dates).join(wanted, keys.columns, "left_semi")
+    # Any number of rows may share a part of the key, but only a row's own versions share all of it.
+    if set(layout.key) <= set(keys.columns):
+        return lambda rows: rows.where(on_dates).join(wanted, keys.columns, "left_semi")
+    return lambda rows: salted_join(rows.where(on_dates), wanted, keys.columns, "left_semi")
 
 
-def spreader(source: DataFrame) -> Callable[[DataFrame, Iterable[str]], DataFrame]:
-    """A step that shuffles rows by key over all cores, if the files of ``source`` have fewer splits than that.
+def has_few_splits(rows: DataFrame, per_core: int = 1) -> bool:
+    """Whether a batch DataFrame has fewer than ``per_core`` partitions for each core of the cluster."""
+    return rows.rdd.getNumPartitions() < per_core * rows.sparkSession.sparkContext.defaultParallelism
 
-    Parsing costs far more than reading, so a few small files would leave most cores idle. A large source has
-    splits enough, and then the step does nothing.
+
+def over_all_cores(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Shuffle the rows of a source that :func:`has_few_splits`, so that parsing them leaves no core idle.
+
+    A large source has splits enough and never needs this.
     """
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = source.rdd.getNumPartitions() < cores
-    return lambda rows, keys: rows.repartition(cores, *keys) if has_few_splits else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -10,7 +10,7 @@ from changewell.functions.event_fields import event_id
 from changewell.layouts import ARRIVAL, TOPIC_MESSAGES
 from changewell.operators.normalize import decode_messages
 from changewell.sources.files import Files
-from changewell.sources.store import Store, spreader
+from changewell.sources.store import Store, has_few_splits, over_all_cores
 
 KAFKA = "kafka"
 EARLIEST, LATEST = "earliest", "latest"
@@ -21,7 +21,7 @@ def read_topic(spark: SparkSession, topic: Store) -> DataFrame:
     if topic.format == KAFKA:
         return from_kafka_records(spark.read.load(format=KAFKA, **topic.options))
     messages = topic.read(spark, TOPIC_MESSAGES)
-    return spreader(messages)(messages, ARRIVAL)
+    return over_all_cores(messages, ARRIVAL) if has_few_splits(messages) else messages
 
 
 def stream_topic(spark: SparkSession, topic: Store) -> DataFrame:
@@ -29,8 +29,8 @@ def stream_topic(spark: SparkSession, topic: Store) -> DataFrame:
     if topic.format == KAFKA:
         options = {"startingOffsets": EARLIEST, **topic.options}
         return from_kafka_records(spark.readStream.load(format=KAFKA, **options))
-    spread = spreader(topic.read(spark, TOPIC_MESSAGES))
-    return spread(topic.stream(spark, TOPIC_MESSAGES), ARRIVAL)
+    messages = topic.stream(spark, TOPIC_MESSAGES)
+    return over_all_cores(messages, ARRIVAL) if has_few_splits(topic.read(spark, TOPIC_MESSAGES)) else messages
 
 
 def subscribe(

@@ -9,6 +9,7 @@ from changewell.functions.changes import PAGE, editor, is_human, is_page_change
 from changewell.functions.times import MINUTE
 from changewell.layouts import Layout
 from changewell.operators.sessions import fold_into_slots, merged_span, number_sessions
+from changewell.operators.skew import salted_join
 from changewell.scratch import checkpointed
 from changewell.sources.keyed_table import DELETED, FileTable
 from changewell.sources.store import Store
@@ -75,7 +76,7 @@ def find_bursts(editor_slots: DataFrame, rule: BurstRule) -> DataFrame:
         .where(F.col("run_edits") >= rule.min_edits)
     )
     return (
-        editor_slots.join(long_runs, [*PAGE, "slot"])
+        salted_join(editor_slots, long_runs, [*PAGE, "slot"])
         .groupBy(*PAGE, "session_no")
         .agg(*merged_span(), F.count_distinct(editor()).alias("editors"))
         .where(F.col("editors") >= rule.min_editors)

@@ -11,6 +11,7 @@ from changewell.functions.times import HOUR, period_start, utc_hour
 from changewell.layouts import ARRIVAL, EVENT_IDENTITY, Layout
 from changewell.operators.normalize import accepted_events
 from changewell.operators.ordered import OrderedRows
+from changewell.operators.skew import salted_join
 from changewell.scratch import checkpointed
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.keyed_table import FileTable
@@ -90,13 +91,15 @@ class SurgeWatch:
 
     def _apply(self, batch: DataFrame, token: str) -> None:
         # A redelivery makes its event's first delivery appear again, at a position that is counted already.
-        known = checkpointed(self._tallies.matching(batch.select(_WIKI_HOUR)))
+        known = self._tallies.matching(batch.select(_WIKI_HOUR))
         is_new = F.col("counted_through").isNull() | (F.col("position") > F.col("counted_through"))
-        new_events = batch.join(known, _WIKI_HOUR, "left").where(is_new).fillna({"counted": 0, "alerted": False})
+        new_events = checkpointed(
+            salted_join(batch, known, _WIKI_HOUR, "left").where(is_new).fillna({"counted": 0, "alerted": False})
+        )
         hours = checkpointed(self._hours_after(new_events))
 
         surging = hours.where("alerted AND NOT alerted_before").drop("counted", "counted_through", "alerted")
-        candidates = new_events.select(*_WIKI_HOUR, "position").join(surging, _WIKI_HOUR)
+        candidates = salted_join(new_events.select(*_WIKI_HOUR, "position"), surging, _WIKI_HOUR)
         alerts = (
             OrderedRows.of(candidates, _WIKI_HOUR, ["position"])
             .with_row_number("place")

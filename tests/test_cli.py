@@ -108,8 +108,10 @@ def test_monitors_start_and_show_their_results(run, feed, tmp_path, monitor, col
     assert column in run(f"watch {monitor} --results ~/results --checkpoint ~/progress")
 
 
-def test_named_queries_are_listed_and_saved(spark, run, sample_dir, tmp_path):
-    assert "edit_wars" in run("list-queries")
+def test_named_queries_are_listed_and_saved(spark, run, sample_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "edit_wars" in capsys.readouterr().out
     run(f"query preview_raw_events --data {sample_dir} --save-to ~/result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
 

@@ -3,6 +3,8 @@
 import csv
 from datetime import date
 
+import pytest
+
 from changewell.jobs.hourly_report import run_report
 from changewell.layouts import HOURLY_COUNTS, LEGACY_CHANGES
 from changewell.operators.report import hourly_counts
@@ -62,6 +64,13 @@ def test_second_export_leaves_only_its_own_result(spark, tmp_path):
     assert (run.rows_read, run.rows_cleaned, run.report_rows) == (0, 0, 0)
 
 
+def test_export_does_not_replace_a_folder_that_holds_something_else(spark, tmp_path):
+    (tmp_path / "changes_raw").mkdir()
+    with pytest.raises(FileExistsError, match="changes_raw"):
+        run_report(changes(spark, change("a")), str(tmp_path))
+    assert (tmp_path / "changes_raw").exists()
+
+
 def test_parts_taken_by_name_equal_the_single_file(spark, many_tasks, sample_dir, tmp_path):
     def records(folder):
         return [record for part in csv_parts(folder) for record in csv.reader(part.splitlines()[1:])]

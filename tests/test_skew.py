@@ -1,4 +1,4 @@
-"""The sliced window functions against Spark's plain ones."""
+"""The skew-safe windows, ranks and joins against Spark's plain ones."""
 
 import random
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changewell.operators.ordered import OrderedRows, with_trailing_sum
 from changewell.operators.ranking import with_count_rank
+from changewell.operators.skew import salted_join
 from tests.builders import rows_of
 from tests.compare import assert_same_rows
 
@@ -63,3 +64,15 @@ def test_trailing_sum_equals_a_sliding_window(rows, width):
 def test_count_rank_equals_rank(rows):
     expected = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("amount"))))
     assert_same_rows(with_count_rank(rows, "amount", "rank").select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salted_join_equals_a_plain_join(spark, many_tasks, rows, how):
+    lookup = rows_of(spark, [("hot", 1), ("key7", 2), ("unused", 3), (None, 4)], key="string", label="int")
+    assert_same_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, ["key"], how))
+
+
+def test_salted_join_spreads_a_hot_key(many_tasks, rows):
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in tasks if row.key == "hot"}) >= 4

@@ -1,5 +1,6 @@
 """Batch logs, keyed tables, the namespace and the migration."""
 
+import os
 import uuid
 from datetime import date
 
@@ -122,8 +123,9 @@ def test_namespace_survives_a_second_creation_and_its_views_see_upserts(spark, t
     assert tuples(spark.sql("SELECT wiki FROM changes_raw")) == [("007",), ("w",)]
 
 
-def test_new_catalog_entry_finds_the_files_that_are_there(spark, tmp_path):
-    namespace = Namespace(spark, f"test_{uuid.uuid4().hex}", Store(str(tmp_path)))
+@pytest.mark.parametrize("spell_path", [str, os.path.relpath])
+def test_new_catalog_entry_finds_the_files_that_are_there(spark, tmp_path, spell_path):
+    namespace = Namespace(spark, f"test_{uuid.uuid4().hex}", Store(spell_path(tmp_path)))
     namespace.table(RAW_CHANGES).load(changes(spark, change("a")))
     namespace.create()
     assert spark.table(f"{namespace.name}.changes_raw").count() == 1
