@@ -15,8 +15,13 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 # How Spark spells the values other than null and "" that count as false: false, zero and empty containers.
 _FALSY_SPELLINGS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
+# Spark walks parsed values recursively, so one event nested much deeper than this could kill its executor.
+MAX_DEPTH = 256
+
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+
 # Everything up to the next number, with string literals skipped whole, and then that number.
-_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING_LITERAL})*+)([\d-][\d.eE+-]*+)'
 
 # A control character's escape up to its last digit, unless its backslash is itself escaped.
 _CONTROL_ESCAPE_START = r"(?<!\\)((?:\\\\)*+\\u00[01])"
@@ -34,7 +39,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def parse_json_strictly(rows: DataFrame, text_column: str) -> DataFrame:
     """Parse a text column, after which :data:`EVENT` reads from it.
 
-    Text that isn't exactly one strict JSON value leaves the event absent. Of repeated keys the last wins,
+    Text that isn't exactly one strict JSON value leaves the event absent. So does nesting beyond
+    :data:`MAX_DEPTH`, or half a surrogate pair, which no UTF-8 text can hold. Of repeated keys the last wins,
     for which this switches on ``spark.sql.variant.allowDuplicateKeys`` in the session.
 
     Spark's parser stops after the first value and ignores what trails it. To notice that without a second
@@ -42,11 +48,28 @@ def parse_json_strictly(rows: DataFrame, text_column: str) -> DataFrame:
     held one value and nothing else.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    checksum = F.xxhash64(text_column)
-    wrapped = F.concat(F.lit("["), text_column, F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_one_value = F.try_variant_get(PARSED, "$[1]", "bigint") == checksum
+    text = F.col(text_column)
+    checksum = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    is_one_value = F.try_variant_get(PARSED, "$[1]", "bigint").eqNullSafe(checksum)
+    is_sound = is_one_value & ~_is_too_deep(text) & ~_has_lone_surrogate(text)
     parsed = rows.withColumn(PARSED, F.try_parse_json(wrapped))
-    return with_column_once(parsed, PARSED, F.when(is_one_value, F.col(PARSED)))
+    return with_column_once(parsed, PARSED, F.when(is_sound, F.col(PARSED)))
+
+
+def _is_too_deep(text: Column) -> Column:
+    # Cheap tests rule out nearly all texts first. Without arrays, each level takes at least five bytes.
+    is_long_enough = (F.octet_length(text) > 5 * MAX_DEPTH) | text.contains("[")
+    has_brackets_enough = F.size(F.split(text, r"\{")) + F.size(F.split(text, r"\[")) > MAX_DEPTH
+    nesting = F.translate(F.regexp_replace(text, rf"{_STRING_LITERAL}|[^\[\]{{}}]", ""), "[{]}", "<<>>")
+    within_limit = r"\A" + "(?:<" * MAX_DEPTH + ">)*+" * MAX_DEPTH + r"\z"
+    return is_long_enough & has_brackets_enough & ~nesting.rlike(within_limit)
+
+
+def _has_lone_surrogate(text: Column) -> Column:
+    could_have = text.contains(r"\u") & (text.contains(r"\ud") | text.contains(r"\uD"))
+    escaped_backslash_or_pair = r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+    return could_have & F.regexp_replace(text, escaped_backslash_or_pair, " ").rlike(r"\\u[dD][89a-fA-F]")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import json
 import uuid
+from collections.abc import Callable
 from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
@@ -55,6 +57,14 @@ class Files:
         if not system.rename(draft, self._path(path)):
             raise OSError(f"Could not create {path}")
 
+    def remembered(self, path: str, first_value: Callable[[], object]):
+        """The JSON value in a file, which ``first_value`` supplies if the file doesn't exist yet."""
+        if self.exists(path):
+            return json.loads(self.read_text(path))
+        value = first_value()
+        self.write_text(path, json.dumps(value))
+        return value
+
     def _system(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 

@@ -52,7 +52,8 @@ class Store:
             # A file stream wants a folder or a pattern, so a single file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return spark.readStream.format(self.format).options(**self.options).schema(layout.ddl).load(path)
+        # By default Spark would skip a file that arrives with a modification time over a week old.
+        return spark.readStream.load(path, self.format, layout.ddl, **{"maxFileAge": "36500d", **self.options})
 
     def write(self, rows: DataFrame, layout: Layout, mode: str) -> None:
         """Write rows, in files by the layout's date and sorted by its key so that lookups skip the rest."""

@@ -1,6 +1,5 @@
 """The topic: a folder of message files, or a Kafka topic when the store's format is ``kafka``."""
 
-import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +48,9 @@ def subscribe(
     if topic.format == KAFKA:
         return stream_topic(spark, topic.with_options(startingOffsets=start))
 
-    files, saved = Files(spark), f"{checkpoint}/start-position.json"
-    if not files.exists(saved):
-        backlog_end = _last_offset(spark, topic, as_of) if start == LATEST else None
-        files.write_text(saved, json.dumps({"after_offset": backlog_end}))
-    after_offset = json.loads(files.read_text(saved))["after_offset"]
+    after_offset = Files(spark).remembered(
+        f"{checkpoint}/backlog-end.json", lambda: _last_offset(spark, topic, as_of) if start == LATEST else None
+    )
     messages = stream_topic(spark, topic)
     return messages if after_offset is None else messages.where(F.col("msg_offset") > after_offset)
 

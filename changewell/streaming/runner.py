@@ -1,6 +1,7 @@
 """Running a stream, either until its input is used up or for good."""
 
 import logging
+import uuid
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from changewell.layouts import Layout
 from changewell.scratch import checkpointed
 from changewell.session import overridden
+from changewell.sources.files import Files
 from changewell.sources.keyed_table import open_table
 from changewell.sources.store import Store
 
@@ -72,16 +74,15 @@ def for_each_batch(
     rows and token. The rows are checkpointed first. The stream's own plan, with its state updates and observed
     counts, thus runs exactly once, whether ``handle`` reads the rows several times or not at all.
     """
+    # Batch ids restart with every new checkpoint, so tokens also name the checkpoint.
+    stream_id = Files(stream.sparkSession).remembered(f"{settings.checkpoint}/stream-id.json", lambda: uuid.uuid4().hex)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        # Batch ids restart with every new checkpoint, and the query id tells the checkpoints apart.
-        token = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         # Spark turns adaptive execution off for stateful streams, but the work on a batch needs it for skew.
-        with overridden(spark, {"spark.sql.adaptive.enabled": "true"}):
+        with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             saved = checkpointed(rows)
             if not saved.isEmpty():
-                handle(saved, token)
+                handle(saved, f"{stream_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return _run(stream.sparkSession, writer, settings)

@@ -1,5 +1,6 @@
 """Scenarios that unfold over several micro-batches. The junk among the messages is made up for the test."""
 
+import os
 import threading
 import time
 from datetime import UTC, datetime
@@ -8,10 +9,11 @@ import pytest
 
 from changewell.layouts import FEED_CAPTURES, RAW_CHANGES, REJECTED_MESSAGES, TOPIC_MESSAGES
 from changewell.operators.normalize import accepted_events
-from changewell.plans.live import stream_closed_minutes
+from changewell.plans.live import stream_closed_minutes, stream_sliding_activity
 from changewell.plans.workspace import Workspace
 from changewell.sources import data_folder
 from changewell.sources.feed import stream_frames
+from changewell.sources.keyed_table import FileTable
 from changewell.sources.store import Store
 from changewell.sources.topic import (
     EARLIEST,
@@ -29,7 +31,7 @@ from changewell.streaming.progress import track_ingest
 from changewell.streaming.relay import relay
 from changewell.streaming.runner import StreamSettings, keep_appended
 from changewell.streaming.windows import closed_minutes
-from tests.builders import START, START_SECOND, Inbox, at, capture, change, event, message, messages, rows_of
+from tests.builders import START, START_SECOND, Inbox, at, capture, change, changes, event, message, messages, rows_of
 from tests.compare import tuples
 
 
@@ -106,6 +108,21 @@ def test_new_consumer_adds_to_the_table_of_an_old_one(spark, topic, work, tmp_pa
     assert stored_ids(work) == ["new", "old"]
 
 
+def test_file_copied_in_with_an_old_modification_time_is_still_read(spark, topic, work, tmp_path):
+    topic.deliver(message(1, event("recent")))
+    consume(spark, topic, work)
+    topic.deliver(message(2, event("restored")))
+    os.utime(tmp_path / "topic" / "part-1.parquet", (1, 1))
+    consume(spark, topic, work)
+    assert stored_ids(work) == ["recent", "restored"]
+
+
+def test_table_in_date_folders_can_be_streamed(spark, tmp_path):
+    FileTable(spark, RAW_CHANGES, data_folder.locate(tmp_path, RAW_CHANGES)).load(changes(spark, change("a")))
+    windows = stream_sliding_activity(spark, str(tmp_path)).select("window_start")
+    assert tuples(windows) == [(at(seconds),) for seconds in (-2700, -1800, -900, 0)]
+
+
 def test_job_with_an_interval_runs_until_it_is_stopped(spark, topic, work):
     results = []
     settings = StreamSettings(work.settings.checkpoint, interval="200 milliseconds")
