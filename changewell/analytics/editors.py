@@ -9,6 +9,7 @@ from changewell.functions.text import is_address
 from changewell.functions.times import MINUTE, period_start
 from changewell.layouts import Layout
 from changewell.operators.sessions import fold_into_slots, merged_span, number_sessions
+from changewell.operators.skew import over_all_cores
 from changewell.scratch import checkpointed
 
 EDITOR_SKETCHES = Layout(
@@ -119,11 +120,9 @@ def wiki_overlap(changes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("editors"))
     )
     sizes = wiki_sets.select(F.explode("wikis").alias("wiki"), "editors").groupBy("wiki").sum("editors")
-    later_wikis = F.slice("wikis", F.col("place") + 2, F.size("wikis"))
     either = F.col("editors_a") + F.col("editors_b") - F.col("shared_editors")
     return (
-        wiki_sets.select("wikis", "editors", F.posexplode("wikis").alias("place", "wiki_a"))
-        .select("wiki_a", F.explode(later_wikis).alias("wiki_b"), "editors")
+        _wiki_pairs(wiki_sets)
         .groupBy("wiki_a", "wiki_b")
         .agg(F.sum("editors").alias("shared_editors"))
         .join(sizes.toDF("wiki_a", "editors_a"), "wiki_a")
@@ -132,6 +131,18 @@ def wiki_overlap(changes: DataFrame) -> DataFrame:
     )
 
 
+def _wiki_pairs(wiki_sets: DataFrame, wikis_per_piece: int = 32) -> DataFrame:
+    """The ordered pairs of each set. A large set is cut into pieces by its first wiki, for several tasks."""
+    piece_starts = F.sequence(F.lit(1), F.size("wikis"), F.lit(wikis_per_piece))
+    pieces = wiki_sets.where(F.size("wikis") > 1).withColumn("start", F.explode(piece_starts))
+    later_wikis = F.slice("wikis", F.col("start") + F.col("place") + 1, F.size("wikis"))
+    return (
+        over_all_cores(pieces, ["wikis", "start"])
+        .select("*", F.posexplode(F.slice("wikis", "start", wikis_per_piece)).alias("place", "wiki_a"))
+        .select("wiki_a", F.explode(later_wikis).alias("wiki_b"), "editors")
+    )
+
+
 def editor_sketches(changes: DataFrame, precision_bits: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the editors of each wiki and date, bots included.
 

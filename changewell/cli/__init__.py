@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from changewell.cli import inspection, maintenance, monitors, pipeline
+from changewell.cli import flow, inspection, maintenance, monitors
 from changewell.cli.arguments import key_and_value
 from changewell.session import build_session
 
@@ -19,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", type=key_and_value, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (pipeline, inspection, maintenance, monitors):
+    for module in (flow, inspection, maintenance, monitors):
         module.add_commands(commands)
     return parser
 

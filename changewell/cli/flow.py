@@ -5,6 +5,8 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from changewell.cli.arguments import (
+    FEED_HELP,
+    TOPIC_HELP,
     add_command,
     add_namespace,
     add_store,
@@ -16,19 +18,20 @@ from changewell.cli.arguments import (
 from changewell.jobs.feed_to_report import run_flow
 from changewell.jobs.hourly_report import ReportRun, run_report
 from changewell.layouts import HOURLY_COUNTS, RAW_CHANGES, REJECTED_MESSAGES
+from changewell.sources import data_folder
 from changewell.sources.batch_log import BatchLog
+from changewell.sources.catalog import NAMESPACE_TABLES
 from changewell.sources.feed import stream_frames
 from changewell.sources.keyed_table import open_table, read_changes
 from changewell.sources.topic import EARLIEST, LATEST, subscribe
 from changewell.streaming.ingest import IngestCounts, ingest
 from changewell.streaming.relay import relay
 
-FEED_HELP = "the captured feed: a table of captures, or in the format text one file per connection"
-TOPIC_HELP = "the topic: a folder, or the format kafka"
-
 
 def add_commands(commands) -> None:
-    add_namespace(add_command(commands, "create-tables", _create_tables))
+    parser = add_command(commands, "create-tables", _create_tables)
+    add_namespace(parser)
+    parser.add_argument("--load-from", metavar="PATH", help="a data folder with which to fill the new tables")
 
     parser = add_command(commands, "relay", _relay)
     add_store(parser, "feed", FEED_HELP)
@@ -61,7 +64,11 @@ def add_commands(commands) -> None:
 
 def _create_tables(spark: SparkSession, args: Namespace) -> None:
     """Create the namespace and its raw, legacy and aggregate tables, where absent."""
-    namespace_of(spark, args).create()
+    namespace = namespace_of(spark, args)
+    namespace.create()
+    if args.load_from:
+        for layout in NAMESPACE_TABLES:
+            namespace.load(layout, data_folder.table(spark, args.load_from, layout))
 
 
 def _relay(spark: SparkSession, args: Namespace) -> None:

@@ -4,8 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from changewell.cli.arguments import add_command, add_store, store_of
-from changewell.cli.pipeline import FEED_HELP, TOPIC_HELP
+from changewell.cli.arguments import FEED_HELP, TOPIC_HELP, add_command, add_store, store_of
 from changewell.jobs import backfill, exports
 from changewell.jobs.migration import REJECTED_LEGACY_ROWS, migrate_legacy
 from changewell.layouts import HOURLY_COUNTS, LEGACY_CHANGES, RAW_CHANGES

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from changewell.cli.arguments import (
+    FEED_HELP,
+    TOPIC_HELP,
     add_command,
     add_result_settings,
     add_store,
@@ -14,7 +16,6 @@ from changewell.cli.arguments import (
     store_of,
     stream_settings_of,
 )
-from changewell.cli.pipeline import FEED_HELP, TOPIC_HELP
 from changewell.layouts import RAW_CHANGES
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.feed import stream_frames
@@ -51,6 +52,8 @@ def add_commands(commands) -> None:
         add_stream_settings(parser)
         add_result_settings(parser)
 
+    add_store(monitors.choices["hourly-counts"], "seed", "on the first run only: a raw table to start the counts from")
+
     surges = monitors.choices["surges"]
     add_store(surges, "history", "the raw table that tells what is usual")
     surges.add_argument("--first-day", required=True, type=date.fromisoformat, help="of the history to use")
@@ -72,6 +75,8 @@ def _ingest_progress(spark: SparkSession, args: Namespace) -> None:
 def _hourly_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly counts current despite repeated, corrected and late events."""
     live = LiveCounts(spark, store_of(args, "results"))
+    if args.seed:
+        live.seed(read_current(spark, RAW_CHANGES, store_of(args, "seed")))
     live.follow(_messages(spark, args), stream_settings_of(args))
     deliver(live.counts.read(), args)
 

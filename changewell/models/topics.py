@@ -10,8 +10,9 @@ from changewell.functions.aggregates import share_within, summed
 from changewell.functions.changes import event_date, is_human
 from changewell.functions.text import prose, terms
 from changewell.layouts import Layout
+from changewell.operators.skew import has_few_splits, over_all_cores
 from changewell.scratch import checkpointed
-from changewell.sources.store import has_few_splits, no_rows, over_all_cores
+from changewell.sources.store import no_rows
 
 WIKI_TOPICS = Layout(
     "wiki_topics",
@@ -21,6 +22,9 @@ WIKI_TOPICS = Layout(
 
 _DOCUMENT = ["wiki", "user_name", "event_date"]
 
+# Stands for all terms outside the vocabulary, so that no comment is left out. No real term has brackets.
+_RARE_TERM = "(rare)"
+
 
 def learn_topics(
     changes: DataFrame,
@@ -38,7 +42,7 @@ def learn_topics(
     all documents.
 
     Args:
-        vocabulary_size: How many of the most widely used terms the model knows. This fixes its size.
+        vocabulary_size: How many of the most widely used terms the model tells apart. This fixes its size.
     """
     uses = checkpointed(
         changes.where(is_human())
@@ -47,14 +51,15 @@ def learn_topics(
         .agg(F.count("*").alias("term_uses"))
     )
     known = uses.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    vocabulary = [row.term for row in known.collect()]
-    if not vocabulary:
+    vocabulary = [_RARE_TERM, *(row.term for row in known.collect())]
+    if len(vocabulary) == 1:
         return no_rows(changes.sparkSession, WIKI_TOPICS)
 
+    modelled_term = F.when(F.col("count").isNull(), _RARE_TERM).otherwise(F.col("term"))
     pooled = checkpointed(
-        uses.join(F.broadcast(known), "term", "left_semi")
+        uses.join(F.broadcast(known), "term", "left")
         .groupBy(_DOCUMENT)
-        .agg(F.collect_list("term").alias("terms"), *summed("term_uses"))
+        .agg(F.collect_set(modelled_term).alias("terms"), *summed("term_uses"))
     )
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     if has_few_splits(pooled):
@@ -63,8 +68,9 @@ def learn_topics(
     documents = checkpointed(vectorizer.transform(in_fixed_order).select("wiki", "term_uses", "features"))
     model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=seed).fit(documents)
 
-    described = sorted(model.describeTopics(leading_terms).collect())
-    labels = F.lit([", ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
+    described = sorted(model.describeTopics(leading_terms + 1).collect())
+    ranked_terms = ([vocabulary[index] for index in topic.termIndices if index > 0] for topic in described)
+    labels = F.lit([", ".join(ranked[:leading_terms]) for ranked in ranked_terms])
     return (
         model.transform(documents)
         .select("wiki", "term_uses", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "part"))

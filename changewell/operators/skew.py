@@ -1,4 +1,4 @@
-"""Joining rows to a table of one row per key, when a few keys may hold a large share of the rows."""
+"""Keeping tasks evenly loaded: salted joins for hot keys, and spreading small but costly inputs."""
 
 from collections.abc import Iterable
 
@@ -15,7 +15,7 @@ _MIN_HOT_ROWS = 100
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
-    """An inner, left or left semi join that spreads each hot key of ``rows`` over all shuffle partitions.
+    """Join (inner, left or left semi) to a table of one row per key, spreading hot keys over all partitions.
 
     Only the lookup rows of hot keys are copied. These keys are found in a first pass over ``rows``, which
     should be cheap to read and mostly distinct. Spark's own skew handling doesn't cover these joins: it gives
@@ -40,3 +40,13 @@ def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
     leaders = F.call_function("approx_top_k", value, F.lit(_ONE_IN), F.lit(4 * _ONE_IN))
     total, counts = rows.agg(F.count("*"), leaders).first()
     return [item for item, count in counts if count >= max(total / _ONE_IN, _MIN_HOT_ROWS)]
+
+
+def has_few_splits(rows: DataFrame, per_core: int = 1) -> bool:
+    """Whether a batch DataFrame has fewer than ``per_core`` partitions for each core of the cluster."""
+    return rows.rdd.getNumPartitions() < per_core * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def over_all_cores(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Shuffle rows that are few in bytes but costly to process, which Spark would leave in a few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

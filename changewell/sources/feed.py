@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from changewell.layouts import FEED_CAPTURES, Layout
 from changewell.operators.frames import FRAME_POSITION, extract_payloads, split_frames
-from changewell.sources.store import Store, has_few_splits, over_all_cores
+from changewell.operators.skew import has_few_splits, over_all_cores
+from changewell.sources.store import Store
 
 _TEXT_FILES = Layout("text_files", {"value": "string"})
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from changewell.functions.event_fields import event_id
 from changewell.layouts import ARRIVAL, TOPIC_MESSAGES
 from changewell.operators.normalize import decode_messages
+from changewell.operators.skew import has_few_splits, over_all_cores
 from changewell.sources.files import Files
-from changewell.sources.store import Store, has_few_splits, over_all_cores
+from changewell.sources.store import Store
 
 KAFKA = "kafka"
 EARLIEST, LATEST = "earliest", "latest"

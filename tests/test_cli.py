@@ -108,6 +108,18 @@ def test_monitors_start_and_show_their_results(run, feed, tmp_path, monitor, col
     assert column in run(f"watch {monitor} --results ~/results --checkpoint ~/progress")
 
 
+def test_new_tables_are_loaded_from_a_data_folder(run, sample_dir):
+    run(f"create-tables --namespace cli_{uuid.uuid4().hex} --tables ~/tables --load-from {sample_dir}")
+    assert run("count --table ~/tables/changes_raw") == run(f"query count_raw_events --data {sample_dir}")
+
+
+def test_live_counts_can_start_from_a_raw_table(spark, run, tmp_path):
+    Inbox(tmp_path / "topic", TOPIC_MESSAGES).deliver(message(1, event("a")), message(2, event("c")))
+    Inbox(tmp_path / "changes", RAW_CHANGES).deliver(change("a"), change("b"))
+    run("watch hourly-counts --topic ~/topic --seed ~/changes --results ~/live --checkpoint ~/progress --save-to ~/out")
+    assert [row.total_events for row in spark.read.parquet(str(tmp_path / "out")).collect()] == [3]
+
+
 def test_named_queries_are_listed_and_saved(spark, run, sample_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("query --help")

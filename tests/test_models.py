@@ -158,6 +158,14 @@ def test_topics_recover_separate_vocabularies_and_leave_people_out(spark):
     assert sum(share for *_, share in result) == pytest.approx(2)
 
 
+def test_terms_outside_the_vocabulary_still_count_toward_their_wiki(spark):
+    common = [change(name, user_name=name, comment="heron finch") for name in ("Ada", "Bo")]
+    rare = change("rare", wiki="small", comment="adze lathe lathe")
+    result = tuples(learn_topics(changes(spark, *common, rare), topics=2, vocabulary_size=2))
+    assert sum(term_uses for wiki, *_, term_uses, _ in result if wiki == "small") == pytest.approx(3)
+    assert {top_terms for _, _, top_terms, _, _ in result} <= {"heron, finch", "finch, heron"}
+
+
 def test_unusual_hours_are_found_and_explained(spark):
     rng = random.Random(3)
     planted = {30: "volume", 80: "bot_share", 130: "type_mix", 180: "edit_size", 230: "silence"}

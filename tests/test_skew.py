@@ -1,16 +1,18 @@
 """The skew-safe windows, ranks and joins against Spark's plain ones."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from changewell.analytics.editors import wiki_overlap
 from changewell.operators.ordered import OrderedRows, with_trailing_sum
 from changewell.operators.ranking import with_count_rank
 from changewell.operators.skew import salted_join
-from tests.builders import rows_of
-from tests.compare import assert_same_rows
+from tests.builders import change, changes, rows_of
+from tests.compare import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -76,3 +78,9 @@ def test_salted_join_spreads_a_hot_key(many_tasks, rows):
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
     tasks = joined.select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in tasks if row.key == "hot"}) >= 4
+
+
+def test_an_editor_in_very_many_wikis_counts_in_every_pair(spark):
+    wikis = [f"wiki{number:03}" for number in range(97)]
+    overlap = wiki_overlap(changes(spark, *(change("id", wiki=wiki) for wiki in wikis)))
+    assert tuples(overlap) == [(*pair, 1, 1.0) for pair in combinations(wikis, 2)]
