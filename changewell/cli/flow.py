@@ -1,6 +1,7 @@
 """Commands for the pipeline's stages."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,7 @@ from changewell.cli.arguments import (
     store_of,
     stream_settings_of,
 )
+from changewell.functions.changes import happened_between
 from changewell.jobs.feed_to_report import run_flow
 from changewell.jobs.hourly_report import ReportRun, run_report
 from changewell.layouts import HOURLY_COUNTS, RAW_CHANGES, REJECTED_MESSAGES
@@ -50,6 +52,9 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "report", _report)
     add_store(parser, "source", "the raw or the legacy table")
     parser.add_argument("--output", required=True, metavar="PATH", help="the folder to replace with the CSV")
+    parser.add_argument(
+        "--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="report on these UTC days only"
+    )
     parser.add_argument("--in-parts", action="store_true", help="write several ordered files in parallel")
     parser.add_argument("--write-aggregates", action="store_true", help="also upsert into the aggregate table")
     add_store(parser, "aggregates", "the aggregate table")
@@ -89,6 +94,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     """Export changes and bot changes per date, wiki, hour and type as CSV."""
     aggregates = open_table(spark, HOURLY_COUNTS, store_of(args, "aggregates")) if args.write_aggregates else None
     changes = read_changes(spark, store_of(args, "source"))
+    if args.days:
+        changes = changes.where(happened_between(*args.days))
     _print_reported(run_report(changes, args.output, aggregates, single_file=not args.in_parts))
 
 

@@ -11,8 +11,21 @@ from changewell.layouts import HOURLY_COUNTS, LEGACY_CHANGES, RAW_CHANGES
 from changewell.sources.feed import read_frames
 from changewell.sources.keyed_table import open_table, read_current
 from changewell.sources.topic import read_topic
-
-_LAYOUTS = {"raw": RAW_CHANGES, "aggregate": HOURLY_COUNTS}
+from changewell.streaming import bursts, live_counts, pages, surges, windows
+
+_KEYED_LAYOUTS = {
+    layout.name: layout
+    for layout in (
+        RAW_CHANGES,
+        HOURLY_COUNTS,
+        live_counts.COUNTED_EVENTS,
+        pages.PAGE_STATE,
+        windows.SLIDING_ACTIVITY,
+        bursts.PAGE_BURSTS,
+        bursts.EDITOR_SLOTS,
+        surges.HOUR_TALLIES,
+    )
+}
 
 
 def add_commands(commands) -> None:
@@ -25,7 +38,7 @@ def add_commands(commands) -> None:
     add_store(parser, "table", "the new raw table")
 
     parser = add_command(commands, "compact", _compact)
-    parser.add_argument("--kind", required=True, choices=_LAYOUTS, help="which table it is")
+    parser.add_argument("--kind", required=True, choices=_KEYED_LAYOUTS, metavar="NAME", help="one of %(choices)s")
     add_store(parser, "table", "the table to compact")
     add_store(parser, "target", "the new table")
 
@@ -53,7 +66,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a table's current rows to a new table, which is read without merging upserts."""
-    layout = _LAYOUTS[args.kind]
+    layout = _KEYED_LAYOUTS[args.kind]
     current = read_current(spark, layout, store_of(args, "table"))
     open_table(spark, layout, store_of(args, "target")).load(current)
 

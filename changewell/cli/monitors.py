@@ -17,6 +17,7 @@ from changewell.cli.arguments import (
     stream_settings_of,
 )
 from changewell.layouts import RAW_CHANGES
+from changewell.operators.normalize import distinct_events
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.feed import stream_frames
 from changewell.sources.keyed_table import read_current, stream_loaded_rows
@@ -28,13 +29,17 @@ from changewell.streaming.redeliveries import FORWARDED_MESSAGES, forward_new_ve
 from changewell.streaming.runner import keep_appended, keep_updated
 from changewell.streaming.surges import SurgeRule, SurgeWatch
 
-_SOURCES = {"feed": FEED_HELP, "topic": TOPIC_HELP, "changes": "a folder that receives files of stored events"}
+_SOURCES = {
+    "feed": FEED_HELP,
+    "topic": TOPIC_HELP,
+    "changes": "instead of the topic: a folder that receives files of stored events",
+}
 
 
 def add_commands(commands) -> None:
     watch = commands.add_parser("watch", help="Run a streaming analysis.", description=__doc__)
     monitors = watch.add_subparsers(required=True, metavar="MONITOR")
-    for name, run, source in (
+    for name, run, *sources in (
         ("relay-progress", _relay_progress, "feed"),
         ("ingest-progress", _ingest_progress, "topic"),
         ("hourly-counts", _hourly_counts, "topic"),
@@ -42,12 +47,13 @@ def add_commands(commands) -> None:
         ("new-versions", _new_versions, "topic"),
         ("page-state", _page_state, "topic"),
         ("surges", _surges, "topic"),
-        ("sliding-activity", _sliding_activity, "changes"),
-        ("bursts", _bursts, "changes"),
-        ("followups", _followups, "changes"),
+        ("sliding-activity", _sliding_activity, "topic", "changes"),
+        ("bursts", _bursts, "topic", "changes"),
+        ("followups", _followups, "topic", "changes"),
     ):
         parser = add_command(monitors, name, run)
-        add_store(parser, source, _SOURCES[source])
+        for source in sources:
+            add_store(parser, source, _SOURCES[source])
         add_store(parser, "results", "the folder for the results")
         add_stream_settings(parser)
         add_result_settings(parser)
@@ -132,4 +138,6 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_loaded_rows(spark, RAW_CHANGES, store_of(args, "changes"))
+    if args.changes:
+        return stream_loaded_rows(spark, RAW_CHANGES, store_of(args, "changes"))
+    return distinct_events(_messages(spark, args))

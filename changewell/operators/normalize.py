@@ -97,3 +97,11 @@ def accepted_events(messages: DataFrame) -> DataFrame:
 def last_deliveries(messages: DataFrame) -> DataFrame:
     """Each event of a batch of messages once, wholly as its last delivery has it."""
     return latest_per_key(accepted_events(messages).select(*RAW_CHANGES.columns, *ARRIVAL), EVENT_IDENTITY, ARRIVAL)
+
+
+def distinct_events(messages: DataFrame) -> DataFrame:
+    """Each event of a stream of messages once, without its JSON, for monitors that can't take a row back.
+
+    It is taken from the first micro-batch that delivers it, so later corrections go unseen.
+    """
+    return accepted_events(messages).select(*RAW_CHANGES.columns).drop("raw_json").dropDuplicates(list(EVENT_IDENTITY))

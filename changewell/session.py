@@ -10,6 +10,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_DEFAULTS = {
     # The library computes dates and hours in UTC whatever the zone; this makes printed times agree.
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default type for timestamps in Parquet has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

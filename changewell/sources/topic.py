@@ -19,7 +19,7 @@ EARLIEST, LATEST = "earliest", "latest"
 def read_topic(spark: SparkSession, topic: Store) -> DataFrame:
     """All messages that the topic holds."""
     if topic.format == KAFKA:
-        return from_kafka_records(spark.read.load(format=KAFKA, **topic.options))
+        return from_kafka_records(spark.read.load(format=KAFKA, **_kafka_read_options(spark, topic)))
     messages = topic.read(spark, TOPIC_MESSAGES)
     return over_all_cores(messages, ARRIVAL) if has_few_splits(messages) else messages
 
@@ -27,8 +27,7 @@ def read_topic(spark: SparkSession, topic: Store) -> DataFrame:
 def stream_topic(spark: SparkSession, topic: Store) -> DataFrame:
     """The topic's messages as a stream, from its first one on."""
     if topic.format == KAFKA:
-        options = {"startingOffsets": EARLIEST, **topic.options}
-        return from_kafka_records(spark.readStream.load(format=KAFKA, **options))
+        return from_kafka_records(spark.readStream.load(format=KAFKA, **_kafka_read_options(spark, topic)))
     messages = topic.stream(spark, TOPIC_MESSAGES)
     return over_all_cores(messages, ARRIVAL) if has_few_splits(topic.read(spark, TOPIC_MESSAGES)) else messages
 
@@ -88,6 +87,12 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions(*ARRIVAL).select("key", "value")
 
 
+def _kafka_read_options(spark: SparkSession, topic: Store) -> dict[str, str]:
+    # Without minPartitions, a topic with one partition would be read and parsed by one task.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"startingOffsets": EARLIEST, "minPartitions": cores, **topic.options}
+
+
 def _last_offset(spark: SparkSession, topic: Store, received_before: datetime | None) -> int | None:
     messages = topic.read(spark, TOPIC_MESSAGES)
     if received_before is not None:

@@ -23,7 +23,7 @@ PAGE_BURSTS = Layout(
     key=(*PAGE, "started_at"),
 )
 
-_EDITOR_SLOTS = Layout(
+EDITOR_SLOTS = Layout(
     "editor_slots",
     {"wiki": "string", "title": "string", "slot": "bigint", "user_name": "string", **_SPAN},
     key=(*PAGE, "slot", "user_name"),
@@ -49,7 +49,7 @@ class BurstWatch:
 
     def __init__(self, spark: SparkSession, folder: Store, rule: BurstRule = BurstRule()):
         self.bursts = FileTable(spark, PAGE_BURSTS, folder.child(PAGE_BURSTS.name))
-        self._slots = FileTable(spark, _EDITOR_SLOTS, folder.child(_EDITOR_SLOTS.name))
+        self._slots = FileTable(spark, EDITOR_SLOTS, folder.child(EDITOR_SLOTS.name))
         self._rule = rule
 
     def follow(self, changes: DataFrame, settings: StreamSettings) -> None:

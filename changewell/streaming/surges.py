@@ -32,7 +32,7 @@ SURGE_ALERTS = Layout(
     key=tuple(_WIKI_HOUR),
 )
 
-_HOUR_TALLIES = Layout(
+HOUR_TALLIES = Layout(
     "hour_tallies",
     {
         "wiki": "string",
@@ -72,7 +72,7 @@ class SurgeWatch:
     def __init__(self, history: DataFrame, rule: SurgeRule, folder: Store):
         spark = history.sparkSession
         self.alerts = BatchLog(spark, SURGE_ALERTS, folder.child(SURGE_ALERTS.name))
-        self._tallies = FileTable(spark, _HOUR_TALLIES, folder.child(_HOUR_TALLIES.name))
+        self._tallies = FileTable(spark, HOUR_TALLIES, folder.child(HOUR_TALLIES.name))
         self._rule = rule
         past = history.where(is_human() & happened_between(rule.first_day, rule.last_day))
         self._past_counts = checkpointed(past.groupBy("wiki", event_hour()).agg(F.count("*").alias("past_events")))

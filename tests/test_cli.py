@@ -8,6 +8,7 @@ import pytest
 from changewell.cli import build_parser
 from changewell.layouts import FEED_CAPTURES, LEGACY_CHANGES, RAW_CHANGES, TOPIC_MESSAGES
 from tests.builders import Inbox, at, capture, change, event, message, write_file
+from tests.compare import tuples
 
 
 @pytest.fixture
@@ -55,7 +56,7 @@ def test_stages_run_one_by_one(run, feed, tmp_path):
     run(f"{report} --write-aggregates")
     assert "|edit" in run(lookup)
 
-    run(f"compact --kind raw --table {raw} --target ~/compacted --target-format orc")
+    run(f"compact --kind changes_raw --table {raw} --target ~/compacted --target-format orc")
     assert "|2 " in run("count --table ~/compacted --table-format orc")
 
 
@@ -120,6 +121,35 @@ def test_live_counts_can_start_from_a_raw_table(spark, run, tmp_path):
     assert [row.total_events for row in spark.read.parquet(str(tmp_path / "out")).collect()] == [3]
 
 
+@pytest.mark.parametrize(("monitor", "rows"), [("sliding-activity", 4), ("bursts", 1), ("followups", 4)])
+def test_monitors_of_changes_can_follow_the_topic_and_ignore_repeats(spark, run, tmp_path, monitor, rows):
+    topic = Inbox(tmp_path / "topic", TOPIC_MESSAGES)
+    values = [event(f"e{n}", n, title="Page", user=f"user{n}", type="edit" if n else "new") for n in range(5)]
+    for delivery in range(2):
+        topic.deliver(*(message(10 * delivery + n, value) for n, value in enumerate(values)))
+        run(f"watch {monitor} --topic ~/topic --results ~/results --checkpoint ~/progress --save-to ~/out{delivery}")
+    first, second = (tuples(spark.read.parquet(str(tmp_path / f"out{delivery}"))) for delivery in range(2))
+    assert len(first) == rows and second == first
+
+
+def test_monitor_carries_on_from_its_compacted_tables(spark, run, tmp_path):
+    topic = Inbox(tmp_path / "topic", TOPIC_MESSAGES)
+    topic.deliver(message(1, event("a")), message(2, event("b")))
+    run("watch hourly-counts --topic ~/topic --results ~/old --checkpoint ~/progress")
+    for name in ("stored_hourly_counts", "counted_events"):
+        run(f"compact --kind {name} --table ~/old/{name} --target ~/new/{name}")
+    topic.deliver(message(3, event("a", type="new")))
+    run("watch hourly-counts --topic ~/topic --results ~/new --checkpoint ~/progress --save-to ~/out")
+    counts = spark.read.parquet(str(tmp_path / "out")).select("change_type", "total_events")
+    assert tuples(counts) == [("edit", 1), ("new", 1)]
+
+
+def test_report_can_be_limited_to_some_days(run, tmp_path):
+    write_file(tmp_path / "raw.parquet", RAW_CHANGES, [change(str(s), s) for s in (-1, 0, 86399, 86400)])
+    run("report --source ~/raw.parquet --output ~/report --days 2024-01-01 2024-01-01")
+    assert report_lines(tmp_path) == ["2024-01-01,w,0,edit,1,0", "2024-01-01,w,23,edit,1,0"]
+
+
 def test_named_queries_are_listed_and_saved(spark, run, sample_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("query --help")
