@@ -85,7 +85,7 @@ def wars(changes: DataFrame, min_reversals: int = 3) -> DataFrame:
     )
     # The reversals of one run have the same number of other edits before them.
     runs = (
-        OrderedRows.of(checkpointed(edits), PAGE, _EDIT_ORDER)
+        OrderedRows.of(edits, PAGE, _EDIT_ORDER)
         .with_previous("previous", F.struct("user_name", "old_len", "new_len"))
         .with_column("is_reversal", F.coalesce(undoes_previous, F.lit(False)))
         .with_running_sums(run=(~F.col("is_reversal")).cast("int"))

@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changewell.scratch import checkpointed
+from changewell.session import shuffle_partitions
 
 # A number that is unique to each row. It rises with the order, by exactly 1 within a slice.
 PLACE = "_place"
 
+# There is one slice per shuffle partition, unless that would make them smaller than this.
+MIN_SLICE_ROWS = 2000
+
 _SLICE = "_slice"
 
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
@@ -39,14 +43,16 @@ class OrderedRows:
     def of(cls, rows: DataFrame, keys: Iterable[str], order: Iterable[Column | str]) -> "OrderedRows":
         """Order ``rows`` within the groups of ``keys``; no keys means one group.
 
-        ``order`` should tell a group's rows apart, since tied rows stay in one slice. Spark reads ``rows``
-        twice, first to sample the slice bounds, so they must be deterministic and are best checkpointed if
-        they are costly. The slices are checkpointed because another run would sample other bounds.
+        ``order`` should tell a group's rows apart, since tied rows stay in one slice.
         """
         keys = tuple(keys)
+        # The input is saved because it is counted and sampled before it is sorted, and the slices are saved
+        # because another run would sample other bounds.
+        rows = checkpointed(rows)
+        slices = min(1 + rows.count() // MIN_SLICE_ROWS, shuffle_partitions(rows.sparkSession))
         sort = [*keys, *order]
         tags = {_SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
-        sliced = checkpointed(rows.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumns(tags))
+        sliced = checkpointed(rows.repartitionByRange(slices, *sort).sortWithinPartitions(*sort).withColumns(tags))
         first_rows = sliced.where(F.col(PLACE) == F.col(_SLICE).cast("bigint") * _PLACES_PER_SLICE)
         first_groups = first_rows.select(F.col(_SLICE).alias("_into"), _group(keys).alias("_group"))
         return cls(sliced, keys, sliced.rdd.getNumPartitions(), first_groups)

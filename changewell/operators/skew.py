@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewell.session import SHUFFLE_PARTITIONS
+from changewell.session import shuffle_partitions
 
 # A key is hot with one in this many rows, so there are never more hot keys than this.
 _ONE_IN = 1000
@@ -28,8 +28,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Iterable[str], how: st
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

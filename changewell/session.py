@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     # The library computes dates and hours in UTC whatever the zone; this makes printed times agree.
@@ -19,12 +19,16 @@ SESSION_DEFAULTS = {
 def build_session(app_name: str = "changewell", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master, memory and a cluster's parallelism are left to the caller."""
     spark = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         # Streams keep one state store per partition, and Spark's default of 200 is slow on one machine.
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

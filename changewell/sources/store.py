@@ -13,6 +13,9 @@ from changewell.sources.files import Files
 
 FILE_FORMATS = ("parquet", "orc", "json", "avro", "csv", "text")
 
+_OFFSETS_PER_RUN = 50_000
+_SHARES_PER_DATE = 16
+
 # A lookup that spans more dates than this reads all dates instead of naming them.
 _MOST_DATES_TO_NAME = 1000
 
@@ -59,10 +62,22 @@ class Store:
         """Write rows, in files by the layout's date and sorted by its key so that lookups skip the rest."""
         dates = [layout.partition_by] if self.holds_files and layout.partition_by else []
         if dates:
-            # Rebalancing splits a large date over several tasks and packs small dates into one.
-            rows = rows.hint("rebalance", *dates).sortWithinPartitions(*dict.fromkeys([*dates, *layout.key]))
-        options = {"partitionOverwriteMode": "static", **self.options}
-        rows.write.save(self.path, self.format, mode, dates or None, **options)
+            rows = _clustered(rows, layout)
+        rows.write.save(self.path, self.format, mode, dates or None, **self.options)
+
+
+def _clustered(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Rows shuffled by date and sorted by key. Rebalancing splits a large date and packs small ones together.
+
+    Most messages of a batch fall on one date, so they are first divided by runs of offsets. A small batch spans
+    only one such run, and so still makes a single file per date.
+    """
+    if "msg_offset" in rows.columns:
+        share = F.pmod(F.hash(F.floor(F.col("msg_offset") / _OFFSETS_PER_RUN)), _SHARES_PER_DATE)
+        balanced = rows.withColumn("_share", share).hint("rebalance", layout.partition_by, "_share").drop("_share")
+    else:
+        balanced = rows.hint("rebalance", layout.partition_by)
+    return balanced.sortWithinPartitions(*dict.fromkeys([layout.partition_by, *layout.key]))
 
 
 def one_row(spark: SparkSession, layout: Layout, values: Mapping[str, object]) -> DataFrame:

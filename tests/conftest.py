@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from changewell.operators import ordered
 from changewell.session import build_session, overridden
 from tests import awkward
 from tests.builders import ALL_TABLES, write_file
@@ -27,8 +28,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_tasks(spark):
+def many_tasks(spark, monkeypatch):
     """Make small data run as large data does: shuffles keep all their partitions, and joins shuffle."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
     conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with overridden(spark, conf):
         yield
