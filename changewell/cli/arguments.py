@@ -43,6 +43,7 @@ def add_store(parser: ArgumentParser, name: str, what: str) -> None:
 
 
 def store_of(args: Namespace, name: str) -> Store:
+    """The dataset that the arguments of :func:`add_store` describe."""
     given = vars(args)
     store = Store(given[name], given[f"{name}_format"], dict(given[f"{name}_option"]))
     if store.holds_files and not store.path:
@@ -74,6 +75,7 @@ def add_result_settings(parser: ArgumentParser) -> None:
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:
+    """Save or print a result, as the arguments of :func:`add_result_settings` ask."""
     if args.save_to:
         result.write.parquet(args.save_to)
     else:

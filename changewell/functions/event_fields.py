@@ -37,6 +37,7 @@ def emitted_at() -> Column:
 
 
 def namespace() -> Column:
+    """The page's namespace if it is an integer of 32 bits, else null. Articles are in namespace 0."""
     return EVENT["namespace"].integer_between(INT32_MIN, INT32_MAX).cast("int")
 
 

@@ -27,6 +27,7 @@ def pseudonym(name: Column, secret: str) -> Column:
 
 
 def mask_user_page(title: Column) -> Column:
+    """A user page's title cut down to its prefix; other titles stay."""
     return F.when(title.startswith(USER_PREFIX), USER_PREFIX).otherwise(title)
 
 

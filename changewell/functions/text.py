@@ -11,6 +11,7 @@ _LINK = r"\[\[[^\[\]]*+\]\]"
 
 
 def is_address(name: Column) -> Column:
+    """Holds if the whole name is a network address."""
     return name.rlike(rf"\A{ADDRESS}\z")
 
 

@@ -11,7 +11,7 @@ from changewell.functions.event_fields import emitted_at
 from changewell.functions.json_values import EVENT, parse_json_strictly
 from changewell.functions.privacy import mask_comment, mask_user_page, pseudonym
 from changewell.layouts import EVENT_IDENTITY
-from changewell.sources.files import check_replaceable
+from changewell.sources.files import Files, check_replaceable
 from changewell.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -70,6 +70,11 @@ def masked_changes(changes: DataFrame, secret: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, store: Store) -> DataFrame:
     """Write ``rows`` in place of the folder's earlier export, without a shuffle, and return them as read back."""
-    check_replaceable(rows.sparkSession, store.path, store.format)
+    spark = rows.sparkSession
+    check_replaceable(spark, store.path, store.format)
+    if Files(spark).names_in(store.path):
+        earlier = spark.read.load(store.path, store.format, **store.options)
+        if not set(earlier.columns) <= set(rows.columns):
+            raise FileExistsError(f"{store.path} holds a table with other columns and won't be replaced")
     rows.write.save(store.path, store.format, "overwrite", **store.options)
-    return rows.sparkSession.read.load(store.path, store.format, rows.schema, **store.options)
+    return spark.read.load(store.path, store.format, rows.schema, **store.options)

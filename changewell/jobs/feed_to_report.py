@@ -16,6 +16,8 @@ from changewell.streaming.runner import StreamSettings
 
 @dataclass(frozen=True)
 class FlowRun:
+    """What each of the three stages did in one run."""
+
     sent: int
     ingested: IngestCounts
     reported: ReportRun

@@ -32,6 +32,8 @@ class Quality:
 
 @dataclass(frozen=True)
 class Scored:
+    """Scored rows, and how well the scores agree with the labels that were held out."""
+
     rows: DataFrame
     quality: Quality
 

@@ -55,17 +55,8 @@ def learn_topics(
     if len(vocabulary) == 1:
         return no_rows(changes.sparkSession, WIKI_TOPICS)
 
-    modelled_term = F.when(F.col("count").isNull(), _RARE_TERM).otherwise(F.col("term"))
-    pooled = checkpointed(
-        uses.join(F.broadcast(known), "term", "left")
-        .groupBy(_DOCUMENT)
-        .agg(F.collect_set(modelled_term).alias("terms"), *summed("term_uses"))
-    )
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    if has_few_splits(pooled):
-        pooled = over_all_cores(pooled, _DOCUMENT)
-    in_fixed_order = pooled.sortWithinPartitions(_DOCUMENT)
-    documents = checkpointed(vectorizer.transform(in_fixed_order).select("wiki", "term_uses", "features"))
+    documents = checkpointed(vectorizer.transform(_pooled(uses, known)).select("wiki", "term_uses", "features"))
     model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=seed).fit(documents)
 
     described = sorted(model.describeTopics(leading_terms + 1).collect())
@@ -79,3 +70,17 @@ def learn_topics(
         .withColumns({"top_terms": labels[F.col("topic_no")], "share": share_within("term_uses", "wiki")})
         .select(*WIKI_TOPICS.columns)
     )
+
+
+def _pooled(uses: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per document with its set of ``terms``, in a fixed order so that a seed repeats the model."""
+    modelled_term = F.when(F.col("count").isNull(), _RARE_TERM).otherwise(F.col("term"))
+    pooled = checkpointed(
+        # The broadcast is bounded by the size of the vocabulary.
+        uses.join(F.broadcast(known), "term", "left")
+        .groupBy(_DOCUMENT)
+        .agg(F.collect_set(modelled_term).alias("terms"), *summed("term_uses"))
+    )
+    if has_few_splits(pooled):
+        pooled = over_all_cores(pooled, _DOCUMENT)
+    return pooled.sortWithinPartitions(_DOCUMENT)

@@ -13,6 +13,7 @@ CANARY_DOMAIN = "canary"
 
 
 def drop_empty_payloads(frames: DataFrame) -> DataFrame:
+    """Drop frames whose data is empty, such as keep-alive frames."""
     return frames.where(~_is_empty())
 
 
@@ -22,6 +23,7 @@ def drop_malformed_json(frames: DataFrame) -> DataFrame:
 
 
 def keep_json_objects(parsed: DataFrame) -> DataFrame:
+    """Drop payloads that are valid JSON but no event: arrays, scalars and null."""
     return parsed.where(EVENT.is_object())
 
 

@@ -10,6 +10,7 @@ from changewell.operators.ordered import OrderedRows
 
 
 def count_events(changes: DataFrame) -> DataFrame:
+    """One row with the number of stored events, which shows whether ingest is filling the table."""
     return changes.agg(F.count("*").alias("raw_events"))
 
 

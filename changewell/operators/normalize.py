@@ -50,6 +50,7 @@ def validate_events(parsed: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Holds for a validated message that can be stored."""
     return F.col("reject_reason").isNull()
 
 

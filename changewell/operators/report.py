@@ -18,6 +18,7 @@ def adapt_legacy_schema(changes: DataFrame) -> DataFrame:
 
 
 def drop_incomplete_rows(changes: DataFrame) -> DataFrame:
+    """Drop rows without a timestamp or a wiki, which only the legacy table can hold."""
     return changes.dropna(subset=["timestamp_event", "wiki"])
 
 
@@ -40,6 +41,7 @@ def hourly_counts(changes: DataFrame) -> DataFrame:
 
 
 def sort_report(report: DataFrame) -> DataFrame:
+    """The report ascending by date, wiki, hour and change type, with text in code point order."""
     return report.orderBy(REPORT_KEY)
 
 

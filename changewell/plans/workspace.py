@@ -14,6 +14,8 @@ from changewell.streaming.runner import StreamSettings
 
 
 class Workspace:
+    """Hands out locations under one new scratch folder, named after the layouts that they hold."""
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self.folder = Store(scratch_folder(spark, "run"))

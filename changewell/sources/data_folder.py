@@ -14,6 +14,7 @@ def locate(data_dir: str, layout: Layout) -> Store:
 
 
 def table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """The current rows of one table, read with its declared schema."""
     return read_current(spark, layout, locate(data_dir, layout))
 
 

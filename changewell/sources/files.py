@@ -28,12 +28,15 @@ class Files:
         # Some file systems raise an error when asked for a path below a file.
         return not self.is_file(path) and self.exists(f"{path}/{name}")
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names in a folder, less those that Spark hides for a leading "_" or "."; none if it is missing."""
+    def all_names_in(self, folder: str) -> list[str]:
+        """The names in a folder; none if it is missing."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._system(folder).listStatus(self._path(folder)))
-        return [name for name in names if not name.startswith(("_", "."))]
+        return [entry.getPath().getName() for entry in self._system(folder).listStatus(self._path(folder))]
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names in a folder, less those that Spark's readers skip for their leading "_" or "."."""
+        return [name for name in self.all_names_in(folder) if not name.startswith(("_", "."))]
 
     def make_folder(self, path: str) -> None:
         self._system(path).mkdirs(self._path(path))
@@ -71,6 +74,7 @@ class Files:
 
 def check_replaceable(spark: SparkSession, folder: str, file_format: str) -> None:
     """Refuse to overwrite a folder that holds anything but an earlier export, as a mistyped path might."""
-    foreign = [name for name in Files(spark).names_in(folder) if not fnmatch(name, f"part-*.{file_format}*")]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, so it is not an earlier export and won't be replaced")
+    written_by_spark = (f"part-*.{file_format}*", "_SUCCESS", "_temporary", ".*.crc")
+    for name in Files(spark).all_names_in(folder):
+        if not any(fnmatch(name, pattern) for pattern in written_by_spark):
+            raise FileExistsError(f"{folder} holds {name}, so it is not an earlier export and won't be replaced")

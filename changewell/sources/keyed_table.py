@@ -39,6 +39,8 @@ class FileTable:
         """Fill a table that has never been loaded with rows that are unique by key."""
         if self._is_loaded():
             raise ValueError(f"{self.store.path} is loaded already; upsert further rows instead")
+        if Files(self.spark).has_child(self.store.path, "_temporary"):
+            raise ValueError(f"{self.store.path} holds an unfinished load, whose rows another one would double")
         self.store.write(rows.select(*self.layout.columns), self.layout, "append")
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:

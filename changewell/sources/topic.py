@@ -66,6 +66,7 @@ def publish(messages: DataFrame, topic: Store) -> None:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The columns of Spark's Kafka source as those of a topic message."""
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.lit(None).cast("int").alias("frame_no"),

@@ -34,13 +34,7 @@ SURGE_ALERTS = Layout(
 
 HOUR_TALLIES = Layout(
     "hour_tallies",
-    {
-        "wiki": "string",
-        "hour_start": "timestamp",
-        "counted": "bigint",
-        "counted_through": "struct<msg_offset: bigint, frame_no: int>",
-        "alerted": "boolean",
-    },
+    {"wiki": "string", "hour_start": "timestamp", "counted": "bigint", "alerted": "boolean"},
     key=tuple(_WIKI_HOUR),
 )
 
@@ -65,8 +59,8 @@ class SurgeRule:
 class SurgeWatch:
     """Counts human events per wiki and hour as they arrive, and appends one alert per surging hour.
 
-    Only an event's first delivery counts, however late it is. The topic must have one partition, as an
-    alert names the offset that set it off.
+    Only an event's first delivery counts, however late it is. Events count in the order of their batches, and by
+    offset within a batch.
     """
 
     def __init__(self, history: DataFrame, rule: SurgeRule, folder: Store):
@@ -78,28 +72,21 @@ class SurgeWatch:
         self._past_counts = checkpointed(past.groupBy("wiki", event_hour()).agg(F.count("*").alias("past_events")))
 
     def follow(self, messages: DataFrame, settings: StreamSettings) -> None:
-        position = F.struct(*ARRIVAL).alias("position")
-        first_deliveries = (
-            accepted_events(messages)
-            .groupBy(*EVENT_IDENTITY)
-            .agg(F.min(F.struct(position, "bot")).alias("first"))
-            .select("wiki", period_start("timestamp_event", HOUR).alias("hour_start"), "first.*")
-            .where(is_human())
-            .drop("bot")
+        # In a stream, the current time is that of the micro-batch, and a replayed batch keeps it.
+        deliveries = accepted_events(messages).select(
+            *EVENT_IDENTITY, F.current_timestamp().alias("batch_time"), F.struct(*ARRIVAL).alias("position"), "bot"
         )
-        for_each_batch(first_deliveries, self._apply, settings, output_mode="update")
-
-    def _apply(self, batch: DataFrame, token: str) -> None:
-        # A redelivery makes its event's first delivery appear again, at a position that is counted already.
-        known = self._tallies.matching(batch.select(_WIKI_HOUR))
-        is_new = F.col("counted_through").isNull() | (F.col("position") > F.col("counted_through"))
-        new_events = checkpointed(
-            salted_join(batch, known, _WIKI_HOUR, "left").where(is_new).fillna({"counted": 0, "alerted": False})
+        new_human_events = (
+            deliveries.groupBy(*EVENT_IDENTITY)
+            .agg(F.min(F.struct("batch_time", "position", "bot")).alias("first"), F.max("batch_time").alias("now"))
+            .where("first.batch_time = now AND NOT first.bot")
+            .select("wiki", period_start("timestamp_event", HOUR).alias("hour_start"), "first.position")
         )
-        hours = checkpointed(self._hours_after(new_events))
+        for_each_batch(new_human_events, self._apply, settings, output_mode="update")
 
-        surging = hours.where("alerted AND NOT alerted_before").drop("counted", "counted_through", "alerted")
-        candidates = salted_join(new_events.select(*_WIKI_HOUR, "position"), surging, _WIKI_HOUR)
+    def _apply(self, new_events: DataFrame, token: str) -> None:
+        hours = checkpointed(self._hours_after(new_events))
+        candidates = salted_join(new_events, hours.where("alerted AND NOT alerted_before"), _WIKI_HOUR)
         alerts = (
             OrderedRows.of(candidates, _WIKI_HOUR, ["position"])
             .with_row_number("place")
@@ -113,20 +100,17 @@ class SurgeWatch:
 
     def _hours_after(self, new_events: DataFrame) -> DataFrame:
         """The new tally of each touched hour, beside its old one and the count at which it surges."""
-        rule = self._rule
-        past_events = F.zeroifnull("past_events")
-        before = [F.col(name).alias(f"{name}_before") for name in ("counted", "alerted")]
+        rule, past_events = self._rule, F.zeroifnull("past_events")
+        threshold = F.greatest(F.lit(rule.min_events), F.floor(past_events * rule.factor / rule.days) + 1)
         return (
-            new_events.groupBy(*_WIKI_HOUR, *before)
-            .agg(F.count("*").alias("added"), F.max("position").alias("counted_through"))
+            new_events.groupBy(_WIKI_HOUR)
+            .agg(F.count("*").alias("added"))
+            .join(self._tallies.matching(new_events.select(_WIKI_HOUR)), _WIKI_HOUR, "left")
+            .fillna({"counted": 0, "alerted": False})
+            .withColumnsRenamed({"counted": "counted_before", "alerted": "alerted_before"})
             .withColumn("event_hour", utc_hour("hour_start"))
             .join(self._past_counts, ["wiki", "event_hour"], "left")
-            .withColumns(
-                {
-                    "counted": F.col("counted_before") + F.col("added"),
-                    "usual_events": past_events / rule.days,
-                    "threshold": F.greatest(F.lit(rule.min_events), F.floor(past_events * rule.factor / rule.days) + 1),
-                }
-            )
+            .withColumns({"usual_events": past_events / rule.days, "threshold": threshold})
+            .withColumn("counted", F.col("counted_before") + F.col("added"))
             .withColumn("alerted", F.col("alerted_before") | (F.col("counted") >= F.col("threshold")))
         )

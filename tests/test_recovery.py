@@ -35,20 +35,21 @@ CRASH = "simulated crash"
 class Ordeal:
     """Feeds a job one awkward table in three batches, restarting it for each and after every crash.
 
-    In the second batch, the write to each output crashes twice: just before its marker, and just after.
+    In one batch, the write to each output crashes twice: just before its marker, and just after.
     """
 
     def __init__(self, folder, awkward_dir, monkeypatch):
         self._folder, self._awkward_dir = folder, awkward_dir
-        self.crashes = 0
+        self.crashes, self.crashing_batch = 0, 2
         attempts, write_text = defaultdict(int), Files.write_text
 
         def crashing_write(files, path, text=""):
             output = path.rpartition("/")[0]
-            attempts[output] += 1
-            if attempts[output] != 2:
+            if output.endswith("_batches"):
+                attempts[output] += 1
+            if attempts[output] != self.crashing_batch:
                 write_text(files, path, text)
-            if attempts[output] in (2, 3):
+            if attempts[output] in (self.crashing_batch, self.crashing_batch + 1):
                 raise RuntimeError(CRASH)
 
         monkeypatch.setattr(Files, "write_text", crashing_write)
@@ -129,7 +130,9 @@ def test_forwarding_new_versions(spark, ordeal, work):
     ordeal.check(output.read().select("msg_offset", *EVENT_IDENTITY, "version_no"), "stream_drop_redeliveries")
 
 
-def test_surge_alerts(spark, ordeal, work, awkward_dir):
+@pytest.mark.parametrize("crashing_batch", [1, 2, 3])
+def test_surge_alerts(spark, ordeal, work, awkward_dir, crashing_batch):
+    ordeal.crashing_batch = crashing_batch
     rule = SurgeRule(date(2024, 2, 26), date(2024, 3, 10))
     watch = SurgeWatch(data_folder.changes(spark, awkward_dir), rule, work.folder)
     ordeal.run(TOPIC_MESSAGES, lambda topic: watch.follow(stream_topic(spark, topic), work.settings))

@@ -64,11 +64,12 @@ def test_second_export_leaves_only_its_own_result(spark, tmp_path):
     assert (run.rows_read, run.rows_cleaned, run.report_rows) == (0, 0, 0)
 
 
-def test_export_does_not_replace_a_folder_that_holds_something_else(spark, tmp_path):
-    (tmp_path / "changes_raw").mkdir()
-    with pytest.raises(FileExistsError, match="changes_raw"):
+@pytest.mark.parametrize("name", ["changes_raw", "_upserts", ".hidden"])
+def test_export_does_not_replace_a_folder_that_holds_something_else(spark, tmp_path, name):
+    (tmp_path / name).mkdir()
+    with pytest.raises(FileExistsError, match=f"holds {name}"):
         run_report(changes(spark, change("a")), str(tmp_path))
-    assert (tmp_path / "changes_raw").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_parts_taken_by_name_equal_the_single_file(spark, many_tasks, sample_dir, tmp_path):

@@ -30,6 +30,7 @@ from changewell.streaming.live_counts import LiveCounts
 from changewell.streaming.progress import track_ingest
 from changewell.streaming.relay import relay
 from changewell.streaming.runner import StreamSettings, keep_appended
+from changewell.streaming.surges import SurgeRule, SurgeWatch
 from changewell.streaming.windows import closed_minutes
 from tests.builders import START, START_SECOND, Inbox, at, capture, change, changes, event, message, messages, rows_of
 from tests.compare import tuples
@@ -163,6 +164,19 @@ def test_progress_carries_skips_over_a_batch_without_inserts(spark, topic, work)
     assert tuples(marks) == [(2, 40, 2), (3, 50, 2)]
 
 
+def test_surge_counts_first_deliveries_across_batches_and_alerts_once(spark, topic, work):
+    yesterday = at(-86400).date()
+    rule = SurgeRule(yesterday, yesterday, min_events=2)
+    watch = SurgeWatch(changes(spark, change("usual", -86400)), rule, work.folder)
+    topic.deliver(message(10, event("a")), message(11, event("a")), message(12, event("b", bot=True)))
+    topic.deliver(message(13, event("a")), message(14, event("b")), message(15, event("c")))
+    # Lower offsets in a later batch, as another partition of the topic may bring.
+    topic.deliver(message(3, event("f")), message(2, event("e")), message(1, event("d")))
+    topic.deliver(message(16, event("g")))
+    watch.follow(stream_topic(spark, topic.store), work.settings)
+    assert tuples(watch.alerts.read()) == [("w", START, 2, 4, 1.0)]
+
+
 def test_late_edit_joins_two_bursts_into_one(spark, work, tmp_path):
     source = Inbox(tmp_path / "changes", RAW_CHANGES)
     watch = BurstWatch(spark, work.folder, BurstRule(min_edits=2, min_editors=1))

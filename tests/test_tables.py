@@ -74,6 +74,12 @@ def test_table_is_loaded_only_once(spark, store):
         amounts.load(pairs(spark, a=1))
 
 
+def test_load_refuses_the_remains_of_one_that_was_killed(spark, store, tmp_path):
+    (tmp_path / "table" / "_temporary").mkdir(parents=True)
+    with pytest.raises(ValueError, match="unfinished load"):
+        FileTable(spark, PAIRS, store).load(pairs(spark, a=1))
+
+
 def test_highest_offset_wins_whichever_is_written_last(spark, store):
     raw = FileTable(spark, RAW_CHANGES, store)
     deliveries = accepted_events(messages(spark, event(title="Old"), event(title="New")))
