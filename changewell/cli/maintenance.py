@@ -54,7 +54,7 @@ def add_commands(commands) -> None:
 
 
 def _backfill_topic(spark: SparkSession, args: Namespace) -> None:
-    """Publish old captures to a topic in one batch."""
+    """Publish old captures in one batch, to Kafka or to a topic folder that no relay writes."""
     backfill.backfill_topic(read_frames(spark, store_of(args, "feed")), store_of(args, "topic"))
 
 

@@ -23,7 +23,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Iterable[str], how: st
     come from one task.
     """
     keys = list(keys)
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers of different types hash differently, so both sides hash the types of ``rows``.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_hashes = _frequent_values(rows, key_hash)
     if not hot_hashes:
         return rows.join(lookup, keys, how)

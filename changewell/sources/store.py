@@ -13,6 +13,7 @@ from changewell.sources.files import Files
 
 FILE_FORMATS = ("parquet", "orc", "json", "avro", "csv", "text")
 
+# Runs of this many offsets are dealt out to this many write shares of a date.
 _OFFSETS_PER_RUN = 50_000
 _SHARES_PER_DATE = 16
 
@@ -37,11 +38,17 @@ class Store:
         return self.format in FILE_FORMATS
 
     def child(self, name: str) -> "Store":
+        if not self.holds_files:
+            raise ValueError(f"This output needs a folder of files, not the connector {self.format!r}")
         return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
     def with_options(self, **options: str) -> "Store":
         return replace(self, options={**self.options, **options})
 
+    def is_stream_output(self, spark: SparkSession) -> bool:
+        """Whether a file sink writes this folder. Readers then see only the files that the sink lists."""
+        return Files(spark).has_child(self.path, "_spark_metadata")
+
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
         reader = spark.read.format(self.format).options(**self.options)
         if self.holds_files:

@@ -59,7 +59,7 @@ def publish(messages: DataFrame, topic: Store) -> None:
     """Append a batch of messages to the topic."""
     if topic.format == KAFKA:
         to_kafka_records(messages).write.save(format=KAFKA, mode="append", **topic.options)
-    elif Files(messages.sparkSession).exists(topic.child("_spark_metadata").path):
+    elif topic.is_stream_output(messages.sparkSession):
         raise ValueError(f"A stream writes {topic.path}, and readers would not see files added in another way")
     else:
         topic.write(messages, TOPIC_MESSAGES, "append")

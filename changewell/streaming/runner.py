@@ -45,8 +45,11 @@ class StreamSettings:
 
 def append_to_folder(stream: DataFrame, store: Store, settings: StreamSettings) -> Counter[str]:
     """Append a stream's rows to a folder, exactly once. Returns the totals of its observed counts."""
+    spark = stream.sparkSession
+    if not store.is_stream_output(spark) and Files(spark).names_in(store.path):
+        raise ValueError(f"{store.path} holds files that readers would no longer see if a stream wrote there")
     writer = stream.writeStream.format(store.format).options(**store.options).option("path", store.path)
-    return _run(stream.sparkSession, writer, settings)
+    return _run(spark, writer, settings)
 
 
 def keep_appended(stream: DataFrame, store: Store, settings: StreamSettings) -> DataFrame:

@@ -74,6 +74,11 @@ def test_salted_join_equals_a_plain_join(spark, many_tasks, rows, how):
     assert_same_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, ["key"], how))
 
 
+def test_salted_join_matches_keys_of_different_number_types(spark, rows):
+    lookup = rows_of(spark, [(1,), (2,), (2**40,)], amount="bigint")
+    assert_same_rows(salted_join(rows, lookup, ["amount"]), rows.join(lookup, "amount"))
+
+
 def test_salted_join_spreads_a_hot_key(many_tasks, rows):
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
     tasks = joined.select("key", F.spark_partition_id().alias("task")).collect()

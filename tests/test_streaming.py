@@ -70,6 +70,13 @@ def test_relay_counts_what_it_sends_and_carries_on_with_new_captures(spark, work
         publish(messages(spark, event("unseen")), published)
 
 
+def test_relay_does_not_hide_a_backfilled_topic(spark, work, topic, tmp_path):
+    topic.deliver(message(1, event("backfilled")))
+    feed = Inbox(tmp_path / "feed", FEED_CAPTURES)
+    with pytest.raises(ValueError, match="no longer see"):
+        relay(stream_frames(spark, feed.store), topic.store, work.settings)
+
+
 def test_relay_reads_a_stream_of_text_files(spark, work, tmp_path):
     (tmp_path / "capture-7.sse").write_text(capture(7, event("a"), event("b"))["body"])
     frames = stream_frames(spark, Store(str(tmp_path), "text"))
