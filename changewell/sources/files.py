@@ -49,12 +49,15 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a new file, which appears whole or not at all."""
         system = self._system(path)
         draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(draft, self._path(path)):
