@@ -8,9 +8,6 @@ are:
 2. Count the texts that hold each shingle, over the whole corpus.
 3. Draw consistent weighted samples from each text and hash them in bands. Texts that share a band are candidates.
 4. Link the candidates whose exact weighted Jaccard similarity reaches the threshold. A class is what links connect.
-
-The last step never expands a bucket into its pairs. It compares a few pivots with the rest, merges what they link,
-and goes on only with buckets that still hold several classes. The classes are those that all pairs would give.
 """
 
 from collections.abc import Iterator
@@ -23,16 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewell.llm.arrays import Words, binary_slices, bytes_of, offsets_of, opens_run
+from changewell.llm.bucket_links import linked_classes
 from changewell.llm.frames import digest, extras_set_aside, saved, text_or_empty, with_results
 from changewell.llm.repeated_grams import NumberedTexts, Repeats, map_repeats
-from changewell.llm.weighted_minhash import band_hashes, consistent_samples, packed_set, weighted_jaccard
-from changewell.operators.graph import connected_components
-from changewell.operators.ranking import first_per_key, top_per_group
+from changewell.llm.weighted_minhash import band_hashes, consistent_samples, packed_set
+from changewell.operators.ranking import first_per_key
 from changewell.operators.skew import salted_join
 
-# Each pass takes this many times more pivots per bucket, up to a number that Spark still selects before shuffling.
-_PIVOT_GROWTH = 30
-_MOST_PIVOTS = 900
+# The share of all texts that is added to every shingle's holders.
+_SMOOTHING = 0.01
 
 # Weights are stored in single precision. A similarity within this of the threshold reaches it.
 _ROUNDING = 1e-6
@@ -66,8 +62,13 @@ class Similarity:
 
 
 def inverse_document_frequency(holders: np.ndarray, texts: int) -> np.ndarray:
-    """The smoothed form, which gives a shingle that every text holds the weight 1."""
-    return 1 + np.log((1 + texts) / (1 + holders))
+    """From 1 for a shingle that every text holds to about 5.6 for a rare one, at any size of corpus.
+
+    Without the smoothing, a text's own copies would make its shingles common and each edit weigh ever more, so
+    that the more often a text was copied, the less alike its copies would look.
+    """
+    prior = 1 + _SMOOTHING * texts
+    return 1 + np.log((prior + texts) / (prior + holders))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -101,7 +102,7 @@ def _distinct_texts(rows: DataFrame) -> NumberedTexts:
 
 def _copies(texts: NumberedTexts, similarity: Similarity) -> DataFrame:
     """Each ``row`` that is not the first of its class, with the ``original_id`` of the first."""
-    linked = linked_classes(_sketches(texts, similarity), similarity.threshold)
+    linked = linked_classes(_sketches(texts, similarity), similarity.threshold - _ROUNDING)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
     ranked = saved(linked.join(texts.rows, "row").select("row", "class", rank.alias("rank")))
     originals = ranked.groupBy("class").agg(F.min("rank").alias("original"))
@@ -159,83 +160,3 @@ def _sketch(similarity: Similarity, texts: int, batches: Iterator[pa.RecordBatch
                 }
             )
         yield pa.RecordBatch.from_pylist(sketches, _SKETCH)
-
-
-def linked_classes(sketches: DataFrame, threshold: float) -> DataFrame:
-    """Each sketch's ``row`` with its ``class``: the smallest row that verified candidates connect it to."""
-    classes = sketches.select("row", F.col("row").alias("class"))
-    waiting = sketches.select("row", "weight", "reach", F.explode("buckets").alias("bucket"), F.col("row").alias("class"))
-    unlike = classes.select(F.col("row").alias("low"), F.col("row").alias("high")).limit(0)
-    pivot_count = 1
-    while not (undecided := saved(_in_open_buckets(waiting))).isEmpty():
-        # A text that shares nearly all its weight is probably the one that the others were copied from.
-        order = [F.desc(F.col("reach") / F.col("weight")), "row"]
-        pivots = top_per_group(undecided.where("is_outsider"), ["bucket"], order, pivot_count, "turn")
-        pivots = saved(pivots.select("bucket", F.struct("row", "weight", "reach", "class").alias("pivot")))
-        compared = saved(_compared(_pivot_pairs(undecided, pivots).join(unlike, ["low", "high"], "left_anti"), sketches))
-
-        alike = F.col("similarity") >= threshold - _ROUNDING
-        unlike = unlike.unionByName(compared.where(~alike).select("low", "high"))
-        merges = saved(connected_components(compared.where(alike).select("a", "b")))
-        classes = saved(_merged(classes, merges))
-        served = pivots.select("bucket", "pivot.row")
-        waiting = saved(_merged(undecided.drop("is_outsider").join(served, ["bucket", "row"], "left_anti"), merges))
-        pivot_count = min(pivot_count * _PIVOT_GROWTH, _MOST_PIVOTS)
-    return classes
-
-
-def _in_open_buckets(waiting: DataFrame) -> DataFrame:
-    """The members that may still link two classes of their bucket.
-
-    Every such link has an end outside the bucket's largest class, so only those members, the outsiders, need to
-    become pivots.
-    """
-    parts = waiting.groupBy("bucket", "class").agg(
-        F.count("*").alias("size"), F.min("weight").alias("lightest"), F.max("reach").alias("farthest")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        F.max(F.struct("size", "class")).alias("largest"),
-        F.min("lightest").alias("lightest"),
-        F.max("farthest").alias("farthest"),
-    )
-    is_outsider = (F.col("largest.size") == 1) | (F.col("class") != F.col("largest.class"))
-    return (
-        salted_join(waiting, buckets.where(F.col("classes") > 1), ["bucket"])
-        .where((F.col("reach") >= F.col("lightest")) & (F.col("weight") <= F.col("farthest")))
-        .select(*waiting.columns, is_outsider.alias("is_outsider"))
-    )
-
-
-def _pivot_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each pivot with the members of other classes within its reach, once however many buckets they share."""
-    pivot = F.col("pivot")
-    within_reach = (F.col("weight") <= pivot.reach) & (pivot.weight <= F.col("reach"))
-    ends = F.struct(pivot.row.alias("pivot_row"), "row", pivot["class"].alias("a"), F.col("class").alias("b"))
-    return (
-        salted_join(members, pivots.groupBy("bucket").agg(F.collect_list("pivot").alias("pivots")), ["bucket"])
-        .withColumn("pivot", F.explode("pivots"))
-        .where((F.col("class") != pivot["class"]) & within_reach)
-        .groupBy(F.least("row", pivot.row).alias("low"), F.greatest("row", pivot.row).alias("high"))
-        .agg(F.min(ends).alias("ends"))
-        .select("low", "high", "ends.*")
-    )
-
-
-def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add each pair's ``similarity``. The pivot is fetched last, so its shingles are copied per task, not per pair."""
-    shingles = sketches.select("row", "shingles")
-    of_pivots = shingles.toDF("pivot_row", "pivot_shingles")
-    pairs = saved(pairs)
-    both = salted_join(pairs.join(shingles, "row"), of_pivots, ["pivot_row"])
-    similarity = F.arrow_udf(_similarities, "double")("shingles", "pivot_shingles")
-    return both.select("low", "high", "a", "b", similarity.alias("similarity"))
-
-
-def _similarities(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(map(weighted_jaccard, left.to_pylist(), right.to_pylist()), pa.float64())
-
-
-def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    renamed = salted_join(rows, merges.withColumnRenamed("node", "class"), ["class"], "left")
-    return renamed.withColumn("class", F.coalesce("component", "class")).drop("component")

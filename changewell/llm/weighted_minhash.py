@@ -5,11 +5,12 @@ Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching" (2010):
 a probability equal to their weighted Jaccard similarity.
 """
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 
-from changewell.llm.arrays import mixed
+from changewell.llm.arrays import counting_within, mixed, offsets_of
 
 # Each of a shingle's three random draws is looked up by its own 14 bits of the shingle's hash.
 _DRAW_BITS = 14
@@ -58,6 +59,28 @@ def weighted_jaccard(packed_left: bytes, packed_right: bytes) -> float:
     return common / (left_weights.sum(dtype=float) + right_weights.sum(dtype=float) - common)
 
 
+class WeightedSets:
+    """Non-empty weighted sets, numbered from 0 and laid out for comparing one with many."""
+
+    def __init__(self, packed_sets: Iterable[bytes]):
+        shingles, weights = zip(*map(_unpacked_set, packed_sets))
+        distinct, self._codes = np.unique(np.concatenate(shingles), return_inverse=True)
+        self._weights, self._sizes = np.concatenate(weights), np.array([len(some) for some in weights])
+        self._offsets = offsets_of(self._sizes)
+        self._totals = np.add.reduceat(self._weights, self._offsets[:-1], dtype=float)
+        self._spread = np.zeros(len(distinct), np.float32)
+
+    def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of set ``one`` to each of the ``others``."""
+        own, sizes = slice(self._offsets[one], self._offsets[one + 1]), self._sizes[others]
+        entries = np.repeat(self._offsets[others], sizes) + counting_within(sizes)
+        self._spread[self._codes[own]] = self._weights[own]
+        smaller = np.minimum(self._spread[self._codes[entries]], self._weights[entries])
+        self._spread[self._codes[own]] = 0
+        common = np.add.reduceat(smaller, offsets_of(sizes)[:-1], dtype=float)
+        return common / (self._totals[one] + self._totals[others] - common)
+
+
 def _unpacked_set(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     size = len(packed) // 12
     return np.frombuffer(packed, "<u8", size), np.frombuffer(packed, "<f4", size, 8 * size)
