@@ -125,7 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_gain_per_word:
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
-        cuts = [*np.flatnonzero(opens_run(bytes_of(texts)[1][:-1] // bytes_at_once)), len(texts)]
+        cuts = [0, *np.flatnonzero(opens_run(bytes_of(texts)[1][:-1] // bytes_at_once))[1:], len(texts)]
         groups = (texts[start:end] for start, end in zip(cuts, cuts[1:]))
         return pa.concat_arrays([shared.value.predict(group, min_gain_per_word) for group in groups])
 

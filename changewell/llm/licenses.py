@@ -16,14 +16,14 @@ from changewell.llm.license_catalog import LicenseCatalog, Rule, standard_catalo
 UNRECOGNISED = "unrecognised"
 _OTHER = "-"
 
-# What frames the lines of a comment in source code.
-_COMMENT_MARKS = r"(?m)^[ \t]*+(?:[#*;%!>]++|/[/*]++|-{2,}+|<!--)"
+# What may open a line without being part of a sentence: the marks of a comment, and the number of a list item.
+_LINE_MARKS = r"(?m)^[ \t]*+(?:[#*;%!>]++|/[/*]++|-{2,}+|<!--)?[ \t]*+(?:\d[.)] )?"
 
-# A sentence ends after its closing sign unless a version number follows, at an empty line, and at a line that opens
-# like a notice. Other line ends only wrap a sentence.
+# A sentence ends after its closing sign unless that belongs to an abbreviation, after a colon that closes a line, at
+# an empty line, and at a line that opens like a notice. Other line ends only wrap a sentence.
 _SENTENCE_END = (
-    r"(?<=[.!?])(?<!\b[vV]\.)\s++|(?<=:)[ \t\r]*+\n|\n[ \t\r]*+\n"
-    r"|\n[ \t]*+(?=Copyright|SPDX|Licen[sc]ed\b|Licen[sc]e:|Released|Distributed|All [rR]ights|This |Permission )"
+    r"(?=\s)(?:(?<=[.!?])(?<!\b(?:[vV]|Inc|Ltd|Corp|Co)\.)|(?<=:)[ \t\r]*+\n|\n[ \t\r]*+\n"
+    r"|\n(?=Copyright|SPDX|Licen[sc]ed\b|Licen[sc]e:|Released|Distributed|All [rR]ights|This |Permission ))\s*+"
 )
 
 
@@ -37,7 +37,7 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None) -> Dat
     """
     catalog = catalog or standard_catalog()
     keywords = "|".join(rf"\Q{keyword}\E" for keyword in catalog.keywords)
-    sentences = F.split(F.regexp_replace(text_or_empty(), _COMMENT_MARKS, ""), _SENTENCE_END)
+    sentences = F.split(F.regexp_replace(text_or_empty(), _LINE_MARKS, ""), _SENTENCE_END)
 
     def identifier(sentence: Column) -> Column:
         known = bound(_normalised(sentence), lambda normalised: _identifier(normalised, catalog))
