@@ -35,6 +35,8 @@ class LicenseCatalog:
     rules: tuple[Rule, ...]
 
 
+_KEYWORDS = ("licen", "under", "covered", "governed", "right", "software", "redistrib", "warranty", "domain", "gnu")
+
 # Words that apply a licence to the work, as opposed to merely mentioning one.
 _APPLIES = (
     r"\b(?:(?:licensed|released|distributed|published|available|provided|offered|shared) under"
@@ -115,7 +117,7 @@ _CLAUSES = {
 }
 
 # A denied grant is recognised first, and no rule uses it.
-_DENIAL = r"\b(?:not|never|no longer|isn t|aren t|wasn t) (?:be |been |yet )?(?:\w+ed|available) (?:under|by|in|into|to)\b"
+_DENIAL = r"\b(?:not|never|no longer|\w+n t) (?:be |been |yet )?(?:\w+ed|available) (?:under|by|in|into|to)\b"
 
 _BSD = ("bsd-grant", "bsd-source", "bsd-binary")
 _QUOTED = (
@@ -139,7 +141,7 @@ def standard_catalog() -> LicenseCatalog:
     by_notice = (Rule(notice.removeprefix("under-").removesuffix("#any"), (notice,)) for notice in notices)
     grants = (Rule(rule.license, ("all-rights-reserved?", *rule.sentences)) for rule in (*_QUOTED, *by_notice))
     return LicenseCatalog(
-        keywords=("licen", "under", "covered", "governed", "right", "software", "redistribution", "warranty", "domain", "gnu"),
+        keywords=_KEYWORDS,
         sentences={"denial": _DENIAL} | notices | _CLAUSES,
         rules=(
             *grants,

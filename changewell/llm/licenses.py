@@ -6,6 +6,9 @@ known licence sentence, and the sequence of identifiers is matched against order
 built-in Spark expressions, with no shuffle.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +39,16 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None) -> Dat
     pass through as they are.
     """
     catalog = catalog or standard_catalog()
-    keywords = "|".join(rf"\Q{keyword}\E" for keyword in catalog.keywords)
     sentences = F.split(F.regexp_replace(text_or_empty(), _LINE_MARKS, ""), _SENTENCE_END)
 
+    def has_keyword(text: Column) -> Column:
+        return bound(F.lower(text), lambda lower: reduce(operator.or_, map(lower.contains, catalog.keywords)))
+
     def identifier(sentence: Column) -> Column:
         known = bound(_normalised(sentence), lambda normalised: _identifier(normalised, catalog))
-        return F.when(F.lower(sentence).rlike(keywords), known).otherwise(_OTHER)
+        return F.when(has_keyword(sentence), known).otherwise(_OTHER)
 
-    ids = F.when(F.lower(text_or_empty()).rlike(keywords), F.transform(sentences, identifier))
+    ids = F.when(has_keyword(text_or_empty()), F.transform(sentences, identifier))
     nothing = F.array().cast("array<string>")
     return with_results(
         extras_set_aside(docs).withColumn("ids", ids),

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewell.llm.frames import (
@@ -38,7 +38,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     occurrences = saved(
         rows.select(document, F.posexplode(lines).alias("position", "line"))
         .where(F.length(stripped) >= min_chars)
-        .select("document", "position", digest(F.translate(stripped, ascii_uppercase, ascii_lowercase)).alias("key"))
+        .select("document", "position", digest(_ascii_lower(stripped)).alias("key"))
     )
     holders = occurrences.groupBy("key").agg(F.count_distinct("document").alias("documents"))
     common = saved(holders.where(F.col("documents") >= min_documents).select("key"))
@@ -57,3 +57,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         n_dropped=F.zeroifnull(F.array_size(positions)).cast("bigint"),
         kept_text=F.when(positions.isNull(), text_or_empty()).otherwise(shortened),
     )
+
+
+def _ascii_lower(text: Column) -> Column:
+    # Where there is no other letter to spare, plain lower-casing does the same many times faster.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from changewell.llm.arrays import Words, binary_slices, bytes_of, offsets_of, opens_run
 from changewell.llm.bucket_links import linked_classes
@@ -115,8 +116,7 @@ def _sketches(texts: NumberedTexts, similarity: Similarity) -> DataFrame:
     schema = "row bigint, shared binary"
     shared = saved(map_repeats(texts, similarity.shingle_words, by_text, schema, ignore_case=True))
     sketch = partial(_sketch, similarity, texts.rows.count())
-    schema = "row bigint, weight double, reach double, buckets array<bigint>, shingles binary"
-    return saved(texts.rows.select("row", "text").join(shared, "row").mapInArrow(sketch, schema))
+    return saved(texts.rows.select("row", "text").join(shared, "row").mapInArrow(sketch, from_arrow_schema(_SKETCH)))
 
 
 def _shared_shingles(stride: int, repeats: Repeats) -> pa.Table:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from changewell.llm.arrays import Words, counting_within, offsets_of, opens_run
 from changewell.llm.frames import saved, text_or_empty
@@ -98,10 +99,10 @@ def map_repeats(
     # Batches of a saved table come out the same when a task is run again, so old and new blocks fit together.
     return (
         corpus.rows.select("row", "text")
-        .mapInArrow(send, "bucket int, batch bigint, fingerprints binary, numbers binary")
+        .mapInArrow(send, from_arrow_schema(_BLOCK))
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda blocks: _answer(blocks, fingerprint_bytes), "batch bigint, is_echo boolean, numbers binary")
+        .applyInArrow(lambda blocks: _answer(blocks, fingerprint_bytes), from_arrow_schema(_ANSWER))
         .repartition(buckets, "batch")
         .groupBy("batch")
         .applyInArrow(lambda answers: convert(_settle(answers)), schema)
