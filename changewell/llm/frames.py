@@ -30,15 +30,10 @@ def extras_set_aside(docs: DataFrame) -> DataFrame:
 
 def with_results(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`extras_set_aside` on ``rows`` made from ``docs``, and add ``results`` in place of the rest."""
-    inputs = [
-        F.col(working).alias(name)
-        for working, name in zip(_working_names(docs), docs.columns)
-        if name.lower() not in results
-    ]
-    if not results:
-        return rows.select(*inputs)
+    names = {working: name for working, name in zip(_working_names(docs), docs.columns) if name.lower() not in results}
     # Behind a generator, a caller's filter on a result is not pushed down to compute that result all over again.
-    return rows.select(*inputs, F.inline(F.array(F.struct(*(value.alias(name) for name, value in results.items())))))
+    added = [F.inline(F.array(F.struct(*(value.alias(name) for name, value in results.items()))))] if results else []
+    return rows.select(*names, *added).toDF(*names.values(), *results)
 
 
 def _working_names(docs: DataFrame) -> list[str]:
