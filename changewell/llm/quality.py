@@ -26,22 +26,19 @@ class LikenessModel:
     log_ratios: tuple[float, ...] = field(repr=False)
 
     @classmethod
-    def fit(
-        cls, trusted: DataFrame, raw: DataFrame, features: int = 2**15, prior_per_feature: float = 1.0
-    ) -> "LikenessModel":
+    def fit(cls, trusted: DataFrame, raw: DataFrame, features: int = 2**15, prior: float = 2.0) -> "LikenessModel":
         """Count the features of every ``text`` in both tables. Only ``features`` counts of each are collected.
 
-        The trusted counts are smoothed towards the raw distribution with ``prior_per_feature`` imagined
-        observations per feature, so a small trusted set condemns little, and an empty one makes every ratio 0.
+        A feature's trusted count is held against the count that the raw corpus leads one to expect, with ``prior``
+        added to both. So a feature is not condemned for missing from a trusted set too small to hold it, and an
+        empty trusted set makes every log ratio 0.
         """
         trusted_counts, raw_counts = _feature_counts(trusted, features), _feature_counts(raw, features)
-        prior, trusted_total, raw_total = prior_per_feature * features, sum(trusted_counts), sum(raw_counts)
-
-        def log_ratio(trusted_count: int, raw_count: int) -> float:
-            in_raw = (raw_count + 1) / (raw_total + features)
-            return math.log((trusted_count + prior * in_raw) / (trusted_total + prior) / in_raw)
-
-        return cls(tuple(round(log_ratio(*counts), 4) for counts in zip(trusted_counts, raw_counts)))
+        trusted_total, raw_total = sum(trusted_counts), sum(raw_counts)
+        in_raw = [(count + 1) / (raw_total + features) for count in raw_counts]
+        ratios = [(count + prior) / (trusted_total * share + prior) for count, share in zip(trusted_counts, in_raw)]
+        scale = sum(ratio * share for ratio, share in zip(ratios, in_raw))
+        return cls(tuple(round(math.log(ratio / scale), 4) for ratio in ratios))
 
     def score(self, text: Column) -> Column:
         """The mean log ratio over the text's features; 0 if it has none."""
