@@ -2,7 +2,8 @@
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from changewell.functions.text import ADDRESS
@@ -14,14 +15,18 @@ _BLOCK_BYTES, _INNER_PAD, _OUTER_PAD = 64, 0x36, 0x5C
 
 
 def pseudonym(name: Column, secret: str) -> Column:
-    """The hex HMAC-SHA-256 of a name: stable under one secret, and not derivable without it."""
+    """The hex HMAC-SHA-256 of a name: stable under one secret, and not derivable without it.
+
+    The key reaches the executors as a table of one row. A constant would show in query plans and event logs.
+    """
     key = secret.encode()
     if len(key) > _BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
 
     def keyed_hash(pad: int, message: Column) -> Column:
         block = bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0"))
-        return F.sha2(F.concat(F.lit(block), message), 256)
+        as_data = SparkSession.active().createDataFrame(pa.table({"block": [block]})).scalar()
+        return F.sha2(F.concat(as_data, message), 256)
 
     return keyed_hash(_OUTER_PAD, F.unhex(keyed_hash(_INNER_PAD, name.cast("binary"))))
 

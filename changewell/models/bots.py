@@ -35,6 +35,8 @@ def score_bots(changes: DataFrame, split_at: datetime) -> Scored:
 
 
 def _described(changes: DataFrame) -> DataFrame:
+    # A comment may repeat its author's name, whose punctuation would otherwise become part of the shape.
+    unsigned = F.replace("comment", F.coalesce("user_name", F.lit("")), F.lit("a"))
     own_traits = checkpointed(
         parse_json_strictly(changes, "raw_json").select(
             *EVENT_IDENTITY,
@@ -42,7 +44,7 @@ def _described(changes: DataFrame) -> DataFrame:
             "user_name",
             period_no("timestamp_event", HOUR).alias("hour"),
             trait(F.col("change_type")).alias("kind"),
-            trait(F.hash(comment_shape(F.col("comment")))).alias("comment_shape"),
+            trait(F.hash(comment_shape(unsigned))).alias("comment_shape"),
             trait(magnitude(size_change())).alias("size_change"),
             trait(namespace()).alias("namespace"),
         )
