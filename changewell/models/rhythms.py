@@ -1,5 +1,7 @@
 """Grouping wikis by the hours of the day at which their human editors work."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +14,10 @@ from changewell.functions.times import HOURS_PER_DAY
 from changewell.functions.vectors import distance, scattered
 from changewell.scratch import checkpointed
 
-_MAX_ITERATIONS = 100
+log = logging.getLogger(__name__)
+
+# The clustering ends when no centre moves. If one still does after this many passes, that is reported.
+_MAX_ITERATIONS = 1000
 
 
 def cluster_rhythms(changes: DataFrame, clusters: int = 4, min_events: int = 10, seed: int = 1) -> DataFrame:
@@ -53,8 +58,9 @@ def settle(wikis: DataFrame, centres: list[np.ndarray], clusters: int) -> list[n
             farthest = _assigned(wikis, means).agg(F.max_by("profile", "centre_distance")).first()[0]
             means.append(np.array(farthest))
         elif np.allclose(means, centres, rtol=0, atol=1e-12):
-            break
+            return centres
         centres = means
+    log.warning("The clusters have not settled after %d passes", _MAX_ITERATIONS)
     return centres
 
 

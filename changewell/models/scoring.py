@@ -1,5 +1,6 @@
 """Logistic regression on categorical traits, shared by the classifiers."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,13 @@ from pyspark.sql import functions as F
 
 from changewell.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
 _HASHED_FEATURES = 2**12
 _REGULARISATION = 0.01
-_MAX_ITERATIONS = 25
+
+# A fit ends when it has converged. One that has not after this many steps is reported.
+_MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,10 @@ class Scorer:
             return cls(None, base_rate)
         hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=1e-4)
-        return cls(Pipeline(stages=[hasher, regression]).fit(weighted), base_rate)
+        model = Pipeline(stages=[hasher, regression]).fit(weighted)
+        if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+            log.warning("The regression has not converged after %d steps", _MAX_ITERATIONS)
+        return cls(model, base_rate)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the estimated probability that the label is true."""

@@ -1,7 +1,10 @@
 """Recurring topics in human edit comments, learned by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import logging
+
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,78 +12,113 @@ from pyspark.sql import functions as F
 from changewell.functions.aggregates import share_within, summed
 from changewell.functions.changes import event_date, is_human
 from changewell.functions.text import prose, terms
+from changewell.functions.vectors import vector_sum
 from changewell.layouts import Layout
-from changewell.operators.skew import has_few_splits, over_all_cores
+from changewell.operators.ranking import top_per_group
+from changewell.operators.skew import salted_join
 from changewell.scratch import checkpointed
 from changewell.sources.store import no_rows
 
+log = logging.getLogger(__name__)
+
 WIKI_TOPICS = Layout(
     "wiki_topics",
     {"wiki": "string", "topic_no": "int", "top_terms": "string", "term_uses": "double", "share": "double"},
     key=("wiki", "topic_no"),
 )
 
-_DOCUMENT = ["wiki", "user_name", "event_date"]
+_DOCUMENTS_PER_PARTITION = 100_000
+_FEWEST_PARTITIONS = 4
 
-# Stands for all terms outside the vocabulary, so that no comment is left out. No real term has brackets.
-_RARE_TERM = "(rare)"
+# The passes double from the first number until the topics have settled. Reaching the second is reported.
+_FIRST_PASSES, _MOST_PASSES = 4, 256
 
 
 def learn_topics(
     changes: DataFrame,
     topics: int = 10,
     leading_terms: int = 10,
-    vocabulary_size: int = 2**16,
-    iterations: int = 8,
+    features: int = 2**16,
+    tolerance: float = 0.02,
     seed: int = 1,
 ) -> DataFrame:
     """One row per wiki and topic: the topic's leading terms, and its part of the terms used in the wiki.
 
     A single comment is too short to show which terms go together, so a document is all that one editor wrote
-    in one wiki on one day. It is kept as a set of vocabulary terms, which bounds its size however busy the
-    editor. Links and addresses are left out, since they name pages and people. Every iteration learns from
-    all documents.
+    in one wiki on one day. Links and addresses are left out, since they name pages and people. Every term takes
+    part, through its hash, and every pass learns from all documents. A topic's leading terms are those found in
+    most of its documents.
 
     Args:
-        vocabulary_size: How many of the most widely used terms the model tells apart. This fixes its size.
+        features: Terms are hashed into this many. It bounds the size of the model and of any document.
+        tolerance: The fit ends when a pass moves less than this share of all terms from topic to topic.
     """
+    document = F.struct("wiki", "user_name", event_date()).alias("document")
     uses = checkpointed(
         changes.where(is_human())
-        .select("wiki", "user_name", event_date(), F.explode(terms(prose(F.col("comment")))).alias("term"))
-        .groupBy(*_DOCUMENT, "term")
+        .select(document, F.explode(terms(prose(F.col("comment")))).alias("term"))
+        .groupBy("document", "term")
         .agg(F.count("*").alias("term_uses"))
     )
-    known = uses.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    vocabulary = [_RARE_TERM, *(row.term for row in known.collect())]
-    if len(vocabulary) == 1:
+    if uses.isEmpty():
         return no_rows(changes.sparkSession, WIKI_TOPICS)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    documents = checkpointed(vectorizer.transform(_pooled(uses, known)).select("wiki", "term_uses", "features"))
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=seed).fit(documents)
-
-    described = sorted(model.describeTopics(leading_terms + 1).collect())
-    ranked_terms = ([vocabulary[index] for index in topic.termIndices if index > 0] for topic in described)
-    labels = F.lit([", ".join(ranked[:leading_terms]) for ranked in ranked_terms])
+    documents = _hashed_documents(uses, features)
+    model = _fit_until_settled(LDA(k=topics, subsamplingRate=1.0, learningOffset=0.1, seed=seed), documents, tolerance)
+    parts = vector_to_array("topicDistribution").alias("parts")
+    mixtures = checkpointed(model.transform(documents).select("document", "term_uses", parts))
     return (
-        model.transform(documents)
-        .select("wiki", "term_uses", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "part"))
+        mixtures.select("document.wiki", "term_uses", F.posexplode("parts").alias("topic_no", "part"))
         .groupBy("wiki", "topic_no")
         .agg(F.sum(F.col("term_uses") * F.col("part")).alias("term_uses"))
-        .withColumns({"top_terms": labels[F.col("topic_no")], "share": share_within("term_uses", "wiki")})
+        .withColumn("share", share_within("term_uses", "wiki"))
+        # One row per topic.
+        .join(F.broadcast(checkpointed(_labels(uses, mixtures, topics, leading_terms))), "topic_no")
         .select(*WIKI_TOPICS.columns)
     )
 
 
-def _pooled(uses: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per document with its set of ``terms``, in a fixed order so that a seed repeats the model."""
-    modelled_term = F.when(F.col("count").isNull(), _RARE_TERM).otherwise(F.col("term"))
+def _hashed_documents(uses: DataFrame, features: int) -> DataFrame:
+    """Each document's ``features``. Their partitions and order follow from the data alone, so a seed repeats a fit."""
+    # This gives the feature that HashingTF will choose, so one term per feature is enough to keep.
+    by_feature = uses.groupBy("document", F.pmod(F.hash(F.xxhash64("term")), F.lit(features)))
     pooled = checkpointed(
-        # The broadcast is bounded by the size of the vocabulary.
-        uses.join(F.broadcast(known), "term", "left")
-        .groupBy(_DOCUMENT)
-        .agg(F.collect_set(modelled_term).alias("terms"), *summed("term_uses"))
+        by_feature.agg(F.min(F.xxhash64("term")).alias("term_hash"), *summed("term_uses"))
+        .groupBy("document")
+        .agg(F.collect_list("term_hash").alias("term_hashes"), *summed("term_uses"))
+    )
+    partitions = _FEWEST_PARTITIONS + pooled.count() // _DOCUMENTS_PER_PARTITION
+    ordered = pooled.repartition(partitions, "document").sortWithinPartitions("document")
+    hasher = HashingTF(numFeatures=features, binary=True, inputCol="term_hashes", outputCol="features")
+    return checkpointed(hasher.transform(ordered).drop("term_hashes"))
+
+
+def _fit_until_settled(lda: LDA, documents: DataFrame, tolerance: float) -> LDAModel:
+    """Spark can neither stop a fit early nor resume one, but with one seed a longer fit retraces a shorter one."""
+    passes = _FIRST_PASSES
+    before = lda.setMaxIter(passes).fit(documents).topicsMatrix().toArray()
+    while True:
+        model = lda.setMaxIter(2 * passes).fit(documents)
+        after = model.topicsMatrix().toArray()
+        moved_per_pass = np.abs(after - before).sum() / (2 * after.sum()) / passes
+        passes, before = 2 * passes, after
+        if moved_per_pass < tolerance:
+            log.info("The topics have settled after %d passes", passes)
+            return model
+        if passes >= _MOST_PASSES:
+            log.warning("The topics have not settled after %d passes", passes)
+            return model
+
+
+def _labels(uses: DataFrame, mixtures: DataFrame, topics: int, leading_terms: int) -> DataFrame:
+    """Each topic's ``top_terms``. A document counts for a topic by that topic's part of it."""
+    weights = (
+        salted_join(uses, mixtures.select("document", "parts"), ["document"])
+        .groupBy("term")
+        .agg(vector_sum(F.col("parts"), topics).alias("weights"))
+        .select("term", F.posexplode("weights").alias("topic_no", "weight"))
     )
-    if has_few_splits(pooled):
-        pooled = over_all_cores(pooled, _DOCUMENT)
-    return pooled.sortWithinPartitions(_DOCUMENT)
+    # Rounding keeps the order in which the weights were added up from deciding ties.
+    leading = top_per_group(weights, ["topic_no"], [F.round("weight", 6).desc(), "term"], leading_terms, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return leading.groupBy("topic_no").agg(F.array_join(in_order, ", ").alias("top_terms"))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -81,6 +82,13 @@ def test_bot_scores_rank_held_out_changes_without_their_flags_or_names(stored):
     assert_same_rows(score_bots(disguised, DEFAULT_SPLIT).rows.drop("bot"), scored.rows.drop("bot"))
 
 
+def test_name_repeated_in_a_comment_does_not_move_the_bot_score(spark):
+    past = [change(str(n), -n, bot=n % 2 == 0, comment=["by me (x)", "by me"][n % 2]) for n in range(1, 21)]
+    signed = [change(name, user_name=name, comment=f"by {name}") for name in ("Ada", "Ada (x)")]
+    [(plain,), (with_brackets,)] = tuples(score_bots(changes(spark, *past, *signed), START).rows.select("score"))
+    assert plain == with_brackets
+
+
 @pytest.mark.parametrize(("past", "score"), [([], 1 / 2), ([change("past", -1)], 1 / 3)])
 def test_with_too_little_to_learn_from_all_rows_get_the_base_rate(spark, past, score):
     rows = changes(spark, *past, change("bare", title=None, user_name=None, bot=None))
@@ -158,12 +166,15 @@ def test_topics_recover_separate_vocabularies_and_leave_people_out(spark):
     assert sum(share for *_, share in result) == pytest.approx(2)
 
 
-def test_terms_outside_the_vocabulary_still_count_toward_their_wiki(spark):
-    common = [change(name, user_name=name, comment="heron finch") for name in ("Ada", "Bo")]
-    rare = change("rare", wiki="small", comment="adze lathe lathe")
-    result = tuples(learn_topics(changes(spark, *common, rare), topics=2, vocabulary_size=2))
-    assert sum(term_uses for wiki, *_, term_uses, _ in result if wiki == "small") == pytest.approx(3)
-    assert {top_terms for _, _, top_terms, _, _ in result} <= {"heron, finch", "finch, heron"}
+def test_small_wiki_gets_its_own_topic_beside_a_huge_vocabulary(spark):
+    # Each of the 70,000 terms is in more documents than any word of the small wiki.
+    vocabulary = ["".join(letters) for letters in islice(product("bcdfghjklmnpqrstvw", repeat=4), 70_000)]
+    large = [change(str(n), user_name=f"user{n}", comment=" ".join(vocabulary)) for n in range(7)]
+    small = [change(str(n), wiki="small", user_name=f"user{n}", comment="adze lathe lathe awl") for n in range(6)]
+    learned = learn_topics(changes(spark, *large, *small), topics=2, leading_terms=3, features=512)
+    result = tuples(learned.where("wiki = 'small'"))
+    assert sum(term_uses for *_, term_uses, _ in result) == pytest.approx(24)
+    assert max(result, key=lambda row: row[-1])[2] == "adze, awl, lathe"
 
 
 def test_unusual_hours_are_found_and_explained(spark):
