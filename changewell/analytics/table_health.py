@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewell.functions.changes import event_date, event_hour
-from changewell.functions.json_values import EVENT, parse_json_strictly
+from changewell.functions.json_values import EVENT, fields_of, oversized_json, parse_json_strictly
 from changewell.layouts import EVENT_IDENTITY
-from changewell.operators.normalize import TEXT_FIELDS
+from changewell.operators.normalize import TEXT_FIELDS, last_deliveries
 from changewell.operators.report import REPORT_KEY, compare_reports, hourly_counts
 from changewell.scratch import checkpointed
 
+_SHAPE_FACTS = ("shape", "events", "first_seen", "last_seen")
+
 
 def reused_ids(changes: DataFrame) -> DataFrame:
     """Event ids stored more than once. The key lets an id through at another second or in another wiki."""
@@ -100,30 +102,32 @@ def field_inventory(changes: DataFrame) -> DataFrame:
     """
     span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     events = parse_json_strictly(changes, "raw_json").where(EVENT.is_object())
-    shapes = (
-        events.select(EVENT.cast("variant").alias("value"), "timestamp_event")
-        .groupBy(F.sha2(F.schema_of_variant("value"), 256).alias("shape"))
+    shapes = checkpointed(
+        events.select(EVENT.cast("variant").alias("value"), oversized_json().alias("oversized"), "timestamp_event")
+        .groupBy(F.sha2(F.coalesce("oversized", F.schema_of_variant("value")), 256).alias("shape"))
         .agg(
             F.count("*").alias("events"),
             F.min("timestamp_event").alias("first_seen"),
             F.max("timestamp_event").alias("last_seen"),
             F.any_value("value").alias("value"),
+            F.any_value("oversized").alias("oversized"),
         )
     )
-    levels = [_members(shapes.withColumn("field_path", F.lit(None).cast("string")))]
+    is_ordinary = F.col("oversized").isNull()
+    levels = [_members(shapes.where(is_ordinary).withColumn("field_path", F.lit(None).cast("string")))]
     while not (objects := levels[-1].where(F.col("json_type") == "object")).isEmpty():
         levels.append(_members(objects))
+    oversized = shapes.where(~is_ordinary).select(*_SHAPE_FACTS, F.inline(fields_of(F.col("oversized"))))
     # A key with a dot can spell the same path as a nested one, and its events must count once.
-    fields = reduce(DataFrame.unionByName, levels).drop("value").distinct()
+    fields = reduce(DataFrame.unionByName, levels).drop("value").unionByName(oversized).distinct()
     return fields.groupBy("field_path", "json_type").agg(F.sum("events").alias("events"), *span)
 
 
 def _members(objects: DataFrame) -> DataFrame:
     """One row per member of each object in ``value``, with its path and type."""
-    facts = ["shape", "events", "first_seen", "last_seen"]
-    members = objects.select(*facts, "field_path", F.explode(F.col("value").cast("map<string, variant>")))
+    members = objects.select(*_SHAPE_FACTS, "field_path", F.explode(F.col("value").cast("map<string, variant>")))
     path = F.concat_ws(".", "field_path", "key").alias("field_path")
-    return checkpointed(members.select(*facts, path, _json_type(F.col("value")).alias("json_type"), "value"))
+    return checkpointed(members.select(*_SHAPE_FACTS, path, _json_type(F.col("value")).alias("json_type"), "value"))
 
 
 def _json_type(value: Column) -> Column:
@@ -180,3 +184,41 @@ def moved_counts(before: DataFrame, after: DataFrame) -> DataFrame:
         F.zeroifnull("new.total_events").alias("total_after"),
         F.zeroifnull("new.bot_events").alias("bot_after"),
     )
+
+
+def holdings(changes: DataFrame, archived: DataFrame, stored_counts: DataFrame) -> DataFrame:
+    """Per true date and wiki, the events in the raw table, in the archive and in the aggregate table's counts."""
+
+    def counted(events: DataFrame, name: str) -> DataFrame:
+        return events.select(event_date(), "wiki", F.lit(1).alias(name))
+
+    totals = stored_counts.withColumnsRenamed({"total_events": "counted_events", "bot_events": "counted_bots"})
+    amounts = ["raw_rows", "archived_rows", "counted_events", "counted_bots"]
+    return (
+        counted(changes, "raw_rows")
+        .unionByName(counted(archived, "archived_rows"), allowMissingColumns=True)
+        .unionByName(totals, allowMissingColumns=True)
+        .groupBy("event_date", "wiki")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
+    )
+
+
+def unstored_deliveries(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """The events whose last delivery the raw table lacks (``missing``) or holds otherwise (``differs``).
+
+    Each comes with the offset to replay. Only the compared columns are shuffled, and the JSON is never built.
+    """
+    compared = ["title", "user_name", "change_type", "bot", "server_name", "comment"]
+    stored = F.col("stored")
+    unequal = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(stored[name]), name) for name in compared))
+    return (
+        last_deliveries(messages)
+        .join(changes.select(*EVENT_IDENTITY, F.struct(*compared).alias("stored")), list(EVENT_IDENTITY), "left")
+        .where(stored.isNull() | (unequal != ""))
+        .select(
+            *EVENT_IDENTITY,
+            "msg_offset",
+            F.when(stored.isNull(), "missing").otherwise("differs").alias("status"),
+            F.when(stored.isNotNull(), unequal).alias("differing_columns"),
+        )
+    )

@@ -27,7 +27,7 @@ def event_time() -> Column:
 def event_id(payload: Column) -> Column:
     """``meta.id`` as text or, failing that, the SHA-1 of the canonical JSON, which a replay reproduces."""
     given = EVENT["meta"]["id"]
-    return F.when(given.is_truthy(), given.cast("string")).otherwise(F.sha1(canonical_json(payload)))
+    return F.when(given.is_truthy(), given.as_exact_string(payload)).otherwise(F.sha1(canonical_json(payload)))
 
 
 def emitted_at() -> Column:

@@ -8,15 +8,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from changewell.functions import oversized_json as fallback
+from changewell.workers import prepare_workers
 
 PARSED = "parsed_json"
+_READING = "oversized_reading"
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 # How Spark spells the values other than null and "" that count as false: false, zero and empty containers.
 _FALSY_SPELLINGS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 # Spark walks parsed values recursively, so one event nested much deeper than this could kill its executor.
-MAX_DEPTH = 256
+_SAFE_DEPTH = 256
+
+# Spark's parser refuses longer keys, far longer strings, and numbers of over 1000 digits in their three parts.
+_LONGEST_KEY = 50_000
+_LONG_DIGIT_RUN = r"(?<!\d)\d{333}"
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -26,6 +35,11 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING_LITERAL})*+)([\d-][\d.eE+-]*+)'
 # A control character's escape up to its last digit, unless its backslash is itself escaped.
 _CONTROL_ESCAPE_START = r"(?<!\\)((?:\\\\)*+\\u00[01])"
 
+_read_oversized = F.arrow_udf(fallback.read_all, from_arrow_type(fallback.READING))
+
+# The path and type of every field of a JSON object, however deep.
+fields_of = F.arrow_udf(fallback.fields_of_all, from_arrow_type(fallback.FIELDS))
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
@@ -39,30 +53,44 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def parse_json_strictly(rows: DataFrame, text_column: str) -> DataFrame:
     """Parse a text column, after which :data:`EVENT` reads from it.
 
-    Text that isn't exactly one strict JSON value leaves the event absent. So does nesting beyond
-    :data:`MAX_DEPTH`, or half a surrogate pair, which no UTF-8 text can hold. Of repeated keys the last wins,
-    for which this switches on ``spark.sql.variant.allowDuplicateKeys`` in the session.
+    Text that isn't exactly one strict JSON value leaves the event absent. Of repeated keys the last wins, for which
+    this switches on ``spark.sql.variant.allowDuplicateKeys`` in the session. No size or depth is too great: texts
+    that Spark's parser can't take, and only those, are sent to Python, which returns a stand-in that it can. Half a
+    surrogate pair, which no UTF-8 text can hold, is read as U+FFFD.
 
     Spark's parser stops after the first value and ignores what trails it. To notice that without a second
     parse, the text is parsed as ``[text, checksum of text]``: the checksum comes second only if the text
     held one value and nothing else.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    prepare_workers(rows.sparkSession)
     text = F.col(text_column)
     checksum = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     is_one_value = F.try_variant_get(PARSED, "$[1]", "bigint").eqNullSafe(checksum)
-    is_sound = is_one_value & ~_is_too_deep(text) & ~_has_lone_surrogate(text)
-    parsed = rows.withColumn(PARSED, F.try_parse_json(wrapped))
-    return with_column_once(parsed, PARSED, F.when(is_sound, F.col(PARSED)))
+    may_exceed_limits = (F.octet_length(text) > _LONGEST_KEY) | text.rlike(_LONG_DIGIT_RUN)
+    is_oversized = (F.col(PARSED).isNull() & may_exceed_limits) | _is_too_deep(text) | _has_lone_surrogate(text)
+    stand_in = F.try_parse_json(F.concat(F.lit("["), F.col(_READING)["stand_in"], F.lit("]")))
+    parsed = (
+        rows.withColumn(PARSED, F.try_parse_json(wrapped))
+        .withColumns({"_oversized": F.when(is_oversized, text), PARSED: F.when(is_one_value, F.col(PARSED))})
+        .withColumn(_READING, _read_oversized("_oversized"))
+    )
+    value = F.when(F.col("_oversized").isNull(), F.col(PARSED)).otherwise(stand_in)
+    return with_column_once(parsed, PARSED, value).drop("_oversized")
+
+
+def oversized_json() -> Column:
+    """The canonical JSON of an event of which only a stand-in is parsed; null for ordinary events."""
+    return F.col(_READING)["canonical"]
 
 
 def _is_too_deep(text: Column) -> Column:
     # Cheap tests rule out nearly all texts first. Without arrays, each level takes at least five bytes.
-    is_long_enough = (F.octet_length(text) > 5 * MAX_DEPTH) | text.contains("[")
-    has_brackets_enough = F.size(F.split(text, r"\{")) + F.size(F.split(text, r"\[")) > MAX_DEPTH
+    is_long_enough = (F.octet_length(text) > 5 * _SAFE_DEPTH) | text.contains("[")
+    has_brackets_enough = F.size(F.split(text, r"\{")) + F.size(F.split(text, r"\[")) > _SAFE_DEPTH
     nesting = F.translate(F.regexp_replace(text, rf"{_STRING_LITERAL}|[^\[\]{{}}]", ""), "[{]}", "<<>>")
-    within_limit = r"\A" + "(?:<" * MAX_DEPTH + ">)*+" * MAX_DEPTH + r"\z"
+    within_limit = r"\A" + "(?:<" * _SAFE_DEPTH + ">)*+" * _SAFE_DEPTH + r"\z"
     return is_long_enough & has_brackets_enough & ~nesting.rlike(within_limit)
 
 
@@ -83,7 +111,17 @@ class JsonValue:
 
     def cast(self, data_type: str) -> Column:
         """The value converted by Spark's lenient rules, or null where they fail."""
-        return F.try_variant_get(PARSED, self.path, data_type)
+        return F.try_variant_get(PARSED, f"$[0]{self.path}", data_type)
+
+    def as_string(self) -> Column:
+        """A string in full, and any other value but null in Spark's spelling."""
+        return F.coalesce(F.col(_READING)["spellings"][self.path], self.cast("string"))
+
+    def as_exact_string(self, text: Column) -> Column:
+        """Like :meth:`as_string`, but a number that Spark would round is spelled as in ``text``, its source."""
+        tagged = F.try_variant_get(F.try_parse_json(_numbers_tagged(text)), f"${self.path}", "string")
+        is_rounded = (self._type() == "DOUBLE") & F.col(_READING).isNull()
+        return F.when(is_rounded, F.substring_index(tagged, ":", -1)).otherwise(self.as_string())
 
     def is_absent(self) -> Column:
         """True where there is no value. A JSON null is present."""
@@ -107,7 +145,7 @@ class JsonValue:
 
     def text(self) -> Column:
         """The value if it is a JSON string, else null."""
-        return F.when(self.is_text(), self.cast("string"))
+        return F.when(self.is_text(), self.as_string())
 
     def integer(self) -> Column:
         """The value if it is a JSON number without fraction or exponent that fits 64 bits, else null."""
@@ -121,7 +159,7 @@ class JsonValue:
         return F.schema_of_variant(self.cast("variant"))
 
 
-EVENT = JsonValue("$[0]")
+EVENT = JsonValue("")
 
 
 def canonical_json(text: Column) -> Column:
@@ -139,15 +177,23 @@ def canonical_json(text: Column) -> Column:
     may_have_control_escape = text.contains(r"\u000") | text.contains(r"\u001")
     # The map has the variant's sorted keys, and Spark writes it out a third faster than the variant itself.
     plain = F.to_json(EVENT.cast("map<string, variant>"))
-    return F.when(may_have_odd_number | may_have_control_escape, _with_exact_spelling(text)).otherwise(plain)
+    needs_care = may_have_odd_number | may_have_control_escape | text.rlike(r"-0[\s,\]}]")
+    return F.coalesce(oversized_json(), F.when(needs_care, _with_exact_spelling(text)).otherwise(plain))
+
+
+def _number_tag(text: Column) -> Column:
+    return F.concat(F.lit("number"), F.hex(F.xxhash64(text)), F.lit(":"))
+
+
+def _numbers_tagged(text: Column) -> Column:
+    """JSON text with each number turned into a string of a tag and its spelling."""
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), _number_tag(text), F.lit('$2"')))
 
 
 def _with_exact_spelling(text: Column) -> Column:
     """Canonical JSON in which numbers have made the trip through the parser as tagged strings."""
-    tag = F.concat(F.lit("number"), F.hex(F.xxhash64(text)), F.lit(":"))
-    tagged = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), tag, F.lit('$2"')))
-    tagged_number = F.concat(F.lit('"'), tag, F.lit('([^"]*)"'))
-    spelt = F.regexp_replace(F.to_json(F.try_parse_json(tagged)), tagged_number, F.lit("$1"))
+    tagged_number = F.concat(F.lit('"'), _number_tag(text), F.lit('([^"]*)"'))
+    spelt = F.regexp_replace(F.to_json(F.try_parse_json(_numbers_tagged(text))), tagged_number, F.lit("$1"))
     for digit in "ABCDEF":
         spelt = F.regexp_replace(spelt, _CONTROL_ESCAPE_START + digit, f"$1{digit.lower()}")
     return spelt

@@ -77,7 +77,7 @@ def coerce_bot_flag(events: DataFrame) -> DataFrame:
 def normalize_events(validated: DataFrame) -> DataFrame:
     """Add the raw table's columns. Text is copied unchanged: neither trimmed nor case-folded."""
     return (
-        validated.withColumns({name: EVENT[field].cast("string") for name, field in TEXT_FIELDS.items()})
+        validated.withColumns({name: EVENT[field].as_string() for name, field in TEXT_FIELDS.items()})
         .transform(derive_time_buckets)
         .transform(canonicalize_json)
         .transform(assign_event_ids)

@@ -58,6 +58,11 @@ def test_canonical_form_keeps_numbers_as_written(spark, number):
     assert evaluate(spark, [text], canonical_json(F.col("text"))) == [f'{{"a":["x",{number}],"z":"1.0 \\" 2"}}']
 
 
+def test_canonical_form_keeps_the_sign_of_zero_among_integers(spark):
+    texts = ['{"a":-0}', '{"a":-0,"b":1}', '{"a":[-0]}', '{"a":-0\n}']
+    assert evaluate(spark, texts, canonical_json(F.col("text"))) == [text.replace("\n", "") for text in texts]
+
+
 def test_canonical_form_tells_control_escapes_from_text_that_looks_like_one(spark):
     event = {"a": "".join(map(chr, range(32))) + r" \u001F \\u000B " + "\\\x1e"}
     assert evaluate(spark, [json.dumps(event)], canonical_json(F.col("text"))) == [json.dumps(event).replace(": ", ":")]

@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from changewell.functions.json_values import MAX_DEPTH
 from changewell.layouts import RAW_CHANGES
 from changewell.operators.normalize import accepted_events, last_deliveries, validate_messages
 from tests.builders import ABSENT, START, START_SECOND, event, messages
@@ -88,21 +87,18 @@ def test_bot_flag_is_a_truth_value_and_not_a_cast(spark, expected, flags):
 
 
 @pytest.mark.parametrize(("opening", "closing"), [('{"a":', "}"), ("[", "]")])
-def test_extreme_nesting_is_rejected_instead_of_overflowing_the_stack(spark, opening, closing):
-    def nested(depth: int) -> str:
-        return event(extra="?").replace('"?"', opening * (depth - 1) + "1" + closing * (depth - 1))
-
-    only_looks_deep = event(comment=opening * 999, extra=[{}] * 999)
-    values = [nested(MAX_DEPTH), only_looks_deep, nested(MAX_DEPTH + 1), nested(995), nested(100_000)]
-    accepted = accepted_events(messages(spark, *values)).select("msg_offset", "raw_json")
-    assert [json.loads(raw_json) for _, raw_json in tuples(accepted)] == [json.loads(value) for value in values[:2]]
-
-
-def test_half_a_surrogate_pair_is_rejected_instead_of_stored_as_a_question_mark(spark):
-    sound = [event(title="\U0001f600"), event(title="\\ud800"), event(title="\N{HANGUL SYLLABLE HAN}")]
-    broken = [event(title="\ud800"), event(title="\\\udc00\ud800"), event(extra={"a": 1, "\ud800": 2})]
-    accepted = accepted_events(messages(spark, *sound, *broken)).select("msg_offset", "raw_json")
-    assert [offset for offset, _ in tuples(accepted)] == [0, 1, 2]
+def test_nesting_of_any_depth_is_stored_without_overflowing_the_stack(spark, opening, closing):
+    extras = [opening * (depth - 1) + "1" + closing * (depth - 1) for depth in (256, 257, 995, 100_000)]
+    accepted = accepted_events(messages(spark, *(event(extra="?").replace('"?"', extra) for extra in extras)))
+    stored_json = tuples(accepted.select("msg_offset", "raw_json"))
+    assert [f'"extra":{extras[offset]},' in raw_json for offset, raw_json in stored_json] == [True] * len(extras)
+
+
+def test_half_a_surrogate_pair_stays_escaped_instead_of_becoming_a_question_mark(spark):
+    whole = [event(title="\U0001f600"), event(title="\\ud800"), event(title="\N{HANGUL SYLLABLE HAN}")]
+    halves = [event(title="\ud800"), event(title="\\\udc00\ud800"), event(extra={"a": 1, "\ud800": 2})]
+    accepted = accepted_events(messages(spark, *whole, *halves)).select("msg_offset", "raw_json")
+    assert [json.loads(raw_json) for _, raw_json in tuples(accepted)] == [json.loads(value) for value in whole + halves]
 
 
 def test_last_delivery_replaces_the_whole_row(spark):
