@@ -54,15 +54,18 @@ def store_of(args: Namespace, name: str) -> Store:
 def add_stream_settings(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, metavar="PATH", help="the folder for saved progress")
     parser.add_argument("--interval", help='keep running, with a batch every so often, such as "30 seconds"')
+    parser.add_argument(
+        "--accept-disorder", action="store_true", help="go on when a message comes after higher offsets were counted"
+    )
 
 
 def stream_settings_of(args: Namespace) -> StreamSettings:
-    return StreamSettings(args.checkpoint, args.interval)
+    return StreamSettings(args.checkpoint, args.interval, accept_disorder=args.accept_disorder)
 
 
-def add_namespace(parser: ArgumentParser) -> None:
+def add_namespace(parser: ArgumentParser, what: str = "the folder that holds the namespace's tables") -> None:
     parser.add_argument("--namespace", default="wiki_changes", help="the database; default: wiki_changes")
-    add_store(parser, "tables", "the folder that holds the namespace's tables")
+    add_store(parser, "tables", what)
 
 
 def namespace_of(spark: SparkSession, args: Namespace) -> catalog.Namespace:

@@ -23,11 +23,13 @@ from changewell.layouts import HOURLY_COUNTS, RAW_CHANGES, REJECTED_MESSAGES
 from changewell.sources import data_folder
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.catalog import NAMESPACE_TABLES
-from changewell.sources.feed import stream_frames
 from changewell.sources.keyed_table import open_table, read_changes
 from changewell.sources.topic import EARLIEST, LATEST, subscribe
 from changewell.streaming.ingest import IngestCounts, ingest
-from changewell.streaming.relay import relay
+from changewell.streaming.progress import ProgressLog
+from changewell.streaming.relay import relay_feed
+
+_PROGRESS_HELP = "optional: a folder in which to mark every hundredth event"
 
 
 def add_commands(commands) -> None:
@@ -38,12 +40,15 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "relay", _relay)
     add_store(parser, "feed", FEED_HELP)
     add_store(parser, "topic", TOPIC_HELP)
+    add_store(parser, "progress", _PROGRESS_HELP)
     add_stream_settings(parser)
 
     parser = add_command(commands, "ingest", _ingest)
     add_store(parser, "topic", TOPIC_HELP)
     add_store(parser, "table", "the raw table")
+    add_namespace(parser, "instead of --table: the folder of a namespace, whose raw table SQL then sees fill")
     add_store(parser, "rejects", "the folder for invalid messages")
+    add_store(parser, "progress", _PROGRESS_HELP)
     add_stream_settings(parser)
     parser.add_argument(
         "--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a new checkpoint begins; default: latest"
@@ -78,16 +83,21 @@ def _create_tables(spark: SparkSession, args: Namespace) -> None:
 
 def _relay(spark: SparkSession, args: Namespace) -> None:
     """Publish the captured feed to the topic, without junk and canary events."""
-    frames = stream_frames(spark, store_of(args, "feed"))
-    print(f"events sent: {relay(frames, store_of(args, 'topic'), stream_settings_of(args))}")
+    feed, topic = store_of(args, "feed"), store_of(args, "topic")
+    print(f"events sent: {relay_feed(spark, feed, topic, stream_settings_of(args), _progress(spark, args))}")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Upsert the topic's valid events into the raw table, and set the others aside."""
-    table = open_table(spark, RAW_CHANGES, store_of(args, "table"))
+    if args.tables:
+        namespace = namespace_of(spark, args)
+        namespace.create()
+        table = namespace.table(RAW_CHANGES)
+    else:
+        table = open_table(spark, RAW_CHANGES, store_of(args, "table"))
     rejects = BatchLog(spark, REJECTED_MESSAGES, store_of(args, "rejects"))
     messages = subscribe(spark, store_of(args, "topic"), args.checkpoint, args.start)
-    _print_ingested(ingest(messages, table, rejects, stream_settings_of(args)))
+    _print_ingested(ingest(messages, table, rejects, stream_settings_of(args), _progress(spark, args)))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +118,10 @@ def _feed_to_report(spark: SparkSession, args: Namespace) -> None:
     _print_reported(run.reported)
 
 
+def _progress(spark: SparkSession, args: Namespace) -> ProgressLog | None:
+    return ProgressLog(spark, store_of(args, "progress")) if args.progress else None
+
+
 def _print_ingested(counts: IngestCounts) -> None:
     print(f"events inserted: {counts.inserted}\nmessages skipped: {counts.skipped}")
 

@@ -18,6 +18,7 @@ from changewell.layouts import HOURLY_COUNTS, RAW_CHANGES
 from changewell.operators import lookups
 from changewell.plans.registry import all_plans
 from changewell.sources.keyed_table import read_current
+from changewell.streaming.progress import ProgressLog
 
 
 def add_commands(commands) -> None:
@@ -33,6 +34,9 @@ def add_commands(commands) -> None:
         parser.add_argument("--wiki", required=True)
     hour.add_argument("--hour", required=True, type=int, choices=range(24), metavar="0..23")
 
+    progress = add_command(commands, "progress", _progress)
+    add_store(progress, "progress", "the folder that relay or ingest was given for its marks")
+
     sql = add_command(commands, "sql", _sql)
     sql.add_argument("statement")
     add_namespace(sql)
@@ -43,7 +47,7 @@ def add_commands(commands) -> None:
     query.add_argument("name", choices=all_plans(), metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, metavar="PATH", help="the folder that holds <table>.parquet")
 
-    for parser in (count, preview, hour, day, sql, query):
+    for parser in (count, preview, hour, day, progress, sql, query):
         add_result_settings(parser)
 
 
@@ -69,6 +73,11 @@ def _lookup_day(spark: SparkSession, args: Namespace) -> None:
     deliver(lookups.counts_of_day(counts, args.date, args.wiki).orderBy("row_no"), args)
 
 
+def _progress(spark: SparkSession, args: Namespace) -> None:
+    """Show how far a relay or ingest job has got, latest mark first."""
+    deliver(ProgressLog(spark, store_of(args, "progress")).read().orderBy("handled", ascending=False), args)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on the current rows of changes_raw, changes_legacy and stored_hourly_counts."""
     namespace_of(spark, args).create_views()

@@ -1,17 +1,19 @@
-"""Commands that derive one stored table from another."""
+"""Commands that look after the stored tables, or derive one from another."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from changewell.cli.arguments import FEED_HELP, TOPIC_HELP, add_command, add_store, store_of
-from changewell.jobs import backfill, exports
+from changewell.jobs import backfill, exports, upkeep
 from changewell.jobs.migration import REJECTED_LEGACY_ROWS, migrate_legacy
-from changewell.layouts import HOURLY_COUNTS, LEGACY_CHANGES, RAW_CHANGES
+from changewell.layouts import HOURLY_COUNTS, LEGACY_CHANGES, RAW_CHANGES, Layout
 from changewell.sources.feed import read_frames
-from changewell.sources.keyed_table import open_table, read_current
+from changewell.sources.files import Files
+from changewell.sources.keyed_table import FileTable, open_table, read_current
 from changewell.sources.topic import read_topic
-from changewell.streaming import bursts, live_counts, pages, surges, windows
+from changewell.streaming import bursts, followups, live_counts, pages, redeliveries, surges, windows
 
 _KEYED_LAYOUTS = {
     layout.name: layout
@@ -24,6 +26,10 @@ _KEYED_LAYOUTS = {
         bursts.PAGE_BURSTS,
         bursts.EDITOR_SLOTS,
         surges.HOUR_TALLIES,
+        surges.SEEN_EVENTS,
+        followups.PAGE_CHANGES,
+        redeliveries.LAST_DIGESTS,
+        upkeep.ARCHIVED_CHANGES,
     )
 }
 
@@ -37,10 +43,24 @@ def add_commands(commands) -> None:
     add_store(parser, "topic", TOPIC_HELP)
     add_store(parser, "table", "the new raw table")
 
-    parser = add_command(commands, "compact", _compact)
-    parser.add_argument("--kind", required=True, choices=_KEYED_LAYOUTS, metavar="NAME", help="one of %(choices)s")
-    add_store(parser, "table", "the table to compact")
+    for name, run in (("compact", _compact), ("copy", _copy)):
+        parser = add_command(commands, name, run)
+        parser.add_argument(
+            "--kind", default=RAW_CHANGES.name, choices=_KEYED_LAYOUTS, metavar="NAME", help="one of %(choices)s"
+        )
+        add_store(parser, "table", "the table, by default a raw one")
     add_store(parser, "target", "the new table")
+    parser.add_argument("--forget-offsets", action="store_true", help="let a new topic's messages replace any row")
+
+    parser = add_command(commands, "repair", _repair)
+    add_store(parser, "table", "the raw table")
+    add_store(parser, "unreadable", "the table for the keys of rows whose JSON is unreadable")
+
+    parser = add_command(commands, "archive", _archive)
+    parser.add_argument("--before", required=True, type=date.fromisoformat, help="the first UTC date to keep")
+    add_store(parser, "table", "the raw table")
+    add_store(parser, "aggregates", "the aggregate table")
+    add_store(parser, "archive", "the archive")
 
     parser = add_command(commands, "migrate", _migrate)
     add_store(parser, "legacy", "the legacy table")
@@ -65,10 +85,30 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy a table's current rows to a new table, which is read without merging upserts."""
+    """Rewrite a table's dates that have upserts, and list the folders that it no longer needs."""
+    for folder in _existing(spark, _KEYED_LAYOUTS[args.kind], args).compact():
+        print(f"no longer needed: {folder}")
+
+
+def _copy(spark: SparkSession, args: Namespace) -> None:
+    """Copy a table's current rows to a new table of plain date folders, which any reader can use."""
     layout = _KEYED_LAYOUTS[args.kind]
-    current = read_current(spark, layout, store_of(args, "table"))
-    open_table(spark, layout, store_of(args, "target")).load(current)
+    table = _existing(spark, layout, args)
+    rows = table.read() if args.forget_offsets else table.read_with_versions()
+    open_table(spark, layout, store_of(args, "target")).load(rows)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Refile events under their true date and hour, and restore damaged columns from their JSON."""
+    unreadable = open_table(spark, upkeep.UNREADABLE_EVENTS, store_of(args, "unreadable"))
+    print(f"rows mended: {upkeep.repair(_existing(spark, RAW_CHANGES, args), unreadable)}")
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Save the hourly counts of the events before a date, and move those events to an archive."""
+    counts = open_table(spark, HOURLY_COUNTS, store_of(args, "aggregates"))
+    archived = FileTable(spark, upkeep.ARCHIVED_CHANGES, store_of(args, "archive"))
+    print(f"events archived: {upkeep.archive(_existing(spark, RAW_CHANGES, args), counts, archived, args.before)}")
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
@@ -90,3 +130,10 @@ def _mask(spark: SparkSession, args: Namespace) -> None:
     changes = read_current(spark, RAW_CHANGES, store_of(args, "table"))
     masked = exports.masked_changes(changes, exports.masking_secret(spark))
     exports.replace_table(masked, store_of(args, "target"))
+
+
+def _existing(spark: SparkSession, layout: Layout, args: Namespace) -> FileTable:
+    store = store_of(args, "table")
+    if not store.holds_files or not Files(spark).exists(store.path):
+        raise SystemExit("--table must name an existing table of files")
+    return FileTable(spark, layout, store)

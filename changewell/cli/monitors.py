@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from changewell.cli.arguments import (
-    FEED_HELP,
     TOPIC_HELP,
     add_command,
     add_result_settings,
@@ -19,20 +18,19 @@ from changewell.cli.arguments import (
 from changewell.layouts import RAW_CHANGES
 from changewell.operators.normalize import distinct_events
 from changewell.sources.batch_log import BatchLog
-from changewell.sources.feed import stream_frames
-from changewell.sources.keyed_table import read_current, stream_loaded_rows
+from changewell.sources.keyed_table import read_current, stream_rows
 from changewell.sources.topic import stream_topic
-from changewell.streaming import pages, progress, windows
+from changewell.streaming import pages, windows
 from changewell.streaming.bursts import BurstWatch
+from changewell.streaming.followups import FollowupWatch
 from changewell.streaming.live_counts import LiveCounts
 from changewell.streaming.redeliveries import FORWARDED_MESSAGES, forward_new_versions
 from changewell.streaming.runner import keep_appended, keep_updated
 from changewell.streaming.surges import SurgeRule, SurgeWatch
 
 _SOURCES = {
-    "feed": FEED_HELP,
     "topic": TOPIC_HELP,
-    "changes": "instead of the topic: a folder that receives files of stored events",
+    "changes": "instead of the topic: a raw table, or a folder that receives files of stored events",
 }
 
 
@@ -40,8 +38,6 @@ def add_commands(commands) -> None:
     watch = commands.add_parser("watch", help="Run a streaming analysis.", description=__doc__)
     monitors = watch.add_subparsers(required=True, metavar="MONITOR")
     for name, run, *sources in (
-        ("relay-progress", _relay_progress, "feed"),
-        ("ingest-progress", _ingest_progress, "topic"),
         ("hourly-counts", _hourly_counts, "topic"),
         ("closed-minutes", _closed_minutes, "topic"),
         ("new-versions", _new_versions, "topic"),
@@ -66,18 +62,6 @@ def add_commands(commands) -> None:
     surges.add_argument("--last-day", required=True, type=date.fromisoformat, help="of the history to use")
 
 
-def _relay_progress(spark: SparkSession, args: Namespace) -> None:
-    """Mark every hundredth event that the relay sends."""
-    frames = stream_frames(spark, store_of(args, "feed"))
-    deliver(progress.track_relay(frames, store_of(args, "results"), stream_settings_of(args)), args)
-
-
-def _ingest_progress(spark: SparkSession, args: Namespace) -> None:
-    """Mark every hundredth message that ingest inserts."""
-    marks = progress.track_ingest(_messages(spark, args), store_of(args, "results"), stream_settings_of(args))
-    deliver(marks, args)
-
-
 def _hourly_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly counts current despite repeated, corrected and late events."""
     live = LiveCounts(spark, store_of(args, "results"))
@@ -124,13 +108,14 @@ def _bursts(spark: SparkSession, args: Namespace) -> None:
     """Keep the bursts in which several people edit one page in quick succession."""
     watch = BurstWatch(spark, store_of(args, "results"))
     watch.follow(_changes(spark, args), stream_settings_of(args))
-    deliver(watch.bursts.read(), args)
+    deliver(watch.read(), args)
 
 
 def _followups(spark: SparkSession, args: Namespace) -> None:
     """Append each new page with the edits that others make to it within a day."""
-    pairs = pages.new_page_followups(_changes(spark, args))
-    deliver(keep_appended(pairs, store_of(args, "results"), stream_settings_of(args)), args)
+    watch = FollowupWatch(spark, store_of(args, "results"))
+    watch.follow(_changes(spark, args), stream_settings_of(args))
+    deliver(watch.pairs.read(), args)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -139,5 +124,5 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.changes:
-        return stream_loaded_rows(spark, RAW_CHANGES, store_of(args, "changes"))
+        return stream_rows(spark, RAW_CHANGES, store_of(args, "changes"))
     return distinct_events(_messages(spark, args))

@@ -6,11 +6,10 @@ from changewell.jobs.hourly_report import ReportRun, run_report
 from changewell.layouts import RAW_CHANGES, REJECTED_MESSAGES
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.catalog import Namespace
-from changewell.sources.feed import stream_frames
 from changewell.sources.store import Store
 from changewell.sources.topic import stream_topic
 from changewell.streaming.ingest import IngestCounts, ingest
-from changewell.streaming.relay import relay
+from changewell.streaming.relay import relay_feed
 from changewell.streaming.runner import StreamSettings
 
 
@@ -33,6 +32,6 @@ def run_flow(feed: Store, topic: Store, namespace: Namespace, checkpoint: str, r
     raw_table = namespace.table(RAW_CHANGES)
     rejects = BatchLog(spark, REJECTED_MESSAGES, namespace.store.child(REJECTED_MESSAGES.name))
 
-    sent = relay(stream_frames(spark, feed), topic, StreamSettings(f"{checkpoint}/relay"))
+    sent = relay_feed(spark, feed, topic, StreamSettings(f"{checkpoint}/relay"))
     ingested = ingest(stream_topic(spark, topic), raw_table, rejects, StreamSettings(f"{checkpoint}/ingest"))
     return FlowRun(sent, ingested, run_report(raw_table.read(), report_folder))

@@ -8,7 +8,7 @@ EVENT_IDENTITY = ("wiki", "timestamp_event", "source_event_id")
 
 # The order in which messages reached the topic. A topic folder written by the relay holds a whole
 # capture at one offset, and ``frame_no`` orders the messages within it. Elsewhere ``frame_no`` is null.
-ARRIVAL = {"msg_offset": "bigint", "frame_no": "int"}
+ARRIVAL = {"msg_offset": "bigint", "frame_no": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,10 @@ FEED_CAPTURES = Layout(
     key=("capture_id",),
 )
 
+# In a folder written by the relay, ``frame_id`` is the feed's own id, from which a new connection can resume.
 TOPIC_MESSAGES = Layout(
     "topic_messages",
-    {**ARRIVAL, "msg_partition": "int", "received_at": "timestamp", "msg_value": "binary"},
+    {**ARRIVAL, "msg_partition": "int", "received_at": "timestamp", "msg_value": "binary", "frame_id": "string"},
     key=tuple(ARRIVAL),
 )
 

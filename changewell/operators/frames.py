@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changewell.operators.ordered import OrderedRows
+
 FRAME_POSITION = ("capture_id", "frame_no")
 
 
@@ -19,6 +21,27 @@ def split_frames(captures: DataFrame) -> DataFrame:
     return numbered.select("capture_id", (F.col("place") + 1).alias("frame_no"), "frame")
 
 
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The frames that :func:`split_frames` would give, from captures that are too long to be one value.
+
+    Each row is a ``line`` with its ``capture_id`` and the byte at which its ``split`` of the file starts. The lines
+    of a split must be in one partition and in order, as a scan gives them.
+    """
+    line, place = F.col("line"), ["split", "line_no"]
+    has_data = line.startswith("data:")
+    needed = lines.where((line == "") | has_data | line.startswith("id:"))
+    frames = (
+        OrderedRows.of(needed.withColumn("line_no", F.monotonically_increasing_id()), ["capture_id"], place)
+        .with_running_sums(empty_lines=(line == "").cast("int"))
+        .rows.groupBy("capture_id", "empty_lines")
+        .agg(F.sort_array(F.collect_list(F.struct(*place, line))).alias("lines"), F.bool_or(has_data).alias("has_data"))
+        .where("has_data")
+        .select("capture_id", "empty_lines", F.array_join("lines.line", "\n").alias("frame"))
+    )
+    numbered = OrderedRows.of(frames, ["capture_id"], ["empty_lines"]).with_row_number("frame_no")
+    return numbered.rows.select(*FRAME_POSITION, "frame")
+
+
 def extract_payloads(frames: DataFrame) -> DataFrame:
     """Replace each frame's text by ``frame_id``, its last ``id:`` value, and its ``data:`` lines joined by LF."""
     return frames.select(

@@ -53,17 +53,19 @@ def drop_reason() -> Column:
     )
 
 
-def to_messages(frames: DataFrame) -> DataFrame:
-    """Frames as topic messages. The payload is sent as it came, so no field or digit is altered.
+def to_messages(frames: DataFrame, *more: Column) -> DataFrame:
+    """Frames as topic messages, plus ``more``. The payload is sent as it came, so no field or digit is altered.
 
     A message's position is that of its frame, which keeps the feed's order without sorting or counting.
     """
     return frames.select(
         F.col("capture_id").alias("msg_offset"),
-        "frame_no",
+        F.col("frame_no").cast("bigint"),
         F.lit(0).alias("msg_partition"),
         F.current_timestamp().alias("received_at"),
         F.col("payload").cast("binary").alias("msg_value"),
+        "frame_id",
+        *more,
     )
 
 

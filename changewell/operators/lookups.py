@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewell.layouts import RAW_CHANGES
-from changewell.operators.ordered import OrderedRows
 
 
 def count_events(changes: DataFrame) -> DataFrame:
@@ -20,12 +19,18 @@ def preview_events(changes: DataFrame, rows: int = 10) -> DataFrame:
 
 
 def events_of_hour(changes: DataFrame, day: date, wiki: str, hour: int) -> DataFrame:
-    """The events of one date, wiki and hour, numbered from the newest; ties go by id."""
+    """The events of one date, wiki and hour, numbered from the newest; ties go by id.
+
+    Events are ranked within their second, and only the counts per second, about 3600 rows, meet in one task.
+    """
     shown = ["timestamp_event", "source_event_id", "title", "user_name", "change_type", "bot", "comment"]
     matches = (F.col("event_date") == day) & (F.col("wiki") == wiki) & (F.col("event_hour") == hour)
-    newest_first = [F.desc("timestamp_event"), "source_event_id"]
-    ordered = OrderedRows.of(changes.where(matches).select(shown), [], newest_first)
-    return ordered.with_row_number("row_no").rows.select("row_no", *shown)
+    events = changes.where(matches)
+    later = Window.partitionBy("wiki").orderBy(F.desc("timestamp_event")).rowsBetween(Window.unboundedPreceding, -1)
+    seconds = events.groupBy("wiki", "timestamp_event").count()
+    newer = seconds.select("timestamp_event", F.zeroifnull(F.sum("count").over(later)).alias("newer"))
+    in_second = F.row_number().over(Window.partitionBy("timestamp_event").orderBy("source_event_id"))
+    return events.join(newer, "timestamp_event").select((F.col("newer") + in_second).alias("row_no"), *shown)
 
 
 def counts_of_day(counts: DataFrame, day: date, wiki: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changewell.scratch import checkpointed
+from changewell.scratch import cached, checkpointed
 from changewell.session import shuffle_partitions
 
 # A number that is unique to each row. It rises with the order, by exactly 1 within a slice.
@@ -46,13 +46,13 @@ class OrderedRows:
         ``order`` should tell a group's rows apart, since tied rows stay in one slice.
         """
         keys = tuple(keys)
-        # The input is saved because it is counted and sampled before it is sorted, and the slices are saved
-        # because another run would sample other bounds.
-        rows = checkpointed(rows)
-        slices = min(1 + rows.count() // MIN_SLICE_ROWS, shuffle_partitions(rows.sparkSession))
         sort = [*keys, *order]
         tags = {_SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
-        sliced = checkpointed(rows.repartitionByRange(slices, *sort).sortWithinPartitions(*sort).withColumns(tags))
+        # The input is cached because it is counted and sampled before it is sorted, and the slices are saved
+        # because another run would sample other bounds.
+        with cached(rows):
+            slices = min(1 + rows.count() // MIN_SLICE_ROWS, shuffle_partitions(rows.sparkSession))
+            sliced = checkpointed(rows.repartitionByRange(slices, *sort).sortWithinPartitions(*sort).withColumns(tags))
         first_rows = sliced.where(F.col(PLACE) == F.col(_SLICE).cast("bigint") * _PLACES_PER_SLICE)
         first_groups = first_rows.select(F.col(_SLICE).alias("_into"), _group(keys).alias("_group"))
         return cls(sliced, keys, sliced.rdd.getNumPartitions(), first_groups)

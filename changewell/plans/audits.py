@@ -17,6 +17,11 @@ def hourly_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.hourly_rejects(data_folder.messages(spark, data_dir))
 
 
+def reconcile_topic_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's valid events that the raw table lacks or holds with other content, and the offsets to replay."""
+    return table_health.unstored_deliveries(data_folder.messages(spark, data_dir), data_folder.changes(spark, data_dir))
+
+
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the topic delivered more than once, and in how many versions."""
     return delivery.redeliveries(data_folder.messages(spark, data_dir))

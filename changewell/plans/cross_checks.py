@@ -13,10 +13,11 @@ _USES = "-- uses:"
 def statements() -> dict[str, str]:
     """The complete statement for each plan that has one."""
     sources = (source for source in (files(__package__) / "sql").iterdir() if source.name.endswith(".sql"))
-    return {source.name.removesuffix(".sql"): _with_shared(source.read_text("utf-8")) for source in sources}
+    return {source.name.removesuffix(".sql"): with_shared(source.read_text("utf-8")) for source in sources}
 
 
-def _with_shared(statement: str) -> str:
+def with_shared(statement: str) -> str:
+    """A statement together with the shared parts that its first line names."""
     shared = _shared_parts(statement)
     if not shared:
         return statement

@@ -10,10 +10,11 @@ from changewell.jobs.feed_to_report import run_flow
 from changewell.layouts import EVENT_IDENTITY, FEED_CAPTURES, RAW_CHANGES, REJECTED_MESSAGES, TOPIC_MESSAGES
 from changewell.operators.normalize import decode_messages
 from changewell.plans.workspace import Workspace
+from changewell.scratch import checkpointed
 from changewell.sources import data_folder
-from changewell.sources.topic import LATEST, subscribe
+from changewell.sources.topic import LATEST, stream_topic, subscribe
 from changewell.streaming.ingest import ingest, quarantine
-from changewell.streaming.progress import track_ingest, track_relay
+from changewell.streaming.progress import ProgressLog
 from changewell.streaming.relay import relay
 
 
@@ -29,7 +30,7 @@ def relay_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     relay(data_folder.frame_stream(spark, data_dir), topic, work.settings)
     return decode_messages(topic.read(spark, TOPIC_MESSAGES)).select(
         F.col("msg_offset").alias("capture_id"),
-        "frame_no",
+        F.col("frame_no").cast("int"),
         EVENT["wiki"].text().alias("wiki"),
         EVENT["title"].text().alias("title"),
         F.col("payload").alias("message"),
@@ -47,8 +48,7 @@ def ingest_topic_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored events into a raw table, stream the topic into it, and return that table."""
     work = Workspace(spark)
-    table = work.table(RAW_CHANGES)
-    table.load(data_folder.changes(spark, data_dir))
+    table = work.loaded_table(RAW_CHANGES, data_dir)
     ingest(data_folder.message_stream(spark, data_dir), table, work.log(REJECTED_MESSAGES), work.settings)
     return table.read()
 
@@ -74,15 +74,55 @@ def quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def relay_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The relay's running count at every hundredth event sent, and at the last."""
+    """Run the relay, and show its running count at every hundredth event sent and at the last."""
     work = Workspace(spark)
-    return track_relay(data_folder.frame_stream(spark, data_dir), work.folder, work.settings)
+    progress = ProgressLog(spark, work.folder.child("progress"))
+    relay(data_folder.frame_stream(spark, data_dir), work.store(TOPIC_MESSAGES), work.settings, progress)
+    return _frame_marks(progress, "sent_count")
 
 
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest's running counts at every hundredth message inserted, and at the last."""
+    """Run ingest, and show its running counts at every hundredth message inserted and at the last."""
+    work = Workspace(spark)
+    progress = ProgressLog(spark, work.folder.child("progress"))
+    messages = data_folder.message_stream(spark, data_dir)
+    ingest(messages, work.table(RAW_CHANGES), work.log(REJECTED_MESSAGES), work.settings, progress)
+    marks = progress.read().withColumnsRenamed({"handled": "inserted_count", "skipped": "skipped_count"})
+    return marks.select("inserted_count", "msg_offset", "skipped_count")
+
+
+def flow_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay the feed and ingest the resulting topic, and show the progress marks that both stages wrote."""
+    relaying, ingesting = Workspace(spark), Workspace(spark)
+    sent, stored = (ProgressLog(spark, work.folder.child("progress")) for work in (relaying, ingesting))
+    topic = relaying.store(TOPIC_MESSAGES)
+    relay(data_folder.frame_stream(spark, data_dir), topic, relaying.settings, sent)
+    table, rejects = ingesting.table(RAW_CHANGES), ingesting.log(REJECTED_MESSAGES)
+    ingest(stream_topic(spark, topic), table, rejects, ingesting.settings, stored)
+
+    def marks_of(stage: str, progress: ProgressLog) -> DataFrame:
+        return _frame_marks(progress, "event_count").select(F.lit(stage).alias("stage"), "*")
+
+    return marks_of("relay", sent).unionByName(marks_of("ingest", stored))
+
+
+def check_ingest_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into a namespace's loaded raw table, and compare what plain SQL on its name shows before and after."""
     work = Workspace(spark)
-    return track_ingest(data_folder.message_stream(spark, data_dir), work.folder, work.settings)
+    namespace = work.new_namespace()
+    namespace.create()
+    namespace.load(RAW_CHANGES, data_folder.changes(spark, data_dir))
+    overview = f"""
+        SELECT event_date, wiki, count(*) AS stored_rows, count_if(bot) AS bot_rows, count(title) AS titled_rows,
+               max(timestamp_event) AS newest_event
+        FROM {namespace.qualified(RAW_CHANGES)}
+        GROUP BY event_date, wiki
+    """
+    before = checkpointed(spark.sql(overview).select("event_date", "wiki", F.col("stored_rows").alias("rows_before")))
+    messages = data_folder.message_stream(spark, data_dir)
+    ingest(messages, namespace.table(RAW_CHANGES), work.log(REJECTED_MESSAGES), work.settings)
+    after = spark.sql(overview).withColumnRenamed("stored_rows", "rows_after")
+    return before.join(after, ["event_date", "wiki"], "full").fillna(0)
 
 
 def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +130,13 @@ def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     feed, topic = data_folder.locate(data_dir, FEED_CAPTURES), work.store(TOPIC_MESSAGES)
     return run_flow(feed, topic, work.new_namespace(), work.settings.checkpoint, work.report_folder).reported.report
+
+
+def _frame_marks(progress: ProgressLog, count_name: str) -> DataFrame:
+    return progress.read().select(
+        F.col("handled").alias(count_name),
+        F.col("msg_offset").alias("capture_id"),
+        F.col("frame_no").cast("int"),
+        F.col("title").alias("last_title"),
+        F.col("change_type").alias("last_type"),
+    )

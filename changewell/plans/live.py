@@ -9,6 +9,7 @@ from changewell.plans.workspace import Workspace
 from changewell.sources import data_folder
 from changewell.streaming import pages, windows
 from changewell.streaming.bursts import BurstWatch
+from changewell.streaming.followups import FollowupWatch
 from changewell.streaming.live_counts import LiveCounts
 from changewell.streaming.redeliveries import FORWARDED_MESSAGES, forward_new_versions
 from changewell.streaming.runner import keep_appended, keep_updated
@@ -60,7 +61,7 @@ def stream_page_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     watch = BurstWatch(spark, work.folder)
     watch.follow(data_folder.change_stream(spark, data_dir), work.settings)
-    return watch.bursts.read()
+    return watch.read()
 
 
 def stream_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +74,6 @@ def stream_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new page paired with the edits that others made to it within a day."""
     work = Workspace(spark)
-    pairs = pages.new_page_followups(data_folder.change_stream(spark, data_dir))
-    return keep_appended(pairs, work.folder.child("followups"), work.settings)
+    watch = FollowupWatch(spark, work.folder)
+    watch.follow(data_folder.change_stream(spark, data_dir), work.settings)
+    return watch.pairs.read()

@@ -43,8 +43,7 @@ def legacy_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a fresh report and merge it into a table holding the stored counts; return that table."""
     work = Workspace(spark)
-    counts = work.table(HOURLY_COUNTS)
-    counts.load(data_folder.table(spark, data_dir, HOURLY_COUNTS))
+    counts = work.loaded_table(HOURLY_COUNTS, data_dir)
     run_report(data_folder.changes(spark, data_dir), work.report_folder, aggregate_table=counts)
     return counts.read()
 

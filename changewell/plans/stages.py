@@ -41,7 +41,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Workspace(spark).store(TOPIC_MESSAGES)
     backfill.backfill_topic(data_folder.frames(spark, data_dir), topic)
     text = F.col("msg_value").cast("string").alias("message")
-    return topic.read(spark, TOPIC_MESSAGES).select("msg_offset", "frame_no", "msg_partition", text)
+    return topic.read(spark, TOPIC_MESSAGES).select("msg_offset", F.col("frame_no").cast("int"), "msg_partition", text)
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Setting up, reading, migrating and exporting the stored tables."""
+"""Setting up, reading, migrating, mending and exporting the stored tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changewell.jobs import exports
+from changewell.analytics.table_health import holdings
+from changewell.jobs import exports, upkeep
 from changewell.jobs.migration import REJECTED_LEGACY_ROWS, migrate_legacy
 from changewell.layouts import HOURLY_COUNTS, LEGACY_CHANGES, RAW_CHANGES
 from changewell.operators import lookups
@@ -55,11 +56,27 @@ def lookup_wiki_day(
 def migrate_legacy_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the legacy events to a table holding the stored ones, and return those that were added."""
     work = Workspace(spark)
-    raw_table = work.table(RAW_CHANGES, loaded_from=data_folder.locate(data_dir, RAW_CHANGES))
+    raw_table = work.loaded_table(RAW_CHANGES, data_dir)
     legacy = data_folder.table(spark, data_dir, LEGACY_CHANGES)
     return migrate_legacy(legacy, raw_table, work.table(REJECTED_LEGACY_ROWS))
 
 
+def repair_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored events into a raw table, mend it from their timestamps and JSON, and return it."""
+    work = Workspace(spark)
+    upkeep.repair(work.loaded_table(RAW_CHANGES, data_dir), work.table(upkeep.UNREADABLE_EVENTS))
+    return work.table(RAW_CHANGES).read()
+
+
+def archive_old_events(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 4)) -> DataFrame:
+    """Count and archive the events before a date, and show per date and wiki what each table then holds."""
+    work = Workspace(spark)
+    raw_table, counts = work.loaded_table(RAW_CHANGES, data_dir), work.loaded_table(HOURLY_COUNTS, data_dir)
+    archived = work.table(upkeep.ARCHIVED_CHANGES)
+    upkeep.archive(raw_table, counts, archived, cutoff)
+    return holdings(raw_table.read(), archived.read(), counts.read())
+
+
 def flatten_event_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a typed table of the fields that only the stored JSON holds, and return it."""
     details = exports.event_details(data_folder.changes(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from changewell.layouts import Layout
 from changewell.scratch import scratch_folder
+from changewell.sources import data_folder
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.catalog import Namespace
 from changewell.sources.keyed_table import FileTable
@@ -25,8 +26,14 @@ class Workspace:
     def store(self, layout: Layout) -> Store:
         return self.folder.child(layout.name)
 
-    def table(self, layout: Layout, loaded_from: Store | None = None) -> FileTable:
-        return FileTable(self._spark, layout, self.store(layout), loaded_from)
+    def table(self, layout: Layout) -> FileTable:
+        return FileTable(self._spark, layout, self.store(layout))
+
+    def loaded_table(self, layout: Layout, data_dir: str) -> FileTable:
+        """A table that holds a copy of the data folder's rows."""
+        table = self.table(layout)
+        table.load(data_folder.table(self._spark, data_dir, layout))
+        return table
 
     def log(self, layout: Layout) -> BatchLog:
         return BatchLog(self._spark, layout, self.store(layout))

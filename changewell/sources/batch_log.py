@@ -1,13 +1,13 @@
 """An output folder to which each batch of rows is added exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changewell.layouts import Layout
 from changewell.sources.files import Files
-from changewell.sources.store import Store, key_filter, no_rows
+from changewell.sources.store import Store
 
 BATCH_NO = "batch_no"
 
@@ -25,53 +25,52 @@ class BatchLog:
     layout: Layout
     store: Store
 
-    def append(self, rows: DataFrame, token: str) -> None:
-        """Add ``rows`` as the next batch, unless the log has a batch with this token already."""
-        files, batches = Files(self.spark), self._batches()
+    def append(self, rows: DataFrame, token: str, note: Callable[[int], str] = lambda number: "") -> None:
+        """Add ``rows`` as the next batch, unless the log has a batch with this token already.
+
+        Args:
+            note: Gives the text of the marker for the batch of this number, once its rows are written.
+        """
+        files, batches = Files(self.spark), self.tokens()
         if token in batches.values():
             return
         number = max(batches, default=-1) + 1
-        while files.exists(self._folder(number).path):
+        while files.exists(self.folder(number).path):
             number += 1
-        self._folder(number).write(rows.select(*self.layout.columns), self.layout, "errorifexists")
-        files.write_text(self._markers.child(f"{number}-{token}").path)
+        self.folder(number).write(rows.select(*self.layout.columns), self.layout, "errorifexists")
+        files.claim(self.folder(number).path)
+        files.write_text(self._marker(number, token), note(number))
 
     def read(self) -> DataFrame:
-        return self.read_numbered().drop(BATCH_NO)
-
-    def read_numbered(self) -> DataFrame:
-        """All rows, each with its ``batch_no``."""
-        return self._read(sorted(self._batches()))
+        return self.read_batches(sorted(self.tokens()))
 
     def read_last_batch(self) -> DataFrame:
-        return self._read(sorted(self._batches())[-1:]).drop(BATCH_NO)
+        return self.read_batches(sorted(self.tokens())[-1:])
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``keys`` in its columns."""
-        if self.is_new():
-            return no_rows(self.spark, self.layout)
-        return self.read().transform(key_filter(self.layout, keys))
+    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
+        return self.read_folders([self.folder(number).path for number in numbers]).drop(BATCH_NO)
 
-    def is_new(self) -> bool:
-        return not self._batches()
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in these folders of batches or of their dates, each with its ``batch_no``."""
+        numbered = replace(self.layout, columns={**self.layout.columns, BATCH_NO: "bigint"})
+        return self.store.read_folders(self.spark, numbered, paths)
 
-    def _batches(self) -> dict[int, str]:
+    def tokens(self) -> dict[int, str]:
         """The token of each complete batch, by number."""
-        markers = (name.split("-", 1) for name in Files(self.spark).names_in(self._markers.path))
+        markers = (name.split("-", 1) for name in Files(self.spark).names_in(self.store.child("_batches").path))
         return {int(number): token for number, token in markers}
 
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        numbered = replace(self.layout, columns={**self.layout.columns, BATCH_NO: "bigint"})
-        if not numbers:
-            return no_rows(self.spark, numbered)
-        paths = [self._folder(number).path for number in numbers]
-        options = {**self.store.options, "basePath": self.store.path}
-        rows = self.spark.read.load(paths, self.store.format, numbered.ddl, **options)
-        return rows.select(*numbered.columns)
-
-    @property
-    def _markers(self) -> Store:
-        return self.store.child("_batches")
-
-    def _folder(self, number: int) -> Store:
+    def numbers_used(self) -> list[int]:
+        """The numbers that have a folder, including those of failed writes."""
+        names = Files(self.spark).names_in(self.store.path)
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH_NO}="))
+
+    def last_note(self) -> str | None:
+        batches = self.tokens()
+        return Files(self.spark).read_text(self._marker(*max(batches.items()))) if batches else None
+
+    def folder(self, number: int) -> Store:
         return self.store.child(f"{BATCH_NO}={number}")
+
+    def _marker(self, number: int, token: str) -> str:
+        return self.store.child(f"_batches/{number}-{token}").path

@@ -1,7 +1,7 @@
 """The namespace that holds the raw, legacy and aggregate tables."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changewell.layouts import HOURLY_COUNTS, LEGACY_CHANGES, RAW_CHANGES, Layout
 from changewell.sources.files import Files
-from changewell.sources.keyed_table import FileTable
+from changewell.sources.keyed_table import WHOLE, FileTable
 from changewell.sources.store import Store
 
 NAMESPACE_TABLES = (RAW_CHANGES, LEGACY_CHANGES, HOURLY_COUNTS)
@@ -20,12 +20,14 @@ _KEY_PROPERTY = "changewell.identified_by"
 class Namespace:
     """A database in the session's catalog, whose tables are the folders of ``store``.
 
-    SQL on these tables sees only their loaded rows. :meth:`table` and :meth:`create_views` see upserts too.
+    SQL on these tables sees their rows as of the last fold. Upserts through :meth:`table` are folded at once, so
+    SQL sees each finished batch. That rewrites the dates that a batch touches, so let batches be large.
     """
 
     spark: SparkSession
     name: str
     store: Store
+    _registered: dict[tuple[str, str], str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
@@ -34,14 +36,21 @@ class Namespace:
             raise ValueError(f"Tables in {self.store.format!r} are created with that system's own tools")
 
     def create(self) -> None:
-        """Create whatever is missing. Existing tables, and files that await a table, are left as they are."""
+        """Create whatever is missing. Existing tables and files are kept, and the catalog catches up with folds."""
+        self._registered.clear()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {self._location(self.store.path)}")
         for layout in NAMESPACE_TABLES:
-            if not self.spark.catalog.tableExists(self._qualified(layout)):
+            if not self.spark.catalog.tableExists(self.qualified(layout)):
                 self._create_table(layout)
+            self._register_files(layout)
 
     def table(self, layout: Layout) -> FileTable:
-        return FileTable(self.spark, layout, self.store.child(layout.name))
+        folder = self.store.child(layout.name)
+        return FileTable(self.spark, layout, folder, fold_every=1, after_fold=lambda: self._register_files(layout))
+
+    def qualified(self, layout: Layout) -> str:
+        """The table's name in SQL."""
+        return f"`{self.name}`.`{layout.name}`"
 
     def load(self, layout: Layout, rows: DataFrame) -> None:
         self.table(layout).load(rows)
@@ -58,24 +67,40 @@ class Namespace:
 
     def _create_table(self, layout: Layout) -> None:
         folder = self.table(layout).store.path
-        files = Files(self.spark)
-        files.make_folder(folder)
+        Files(self.spark).make_folder(folder)
         partitioning = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualified(layout)} ({layout.ddl}) USING {self.store.format}"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(layout)} ({layout.ddl}) USING {self.store.format}"
             f" {partitioning} LOCATION {self._location(folder)}"
             f" TBLPROPERTIES ('{_KEY_PROPERTY}' = '{','.join(layout.key)}')"
         )
-        if files.names_in(folder):
-            self._register_files(layout)
 
     def _register_files(self, layout: Layout) -> None:
+        """Point the catalog's table, if there is one, at the folders that hold the current rows."""
+        name, folders = self.qualified(layout), self.table(layout).folders()
+        if not folders or not self.spark.catalog.tableExists(name):
+            return
+        moved = {part: path for part, path in folders.items() if self._registered.get((layout.name, part)) != path}
         if layout.partition_by:
-            self.spark.catalog.recoverPartitions(self._qualified(layout))
-        self.spark.catalog.refreshTable(self._qualified(layout))
+            self._register_partitions(name, {part: path for part, path in moved.items() if part != WHOLE})
+        elif moved:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {self._location(moved[WHOLE])}")
+        self.spark.catalog.refreshTable(name)
+        self._registered.update({(layout.name, part): path for part, path in moved.items()})
+
+    def _register_partitions(self, name: str, folders: dict[str, str]) -> None:
+        known, added = {part for (part,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}, []
+        for part, path in folders.items():
+            partition = "PARTITION ({} = '{}')".format(*part.split("="))
+            if part in known:
+                self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {self._location(path)}")
+            else:
+                added.append(f"{partition} LOCATION {self._location(path)}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
 
     def _describe(self, layout: Layout) -> DataFrame:
-        name = self._qualified(layout)
+        name = self.qualified(layout)
         table = self.spark.table(name)
         key = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{_KEY_PROPERTY}')").first()["value"].split(",")
         columns = [
@@ -89,9 +114,6 @@ class Namespace:
         counted = table.agg(F.count("*").alias("table_rows"))
         return counted.select(F.lit(layout.name).alias("table_name"), F.inline(F.array(columns)), "table_rows")
 
-    def _qualified(self, layout: Layout) -> str:
-        return f"`{self.name}`.`{layout.name}`"
-
     def _location(self, path: str) -> str:
         """The path as an SQL literal. It is made absolute, or the catalog would look under its warehouse."""
         escaped = Files(self.spark).absolute(path).replace("\\", "\\\\").replace("'", "\\'")

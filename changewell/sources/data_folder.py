@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changewell.layouts import FEED_CAPTURES, RAW_CHANGES, TOPIC_MESSAGES, Layout
 from changewell.sources.feed import read_frames, stream_frames
-from changewell.sources.keyed_table import read_current, stream_loaded_rows
+from changewell.sources.keyed_table import read_current, stream_rows
 from changewell.sources.store import Store
 from changewell.sources.topic import read_topic, stream_topic
 
@@ -23,7 +23,7 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_loaded_rows(spark, RAW_CHANGES, locate(data_dir, RAW_CHANGES))
+    return stream_rows(spark, RAW_CHANGES, locate(data_dir, RAW_CHANGES))
 
 
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:

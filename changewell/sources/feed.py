@@ -2,27 +2,49 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewell.layouts import FEED_CAPTURES, Layout
-from changewell.operators.frames import FRAME_POSITION, extract_payloads, split_frames
+from changewell.operators.frames import FRAME_POSITION, extract_payloads, join_lines, split_frames
 from changewell.operators.skew import has_few_splits, over_all_cores
+from changewell.sources.files import Files
 from changewell.sources.store import Store
 
+TEXT = "text"
+
 _TEXT_FILES = Layout("text_files", {"value": "string"})
 
 
 def read_frames(spark: SparkSession, feed: Store) -> DataFrame:
-    """The frames of all captures."""
+    """The frames of all captures. Text files are read in splits, so they may be of any size."""
+    if feed.format == TEXT:
+        return extract_payloads(join_lines(_lines(spark, feed, feed.read(spark, _TEXT_FILES))))
     return _frames(spark, feed, _captures(spark, feed, Store.read))
 
 
 def stream_frames(spark: SparkSession, feed: Store) -> DataFrame:
-    """The frames of the captures as they arrive."""
+    """The frames of the captures as they arrive. Each is read whole; for long text files see :func:`stream_lines`."""
     return _frames(spark, feed, _captures(spark, feed, Store.stream))
 
 
+def stream_lines(spark: SparkSession, feed: Store) -> DataFrame:
+    """The lines of text captures as they arrive, whole files in each batch, for ``join_lines`` to make frames of."""
+    return _lines(spark, feed, feed.stream(spark, _TEXT_FILES))
+
+
+def _lines(spark: SparkSession, feed: Store, texts: DataFrame) -> DataFrame:
+    split = F.col("_metadata.file_block_start").alias("split")
+    return texts.select(_capture_id(spark, feed), split, F.col("value").alias("line"))
+
+
+def _capture_id(spark: SparkSession, feed: Store) -> Column:
+    """The first number in a file's name, as in capture-1017.sse. A feed that is a single file needs none."""
+    number = F.regexp_extract("_metadata.file_name", r"\d+", 0)
+    is_alone = Files(spark).is_file(feed.path)
+    return (F.zeroifnull(number.try_cast("bigint")) if is_alone else number.cast("bigint")).alias("capture_id")
+
+
 def _frames(spark: SparkSession, feed: Store, captures: DataFrame) -> DataFrame:
     if not has_few_splits(_captures(spark, feed, Store.read), per_core=2):
         return extract_payloads(split_frames(captures))
@@ -35,9 +57,7 @@ def _frames(spark: SparkSession, feed: Store, captures: DataFrame) -> DataFrame:
 def _captures(
     spark: SparkSession, feed: Store, load: Callable[[Store, SparkSession, Layout], DataFrame]
 ) -> DataFrame:
-    if feed.format != "text":
+    if feed.format != TEXT:
         return load(feed, spark, FEED_CAPTURES)
-    # The first number in a file's name, as in capture-1017.sse, gives the order of the connections.
-    capture_id = F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("bigint")
     texts = load(feed.with_options(wholetext="true"), spark, _TEXT_FILES)
-    return texts.select(capture_id.alias("capture_id"), F.col("value").alias("body"))
+    return texts.select(_capture_id(spark, feed), F.col("value").alias("body"))

@@ -7,12 +7,16 @@ from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
+# The new files and folders that this run has written.
+_own_paths: set[str] = set()
+
 
 class Files:
-    """Lists folders and keeps small marker files. It never deletes anything."""
+    """Lists folders and keeps small marker files. It deletes nothing but what this run has written itself."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def absolute(self, path: str) -> str:
@@ -32,7 +36,14 @@ class Files:
         """The names in a folder; none if it is missing."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._system(folder).listStatus(self._path(folder))]
+        entries = self._system(folder).listStatus(self._path(folder))
+        if not entries:
+            return []
+        # The paths are fetched as one string, "{path,path}", since a call into the JVM costs more than a listed entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().rpartition("/")[0]
+        return f",{listed[1:-1]}".split(f",{parent}/")[1:]
 
     def names_in(self, folder: str) -> list[str]:
         """The names in a folder, less those that Spark's readers skip for their leading "_" or "."."""
@@ -41,6 +52,20 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system(path).mkdirs(self._path(path))
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._system(path).rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not create {new_path}")
+
+    def claim(self, path: str) -> None:
+        """Note that this run has just written a file or folder that did not exist before."""
+        _own_paths.add(path.rstrip("/"))
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a path that this run has claimed, or an entry of one. Any other is left, and False returned."""
+        path = path.rstrip("/")
+        is_own = path in _own_paths or path.rpartition("/")[0] in _own_paths
+        return is_own and self._system(path).delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system(path).open(self._path(path))
         try:
@@ -53,15 +78,13 @@ class Files:
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a new file, which appears whole or not at all."""
-        system = self._system(path)
-        draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        stream = self._system(path).create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not system.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.rename(draft, path)
 
     def remembered(self, path: str, first_value: Callable[[], object]):
         """The JSON value in a file, which ``first_value`` supplies if the file doesn't exist yet."""

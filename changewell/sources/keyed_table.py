@@ -1,8 +1,9 @@
 """Tables that hold one row per key and take upserts."""
 
+import json
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,85 +12,221 @@ from changewell.layouts import LEGACY_CHANGES, RAW_CHANGES, Layout
 from changewell.operators.ranking import latest_per_key
 from changewell.sources.batch_log import BATCH_NO, BatchLog
 from changewell.sources.files import Files
+from changewell.sources.misfiled import MisfiledRows
 from changewell.sources.store import Store, key_filter, no_rows
 
 # An upserted row whose column of this name is true removes its key from the table.
 DELETED = "deleted"
 
-_UPSERTS = "_upserts"
+_UPSERTS, _FOLDS = "_upserts", "_folds"
+
+# A table is divided into parts, which are named after their date folders. Files outside these are one part.
+WHOLE = ""
+
+# A stream replays only its last batch, so a fold need not remember many tokens.
+_TOKENS_KEPT = 100
+
+
+@dataclass(frozen=True)
+class _Fold:
+    """A fold's number, the latest tokens that it covers, and for each part ever folded the fold that holds it."""
+
+    number: int = -1
+    tokens: list[str] = field(default_factory=list)
+    holders: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class FileTable:
     """A keyed table on plain files.
 
-    Loaded rows lie in the table's folder, by date. Upserts are appended to a log in ``_upserts`` and merged
-    in when the table is read, so a write costs as much as its rows and not as much as the dates it touches.
+    Loaded rows lie in the table's folder, by date. Upserts are appended to a short log in ``_upserts``, so a write
+    costs as much as its rows. A *fold* writes the dates that the log touches anew to ``_folds``, one row per key
+    with its version, and starts a fresh log. It takes effect through one marker, so it is safe to stop at any
+    point. Readers merge only the dates that the current log touches.
 
     Attributes:
-        loaded_from: Files to take the loaded rows from, instead of the table's folder. They are only read.
+        fold_every: Fold when the log has this many batches.
+        after_fold: Called after each fold, and after each replayed upsert in case the call was missed.
     """
 
     spark: SparkSession
     layout: Layout
     store: Store
-    loaded_from: Store | None = None
+    fold_every: int = 16
+    after_fold: Callable[[], None] = lambda: None
 
     def load(self, rows: DataFrame) -> None:
-        """Fill a table that has never been loaded with rows that are unique by key."""
-        if self._is_loaded():
+        """Fill a new table with rows that are unique by key. Version columns among them are kept."""
+        files = Files(self.spark)
+        if files.names_in(self.store.path) or takes_upserts(self.spark, self.store):
             raise ValueError(f"{self.store.path} is loaded already; upsert further rows instead")
-        if Files(self.spark).has_child(self.store.path, "_temporary"):
+        if files.has_child(self.store.path, "_temporary"):
             raise ValueError(f"{self.store.path} holds an unfinished load, whose rows another one would double")
-        self.store.write(rows.select(*self.layout.columns), self.layout, "append")
+        self.store.write(self._completed(rows).drop(DELETED), self.layout, "append")
+        for name in files.names_in(self.store.path):
+            files.claim(self.store.child(name).path)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Replace the rows of these keys whole, and add those that are new.
 
         Of several rows for one key the greatest by the layout's version columns wins, and then the last
         written. Without version columns, ``rows`` must be unique by key. An upsert that brings the ``token``
-        of an earlier one is skipped.
+        of a recent one is skipped. ``rows`` may be read more than once.
         """
-        optional = {**self.layout.version, DELETED: "boolean"}
-        blanks = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in rows.columns}
-        self._upserts.append(rows.withColumns(blanks), token or uuid.uuid4().hex)
+        token, fold, rows = token or uuid.uuid4().hex, self._last_fold(), self._completed(rows)
+        log = self._log_after(fold.number)
+        if token in fold.tokens:
+            self.after_fold()
+        elif not self._settled(fold) and not log.tokens():
+            self._write_fold(self._merged(rows.withColumn(BATCH_NO, F.lit(0))), fold, [token], [])
+        else:
+            misfiled = MisfiledRows(self.spark, self.layout, self.store)
+            if misfiled.are_possible():
+                stale = misfiled.replaced_by(rows).withColumn(DELETED, F.lit(True))
+                rows = rows.unionByName(stale, allowMissingColumns=True)
+            log.append(rows, token)
+            if len(log.tokens()) >= self.fold_every:
+                self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the dates that have upserts, so that they are read without merging. Others are left alone."""
+        fold = self._last_fold()
+        if tokens := self._log_after(fold.number).tokens():
+            touched, current = self._touched(fold, lambda rows: rows)
+            self._write_fold(current, fold, [token for _, token in sorted(tokens.items())], touched)
+
+    def compact(self) -> list[str]:
+        """Fold, and remove the superseded folders that this run wrote. Returns the others, which are safe to delete.
+
+        DataFrames that were read from the table earlier may no longer work afterwards.
+        """
+        self.fold()
+        fold, files = self._last_fold(), Files(self.spark)
+        loaded = [name for name in files.names_in(self.store.path) if name in fold.holders or WHOLE in fold.holders]
+        superseded = [self.store.child(name) for name in loaded]
+        for number in sorted({-1, *self._folds.numbers_used()} - {fold.number}):
+            log, folder = self._log_after(number), self._folds.folder(number)
+            superseded += map(log.folder, log.numbers_used())
+            superseded += (folder.child(part) for part in self._parts_in(folder) if fold.holders.get(part) != number)
+        return [store.path for store in superseded if files.exists(store.path) and not files.remove_own(store.path)]
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files of both the loaded and upserted rows."""
+        """The current rows. Filters on key columns reach all files."""
         return self.read_with_versions().drop(*self.layout.version)
 
     def read_with_versions(self) -> DataFrame:
-        """The current rows with the layout's version columns, which are null in loaded rows."""
-        return self._merged(lambda rows: rows)
+        """The current rows with the layout's version columns, which are null in rows that came without."""
+        return self._current(self._last_fold(), lambda rows: rows)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with some row of ``keys`` in its columns, all of them key columns."""
-        if self._upserts.is_new() and not self._is_loaded():
+        fold = self._last_fold()
+        if not self._settled(fold) and not self._log_after(fold.number).tokens():
             return no_rows(self.spark, self.layout)
-        return self._merged(key_filter(self.layout, keys)).drop(*self.layout.version)
+        wanted = key_filter(self.layout, keys)
+        return self._current(fold, wanted.rows, wanted.may_be_in).drop(*self.layout.version)
+
+    def folders(self) -> dict[str, str]:
+        """The path of each part as of the last fold, for readers that know nothing of folds."""
+        settled = self._settled(self._last_fold())
+        return {part: self._holder(number).child(part).path for part, number in settled.items()}
+
+    def stream(self) -> DataFrame:
+        """The rows as of now, each once. A stream that is started again gets the keys added since."""
+        fold = self._last_fold()
+        if self._log_after(fold.number).tokens():
+            raise ValueError(f"{self.store.path} has upserts that are not folded; compact it to read it as a stream")
+        loaded, folded = self._paths(self._settled(fold))
+        rows = self.store.stream_folders(self.spark, self.layout, loaded)
+        rows = rows.unionByName(self._folds.store.stream_folders(self.spark, self.layout, folded))
+        # A date that was folded again comes again, in new files.
+        return rows.dropDuplicates(self.layout.identity)
 
     @property
-    def _upserts(self) -> BatchLog:
-        columns = {**self.layout.columns, **self.layout.version, DELETED: "boolean"}
-        return BatchLog(self.spark, replace(self.layout, columns=columns), self.store.child(_UPSERTS))
+    def _versioned(self) -> Layout:
+        return replace(self.layout, columns={**self.layout.columns, **self.layout.version})
 
-    def _is_loaded(self) -> bool:
-        return bool(self.loaded_from or Files(self.spark).names_in(self.store.path))
+    @property
+    def _folds(self) -> BatchLog:
+        return BatchLog(self.spark, self._versioned, self.store.child(_FOLDS))
+
+    def _log_after(self, fold_number: int) -> BatchLog:
+        layout = replace(self.layout, columns={**self._versioned.columns, DELETED: "boolean"})
+        folder = _UPSERTS if fold_number < 0 else f"{_UPSERTS}/after-fold-{fold_number}"
+        return BatchLog(self.spark, layout, self.store.child(folder))
+
+    def _last_fold(self) -> _Fold:
+        return _Fold(**json.loads(self._folds.last_note() or "{}"))
+
+    def _holder(self, fold_number: int | None) -> Store:
+        return self.store if fold_number is None else self._folds.folder(fold_number)
+
+    def _parts_in(self, folder: Store) -> list[str]:
+        names = Files(self.spark).names_in(folder.path)
+        return [name for name in names if name.startswith(f"{self.layout.partition_by}=")] or [WHOLE] * bool(names)
+
+    def _settled(self, fold: _Fold) -> dict[str, int | None]:
+        """For each part, the fold that holds its rows, or None where these are still the loaded ones."""
+        settled = dict.fromkeys(self._parts_in(self.store)) | fold.holders
+        if self.layout.partition_by and WHOLE in fold.holders:
+            del settled[WHOLE]
+        return settled
+
+    def _paths(self, parts: Mapping[str, int | None]) -> tuple[list[str], list[str]]:
+        """The folders of the loaded and of the folded parts."""
+        paths: tuple[list[str], list[str]] = [], []
+        for part, number in parts.items():
+            paths[number is not None].append(self._holder(number).child(part).path)
+        return paths
+
+    def _read_parts(self, parts: Mapping[str, int | None]) -> DataFrame:
+        loaded, folded = self._paths(parts)
+        rows = self.store.read_folders(self.spark, self._versioned, loaded)
+        return rows.unionByName(self._folds.read_folders(folded).drop(BATCH_NO)) if folded else rows
+
+    def _current(
+        self, fold: _Fold, narrow: Callable[[DataFrame], DataFrame], wanted: Callable[[str], bool] = lambda part: True
+    ) -> DataFrame:
+        touched, merged = self._touched(fold, narrow, wanted)
+        untouched = {part: number for part, number in self._settled(fold).items() if part not in touched}
+        rows = narrow(self._read_parts({part: number for part, number in untouched.items() if wanted(part)}))
+        return rows.unionByName(merged) if touched else rows
+
+    def _touched(
+        self, fold: _Fold, narrow: Callable[[DataFrame], DataFrame], wanted: Callable[[str], bool] = lambda part: True
+    ) -> tuple[set[str], DataFrame]:
+        """The parts that the log touches, and their current rows."""
+        log = self._log_after(fold.number)
+        batches = [log.folder(number) for number in log.tokens()]
+        logged = {batch.child(part).path: part for batch in batches for part in self._parts_in(batch) if wanted(part)}
+        if not logged:
+            return set(), no_rows(self.spark, self._versioned)
+        older = {part: number for part, number in self._settled(fold).items() if part in {WHOLE, *logged.values()}}
+        rows = log.read_folders(list(logged)).unionByName(self._read_parts(older), allowMissingColumns=True)
+        return {*older, *logged.values()}, self._merged(narrow(rows))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        latest = latest_per_key(rows, self.layout.key, [*self.layout.version, BATCH_NO])
+        return latest.where(~F.col(DELETED).eqNullSafe(True)).select(*self._versioned.columns)
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        optional = {**self.layout.version, DELETED: "boolean"}
+        blanks = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in rows.columns}
+        return rows.withColumns(blanks).select(*self.layout.columns, *optional)
 
-    def _loaded(self) -> DataFrame:
-        if not self._is_loaded():
-            return no_rows(self.spark, self.layout)
-        return (self.loaded_from or self.store).read(self.spark, self.layout)
+    def _write_fold(self, rows: DataFrame, previous: _Fold, tokens: list[str], touched: Iterable[str]) -> None:
+        def note(number: int) -> str:
+            folder = self._folds.folder(number)
+            parts = {*touched, *self._parts_in(folder)}
+            # A part that has lost all its rows is an empty folder.
+            for part in touched:
+                Files(self.spark).make_folder(folder.child(part).path)
+            holders = previous.holders | dict.fromkeys(sorted(parts), number)
+            return json.dumps(asdict(_Fold(number, [*previous.tokens, *tokens][-_TOKENS_KEPT:], holders)))
 
-    def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        layout = self.layout
-        upserts = self._upserts.read_numbered()
-        latest = latest_per_key(narrow(upserts), layout.key, [*layout.version, BATCH_NO])
-        # A loaded row may carry a wrong date or hour, so it is matched without them.
-        replaced = upserts.select(layout.identity).distinct()
-        kept = narrow(self._loaded()).join(replaced, layout.identity, "left_anti")
-        current = latest.where(~F.col(DELETED).eqNullSafe(True))
-        return current.select(*layout.columns, *layout.version).unionByName(kept, allowMissingColumns=True)
+        self._folds.append(rows, uuid.uuid4().hex, note)
+        self.after_fold()
 
 
 @dataclass(frozen=True)
@@ -108,6 +245,9 @@ class ConnectorTable:
         version = [name for name in self.layout.version if name in rows.columns]
         self.load(latest_per_key(rows, self.layout.key, version) if version else rows)
 
+    def fold(self) -> None:
+        """The database merges its own writes."""
+
     def read(self) -> DataFrame:
         return self.store.read(self.spark, self.layout)
 
@@ -122,7 +262,7 @@ def open_table(spark: SparkSession, layout: Layout, store: Store) -> KeyedTable:
 
 def read_current(spark: SparkSession, layout: Layout, store: Store) -> DataFrame:
     """The current rows of an existing table. Here a mistyped path is an error, not an empty table."""
-    return FileTable(spark, layout, store).read() if _has_upserts(spark, store) else store.read(spark, layout)
+    return FileTable(spark, layout, store).read() if takes_upserts(spark, store) else store.read(spark, layout)
 
 
 def read_changes(spark: SparkSession, store: Store) -> DataFrame:
@@ -132,12 +272,11 @@ def read_changes(spark: SparkSession, store: Store) -> DataFrame:
     return read_current(spark, LEGACY_CHANGES if is_legacy else RAW_CHANGES, store)
 
 
-def stream_loaded_rows(spark: SparkSession, layout: Layout, store: Store) -> DataFrame:
-    """A table's files as a stream. A stream can't take rows back, so the table must be free of upserts."""
-    if _has_upserts(spark, store):
-        raise ValueError(f"{store.path} has upserts; compact it to read it as a stream")
-    return store.stream(spark, layout)
+def stream_rows(spark: SparkSession, layout: Layout, store: Store) -> DataFrame:
+    """A table's rows as a stream. A stream can't take rows back, so it sees no later correction of a row."""
+    return FileTable(spark, layout, store).stream() if takes_upserts(spark, store) else store.stream(spark, layout)
 
 
-def _has_upserts(spark: SparkSession, store: Store) -> bool:
-    return store.holds_files and Files(spark).has_child(store.path, _UPSERTS)
+def takes_upserts(spark: SparkSession, store: Store) -> bool:
+    """Whether the store is a table on files that has had upserts."""
+    return store.holds_files and any(Files(spark).has_child(store.path, name) for name in (_UPSERTS, _FOLDS))

@@ -1,14 +1,14 @@
 """The location and format of a dataset."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewell.layouts import Layout
 from changewell.operators.skew import salted_join
-from changewell.scratch import checkpointed
 from changewell.sources.files import Files
 
 FILE_FORMATS = ("parquet", "orc", "json", "avro", "csv", "text")
@@ -17,8 +17,8 @@ FILE_FORMATS = ("parquet", "orc", "json", "avro", "csv", "text")
 _OFFSETS_PER_RUN = 50_000
 _SHARES_PER_DATE = 16
 
-# A lookup that spans more dates than this reads all dates instead of naming them.
-_MOST_DATES_TO_NAME = 1000
+# Unless a stream's options bound its micro-batches, each takes about this much of the backlog per core.
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -55,15 +55,35 @@ class Store:
             reader = reader.schema(layout.ddl)
         return reader.load(self.path).select(*layout.columns)
 
+    def read_folders(self, spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the store's folders. No other folder is listed."""
+        if not paths:
+            return no_rows(spark, layout)
+        rows = spark.read.load(list(paths), self.format, layout.ddl, **self.options, basePath=self.path)
+        return rows.select(*layout.columns)
+
     def stream(self, spark: SparkSession, layout: Layout) -> DataFrame:
-        """Files as a stream, oldest first. The option ``maxFilesPerTrigger`` bounds a micro-batch."""
+        """Files as a stream, oldest first, in bounded micro-batches so that a long backlog saves its progress.
+
+        The option ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` sets the bound.
+        """
         path = self.path
         if Files(spark).is_file(path):
             # A file stream wants a folder or a pattern, so a single file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         # By default Spark would skip a file that arrives with a modification time over a week old.
-        return spark.readStream.load(path, self.format, layout.ddl, **{"maxFileAge": "36500d", **self.options})
+        defaults = {"maxFileAge": "36500d"}
+        if not any(name.lower().endswith("pertrigger") for name in self.options):
+            defaults["maxBytesPerTrigger"] = str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        return spark.readStream.load(path, self.format, layout.ddl, **{**defaults, **self.options})
+
+    def stream_folders(self, spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
+        """The files in some of the store's folders as a stream."""
+        below = (path.removeprefix(self.child("").path).rstrip("/") or "[^_.]*" for path in paths)
+        chosen = self.child(f"{{{','.join(below) or 'nothing'}}}")
+        options = {"basePath": self.path} if paths else {}
+        return chosen.with_options(**options).stream(spark, layout).select(*layout.columns)
 
     def write(self, rows: DataFrame, layout: Layout, mode: str) -> None:
         """Write rows, in files by the layout's date and sorted by its key so that lookups skip the rest."""
@@ -95,22 +115,30 @@ def one_row(spark: SparkSession, layout: Layout, values: Mapping[str, object]) -
 
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """An empty table, which the optimiser removes from any plan that uses it."""
-    return one_row(spark, layout, {}).limit(0)
+    nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in layout.columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+class KeyFilter(NamedTuple):
+    """A step that keeps the wanted ``rows`` of a table, and whether any ``may_be_in`` the folder of a name."""
 
+    rows: Callable[[DataFrame], DataFrame]
+    may_be_in: Callable[[str], bool]
 
-def key_filter(layout: Layout, keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that keeps the rows of a table that agree with some row of ``keys`` in its columns.
 
-    If these include the table's date, only the folders of those dates are read.
+def key_filter(layout: Layout, keys: DataFrame) -> KeyFilter:
+    """Selects the rows of a table that agree with some row of ``keys``, which should be cheap to read.
+
+    If the columns of ``keys`` include the table's date, the folders of all other dates are ruled out.
     """
-    wanted = checkpointed(keys.distinct())
-    on_dates = F.lit(True)
+    wanted, prefix, dates = keys.distinct(), f"{layout.partition_by}=", None
     if layout.partition_by in keys.columns:
-        day = F.unix_date(layout.partition_by)
-        days = [row[0] for row in wanted.select(day).distinct().take(_MOST_DATES_TO_NAME + 1)]
-        if len(days) <= _MOST_DATES_TO_NAME:
-            on_dates = day.isin(days)
+        dates = {day for (day,) in keys.select(F.col(layout.partition_by).cast("string")).distinct().collect()}
+
+    def may_be_in(folder: str) -> bool:
+        return dates is None or not folder.startswith(prefix) or folder.removeprefix(prefix) in dates
+
     # Any number of rows may share a part of the key, but only a row's own versions share all of it.
     if set(layout.key) <= set(keys.columns):
-        return lambda rows: rows.where(on_dates).join(wanted, keys.columns, "left_semi")
-    return lambda rows: salted_join(rows.where(on_dates), wanted, keys.columns, "left_semi")
+        return KeyFilter(lambda rows: rows.join(wanted, keys.columns, "left_semi"), may_be_in)
+    return KeyFilter(lambda rows: salted_join(rows, wanted, keys.columns, "left_semi"), may_be_in)

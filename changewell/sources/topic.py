@@ -1,5 +1,6 @@
 """The topic: a folder of message files, or a Kafka topic when the store's format is ``kafka``."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,27 @@ from changewell.sources.store import Store
 KAFKA = "kafka"
 EARLIEST, LATEST = "earliest", "latest"
 
+# A folder with this file keeps its messages in one subfolder per published batch.
+_BATCHES_MARK = "_in_batches"
+
+# Unless the options say otherwise, a micro-batch takes this many messages of a Kafka backlog per core.
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+
 
 def read_topic(spark: SparkSession, topic: Store) -> DataFrame:
     """All messages that the topic holds."""
     if topic.format == KAFKA:
         return from_kafka_records(spark.read.load(format=KAFKA, **_kafka_read_options(spark, topic)))
-    messages = topic.read(spark, TOPIC_MESSAGES)
+    messages = _all_files(spark, topic).read(spark, TOPIC_MESSAGES)
     return over_all_cores(messages, ARRIVAL) if has_few_splits(messages) else messages
 
 
 def stream_topic(spark: SparkSession, topic: Store) -> DataFrame:
     """The topic's messages as a stream, from its first one on."""
     if topic.format == KAFKA:
-        return from_kafka_records(spark.readStream.load(format=KAFKA, **_kafka_read_options(spark, topic)))
+        bound = {"maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism)}
+        return from_kafka_records(spark.readStream.load(format=KAFKA, **(bound | _kafka_read_options(spark, topic))))
+    topic = _all_files(spark, topic)
     messages = topic.stream(spark, TOPIC_MESSAGES)
     return over_all_cores(messages, ARRIVAL) if has_few_splits(topic.read(spark, TOPIC_MESSAGES)) else messages
 
@@ -65,14 +74,38 @@ def publish(messages: DataFrame, topic: Store) -> None:
         topic.write(messages, TOPIC_MESSAGES, "append")
 
 
+def take_batches(spark: SparkSession, topic: Store) -> None:
+    """Make a topic ready for :func:`publish_once`."""
+    if topic.format != KAFKA and not takes_batches(spark, topic):
+        if topic.is_stream_output(spark):
+            raise ValueError(f"A stream writes {topic.path}, and readers would not see files added in another way")
+        Files(spark).write_text(topic.child(_BATCHES_MARK).path)
+
+
+def takes_batches(spark: SparkSession, topic: Store) -> bool:
+    return Files(spark).has_child(topic.path, _BATCHES_MARK)
+
+
+def publish_once(messages: DataFrame, topic: Store, token: str) -> None:
+    """Append a batch. In a folder it appears whole, and not again if it comes a second time with its token."""
+    files = Files(messages.sparkSession)
+    if topic.format == KAFKA:
+        publish(messages, topic)
+    elif not files.has_child(topic.path, f"batch-{token}"):
+        draft = topic.child(f".draft-{uuid.uuid4().hex}")
+        draft.write(messages, TOPIC_MESSAGES, "errorifexists")
+        files.rename(draft.path, topic.child(f"batch-{token}").path)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The columns of Spark's Kafka source as those of a topic message."""
     return records.select(
         F.col("offset").alias("msg_offset"),
-        F.lit(None).cast("int").alias("frame_no"),
+        F.lit(None).cast("bigint").alias("frame_no"),
         F.col("partition").alias("msg_partition"),
         F.col("timestamp").alias("received_at"),
         F.col("value").alias("msg_value"),
+        F.lit(None).cast("string").alias("frame_id"),
     )
 
 
@@ -88,6 +121,10 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions(*ARRIVAL).select("key", "value")
 
 
+def _all_files(spark: SparkSession, topic: Store) -> Store:
+    return topic.with_options(recursiveFileLookup="true") if takes_batches(spark, topic) else topic
+
+
 def _kafka_read_options(spark: SparkSession, topic: Store) -> dict[str, str]:
     # Without minPartitions, a topic with one partition would be read and parsed by one task.
     cores = str(spark.sparkContext.defaultParallelism)
@@ -95,7 +132,7 @@ def _kafka_read_options(spark: SparkSession, topic: Store) -> dict[str, str]:
 
 
 def _last_offset(spark: SparkSession, topic: Store, received_before: datetime | None) -> int | None:
-    messages = topic.read(spark, TOPIC_MESSAGES)
+    messages = _all_files(spark, topic).read(spark, TOPIC_MESSAGES)
     if received_before is not None:
         messages = messages.where(F.col("received_at") < received_before)
     return messages.agg(F.max("msg_offset")).first()[0]

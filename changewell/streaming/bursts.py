@@ -2,31 +2,36 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewell.functions.changes import PAGE, editor, is_human, is_page_change
-from changewell.functions.times import MINUTE
+from changewell.functions.times import DAY, MINUTE, period_no
 from changewell.layouts import Layout
 from changewell.operators.sessions import fold_into_slots, merged_span, number_sessions
 from changewell.operators.skew import salted_join
-from changewell.scratch import checkpointed
+from changewell.scratch import checkpointed, written
 from changewell.sources.keyed_table import DELETED, FileTable
 from changewell.sources.store import Store
 from changewell.streaming.runner import StreamSettings, for_each_batch
 
 _SPAN = {"started_at": "timestamp", "ended_at": "timestamp", "edits": "bigint"}
 
+_PAGE_DATE = ["event_date", *PAGE]
+
+# Slots are filed under the date on which they begin, and bursts under that of their first slot.
 PAGE_BURSTS = Layout(
     "page_bursts",
-    {"wiki": "string", "title": "string", **_SPAN, "editors": "bigint"},
-    key=(*PAGE, "started_at"),
+    {"event_date": "date", "wiki": "string", "title": "string", **_SPAN, "editors": "bigint"},
+    key=(*_PAGE_DATE, "started_at"),
+    partition_by="event_date",
 )
 
 EDITOR_SLOTS = Layout(
     "editor_slots",
-    {"wiki": "string", "title": "string", "slot": "bigint", "user_name": "string", **_SPAN},
-    key=(*PAGE, "slot", "user_name"),
+    {"event_date": "date", "wiki": "string", "title": "string", "slot": "bigint", "user_name": "string", **_SPAN},
+    key=(*_PAGE_DATE, "slot", "user_name"),
+    partition_by="event_date",
 )
 
 
@@ -42,28 +47,58 @@ class BurstRule:
 class BurstWatch:
     """Keeps a table of all bursts so far, open ones included.
 
-    The stream's state is one small row per page, time slot and editor, so a hot page is spread over many
-    tasks and no set of editors is held in one place. After each batch the bursts of the pages that it touched
-    are worked out anew, which lets a late edit extend a burst or join two into one.
+    The job remembers one small row per page, time slot and editor, in a table by date, so a hot page is spread over
+    many tasks and no set of editors is held in one place. After each batch the bursts that its edits can reach are
+    worked out anew, which lets a late edit extend a burst or join two into one. No other date is read.
     """
 
     def __init__(self, spark: SparkSession, folder: Store, rule: BurstRule = BurstRule()):
-        self.bursts = FileTable(spark, PAGE_BURSTS, folder.child(PAGE_BURSTS.name))
+        self._bursts = FileTable(spark, PAGE_BURSTS, folder.child(PAGE_BURSTS.name))
         self._slots = FileTable(spark, EDITOR_SLOTS, folder.child(EDITOR_SLOTS.name))
         self._rule = rule
 
+    def read(self) -> DataFrame:
+        return self._bursts.read().drop("event_date")
+
     def follow(self, changes: DataFrame, settings: StreamSettings) -> None:
         edits = changes.where(is_page_change() & is_human()).fillna({"user_name": ""})
-        slots = fold_into_slots(edits, [*PAGE, "user_name"], self._rule.gap_seconds)
-        for_each_batch(slots, self._apply, settings, output_mode="update")
-
-    def _apply(self, batch: DataFrame, token: str) -> None:
-        self._slots.upsert(batch, token)
-        pages = batch.select(*PAGE)
-        current = checkpointed(find_bursts(checkpointed(self._slots.matching(pages)), self._rule))
-        absorbed = self.bursts.matching(pages).join(current, list(PAGE_BURSTS.key), "left_anti")
+        for_each_batch(edits.select(*PAGE, "user_name", "timestamp_event"), self._apply, settings)
+
+    def _apply(self, edits: DataFrame, token: str) -> None:
+        folded = fold_into_slots(edits, [*PAGE, "user_name"], self._rule.gap_seconds)
+        added = written(folded.withColumn("event_date", self._date_of(F.col("slot"))))
+        days, slots = self._within_reach(added)
+        first_slot = period_no("started_at", self._rule.gap_seconds)
+        current = checkpointed(find_bursts(slots, self._rule).withColumn("event_date", self._date_of(first_slot)))
+        absorbed = self._bursts.matching(days).join(current, list(PAGE_BURSTS.key), "left_anti")
         removals = absorbed.withColumn(DELETED, F.lit(True))
-        self.bursts.upsert(current.unionByName(removals, allowMissingColumns=True), token)
+        # The slots go last: until they are saved, a replay adds its edits to the same ones.
+        self._bursts.upsert(current.unionByName(removals, allowMissingColumns=True), token)
+        self._slots.upsert(slots.join(added, list(EDITOR_SLOTS.key), "left_semi"), token)
+
+    def _within_reach(self, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pages' dates that runs through the ``added`` slots may cover, and all slots there, old and added.
+
+        Wherever a slot borders on a date not yet read, the search goes on over twice as many dates as before.
+        """
+        days, step = self._bordering(added).select(_PAGE_DATE), 1
+        while True:
+            both = self._slots.matching(days).unionByName(added)
+            slots = written(both.groupBy(*EDITOR_SLOTS.key).agg(*merged_span()))
+            unread = written(self._bordering(slots).join(days, _PAGE_DATE, "left_anti"))
+            if unread.isEmpty():
+                return days, slots
+            onward = F.sequence(F.unix_date("event_date"), F.unix_date("event_date") + F.col("side") * step)
+            further = unread.withColumn("day", F.explode(onward)).withColumn("event_date", F.date_from_unix_date("day"))
+            days, step = days.unionByName(further.select(_PAGE_DATE)), 2 * step
+
+    def _bordering(self, slots: DataFrame) -> DataFrame:
+        """Each page's dates that hold one of the slots (``side`` 0), the slot before (-1) or the slot after (1)."""
+        sided = slots.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        return sided.select(self._date_of(F.col("slot") + F.col("side")).alias("event_date"), *PAGE, "side").distinct()
+
+    def _date_of(self, slot: Column) -> Column:
+        return F.date_from_unix_date(F.floor(slot * self._rule.gap_seconds / DAY).cast("int"))
 
 
 def find_bursts(editor_slots: DataFrame, rule: BurstRule) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ingest: from the topic into the raw table."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from changewell.layouts import ARRIVAL, RAW_CHANGES
 from changewell.operators.normalize import is_accepted, normalize_events, validate_messages
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.keyed_table import KeyedTable
-from changewell.streaming.runner import StreamSettings, for_each_batch
+from changewell.streaming.progress import ProgressLog, run_reporting
+from changewell.streaming.runner import Handler, StreamSettings, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -20,17 +22,21 @@ class IngestCounts:
     skipped: int
 
 
-def ingest(messages: DataFrame, table: KeyedTable, rejects: BatchLog, settings: StreamSettings) -> IngestCounts:
+def ingest(
+    messages: DataFrame,
+    table: KeyedTable,
+    rejects: BatchLog,
+    settings: StreamSettings,
+    progress: ProgressLog | None = None,
+) -> IngestCounts:
     """Upsert a stream's valid messages into the raw table, and record the others with their reason.
 
     The job has no state and no watermark: an event of any age lands in its own date and hour, and the table
-    keeps each event's last delivery. Every message is parsed once for both outputs.
-    """
-
-    def store(batch: DataFrame, token: str) -> None:
-        rejects.append(batch.where(~is_accepted()).hint("rebalance"), token)
-        table.upsert(batch.where(is_accepted()), token)
+    keeps each event's last delivery. Every message is parsed once for all outputs. The table is left folded.
 
+    Args:
+        progress: If given, what has been stored is marked there.
+    """
     rows = normalize_events(validate_messages(messages)).select(
         *RAW_CHANGES.columns,
         *ARRIVAL,
@@ -39,7 +45,17 @@ def ingest(messages: DataFrame, table: KeyedTable, rejects: BatchLog, settings:
         F.when(~is_accepted(), F.col("msg_value")).alias("msg_value"),
     )
     counts = [F.count_if(is_accepted()).alias("inserted"), F.count("reject_reason").alias("skipped")]
-    totals = for_each_batch(rows.observe("ingest", *counts), store, settings)
+
+    def job(run: StreamSettings, report: Handler) -> Counter[str]:
+        def store(batch: DataFrame, token: str) -> None:
+            rejects.append(batch.where(~is_accepted()).hint("rebalance"), token)
+            table.upsert(batch.where(is_accepted()), token)
+            report(batch.withColumn("is_handled", is_accepted()), token)
+
+        return for_each_batch(rows.observe("ingest", *counts), store, run, stateless=True)
+
+    totals = run_reporting(job, settings, progress)
+    table.fold()
     return IngestCounts(totals["inserted"], totals["skipped"])
 
 

@@ -40,7 +40,8 @@ class LiveCounts:
 
     def follow(self, messages: DataFrame, settings: StreamSettings) -> None:
         """Apply a stream of messages."""
-        for_each_batch(accepted_events(messages).select(*COUNTED_EVENTS.columns), self._apply, settings)
+        events = accepted_events(messages).select(*COUNTED_EVENTS.columns)
+        for_each_batch(events, self._apply, settings, stateless=True)
 
     def _apply(self, batch: DataFrame, token: str) -> None:
         previous = checkpointed(self._events.matching(batch.select(*COUNTED_EVENTS.key)))

@@ -1,11 +1,10 @@
-"""Following pages over a stream. These build the streaming plan; a function of ``runner`` writes it."""
+"""Following pages over a stream. This builds the streaming plan; a function of ``runner`` writes it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewell.functions.changes import PAGE, has_type, is_page_change
+from changewell.functions.changes import PAGE, is_page_change
 from changewell.functions.json_values import EVENT
-from changewell.functions.times import DAY, MICROS_PER_SECOND, period_no
 from changewell.layouts import ARRIVAL, Layout
 from changewell.operators.normalize import accepted_events
 
@@ -42,36 +41,3 @@ def page_state(messages: DataFrame) -> DataFrame:
         .agg(F.min("timestamp_event").alias("first_seen"), F.max("change").alias("latest"))
         .select(*PAGE, "first_seen", "latest.last_seen", "latest.last_revision", "latest.last_len")
     )
-
-
-def new_page_followups(changes: DataFrame, within_seconds: int = DAY, salts: int = 8) -> DataFrame:
-    """Pairs of a page's creation and an edit that someone else made to it soon after, for appending.
-
-    The join has no watermark, so either side may arrive first and at any age. Its key has the edit's period
-    and a salt besides the page: a hot page's edits are spread over ``salts`` tasks per period, and only the
-    creations, which are rare, are copied to meet them.
-    """
-
-    def side(change_type: str, time: str, event_id: str, user: str) -> DataFrame:
-        return changes.where(has_type(change_type)).select(
-            *PAGE,
-            F.col("timestamp_event").alias(time),
-            F.col("source_event_id").alias(event_id),
-            F.col("user_name").alias(user),
-            period_no("timestamp_event", within_seconds).alias("period"),
-        )
-
-    edits = side("edit", "edited_at", "edit_id", "editor").withColumn(
-        "salt", F.pmod(F.hash("edit_id", "edited_at"), F.lit(salts))
-    )
-    creations = (
-        side("new", "created_at", "creation_id", "creator")
-        .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    delay = F.unix_micros("edited_at") - F.unix_micros("created_at")
-    return (
-        creations.join(edits, [*PAGE, "period", "salt"])
-        .where(delay.between(0, within_seconds * MICROS_PER_SECOND) & (F.col("editor") != F.col("creator")))
-        .select(*PAGE, "created_at", "creation_id", "edited_at", "edit_id")
-    )

@@ -1,80 +1,71 @@
-"""Progress marks: running message counts at every hundredth event, carried on across batches and restarts."""
+"""Progress marks that the relay and ingest write as they work: their running counts at every hundredth event."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewell.functions.aggregates import summed
-from changewell.functions.json_values import EVENT
 from changewell.layouts import ARRIVAL, Layout
-from changewell.operators.frames import FRAME_POSITION
-from changewell.operators.gate import gate
-from changewell.operators.normalize import is_accepted, validate_messages
 from changewell.operators.ordered import OrderedRows
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.store import Store, one_row
-from changewell.streaming.runner import StreamSettings, for_each_batch
+from changewell.streaming.in_order import Backlog
+from changewell.streaming.runner import Handler, StreamSettings
 
 MARK_EVERY = 100
 
+_EVENT = {**ARRIVAL, "title": "string", "change_type": "string"}
+_STEP = {**_EVENT, "msg_partition": "int", "is_handled": "boolean"}
 _TOTALS = Layout("totals", {"handled": "bigint", "skipped": "bigint"})
+_MARKS = Layout("marks", {**_TOTALS.columns, **_EVENT})
 
+# A stream that runs under the given settings, and reports each batch's messages once it has written them.
+ReportingJob = Callable[[StreamSettings, Handler], Counter[str]]
 
-def track_relay(frames: DataFrame, folder: Store, settings: StreamSettings, every: int = MARK_EVERY) -> DataFrame:
-    """Mark the relay's count of sent events, with the position, title and type of the event that reached it."""
-    sent = gate(frames).select(
-        *FRAME_POSITION,
-        EVENT["title"].text().alias("last_title"),
-        EVENT["type"].text().alias("last_type"),
-        F.lit(1).alias("handled"),
-        F.lit(0).alias("skipped"),
-    )
-    marks = _track(sent, FRAME_POSITION, folder, settings, every)
-    return marks.select(F.col("handled").alias("sent_count"), *FRAME_POSITION, "last_title", "last_type")
-
-
-def track_ingest(
-    messages: DataFrame, folder: Store, settings: StreamSettings, every: int = MARK_EVERY
-) -> DataFrame:
-    """Mark ingest's count of inserted messages, with the offset reached and the messages skipped so far."""
-    outcomes = validate_messages(messages).select(
-        *ARRIVAL, is_accepted().cast("int").alias("handled"), (~is_accepted()).cast("int").alias("skipped")
-    )
-    marks = _track(outcomes, ARRIVAL, folder, settings, every)
-    return marks.select(F.col("handled").alias("inserted_count"), "msg_offset", F.col("skipped").alias("skipped_count"))
-
-
-def _track(
-    steps: DataFrame, order: Iterable[str], folder: Store, settings: StreamSettings, every: int
-) -> DataFrame:
-    """Turn the 0/1 columns ``handled`` and ``skipped`` into running totals, and return the marked rows.
-
-    These are the handled rows whose total is a multiple of ``every``, and the last handled row so far.
+
+class ProgressLog:
+    """How many messages a job has ``handled`` and ``skipped`` up to a position, with the event found there.
+
+    Counts go by offset and run on across batches and restarts. A mark appears only when all that it counts is written.
     """
-    spark = steps.sparkSession
-    marks = BatchLog(spark, Layout("marks", {**dict(steps.dtypes), **_TOTALS.columns}), folder.child("marks"))
-    totals = BatchLog(spark, _TOTALS, folder.child(_TOTALS.name))
 
-    def saved_totals() -> dict[str, int]:
-        saved = totals.read_last_batch().first()
-        return saved.asDict() if saved else dict.fromkeys(_TOTALS.columns, 0)
+    def __init__(self, spark: SparkSession, folder: Store, every: int = MARK_EVERY):
+        self._spark, self._every = spark, every
+        self._marks = BatchLog(spark, _MARKS, folder.child(_MARKS.name))
+        self._totals = BatchLog(spark, _TOTALS, folder.child(_TOTALS.name))
+
+    def read(self) -> DataFrame:
+        """The marks: each handled message whose count is a multiple of ``every``, and the last one so far."""
+        return self._marked(self._marks.read(), self._saved_totals()["handled"])
 
-    def marked(rows: DataFrame, last: int) -> DataFrame:
-        return rows.where((F.col("handled") % every == 0) | (F.col("handled") == last))
+    def follow(self, job: ReportingJob, settings: StreamSettings) -> Counter[str]:
+        backlog = Backlog(self._spark, _STEP, settings)
+        return backlog.follow(lambda once: job(once, backlog.add), self._record)
 
-    def record(batch: DataFrame, token: str) -> None:
-        before, in_batch = saved_totals(), batch.agg(*summed(*_TOTALS.columns)).first()
-        after = {name: count + in_batch[name] for name, count in before.items()}
-        running = OrderedRows.of(batch.withColumn("is_handled", F.col("handled") == 1), [], order)
+    def _record(self, steps: DataFrame, token: str) -> None:
+        before, handled = self._saved_totals(), F.col("is_handled").cast("int")
+        increments = {"handled": handled, "skipped": 1 - handled}
+        added = steps.agg(*map(F.sum, increments.values())).first()
+        after = {name: before[name] + count for name, count in zip(increments, added)}
         numbered = (
-            running.with_running_sums(handled=F.col("handled"), skipped=F.col("skipped"))
+            OrderedRows.of(steps, [], [*ARRIVAL, "msg_partition"])
+            .with_running_sums(**increments)
             .rows.where("is_handled")
             .withColumns({name: F.col(name) + count for name, count in before.items()})
         )
         # The totals go last: until they are saved, a replay starts from the same counts.
-        marks.append(marked(numbered, after["handled"]), token)
-        totals.append(one_row(spark, _TOTALS, after), token)
+        self._marks.append(self._marked(numbered, after["handled"]), token)
+        self._totals.append(one_row(self._spark, _TOTALS, after), token)
+
+    def _saved_totals(self) -> dict[str, int]:
+        saved = self._totals.read_last_batch().first()
+        return saved.asDict() if saved else dict.fromkeys(_TOTALS.columns, 0)
+
+    def _marked(self, rows: DataFrame, last: int) -> DataFrame:
+        return rows.where((F.col("handled") % self._every == 0) | (F.col("handled") == last))
+
 
-    for_each_batch(steps, record, settings)
-    return marked(marks.read(), saved_totals()["handled"])
+def run_reporting(job: ReportingJob, settings: StreamSettings, progress: ProgressLog | None) -> Counter[str]:
+    """Run a job, with its reports going to ``progress`` if there is one."""
+    return progress.follow(job, settings) if progress else job(settings, lambda rows, token: None)

@@ -6,62 +6,64 @@ from pyspark.sql import functions as F
 from changewell.layouts import ARRIVAL, EVENT_IDENTITY, RAW_CHANGES, TOPIC_MESSAGES, Layout
 from changewell.operators.normalize import accepted_events
 from changewell.operators.ordered import OrderedRows
-from changewell.operators.ranking import latest_per_key
+from changewell.operators.skew import salted_join
+from changewell.scratch import checkpointed
 from changewell.sources.batch_log import BatchLog
-from changewell.streaming.runner import StreamSettings, for_each_batch
+from changewell.sources.keyed_table import FileTable
+from changewell.streaming.in_order import for_each_range
+from changewell.streaming.runner import StreamSettings
+
+_EVENT = RAW_CHANGES.pick("event_date", *EVENT_IDENTITY)
+_CONTENT = {"digest": "binary", "version_no": "int"}
 
 FORWARDED_MESSAGES = Layout(
-    "forwarded_messages",
-    {
-        **TOPIC_MESSAGES.columns,
-        **RAW_CHANGES.pick("event_date", *EVENT_IDENTITY),
-        "digest": "binary",
-        "version_no": "int",
-    },
-    key=tuple(ARRIVAL),
-    partition_by="event_date",
+    "forwarded_messages", {**TOPIC_MESSAGES.columns, **_EVENT, **_CONTENT}, tuple(ARRIVAL), partition_by="event_date"
 )
 
+LAST_DIGESTS = Layout("last_digests", {**_EVENT, **_CONTENT}, tuple(_EVENT), partition_by="event_date")
+
 
 def forward_new_versions(messages: DataFrame, output: BatchLog, settings: StreamSettings) -> None:
-    """Forward each valid message that is its event's first, or differs from the event's previous one.
+    """Forward each valid message that is its event's first, or differs from the event's previous one, by offset.
 
-    Contents are compared in canonical form. The output doubles as the job's memory, because an event's last
-    forwarded message has the content of its last delivery. A repeat is thus dropped however late it comes.
+    Contents are compared in canonical form. The job remembers each event's last digest in a table by date, inside
+    the output's folder. A repeat is thus dropped however late it comes, and only its own date is read for that.
     """
+    digests = FileTable(output.spark, LAST_DIGESTS, output.store.child(f"_{LAST_DIGESTS.name}"))
 
     def forward(batch: DataFrame, token: str) -> None:
-        forwarded = output.matching(batch.select("event_date", *EVENT_IDENTITY))
-        output.append(new_versions(batch, latest_per_key(forwarded, EVENT_IDENTITY, ["version_no"])), token)
+        output.append(new_versions(batch, digests.matching(batch.select(*_EVENT))), token)
+        # The digests go last: until they are saved, a replay compares with the same ones.
+        newest = F.max(F.struct("version_no", "digest")).alias("newest")
+        digests.upsert(output.read_last_batch().groupBy(*_EVENT).agg(newest).select(*_EVENT, "newest.*"), token)
 
     deliveries = accepted_events(messages).select(
-        *TOPIC_MESSAGES.columns, "event_date", *EVENT_IDENTITY, F.unhex(F.sha2("raw_json", 256)).alias("digest")
+        *TOPIC_MESSAGES.columns, *_EVENT, F.unhex(F.sha2("raw_json", 256)).alias("digest")
     )
-    for_each_batch(deliveries, forward, settings)
+    for_each_range(deliveries, forward, settings)
 
 
 def new_versions(deliveries: DataFrame, last_forwarded: DataFrame) -> DataFrame:
     """The deliveries that change their event's digest, numbered on from its last forwarded version.
 
-    Only keys and digests are put in order. The payloads meet just the exceptions: the few deliveries that
-    aren't the first of their event.
+    Only the keys and digests of the few events with several deliveries are put in order.
     """
-    position = F.struct(*ARRIVAL).alias("position")
-    history = deliveries.select(*EVENT_IDENTITY, position, "digest").unionByName(
-        last_forwarded.select(*EVENT_IDENTITY, position, "digest", F.col("version_no").alias("known_version")),
-        allowMissingColumns=True,
-    )
+    identity = list(EVENT_IDENTITY)
+    position = F.struct(*ARRIVAL, "msg_partition").alias("position")
+    known = checkpointed(last_forwarded.select(*identity, "digest", F.col("version_no").alias("known_version")))
+    history = deliveries.select(*identity, position, "digest").unionByName(known, allowMissingColumns=True)
+    repeated = history.groupBy(identity).count().where(F.col("count") > 1).select(identity)
     exceptions = (
-        OrderedRows.of(history, EVENT_IDENTITY, [F.desc("known_version"), "position"])
+        OrderedRows.of(salted_join(history, repeated, identity), identity, [F.desc("known_version"), "position"])
         .with_previous("previous_digest", F.col("digest"))
         .with_column("is_repeat", F.col("digest").eqNullSafe(F.col("previous_digest")))
         .with_running_sums(version_no=F.coalesce("known_version", (~F.col("is_repeat")).cast("int")))
         .rows.where(F.col("previous_digest").isNotNull())
-        .select("position", "is_repeat", F.col("version_no").cast("int"))
+        .select(*identity, "position", "is_repeat", F.col("version_no").cast("int"))
     )
     return (
         deliveries.select("*", position)
-        .join(exceptions, "position", "left")
+        .join(exceptions, [*identity, "position"], "left")
         .fillna({"is_repeat": False, "version_no": 1})
         .where(~F.col("is_repeat"))
         .drop("position", "is_repeat")

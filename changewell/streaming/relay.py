@@ -1,21 +1,78 @@
 """The relay: from the captured feed, through the gate, to the topic."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections import Counter
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewell.functions.json_values import EVENT
+from changewell.layouts import TOPIC_MESSAGES
+from changewell.operators.frames import extract_payloads, join_lines
 from changewell.operators.gate import gate, to_messages
+from changewell.scratch import cached
+from changewell.sources.feed import TEXT, stream_frames, stream_lines
 from changewell.sources.store import Store
-from changewell.sources.topic import KAFKA, publish
-from changewell.streaming.runner import StreamSettings, append_to_folder, for_each_batch
+from changewell.sources.topic import KAFKA, publish_once, take_batches, takes_batches
+from changewell.streaming.progress import ProgressLog, run_reporting
+from changewell.streaming.runner import Handler, StreamSettings, append_to_folder, for_each_batch
+
+log = logging.getLogger(__name__)
+
+
+def relay_feed(
+    spark: SparkSession, feed: Store, topic: Store, settings: StreamSettings, progress: ProgressLog | None = None
+) -> int:
+    """Relay a stored feed as :func:`relay` does. Text captures are read in splits, so they may be of any size."""
+    if feed.format != TEXT:
+        return relay(stream_frames(spark, feed), topic, settings, progress)
+    return _relay_batches(stream_lines(spark, feed), _sendable_of_lines, topic, settings, progress)
 
 
-def relay(frames: DataFrame, topic: Store, settings: StreamSettings) -> int:
+def relay(frames: DataFrame, topic: Store, settings: StreamSettings, progress: ProgressLog | None = None) -> int:
     """Publish the frames of a stream that pass the gate, and return how many this run sent.
 
     A topic folder gets each message exactly once. Kafka may get a batch again after a failure, which the
     raw table's key absorbs.
+
+    Args:
+        progress: If given, what has been published is marked there.
     """
+    if progress or topic.format == KAFKA or takes_batches(frames.sparkSession, topic):
+        return _relay_batches(_sendable(frames), lambda batch: batch, topic, settings, progress)
     messages = to_messages(gate(frames)).observe("relay", F.count("*").alias("sent"))
-    if topic.format == KAFKA:
-        return for_each_batch(messages, lambda batch, _token: publish(batch, topic), settings)["sent"]
     return append_to_folder(messages, topic, settings)["sent"]
+
+
+def _sendable(frames: DataFrame) -> DataFrame:
+    described = [EVENT["title"].text().alias("title"), EVENT["type"].text().alias("change_type")]
+    return to_messages(gate(frames), *described, F.lit(True).alias("is_handled"))
+
+
+def _sendable_of_lines(lines: DataFrame) -> DataFrame:
+    return _sendable(extract_payloads(join_lines(lines)))
+
+
+def _relay_batches(
+    stream: DataFrame,
+    to_sendable: Callable[[DataFrame], DataFrame],
+    topic: Store,
+    settings: StreamSettings,
+    progress: ProgressLog | None,
+) -> int:
+    take_batches(stream.sparkSession, topic)
+    sent: dict[str, int] = {}
+
+    def job(run: StreamSettings, report: Handler) -> Counter[str]:
+        def send(batch: DataFrame, token: str) -> None:
+            with cached(to_sendable(batch)) as messages:
+                publish_once(messages.select(*TOPIC_MESSAGES.columns), topic, token)
+                report(messages, token)
+                sent[token] = messages.count()
+            log.info("relay: %d events sent", sum(sent.values()))
+
+        return for_each_batch(stream, send, run, stateless=True)
+
+    run_reporting(job, settings, progress)
+    return sum(sent.values())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from changewell.layouts import Layout
-from changewell.scratch import checkpointed
+from changewell.scratch import cached, checkpointed
 from changewell.session import overridden
 from changewell.sources.files import Files
 from changewell.sources.keyed_table import open_table
@@ -20,8 +20,14 @@ log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 5
 
-# State that outgrows the heap belongs on disk. A session that chooses otherwise is respected.
-_STATE_DEFAULTS = {
+# What to do with a batch of rows, given a token that is the same if the batch comes again.
+Handler = Callable[[DataFrame, str], None]
+
+# A session that chooses otherwise is respected.
+_STREAM_DEFAULTS = {
+    # An isolated stream would compile all its code anew and start Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # State that outgrows the heap belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,10 +43,15 @@ class StreamSettings:
         checkpoint: The folder for saved progress and state. A job started on it again carries on from there.
         interval: The time between micro-batches, such as "30 seconds", for a job that runs until stopped.
             Without it the job handles the input that is there and returns.
+        rows_per_range: Jobs that go by offset take about this many messages at a time.
+        accept_disorder: Those jobs stop when a message arrives after higher offsets were handled, since their
+            results would then depend on timing. This lets them count such a message where it arrives instead.
     """
 
     checkpoint: str
     interval: str | None = None
+    rows_per_range: int = 500_000_000
+    accept_disorder: bool = False
 
 
 def append_to_folder(stream: DataFrame, store: Store, settings: StreamSettings) -> Counter[str]:
@@ -62,25 +73,35 @@ def keep_updated(aggregate: DataFrame, layout: Layout, store: Store, settings: S
     """Keep a table equal to a streaming aggregate, and return it. A batch writes only the groups it changes."""
     table = open_table(aggregate.sparkSession, layout, store)
     for_each_batch(aggregate, table.upsert, settings, output_mode="update")
+    table.fold()
     return table.read()
 
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Handler,
     settings: StreamSettings,
     output_mode: str = "append",
+    stateless: bool = False,
 ) -> Counter[str]:
     """Call ``handle(rows, token)`` for each micro-batch that has rows. Returns the observed totals.
 
     Progress is saved only after ``handle`` returns, so a batch that was cut short comes again, with the same
     rows and token. The rows are checkpointed first. The stream's own plan, with its state updates and observed
     counts, thus runs exactly once, whether ``handle`` reads the rows several times or not at all.
+
+    Args:
+        stateless: The stream's plan can safely run again, so its rows are only cached and not written.
     """
     # Batch ids restart with every new checkpoint, so tokens also name the checkpoint.
     stream_id = Files(stream.sparkSession).remembered(f"{settings.checkpoint}/stream-id.json", lambda: uuid.uuid4().hex)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        if stateless:
+            with cached(rows):
+                if rows.count():
+                    handle(rows, f"{stream_id}-{batch_id}")
+            return
         # Spark turns adaptive execution off for stateful streams, but the work on a batch needs it for skew.
         with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             saved = checkpointed(rows)
@@ -93,8 +114,7 @@ def for_each_batch(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> Counter[str]:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    state_conf = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
-    with overridden(spark, state_conf):
+    with overridden(spark, {name: spark.conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}):
         query = writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start()
 
     totals: Counter[str] = Counter()

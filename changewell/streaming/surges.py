@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from changewell.functions.changes import event_hour, happened_between, is_human
 from changewell.functions.times import HOUR, period_start, utc_hour
-from changewell.layouts import ARRIVAL, EVENT_IDENTITY, Layout
+from changewell.layouts import ARRIVAL, EVENT_IDENTITY, RAW_CHANGES, Layout
 from changewell.operators.normalize import accepted_events
 from changewell.operators.ordered import OrderedRows
+from changewell.operators.ranking import first_per_key
 from changewell.operators.skew import salted_join
 from changewell.scratch import checkpointed
 from changewell.sources.batch_log import BatchLog
 from changewell.sources.keyed_table import FileTable
 from changewell.sources.store import Store
-from changewell.streaming.runner import StreamSettings, for_each_batch
+from changewell.streaming.in_order import for_each_range
+from changewell.streaming.runner import StreamSettings
 
-_WIKI_HOUR = ["wiki", "hour_start"]
+_WIKI_HOUR = ["event_date", "wiki", "hour_start"]
 
 SURGE_ALERTS = Layout(
     "surge_alerts",
@@ -29,15 +31,20 @@ SURGE_ALERTS = Layout(
         "human_events": "bigint",
         "usual_events": "double",
     },
-    key=tuple(_WIKI_HOUR),
+    key=("wiki", "hour_start"),
 )
 
 HOUR_TALLIES = Layout(
     "hour_tallies",
-    {"wiki": "string", "hour_start": "timestamp", "counted": "bigint", "alerted": "boolean"},
+    {"event_date": "date", "wiki": "string", "hour_start": "timestamp", "counted": "bigint", "alerted": "boolean"},
     key=tuple(_WIKI_HOUR),
+    partition_by="event_date",
 )
 
+_EVENT = ("event_date", *EVENT_IDENTITY)
+
+SEEN_EVENTS = Layout("seen_events", RAW_CHANGES.pick(*_EVENT), key=_EVENT, partition_by="event_date")
+
 
 @dataclass(frozen=True)
 class SurgeRule:
@@ -59,32 +66,33 @@ class SurgeRule:
 class SurgeWatch:
     """Counts human events per wiki and hour as they arrive, and appends one alert per surging hour.
 
-    Only an event's first delivery counts, however late it is. Events count in the order of their batches, and by
-    offset within a batch.
+    Only an event's first delivery counts, however late it is, and events count in the order of their offsets. The
+    events seen and the tallies are kept in tables by date, so a batch reads only the dates of its own events.
     """
 
     def __init__(self, history: DataFrame, rule: SurgeRule, folder: Store):
         spark = history.sparkSession
         self.alerts = BatchLog(spark, SURGE_ALERTS, folder.child(SURGE_ALERTS.name))
         self._tallies = FileTable(spark, HOUR_TALLIES, folder.child(HOUR_TALLIES.name))
+        self._seen = FileTable(spark, SEEN_EVENTS, folder.child(SEEN_EVENTS.name))
         self._rule = rule
         past = history.where(is_human() & happened_between(rule.first_day, rule.last_day))
         self._past_counts = checkpointed(past.groupBy("wiki", event_hour()).agg(F.count("*").alias("past_events")))
 
     def follow(self, messages: DataFrame, settings: StreamSettings) -> None:
-        # In a stream, the current time is that of the micro-batch, and a replayed batch keeps it.
-        deliveries = accepted_events(messages).select(
-            *EVENT_IDENTITY, F.current_timestamp().alias("batch_time"), F.struct(*ARRIVAL).alias("position"), "bot"
-        )
-        new_human_events = (
-            deliveries.groupBy(*EVENT_IDENTITY)
-            .agg(F.min(F.struct("batch_time", "position", "bot")).alias("first"), F.max("batch_time").alias("now"))
-            .where("first.batch_time = now AND NOT first.bot")
-            .select("wiki", period_start("timestamp_event", HOUR).alias("hour_start"), "first.position")
-        )
-        for_each_batch(new_human_events, self._apply, settings, output_mode="update")
-
-    def _apply(self, new_events: DataFrame, token: str) -> None:
+        deliveries = accepted_events(messages).select(*_EVENT, *ARRIVAL, "msg_partition", "bot")
+        for_each_range(deliveries, self._apply, settings)
+
+    def _apply(self, deliveries: DataFrame, token: str) -> None:
+        placed = deliveries.withColumn("position", F.struct(*ARRIVAL, "msg_partition"))
+        seen = self._seen.matching(deliveries.select(*_EVENT))
+        unseen = checkpointed(first_per_key(placed, _EVENT, ["position"]).join(seen, list(_EVENT), "left_anti"))
+        hourly = unseen.where(is_human()).withColumn("hour_start", period_start("timestamp_event", HOUR))
+        # The events go last: until they are saved, a replay finds the same ones new.
+        self._count(hourly.select(*_WIKI_HOUR, "position"), token)
+        self._seen.upsert(unseen, token)
+
+    def _count(self, new_events: DataFrame, token: str) -> None:
         hours = checkpointed(self._hours_after(new_events))
         candidates = salted_join(new_events, hours.where("alerted AND NOT alerted_before"), _WIKI_HOUR)
         alerts = (
@@ -94,7 +102,7 @@ class SurgeWatch:
             .where(F.col("human_events") == F.greatest("threshold", F.col("counted_before") + 1))
             .withColumn("alert_offset", F.col("position.msg_offset"))
         )
-        # The tallies go last: until they are saved, a replay finds the same alerts.
+        # The tallies follow the alerts: until they are saved, a replay finds the same alerts.
         self.alerts.append(alerts, token)
         self._tallies.upsert(hours, token)
 

@@ -56,10 +56,33 @@ def test_stages_run_one_by_one(run, feed, tmp_path):
     run(f"{report} --write-aggregates")
     assert "|edit" in run(lookup)
 
-    run(f"compact --kind changes_raw --table {raw} --target ~/compacted --target-format orc")
+    run(f"copy --table {raw} --target ~/compacted --target-format orc")
     assert "|2 " in run("count --table ~/compacted --table-format orc")
 
 
+def test_both_stages_mark_their_progress_and_sql_sees_the_namespace_fill(spark, run, feed):
+    name = f"cli_{uuid.uuid4().hex}"
+    run("relay --feed ~/feed --topic ~/topic --checkpoint ~/relay --progress ~/sent")
+    command = f"ingest --topic ~/topic --namespace {name} --tables ~/tables --rejects ~/rejects --checkpoint ~/ingest"
+    run(f"{command} --start earliest --progress ~/stored")
+    assert "|3      |0 " in run("progress --progress ~/sent")
+    assert "|2      |0 " in run("progress --progress ~/stored")
+    assert spark.table(f"{name}.changes_raw").count() == 2
+
+
+def test_table_is_repaired_archived_compacted_and_copied(spark, run, tmp_path):
+    Inbox(tmp_path / "topic", TOPIC_MESSAGES).deliver(message(7, event("new", 86400)))
+    Inbox(tmp_path / "raw", RAW_CHANGES).deliver(change("old", event_hour=5))
+    run("ingest --topic ~/topic --table ~/raw --rejects ~/rejects --checkpoint ~/ingest --start earliest")
+    assert run("repair --table ~/raw --unreadable ~/unreadable") == "rows mended: 1\n"
+    archived = run("archive --table ~/raw --aggregates ~/counts --archive ~/archive --before 2024-01-02")
+    assert archived == "events archived: 1\n"
+    assert run("compact --table ~/raw") == f"no longer needed: {tmp_path}/raw/part-0.parquet\n"
+    for target, flag, offset in (("same", "", 7), ("fresh", "--forget-offsets", None)):
+        run(f"copy --table ~/raw --target ~/{target} {flag}")
+        assert tuples(spark.read.parquet(str(tmp_path / target)).select("msg_offset")) == [(offset,)]
+
+
 def test_ingest_starts_at_the_end_by_default(run, tmp_path):
     Inbox(tmp_path / "topic", TOPIC_MESSAGES).deliver(message(1, event()))
     assert "inserted: 0" in run("ingest --topic ~/topic --table ~/raw --rejects ~/rejects --checkpoint ~/ingest")
@@ -91,8 +114,6 @@ def test_backfill_migration_and_exports(spark, run, feed, tmp_path):
 @pytest.mark.parametrize(
     ("monitor", "column"),
     [
-        ("relay-progress --feed ~/feed", "sent_count"),
-        ("ingest-progress --topic ~/topic", "inserted_count"),
         ("hourly-counts --topic ~/topic", "total_events"),
         ("closed-minutes --topic ~/topic", "minute_start"),
         ("new-versions --topic ~/topic", "version_no"),
@@ -132,12 +153,12 @@ def test_monitors_of_changes_can_follow_the_topic_and_ignore_repeats(spark, run,
     assert len(first) == rows and second == first
 
 
-def test_monitor_carries_on_from_its_compacted_tables(spark, run, tmp_path):
+def test_monitor_carries_on_from_copies_of_its_tables(spark, run, tmp_path):
     topic = Inbox(tmp_path / "topic", TOPIC_MESSAGES)
     topic.deliver(message(1, event("a")), message(2, event("b")))
     run("watch hourly-counts --topic ~/topic --results ~/old --checkpoint ~/progress")
     for name in ("stored_hourly_counts", "counted_events"):
-        run(f"compact --kind {name} --table ~/old/{name} --target ~/new/{name}")
+        run(f"copy --kind {name} --table ~/old/{name} --target ~/new/{name}")
     topic.deliver(message(3, event("a", type="new")))
     run("watch hourly-counts --topic ~/topic --results ~/new --checkpoint ~/progress --save-to ~/out")
     counts = spark.read.parquet(str(tmp_path / "out")).select("change_type", "total_events")

@@ -1,6 +1,7 @@
 """Properties of the physical plans and of scratch storage that matter at scale."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from changewell.analytics import delivery, moderation, pages, table_health
 from changewell.layouts import RAW_CHANGES
 from changewell.operators.gate import gate
+from changewell.operators.lookups import events_of_hour
 from changewell.operators.normalize import accepted_events
 from changewell.operators.report import hourly_counts
 from changewell.plans.workspace import Workspace
@@ -49,13 +51,19 @@ def test_repeats_of_a_key_are_cut_down_before_the_shuffle(raw_table, plan_of):
 
 def test_lookup_prunes_both_loaded_and_upserted_files(raw_table, plan_of):
     plan = plan_of(raw_table.read().where("event_date = DATE'2024-01-01' AND wiki = 'w' AND event_hour = 0"))
-    scans = [node for node in plan.split("\n\n") if "ReadSchema" in node and "raw_json" in node]
+    scans = [node for node in plan.split("\n\n") if "ReadSchema" in node]
     assert len(scans) == 2
     for scan in scans:
         assert re.search(r"PartitionFilters: .*event_date#\d+ = 2024-01-01", scan)
         assert "EqualTo(wiki,w)" in scan and "EqualTo(event_hour,0)" in scan
 
 
+def test_numbering_an_hour_prunes_every_scan_and_saves_nothing(raw_table, plan_of):
+    plan = plan_of(events_of_hour(raw_table.read(), date(2024, 1, 1), "w", 0))
+    scans = re.findall(r"(?s)\) Scan .*?\n\n", plan)
+    assert scans and all(re.search(r"PartitionFilters: .*event_date#\d+ = 2024-01-01", scan) for scan in scans)
+
+
 @pytest.mark.parametrize(
     ("source", "step"),
     [
@@ -66,10 +74,10 @@ def test_lookup_prunes_both_loaded_and_upserted_files(raw_table, plan_of):
         (data_folder.changes, table_health.row_problems),
     ],
 )
-def test_json_is_parsed_once_and_never_in_python(spark, sample_dir, plan_of, source, step):
+def test_json_is_parsed_once_and_only_oversized_texts_go_to_python(spark, sample_dir, plan_of, source, step):
     plan = plan_of(step(source(spark, sample_dir)))
-    assert plan.count("parseJson") == 1
-    assert "Python" not in plan
+    assert (plan.count("parseJson"), plan.count(".stand_in")) == (2, 1)
+    assert re.findall(r"read_all\((\w+)", plan) == ["_oversized"]
 
 
 def test_column_filters_reach_the_scan_past_the_json_parse(spark, sample_dir, plan_of):

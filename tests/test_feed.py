@@ -1,11 +1,14 @@
 """Splitting the captured feed into frames, and the gate. All malformed text is made up for the test."""
 
+import random
+
 import pytest
 
 from changewell.functions.json_values import parse_json_strictly
 from changewell.layouts import FEED_CAPTURES
 from changewell.operators.frames import extract_payloads, split_frames
 from changewell.operators.gate import drop_reason, gate
+from changewell.session import overridden
 from changewell.sources.feed import read_frames
 from changewell.sources.store import Store
 from tests.builders import ABSENT, event, rows_of, table
@@ -41,6 +44,15 @@ def test_text_files_are_captures_numbered_by_their_names(spark, tmp_path):
     assert tuples(frames) == [(9, 1, None, "a"), (9, 2, None, "é"), (10, 1, None, "c")]
 
 
+def test_long_capture_gives_the_same_frames_wherever_it_is_split(spark, many_tasks, tmp_path):
+    pieces = ["data: é漢\U0001f600", "data:b", "id: 7", ":note", "\r\n", "\r\n", "\r", "\n", "\n\n", NOT_LINE_ENDS]
+    body = "".join(random.Random(0).choices(pieces, k=150))
+    (tmp_path / "connection.sse").write_bytes(body.encode())
+    whole = extract_payloads(split_frames(table(spark, FEED_CAPTURES, [{"capture_id": 0, "body": body}])))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "11"}):
+        assert tuples(read_frames(spark, Store(str(tmp_path / "connection.sse"), "text"))) == tuples(whole)
+
+
 @pytest.mark.parametrize(
     ("payload", "reason"),
     [

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result whatever the batch boundaries, and wherever they are cut short."""
 
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from datetime import date
@@ -17,17 +18,20 @@ from changewell.sources import data_folder
 from changewell.sources.feed import stream_frames
 from changewell.sources.files import Files
 from changewell.sources.store import Store
-from changewell.sources.topic import stream_topic
-from changewell.streaming import pages, progress, windows
+from changewell.sources.topic import read_topic, stream_topic
+from changewell.streaming import pages, windows
 from changewell.streaming.bursts import BurstWatch
+from changewell.streaming.followups import FollowupWatch
 from changewell.streaming.ingest import ingest
 from changewell.streaming.live_counts import LiveCounts
+from changewell.streaming.progress import ProgressLog
 from changewell.streaming.redeliveries import FORWARDED_MESSAGES, forward_new_versions
+from changewell.streaming.relay import relay
 from changewell.streaming.runner import keep_appended, keep_updated
 from changewell.streaming.surges import SurgeRule, SurgeWatch
 from tests import awkward
 from tests.builders import Inbox
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 CRASH = "simulated crash"
 
@@ -44,7 +48,7 @@ class Ordeal:
         attempts, write_text = defaultdict(int), Files.write_text
 
         def crashing_write(files, path, text=""):
-            output = path.rpartition("/")[0]
+            output = re.sub(r"/after-fold-\d+", "", path.rpartition("/")[0])
             if output.endswith("_batches"):
                 attempts[output] += 1
             if attempts[output] != self.crashing_batch:
@@ -70,7 +74,7 @@ class Ordeal:
         while True:
             try:
                 return job()
-            except StreamingQueryException as failure:
+            except (StreamingQueryException, RuntimeError) as failure:
                 if CRASH not in str(failure):
                     raise
                 self.crashes += 1
@@ -90,31 +94,34 @@ def test_ingest_into_a_loaded_table(spark, ordeal, work, awkward_dir):
     raw, rejects = work.table(RAW_CHANGES), work.log(REJECTED_MESSAGES)
     raw.load(data_folder.changes(spark, awkward_dir))
     ordeal.run(TOPIC_MESSAGES, lambda topic: ingest(stream_topic(spark, topic), raw, rejects, work.settings))
-    assert ordeal.crashes == 4
+    assert ordeal.crashes == 6
     ordeal.check(raw.read(), "resume_ingest_into_raw")
     shown = rejects.read().withColumn("value_hex", F.hex("msg_value")).drop("frame_no", "msg_value")
     ordeal.check(shown, "quarantine_invalid_messages")
 
 
-def test_whole_flow(ordeal, work):
+def test_whole_flow(spark, ordeal, work):
     topic, namespace, checkpoint = work.store(TOPIC_MESSAGES), work.new_namespace(), work.settings.checkpoint
     run = ordeal.run(FEED_CAPTURES, lambda feed: run_flow(feed, topic, namespace, checkpoint, work.report_folder))
-    assert ordeal.crashes == 4
+    assert ordeal.crashes == 6
     ordeal.check(run.reported.report, "feed_to_report")
+    by_sql = spark.table(namespace.qualified(RAW_CHANGES)).select(*RAW_CHANGES.columns)
+    assert_same_rows(by_sql, namespace.table(RAW_CHANGES).read())
 
 
 def test_relay_progress(spark, ordeal, work):
-    def job(feed):
-        return progress.track_relay(stream_frames(spark, feed), work.folder, work.settings)
-
-    ordeal.check(ordeal.run(FEED_CAPTURES, job), "relay_progress")
+    topic, progress = work.store(TOPIC_MESSAGES), ProgressLog(spark, work.folder.child("progress"))
+    ordeal.run(FEED_CAPTURES, lambda feed: relay(stream_frames(spark, feed), topic, work.settings, progress))
+    marks = progress.read().select("handled", "msg_offset", F.col("frame_no").cast("int"), "title", "change_type")
+    ordeal.check(marks.toDF("sent_count", "capture_id", "frame_no", "last_title", "last_type"), "relay_progress")
+    assert read_topic(spark, topic).count() == marks.agg(F.max("handled")).first()[0]
 
 
 def test_ingest_progress(spark, ordeal, work):
-    def job(topic):
-        return progress.track_ingest(stream_topic(spark, topic), work.folder, work.settings)
-
-    ordeal.check(ordeal.run(TOPIC_MESSAGES, job), "ingest_progress")
+    raw, rejects, progress = work.table(RAW_CHANGES), work.log(REJECTED_MESSAGES), ProgressLog(spark, work.folder)
+    ordeal.run(TOPIC_MESSAGES, lambda topic: ingest(stream_topic(spark, topic), raw, rejects, work.settings, progress))
+    marks = progress.read().select("handled", "msg_offset", "skipped")
+    ordeal.check(marks.toDF("inserted_count", "msg_offset", "skipped_count"), "ingest_progress")
 
 
 def test_live_counts_from_a_stored_report(spark, ordeal, work, awkward_dir):
@@ -158,12 +165,10 @@ def test_sliding_activity(spark, ordeal, work):
 def test_bursts(spark, ordeal, work):
     watch = BurstWatch(spark, work.folder)
     ordeal.run(RAW_CHANGES, lambda source: watch.follow(source.stream(spark, RAW_CHANGES), work.settings))
-    ordeal.check(watch.bursts.read(), "stream_page_bursts")
+    ordeal.check(watch.read(), "stream_page_bursts")
 
 
 def test_new_page_followups(spark, ordeal, work):
-    def job(source):
-        pairs = pages.new_page_followups(source.stream(spark, RAW_CHANGES))
-        return keep_appended(pairs, work.folder.child("pairs"), work.settings)
-
-    ordeal.check(ordeal.run(RAW_CHANGES, job), "stream_new_page_followups")
+    watch = FollowupWatch(spark, work.folder)
+    ordeal.run(RAW_CHANGES, lambda source: watch.follow(source.stream(spark, RAW_CHANGES), work.settings))
+    ordeal.check(watch.pairs.read(), "stream_new_page_followups")

@@ -27,7 +27,7 @@ from changewell.sources.topic import (
 from changewell.streaming.bursts import BurstRule, BurstWatch
 from changewell.streaming.ingest import IngestCounts, ingest
 from changewell.streaming.live_counts import LiveCounts
-from changewell.streaming.progress import track_ingest
+from changewell.streaming.progress import ProgressLog
 from changewell.streaming.relay import relay
 from changewell.streaming.runner import StreamSettings, keep_appended
 from changewell.streaming.surges import SurgeRule, SurgeWatch
@@ -46,10 +46,10 @@ def topic(tmp_path):
     return Inbox(tmp_path / "topic", TOPIC_MESSAGES)
 
 
-def consume(spark, topic, work, start=EARLIEST, settings=None):
+def consume(spark, topic, work, start=EARLIEST, settings=None, progress=None):
     settings = settings or work.settings
     stream = subscribe(spark, topic.store, settings.checkpoint, start)
-    return ingest(stream, work.table(RAW_CHANGES), work.log(REJECTED_MESSAGES), settings)
+    return ingest(stream, work.table(RAW_CHANGES), work.log(REJECTED_MESSAGES), settings, progress)
 
 
 def stored_ids(work):
@@ -167,8 +167,9 @@ def test_progress_carries_skips_over_a_batch_without_inserts(spark, topic, work)
     topic.deliver(message(10, event("a")), message(20, "junk"))
     topic.deliver(message(30, "junk"))
     topic.deliver(message(40, event("a")), message(50, event("b")), message(60, "junk"))
-    marks = track_ingest(stream_topic(spark, topic.store), work.folder, work.settings, every=2)
-    assert tuples(marks) == [(2, 40, 2), (3, 50, 2)]
+    progress = ProgressLog(spark, work.folder, every=2)
+    consume(spark, topic, work, progress=progress)
+    assert tuples(progress.read().select("handled", "msg_offset", "skipped")) == [(2, 40, 2), (3, 50, 2)]
 
 
 def test_surge_counts_first_deliveries_across_batches_and_alerts_once(spark, topic, work):
@@ -177,11 +178,11 @@ def test_surge_counts_first_deliveries_across_batches_and_alerts_once(spark, top
     watch = SurgeWatch(changes(spark, change("usual", -86400)), rule, work.folder)
     topic.deliver(message(10, event("a")), message(11, event("a")), message(12, event("b", bot=True)))
     topic.deliver(message(13, event("a")), message(14, event("b")), message(15, event("c")))
-    # Lower offsets in a later batch, as another partition of the topic may bring.
+    # Lower offsets in a later file, as a parallel write leaves them.
     topic.deliver(message(3, event("f")), message(2, event("e")), message(1, event("d")))
     topic.deliver(message(16, event("g")))
-    watch.follow(stream_topic(spark, topic.store), work.settings)
-    assert tuples(watch.alerts.read()) == [("w", START, 2, 4, 1.0)]
+    watch.follow(stream_topic(spark, topic.store), StreamSettings(work.settings.checkpoint, rows_per_range=4))
+    assert tuples(watch.alerts.read()) == [("w", START, 10, 4, 1.0)]
 
 
 def test_late_edit_joins_two_bursts_into_one(spark, work, tmp_path):
@@ -191,7 +192,7 @@ def test_late_edit_joins_two_bursts_into_one(spark, work, tmp_path):
     def bursts_after(*arrivals):
         source.deliver(*arrivals)
         watch.follow(source.store.stream(spark, RAW_CHANGES), work.settings)
-        return tuples(watch.bursts.read().drop("wiki", "title"))
+        return tuples(watch.read().drop("wiki", "title"))
 
     apart = bursts_after(*(change(str(second), second) for second in (0, 1, 3601, 3602)))
     assert apart == [(at(0), at(1), 2, 1), (at(3601), at(3602), 2, 1)]
@@ -234,4 +235,4 @@ def test_kafka_records_are_read_as_messages(spark):
     columns = {"value": "binary", "partition": "int", "offset": "bigint", "timestamp": "timestamp"}
     received = from_kafka_records(rows_of(spark, [(b"{}", 2, 7, START)], **columns))
     assert dict(received.dtypes) == TOPIC_MESSAGES.columns
-    assert tuples(received) == [(7, None, 2, START, b"{}")]
+    assert tuples(received) == [(7, None, 2, START, b"{}", None)]

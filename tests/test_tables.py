@@ -19,7 +19,7 @@ from changewell.sources.keyed_table import (
     open_table,
     read_changes,
     read_current,
-    stream_loaded_rows,
+    stream_rows,
 )
 from changewell.sources.store import Store
 from tests.builders import START, at, change, changes, event, messages, rows_of, table
@@ -112,20 +112,21 @@ def test_reading_a_missing_table_is_an_error(spark, store):
 
 
 def test_readers_see_upserts_or_refuse_the_table(spark, store):
-    FileTable(spark, PAIRS, store).upsert(pairs(spark, a=1))
+    for amount in (0, 1):
+        FileTable(spark, PAIRS, store).upsert(pairs(spark, a=amount))
     assert tuples(read_current(spark, PAIRS, store)) == [("a", 1)]
     with pytest.raises(ValueError, match="has upserts"):
-        stream_loaded_rows(spark, PAIRS, store)
+        stream_rows(spark, PAIRS, store)
 
 
-def test_namespace_survives_a_second_creation_and_its_views_see_upserts(spark, tmp_path):
+def test_namespace_survives_a_second_creation_and_its_tables_and_views_see_upserts(spark, tmp_path):
     namespace = Namespace(spark, f"test_{uuid.uuid4().hex}", Store(str(tmp_path / "it's here")))
     namespace.create()
     namespace.load(RAW_CHANGES, changes(spark, change("loaded", wiki="007")))
     namespace.table(RAW_CHANGES).upsert(changes(spark, change("upserted")))
     namespace.create()
     namespace.create_views()
-    assert tuples(spark.sql(f"SELECT wiki FROM {namespace.name}.changes_raw")) == [("007",)]
+    assert tuples(spark.sql(f"SELECT wiki FROM {namespace.name}.changes_raw")) == [("007",), ("w",)]
     assert tuples(spark.sql("SELECT wiki FROM changes_raw")) == [("007",), ("w",)]
 
 
