@@ -1,7 +1,7 @@
 """Finding every run of words that occurs more than once in a corpus.
 
 A corpus has about as many word n-grams as words, and a Spark row for each would shuffle several times the text.
-So n-grams travel in packed blocks, at about eight bytes each:
+So n-grams travel in packed blocks, at about seven bytes each:
 
 1. Each batch of texts sends its distinct n-grams to buckets chosen by their hash. A phrase that a third of all
    documents hold is thus sent once per batch. Its other occurrences, the *echoes*, only point to that one.
@@ -18,25 +18,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from changewell.llm.arrays import Words, counting_within, offsets_of, opens_run
+from changewell.llm.arrays import Words, counting_within, mixed, opens_run
 from changewell.llm.frames import saved, text_or_empty
+from changewell.llm.packed_shuffle import BLOCKS, PackedShuffle
 from changewell.workers import prepare_workers
 
 # About a million n-grams of prose.
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
 
-# A key is a bucket's number above a fingerprint of at most five bytes.
-_FINGERPRINT_BITS = 40
-_MOST_BUCKETS = 2**24
-
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
 _INDEX_BITS = 33
 
-_BLOCK = pa.schema({"bucket": pa.int32(), "batch": pa.int64(), "fingerprints": pa.binary(), "numbers": pa.binary()})
-_ANSWER = pa.schema({"batch": pa.int64(), "is_echo": pa.bool_(), "numbers": pa.binary()})
-
 
 @dataclass(frozen=True)
 class NumberedTexts:
@@ -87,108 +80,72 @@ def map_repeats(
     """Rows of ``schema`` that ``convert`` makes from the repeats of one batch of whole texts at a time.
 
     It gets each occurrence of ``width`` words that is not the earliest, or that another text holds too. Within a
-    bucket, n-grams are told apart by ``fingerprint_bytes`` of hash. Five, the most, confuse about one n-gram in a
-    million with another at any corpus size. No true repeat is ever missed.
+    bucket, n-grams are told apart by ``fingerprint_bytes`` of hash. Five confuse about one n-gram in a million with
+    another at any corpus size. No true repeat is ever missed.
     """
-    if width < 1 or not 1 <= fingerprint_bytes <= _FINGERPRINT_BITS // 8:
-        raise ValueError("The width must be positive, and a fingerprint one to five bytes long")
-    spark = corpus.rows.sparkSession
-    prepare_workers(spark)
-    buckets = min(1 + corpus.text_bytes // _TEXT_BYTES_PER_BUCKET, _MOST_BUCKETS)
-    send = partial(_send, corpus.stride, width, ignore_case, buckets, fingerprint_bytes)
+    if width < 1 or not 1 <= fingerprint_bytes <= 7:
+        raise ValueError("The width must be positive, and a fingerprint one to seven bytes long")
+    prepare_workers(corpus.rows.sparkSession)
+    shuffle = PackedShuffle.over(1 + corpus.text_bytes // _TEXT_BYTES_PER_BUCKET)
     # Batches of a saved table come out the same when a task is run again, so old and new blocks fit together.
-    return (
-        corpus.rows.select("row", "text")
-        .mapInArrow(send, from_arrow_schema(_BLOCK))
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda blocks: _answer(blocks, fingerprint_bytes), from_arrow_schema(_ANSWER))
-        .repartition(buckets, "batch")
-        .groupBy("batch")
-        .applyInArrow(lambda answers: convert(_settle(answers)), schema)
-    )
+    send = partial(_send, shuffle, corpus.stride, width, ignore_case, fingerprint_bytes)
+    questions = corpus.rows.select("row", "text").mapInArrow(send, BLOCKS)
+    answers = shuffle.deliver(questions, lambda records, bucket: shuffle.blocks(_answers(records), bucket), BLOCKS)
+    return shuffle.deliver(answers, lambda records, _: convert(_settled(records)), schema)
 
 
 def _send(
-    stride: int, width: int, ignore_case: bool, buckets: int, fingerprint_bytes: int, batches: Iterator[pa.RecordBatch]
+    shuffle: PackedShuffle,
+    stride: int,
+    width: int,
+    ignore_case: bool,
+    fingerprint_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """Blocks of records (destination, place, home, fingerprint, texts, distance back to an earlier place).
+
+    A batch's home is the bucket to which its answers return. Echoes go straight there, and count no texts.
+    """
+    for unsorted in batches:
+        batch = unsorted.sort_by("row")
         rows = batch["row"].to_numpy()
         hashes, counts = Words.of(batch["text"]).gram_hashes(width, ignore_case)
-        if not len(hashes):
-            continue
-        bucket_of = ((hashes >> _FINGERPRINT_BITS) * buckets) >> (64 - _FINGERPRINT_BITS)
-        keys = (bucket_of << _FINGERPRINT_BITS) | (hashes & (256**fingerprint_bytes - 1))
-        order = np.argsort(keys, kind="stable")
-        keys, places = keys[order], (np.repeat(rows * stride, counts) + counting_within(counts))[order]
-
-        opens = opens_run(keys)
-        starts = np.flatnonzero(opens)
-        earliest = np.minimum.reduceat(places, starts)
-        texts = np.add.reduceat(opens | opens_run(places // stride), starts, dtype=np.int64)
-        targets = earliest[np.cumsum(opens) - 1]
-        echoes = np.flatnonzero(places != targets)
-        echoes = echoes[np.argsort(places[echoes])]
-
-        name, keys = int(rows[0]), keys[starts]
-        blocks = [{"bucket": hash((name,)) % buckets, "batch": name, "numbers": _pack(places[echoes], targets[echoes])}]
-        bounds = [*np.flatnonzero(opens_run(keys >> _FINGERPRINT_BITS)), len(keys)]
-        for start, end in zip(bounds, bounds[1:]):
-            sent = start + np.argsort(earliest[start:end])
-            fingerprints = keys[sent].view(np.uint8).reshape(-1, 8)[:, :fingerprint_bytes].tobytes()
-            bucket, numbers = int(keys[start] >> _FINGERPRINT_BITS), _pack(earliest[sent], texts[sent])
-            blocks.append({"bucket": bucket, "batch": name, "fingerprints": fingerprints, "numbers": numbers})
-        yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
-
-
-def _answer(blocks: pa.Table, fingerprint_bytes: int) -> pa.Table:
-    echoes, asking = blocks.filter(blocks["fingerprints"].is_null()), blocks.drop_null()
-    answers = [block | {"is_echo": True} for block in echoes.to_pylist()]
-    if asking.num_rows:
-        unpacked = [_unpack(numbers, 2) for numbers in asking["numbers"].to_pylist()]
-        places, texts = np.concatenate(unpacked, axis=1)
-        keys = np.zeros(len(places), np.uint64)
-        fingerprints = np.frombuffer(b"".join(asking["fingerprints"].to_pylist()), np.uint8)
-        keys.view(np.uint8).reshape(-1, 8)[:, :fingerprint_bytes] = fingerprints.reshape(-1, fingerprint_bytes)
-
-        order = np.argsort(keys)
-        opens = opens_run(keys[order])
-        starts, gram = np.flatnonzero(opens), np.empty(len(order), np.int64)
-        gram[order] = np.cumsum(opens) - 1
-        earliest = np.minimum.reduceat(places[order], starts)[gram]
-        texts = np.add.reduceat(texts[order], starts)[gram]
-
-        repeated = np.flatnonzero(texts > 1)
-        bounds = np.searchsorted(repeated, offsets_of([block.shape[1] for block in unpacked]))
-        for name, found in zip(asking["batch"].to_pylist(), np.split(repeated, bounds[1:-1])):
-            if len(found):
-                numbers = _pack(places[found], earliest[found], texts[found])
-                answers.append({"batch": name, "is_echo": False, "numbers": numbers})
-    return pa.Table.from_pylist(answers, _ANSWER)
-
-
-def _settle(answers: pa.Table) -> Repeats:
-    blocks = answers.to_pylist()
-    echoes, targets = next(_unpack(block["numbers"], 2) for block in blocks if block["is_echo"])
-    # The last answer lies beyond every place, so that the search below always lands on one.
-    beyond = np.full((3, 1), np.iinfo(np.int64).max)
-    found = np.hstack([*(_unpack(block["numbers"], 3) for block in blocks if not block["is_echo"]), beyond])
-    found = found[:, np.argsort(found[0])]
-    nearest = found[:, np.searchsorted(found[0], targets)]
-    answered = nearest[0] == targets
-    echoed = np.stack([echoes, np.where(answered, nearest[1], targets), np.where(answered, nearest[2], 1)])
-    repeats = np.hstack([found[:, :-1], echoed])
-    return Repeats(*repeats[:, np.argsort(repeats[0])])
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of integers as differences, with the like bytes of all side by side so that they compress well."""
-    differences = np.diff(np.stack(columns), prepend=0)
-    planes = differences.reshape(-1, 1).view(np.uint8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd"), np.uint8)
-    differences = np.frombuffer(planes.reshape(8, len(planes) // 8).T.tobytes(), np.int64)
-    return np.cumsum(differences.reshape(columns, len(differences) // columns), axis=1)
+        text = np.repeat(np.arange(len(rows)), counts)
+        places = rows[text] * stride + counting_within(counts)
+        fingerprints = (hashes & (256**fingerprint_bytes - 1)).view(np.int64)
+        buckets = (mixed(hashes) % shuffle.buckets).view(np.int64)
+
+        order = np.argsort(hashes)
+        opens, first = opens_run(hashes[order]), np.empty(len(order), np.int64)
+        first[order] = np.minimum.reduceat(order, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        distances, elsewhere = places - places[first], text != text[first]
+        other_holders = np.unique(first[elsewhere] * len(rows) + text[elsewhere]) // len(rows)
+        is_first = distances == 0
+        texts = is_first + np.bincount(other_holders, minlength=len(first))
+
+        home = int(mixed(rows[:1].view(np.uint64))[0] % shuffle.buckets)
+        fields = [np.where(is_first, buckets, home), places, np.full(len(places), home), fingerprints * is_first]
+        yield from shuffle.blocks(np.stack([*fields, texts, distances]), home).to_batches()
+
+
+def _answers(records: np.ndarray) -> np.ndarray:
+    """Records (home, place, distance, texts) of a bucket's echoes and of its n-grams that several texts hold."""
+    _, places, homes, fingerprints, texts, distances = records
+    asked = np.flatnonzero(texts)
+    order = asked[np.argsort(fingerprints[asked])]
+    opens = opens_run(fingerprints[order])
+    starts, gram = np.flatnonzero(opens), np.cumsum(opens) - 1
+    distances[order] = places[order] - np.minimum.reduceat(places[order], starts)[gram]
+    texts[order] = np.add.reduceat(texts[order], starts)[gram]
+    repeated = np.flatnonzero(texts != 1)
+    return np.stack([field[repeated] for field in (homes, places, distances, texts)])
+
+
+def _settled(records: np.ndarray) -> Repeats:
+    _, places, distances, texts = records.take(np.argsort(records[1]), axis=1)
+    earliest, echoes = places - distances, np.flatnonzero(texts == 0)
+    pointed_to = np.searchsorted(places, earliest[echoes])
+    answered = places[pointed_to] == earliest[echoes]
+    earliest[echoes] = np.where(answered, earliest[pointed_to], earliest[echoes])
+    texts[echoes] = np.where(answered, texts[pointed_to], 1)
+    return Repeats(places, earliest, texts)

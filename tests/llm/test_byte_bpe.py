@@ -16,6 +16,8 @@ from changewell.llm.tokenizing import vocabulary_path
 from tests.compare import tuples
 from tests.llm.corpora import AWKWARD_TEXTS, numbered, prose, sample_rows
 
+_TRICKY = "   \n\n\t\r\x0b\x1c\x85\xa0\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}''sdlret1.,!é漢。"
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -30,7 +32,7 @@ def plain_encode(vocabulary):
 
 
 @settings(max_examples=1000, deadline=None, derandomize=True)
-@given(st.text(st.sampled_from("   \n\n\t\r\x0b\x1c\x85\xa0 　''sdlret1.,!é漢。") | st.characters(codec="utf-8")))
+@given(st.text(st.sampled_from(_TRICKY) | st.characters(codec="utf-8")))
 def test_cutting_at_every_safe_place_changes_no_id(vocabulary, plain_encode, text):
     assert ByteBpe(vocabulary.ranks, part_chars=1).encode(text) == plain_encode(text)
 

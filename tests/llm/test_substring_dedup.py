@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from changewell.llm import cross_checks, repeated_grams
+from changewell.llm import cross_checks, packed_shuffle, repeated_grams
 from changewell.llm.frames import in_id_order
 from changewell.llm.queries import repeated_spans_removed
 from changewell.llm.repeated_grams import NumberedTexts, map_repeats
@@ -18,7 +18,8 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents, numbered, prose, words_i
 
 @pytest.fixture
 def many_buckets(monkeypatch, small_batches):
-    monkeypatch.setattr(repeated_grams, "_TEXT_BYTES_PER_BUCKET", 2000)
+    monkeypatch.setattr(repeated_grams, "_TEXT_BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr(packed_shuffle, "MOST_BLOCKS_PER_SENDER", 3)
 
 
 def tangled_texts(seed: int) -> list[str | None]:
@@ -60,7 +61,8 @@ def test_repeats_know_their_earliest_place_and_their_number_of_texts(spark, many
     earliest = {gram: place for place, gram in reversed(grams.items())}
     holders = Counter(gram for _, gram in {(place // corpus.stride, gram) for place, gram in grams.items()})
     facts = [(place, earliest[gram], holders[gram]) for place, gram in grams.items()]
-    found = map_repeats(corpus, 5, lambda repeats: pa.table(repeats._asdict()), "places long, earliest long, texts long")
+    schema = "places bigint, earliest bigint, texts bigint"
+    found = map_repeats(corpus, 5, lambda repeats: pa.table(repeats._asdict()), schema)
     assert tuples(found) == [(place, first, count) for place, first, count in facts if first < place or count > 1]
 
 

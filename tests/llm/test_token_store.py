@@ -20,9 +20,8 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents, plain_ids, prose, sample
 WORD_BPE = "word_bpe_49k.json"
 
 _SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-tricky_texts = st.lists(st.sampled_from([*_SPACES, *"    \n\naB7.'sé́Σ漢᠎"]) | st.characters(codec="utf-8")).map(
-    "".join
-)
+_TRICKY = [*_SPACES, *"    \n\naaB7.,!'séΣ漢\N{COMBINING ACUTE ACCENT}\N{MONGOLIAN VOWEL SEPARATOR}"]
+tricky_texts = st.lists(st.sampled_from(_TRICKY) | st.characters(codec="utf-8")).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +34,8 @@ def encoder():
 @given(st.lists(tricky_texts, min_size=60, max_size=60))
 def test_ids_are_those_of_the_whole_text(vocabulary, by_word, texts):
     texts = [*texts, *AWKWARD_TEXTS, *(f"a{space} \n b{space}\n\nc" for space in _SPACES)]
-    ids, offsets = DocumentEncoder.from_file(vocabulary_path(vocabulary), 7, by_word).encode(pa.array(["x", *texts])[1:])
+    encoder = DocumentEncoder.from_file(vocabulary_path(vocabulary), 7, by_word)
+    ids, offsets = encoder.encode(pa.array(["x", *texts])[1:])
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == plain_ids(vocabulary, texts, 7)
 
 
