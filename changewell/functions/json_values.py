@@ -5,6 +5,7 @@ to Spark's ``VARIANT``, and every accessor checks the JSON type instead of casti
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,10 +110,12 @@ class JsonValue:
     def __getitem__(self, key: str) -> "JsonValue":
         return JsonValue(f'{self.path}["{key}"]')
 
+    @cache
     def cast(self, data_type: str) -> Column:
         """The value converted by Spark's lenient rules, or null where they fail."""
         return F.try_variant_get(PARSED, f"$[0]{self.path}", data_type)
 
+    @cache
     def as_string(self) -> Column:
         """A string in full, and any other value but null in Spark's spelling."""
         return F.coalesce(F.col(_READING)["spellings"][self.path], self.cast("string"))
@@ -137,6 +140,7 @@ class JsonValue:
     def is_text_or_missing(self) -> Column:
         return F.coalesce(self._type().isin("STRING", "VOID"), F.lit(True))
 
+    @cache
     def is_truthy(self) -> Column:
         """False for an absent value, null, false, zero, "", [] and {}. The string "false" is true."""
         spelling = self.cast("string")
@@ -155,6 +159,7 @@ class JsonValue:
         number = self.cast("bigint")
         return F.when((self._type() == "BIGINT") & number.between(lowest, highest), number)
 
+    @cache
     def _type(self) -> Column:
         return F.schema_of_variant(self.cast("variant"))
 

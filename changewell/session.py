@@ -13,6 +13,10 @@ SESSION_DEFAULTS = {
     # Spark's default type for timestamps in Parquet has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every expression takes longer than running a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch needs more generated classes than the 100 that Spark keeps, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 
