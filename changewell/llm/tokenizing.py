@@ -5,6 +5,7 @@ from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,15 @@ from changewell.llm.arrays import binary_slices, bytes_of, offsets_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A worker forgets the words that it has encoded when they take about this much memory.
+# A worker remembers the words that it has encoded in about this much memory.
 _MEMORY_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 130
 
 # The library's result objects are large, so it gets few words at a time.
 _WORDS_PER_CALL = 4096
 
+_SPACES, _STOPS, _LETTERS = list(b" \n"), list(b".,:;!?"), list(ascii_letters.encode())
+
 # The last byte but one in the UTF-8 form of each white-space character beyond ASCII.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -41,8 +44,8 @@ class DocumentEncoder:
 
     Attributes:
         by_word: Encode each distinct word once, with the white space before it, and reuse its ids. This is many
-            times faster, and needs little memory for long texts. It gives the same ids if the tokenizer
-            always splits where white space follows a word and adds no prefix, as byte-level and word-end BPE do.
+            times faster, and needs little memory for long texts. It gives the same ids if the tokenizer adds no
+            prefix and always splits a word from the white space or stop after it, as byte-level and word-end BPE do.
     """
 
     definition: str = field(repr=False)
@@ -65,12 +68,13 @@ class DocumentEncoder:
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed after a character that is surely no white space."""
-    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    last, last_but_one = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
-    follows_word = (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _IN_WIDE_SPACE))
+    """Where texts end, where a space or line feed follows no white space, and where a stop follows a letter."""
+    places = np.flatnonzero(np.isin(data, _SPACES + _STOPS, kind="table"))
+    last, last_but_one = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
+    follows_word = (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _IN_WIDE_SPACE, kind="table"))
+    follows_letter = np.isin(last, _LETTERS, kind="table")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[follows_word]] = is_cut[text_offsets] = True
+    is_cut[places[np.where(data[places] <= ord(" "), follows_word, follows_letter)]] = is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
@@ -86,18 +90,23 @@ class _RememberingTokenizer:
         self._known_bytes = 0
 
     def packed_ids(self, distinct_parts: pa.Array) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
         parts = distinct_parts.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, parts))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([parts[at].decode() for at in some], add_special_tokens=False)
-            for at, encoding in zip(some, encodings):
-                packed[at] = self._known[parts[at]] = array("I", encoding.ids).tobytes()
-                self._known_bytes += len(parts[at]) + len(packed[at]) + _BYTES_PER_ENTRY
+        packed = np.fromiter(map(self._known.get, parts), object, len(parts))
+        unknown = np.flatnonzero(np.equal(packed, None))
+        for some in np.split(unknown, range(_WORDS_PER_CALL, len(unknown), _WORDS_PER_CALL)):
+            texts = list(map(bytes.decode, parts[some]))
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            packed[some] = np.fromiter((array("I", encoding.ids).tobytes() for encoding in encodings), object)
+        self._remember(parts[unknown], packed[unknown])
         return pa.array(packed, pa.large_binary())
 
+    def _remember(self, parts: np.ndarray, packed: np.ndarray) -> None:
+        self._known.update(zip(parts, packed))
+        self._known_bytes += sum(map(len, parts)) + sum(map(len, packed)) + _BYTES_PER_ENTRY * len(parts)
+        if self._known_bytes > _MEMORY_BYTES:
+            # Common words are met early, so the latest ones make room.
+            while self._known_bytes > 0.8 * _MEMORY_BYTES:
+                self._known_bytes -= sum(map(len, self._known.popitem())) + _BYTES_PER_ENTRY
+
 
 _worker_tokenizer = lru_cache(maxsize=1)(_RememberingTokenizer)
