@@ -27,7 +27,7 @@ from changewell.streaming.live_counts import LiveCounts
 from changewell.streaming.progress import ProgressLog
 from changewell.streaming.redeliveries import FORWARDED_MESSAGES, forward_new_versions
 from changewell.streaming.relay import relay
-from changewell.streaming.runner import keep_appended, keep_updated
+from changewell.streaming.runner import keep_updated
 from changewell.streaming.surges import SurgeRule, SurgeWatch
 from tests import awkward
 from tests.builders import Inbox
