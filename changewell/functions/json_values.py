@@ -36,11 +36,6 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING_LITERAL})*+)([\d-][\d.eE+-]*+)'
 # A control character's escape up to its last digit, unless its backslash is itself escaped.
 _CONTROL_ESCAPE_START = r"(?<!\\)((?:\\\\)*+\\u00[01])"
 
-_read_oversized = F.arrow_udf(fallback.read_all, from_arrow_type(fallback.READING))
-
-# The path and type of every field of a JSON object, however deep.
-fields_of = F.arrow_udf(fallback.fields_of_all, from_arrow_type(fallback.FIELDS))
-
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
@@ -75,7 +70,7 @@ def parse_json_strictly(rows: DataFrame, text_column: str) -> DataFrame:
     parsed = (
         rows.withColumn(PARSED, F.try_parse_json(wrapped))
         .withColumns({"_oversized": F.when(is_oversized, text), PARSED: F.when(is_one_value, F.col(PARSED))})
-        .withColumn(_READING, _read_oversized("_oversized"))
+        .withColumn(_READING, F.arrow_udf(fallback.read_all, from_arrow_type(fallback.READING))("_oversized"))
     )
     value = F.when(F.col("_oversized").isNull(), F.col(PARSED)).otherwise(stand_in)
     return with_column_once(parsed, PARSED, value).drop("_oversized")
@@ -86,6 +81,11 @@ def oversized_json() -> Column:
     return F.col(_READING)["canonical"]
 
 
+def fields_of(json_object: Column) -> Column:
+    """The path and type of every field of an oversized event's JSON, however deep."""
+    return F.arrow_udf(fallback.fields_of_all, from_arrow_type(fallback.FIELDS))(json_object)
+
+
 def _is_too_deep(text: Column) -> Column:
     # Cheap tests rule out nearly all texts first. Without arrays, each level takes at least five bytes.
     is_long_enough = (F.octet_length(text) > 5 * _SAFE_DEPTH) | text.contains("[")
