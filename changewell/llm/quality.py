@@ -104,11 +104,16 @@ def judge_quality(
     )
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``labels`` call good (``quality`` 1), and that no label calls bad or ``toxic``."""
+def trusted_documents(docs: DataFrame, labels: DataFrame, max_ids: int = 100_000) -> DataFrame:
+    """Documents that ``labels`` call good (``quality`` 1), and that no label calls bad or ``toxic``.
+
+    Args:
+        max_ids: At most this many of the good ids are taken, chosen by hash. That is ample for a multinomial of
+            hashed features, and lets the ids be broadcast, so that the corpus is not shuffled to meet them.
+    """
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    good = verdicts.where((F.col("quality") == 1) & (F.zeroifnull("toxic") == 0))
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    good = verdicts.where((F.col("quality") == 1) & (F.zeroifnull("toxic") == 0)).select("doc_id")
+    return docs.join(F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)), "doc_id", "left_semi")
 
 
 def _tokens(text: Column) -> Column:
