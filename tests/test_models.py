@@ -171,7 +171,7 @@ def test_small_wiki_gets_its_own_topic_beside_a_huge_vocabulary(spark):
     vocabulary = ["".join(letters) for letters in islice(product("bcdfghjklmnpqrstvw", repeat=4), 70_000)]
     large = [change(str(n), user_name=f"user{n}", comment=" ".join(vocabulary)) for n in range(7)]
     small = [change(str(n), wiki="small", user_name=f"user{n}", comment="adze lathe lathe awl") for n in range(6)]
-    learned = learn_topics(changes(spark, *large, *small), topics=2, leading_terms=3, features=512)
+    learned = learn_topics(changes(spark, *large, *small), topics=2, leading_terms=3)
     result = tuples(learned.where("wiki = 'small'"))
     assert sum(term_uses for *_, term_uses, _ in result) == pytest.approx(24)
     assert max(result, key=lambda row: row[-1])[2] == "adze, awl, lathe"
