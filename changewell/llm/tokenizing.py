@@ -1,14 +1,15 @@
 """Turning batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import os
-from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from changewell.llm.arrays import binary_slices, bytes_of, offsets_of
@@ -16,11 +17,14 @@ from changewell.llm.arrays import binary_slices, bytes_of, offsets_of
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A worker remembers the words that it has encoded in about this much memory.
-_MEMORY_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
+_MEMORY_BYTES = 48 * 2**20
 
-# The library's result objects are large, so it gets few words at a time.
-_WORDS_PER_CALL = 4096
+# The library's result objects are large, so it gets few texts at a time.
+_TEXTS_PER_CALL = 64
+
+# The library spends about as long on starting a text as on a word, so new words share texts, with a mark after each.
+_WORDS_PER_TEXT = 32
+_MARK = "|"
 
 _SPACES, _STOPS, _LETTERS = list(b" \n"), list(b".,:;!?"), list(ascii_letters.encode())
 
@@ -70,14 +74,19 @@ class DocumentEncoder:
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Where texts end, where a space or line feed follows no white space, and where a stop follows a letter."""
     places = np.flatnonzero(np.isin(data, _SPACES + _STOPS, kind="table"))
-    last, last_but_one = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
-    follows_word = (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _IN_WIDE_SPACE, kind="table"))
-    follows_letter = np.isin(last, _LETTERS, kind="table")
+    follows_letter = np.isin(data.take(places - 1, mode="clip"), _LETTERS, kind="table")
+    is_safe = np.where(data[places] <= ord(" "), _follows_word(data, places), follows_letter)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places[np.where(data[places] <= ord(" "), follows_word, follows_letter)]] = is_cut[text_offsets] = True
+    is_cut[places[is_safe]] = is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
+def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is surely no white space."""
+    last, last_but_one = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
+    return (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _IN_WIDE_SPACE, kind="table"))
+
+
 class _RememberingTokenizer:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -86,27 +95,64 @@ class _RememberingTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._mark_ids, _ = self._ids([f" {_MARK}"])
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.binary())
 
     def packed_ids(self, distinct_parts: pa.Array) -> pa.Array:
-        parts = distinct_parts.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, parts), object, len(parts))
-        unknown = np.flatnonzero(np.equal(packed, None))
-        for some in np.split(unknown, range(_WORDS_PER_CALL, len(unknown), _WORDS_PER_CALL)):
-            texts = list(map(bytes.decode, parts[some]))
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            packed[some] = np.fromiter((array("I", encoding.ids).tobytes() for encoding in encodings), object)
-        self._remember(parts[unknown], packed[unknown])
-        return pa.array(packed, pa.large_binary())
-
-    def _remember(self, parts: np.ndarray, packed: np.ndarray) -> None:
-        self._known.update(zip(parts, packed))
-        self._known_bytes += sum(map(len, parts)) + sum(map(len, packed)) + _BYTES_PER_ENTRY * len(parts)
-        if self._known_bytes > _MEMORY_BYTES:
-            # Common words are met early, so the latest ones make room.
-            while self._known_bytes > 0.8 * _MEMORY_BYTES:
-                self._known_bytes -= sum(map(len, self._known.popitem())) + _BYTES_PER_ENTRY
+        # The batch's few parts make the hash table, and the many known ones are looked up in it.
+        found = pc.index_in(self._known, value_set=distinct_parts).fill_null(-1).to_numpy()
+        hits, entries = np.flatnonzero(found >= 0), np.full(len(distinct_parts), -1)
+        entries[found[hits]] = hits
+
+        unknown = np.flatnonzero(entries < 0)
+        can_share = _can_share_a_text(distinct_parts.take(unknown))
+        shared, alone = (distinct_parts.take(unknown[chosen]) for chosen in (can_share, ~can_share))
+        entries[np.append(unknown[can_share], unknown[~can_share])] = len(self._known) + np.arange(len(unknown))
+        known = pa.concat_arrays([self._known, shared, alone])
+        known_ids = pa.concat_arrays([self._known_ids, self._encoded_together(shared), self._encoded_apart(alone)])
+        self._remember(known, known_ids)
+        return known_ids.take(entries).cast(pa.large_binary())
+
+    def _encoded_together(self, parts: pa.Array) -> pa.Array:
+        """Encode words in shared texts and cut the ids at the marks, unless the marks can't be told from the words."""
+        words, mark = _strings(parts), f" {_MARK}"
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        ids, _ = self._ids([mark.join(words[start : start + _WORDS_PER_TEXT]) + mark for start in starts])
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(self._mark_ids) != 1 or len(marks) != len(words):
+            return self._encoded_apart(parts)
+        return binary_slices(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+
+    def _encoded_apart(self, parts: pa.Array) -> pa.Array:
+        return binary_slices(*self._ids(_strings(parts)))
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each text's offset in them."""
+        ids, lengths = [np.zeros(0, "<u4")], []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
+            lengths.extend(map(len, lists))
+        return np.concatenate(ids), offsets_of(lengths)
+
+    def _remember(self, parts: pa.Array, packed: pa.Array) -> None:
+        # Common words are met early, so the latest ones make room.
+        while parts.nbytes + packed.nbytes > _MEMORY_BYTES:
+            kept = len(parts) * 4 // 5
+            parts, packed = parts[:kept], packed[:kept]
+        self._known, self._known_ids = parts, packed
+
+
+def _can_share_a_text(parts: pa.Array) -> np.ndarray:
+    """Whether each non-empty part holds no mark, and would be cut from a mark on either side."""
+    data, offsets = bytes_of(parts)
+    has_mark = pc.match_substring(parts, _MARK).to_numpy(zero_copy_only=False)
+    return np.isin(data[offsets[:-1]], _SPACES) & _follows_word(data, offsets[1:]) & ~has_mark
+
+
+def _strings(parts: pa.Array) -> list[str]:
+    return parts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
 
 
 _worker_tokenizer = lru_cache(maxsize=1)(_RememberingTokenizer)

@@ -1,5 +1,6 @@
 """Encoding with the tokenizers library, and the ORC store."""
 
+import json
 import zlib
 from itertools import accumulate
 
@@ -10,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer
 
+from changewell.llm import tokenizing
 from changewell.llm.queries import stored_token_ids
 from changewell.llm.token_store import read_token_store, write_token_store
 from changewell.llm.tokenizing import FOLDER_VARIABLE, DocumentEncoder, vocabulary_path
@@ -20,7 +23,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents, plain_ids, prose, sample
 WORD_BPE = "word_bpe_49k.json"
 
 _SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-_TRICKY = [*_SPACES, *"    \n\naaB7.,!'séΣ漢\N{COMBINING ACUTE ACCENT}\N{MONGOLIAN VOWEL SEPARATOR}"]
+_TRICKY = [*_SPACES, *"    \n\naaB7.,!|'séΣ漢\N{COMBINING ACUTE ACCENT}\N{MONGOLIAN VOWEL SEPARATOR}"]
 tricky_texts = st.lists(st.sampled_from(_TRICKY) | st.characters(codec="utf-8")).map("".join)
 
 
@@ -39,6 +42,20 @@ def test_ids_are_those_of_the_whole_text(vocabulary, by_word, texts):
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == plain_ids(vocabulary, texts, 7)
 
 
+def test_ids_stay_right_when_the_memory_of_words_overflows(encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 2000)
+    for texts in ([prose(400, 1)], [], [None, ""], [prose(400, 2), prose(400, 1)], ["x" * 5000], [prose(400, 2)]):
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == plain_ids(WORD_BPE, texts, 2)
+
+
+def test_a_word_that_the_tokenizer_turns_into_the_mark_keeps_its_ids(encoder):
+    definition = json.dumps(json.loads(encoder.definition) | {"normalizer": {"type": "NFKC"}})
+    text = "left of \N{FULLWIDTH VERTICAL LINE} and right of it"
+    ids, _ = DocumentEncoder(definition, end_id=2, by_word=True).encode(pa.array([text]))
+    assert ids.tolist() == [*Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_missing_vocabulary_folder_is_explained(monkeypatch):
     monkeypatch.delenv(FOLDER_VARIABLE)
     with pytest.raises(ValueError, match=FOLDER_VARIABLE):
