@@ -1,13 +1,14 @@
 """Graph algorithms as loops of joins. Every pass is saved to the shared folder, so a lost executor costs one.
 
-Nodes may be of any orderable type, structs included. Hubs are handled in two ways: aggregates combine
-before their shuffle, and joins read saved tables on both sides, which lets Spark split a skewed key.
+A pass replaces the tables of the one before. Nodes may be of any orderable type, structs included. Hubs are handled
+in two ways: aggregates combine before their shuffle, and joins read saved tables on both sides, which lets Spark
+split a skewed key.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewell.scratch import checkpointed, written
+from changewell.scratch import LoopTable, checkpointed
 
 # Jumps per pass of follow_to_root. They share one shuffle of the table, and quadruple the distance covered.
 _JUMPS_PER_PASS = 3
@@ -23,7 +24,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     settled = F.col("settled")
     walking = links.select("node", F.col("parent").alias("root"), F.col("steps").cast("bigint"))
     walking = walking.withColumn("settled", F.lit(False))
-    arrived = walking.limit(0)
+    arrived, progress = walking.limit(0), LoopTable()
     while not walking.isEmpty():
         position = F.struct("root", "steps", "settled").alias("ahead")
         positions = arrived.unionByName(walking).select(F.col("node").alias("target"), position)
@@ -37,8 +38,8 @@ def follow_to_root(links: DataFrame) -> DataFrame:
                 (F.col("steps") + F.when(stays, 0).otherwise(F.col("ahead.steps"))).alias("steps"),
                 (stays | F.col("ahead.settled")).alias("settled"),
             )
-        walked = written(walking)
-        arrived, walking = arrived.unionByName(walked.where(settled)), walked.where(~settled)
+        walked = progress.replace(arrived.unionByName(walking))
+        arrived, walking = walked.where(settled), walked.where(~settled)
     return arrived.drop("settled")
 
 
@@ -49,15 +50,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     resulting trees shrink to their roots, and only the edges between trees go on. The number of nodes at
     least halves every two passes.
     """
-    remaining = written(_distinct_edges(edges))
+    open_edges, attachments = LoopTable(), LoopTable()
+    remaining = open_edges.replace(_distinct_edges(edges))
     merges = _smallest_neighbours(remaining).limit(0)
     while not remaining.isEmpty():
-        roots = follow_to_root(written(_smallest_neighbours(remaining)))
+        roots = follow_to_root(attachments.replace(_smallest_neighbours(remaining)))
         merges = merges.unionByName(roots.withColumnRenamed("root", "parent"))
         for end in ("a", "b"):
             renamed = remaining.join(roots.select(F.col("node").alias(end), "root"), end, "left")
             remaining = renamed.withColumn(end, F.coalesce("root", end)).drop("root")
-        remaining = written(_distinct_edges(remaining))
+        remaining = open_edges.replace(_distinct_edges(remaining))
     return follow_to_root(merges).select("node", F.col("root").alias("component"))
 
 
@@ -91,7 +93,7 @@ def page_rank(
     senders = checkpointed(nodes.select("node").join(outgoing, "node", "left").fillna({"shards": 1}))
     routes = _routes(senders, links).repartition("node", "shard").sortWithinPartitions("node", "shard").persist()
     try:
-        scores = senders.withColumn("score", F.lit(1 / node_count))
+        scores, latest = senders.withColumn("score", F.lit(1 / node_count)), LoopTable()
         for _ in range(iterations):
             stranded = scores.where(F.col("out_weight").isNull()).agg(F.zeroifnull(F.sum("score"))).scalar()
             received = (
@@ -101,7 +103,7 @@ def page_rank(
                 .agg(F.zeroifnull(F.sum(F.col("score") * F.col("weight") / F.col("out_weight"))).alias("score"))
             )
             score = (1 - damping) / node_count + damping * (F.col("score") + stranded / node_count)
-            scores = checkpointed(received.withColumn("score", score))
+            scores = latest.replace(received.withColumn("score", score))
     finally:
         routes.unpersist()
     return scores.select("node", "score")

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from changewell.session import is_local
+from changewell.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,7 +56,26 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate. Loops that join a result with itself would square
     that estimate on every pass, so they use this instead.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    return _written_to(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class LoopTable:
+    """A table that a loop writes anew in each pass. Only its latest version takes up room in the shared folder."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`written`, and then remove the previous version. ``rows`` are the last that may read that one."""
+        files, path = Files(rows.sparkSession), scratch_folder(rows.sparkSession, "pass")
+        latest = _written_to(rows, path)
+        files.claim(path)
+        if self._path:
+            files.remove_own(self._path)
+        self._path = path
+        return latest
+
+
+def _written_to(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,8 @@ import pytest
 
 from changewell.analytics.networks import final_titles, revision_roots
 from changewell.operators.graph import connected_components, follow_to_root, page_rank
+from changewell.scratch import SHARED_FOLDER_SETTING, shared_folder
+from changewell.session import overridden
 from tests.builders import change, changes, event, rows_of
 from tests.compare import tuples
 
@@ -70,6 +72,18 @@ def test_page_rank_equals_matrix_iteration(spark, links_per_shard):
     assert [score for _, score in tuples(scores)] == pytest.approx(list(expected), rel=1e-12)
 
 
+def test_loops_leave_only_their_last_pass_in_the_shared_folder(spark, tmp_path):
+    chain = spark.range(1, 40).selectExpr("id AS node", "id - 1 AS parent", "1 AS steps")
+    shared_folder(spark)
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+            roots = follow_to_root(chain)
+            scores = page_rank(spark.range(40).toDF("node"), chain.toDF("source", "target", "weight"), 3, 0.85)
+    assert len(list(tmp_path.glob("*/*"))) == 2
+    assert tuples(roots) == [(node, 0, node) for node in range(1, 40)]
+    assert sum(score for _, score in tuples(scores)) == pytest.approx(1)
+
+
 def test_one_long_history_is_traced_across_slices_and_renames(spark, many_tasks):
     rows = [
         change(str(n), n, title=f"Name {n // 700}", raw_json=event(revision={"old": n - 1, "new": n}))
