@@ -22,6 +22,9 @@ _BATCHES_MARK = "_in_batches"
 # Unless the options say otherwise, a micro-batch takes this many messages of a Kafka backlog per core.
 _BATCH_MESSAGES_PER_CORE = 1_000_000
 
+# By default Spark cuts no file into smaller splits than this.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def read_topic(spark: SparkSession, topic: Store) -> DataFrame:
     """All messages that the topic holds."""
@@ -64,6 +67,13 @@ def subscribe(
     return messages if after_offset is None else messages.where(F.col("msg_offset") > after_offset)
 
 
+def splittable(topic: Store) -> Store:
+    """The topic as it is written: in small row groups, so that many tasks can parse a batch of a single file."""
+    if topic.format != "parquet" or "parquet.block.size" in topic.options:
+        return topic
+    return topic.with_options(**{"parquet.block.size": str(_ROW_GROUP_BYTES)})
+
+
 def publish(messages: DataFrame, topic: Store) -> None:
     """Append a batch of messages to the topic."""
     if topic.format == KAFKA:
@@ -71,7 +81,7 @@ def publish(messages: DataFrame, topic: Store) -> None:
     elif topic.is_stream_output(messages.sparkSession):
         raise ValueError(f"A stream writes {topic.path}, and readers would not see files added in another way")
     else:
-        topic.write(messages, TOPIC_MESSAGES, "append")
+        splittable(topic).write(messages, TOPIC_MESSAGES, "append")
 
 
 def take_batches(spark: SparkSession, topic: Store) -> None:
@@ -92,7 +102,7 @@ def publish_once(messages: DataFrame, topic: Store, token: str) -> None:
     if topic.format == KAFKA:
         publish(messages, topic)
     elif not files.has_child(topic.path, f"batch-{token}"):
-        draft = topic.child(f".draft-{uuid.uuid4().hex}")
+        draft = splittable(topic).child(f".draft-{uuid.uuid4().hex}")
         draft.write(messages, TOPIC_MESSAGES, "errorifexists")
         files.rename(draft.path, topic.child(f"batch-{token}").path)
 

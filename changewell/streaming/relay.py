@@ -14,7 +14,7 @@ from changewell.operators.gate import gate, to_messages
 from changewell.scratch import cached
 from changewell.sources.feed import TEXT, stream_frames, stream_lines
 from changewell.sources.store import Store
-from changewell.sources.topic import KAFKA, publish_once, take_batches, takes_batches
+from changewell.sources.topic import KAFKA, publish_once, splittable, take_batches, takes_batches
 from changewell.streaming.progress import ProgressLog, run_reporting
 from changewell.streaming.runner import Handler, StreamSettings, append_to_folder, for_each_batch
 
@@ -42,7 +42,7 @@ def relay(frames: DataFrame, topic: Store, settings: StreamSettings, progress: P
     if progress or topic.format == KAFKA or takes_batches(frames.sparkSession, topic):
         return _relay_batches(_sendable(frames), lambda batch: batch, topic, settings, progress)
     messages = to_messages(gate(frames)).observe("relay", F.count("*").alias("sent"))
-    return append_to_folder(messages, topic, settings)["sent"]
+    return append_to_folder(messages, splittable(topic), settings)["sent"]
 
 
 def _sendable(frames: DataFrame) -> DataFrame:
