@@ -1,11 +1,10 @@
 """Recurring topics in human edit comments, learned by latent Dirichlet allocation."""
 
 import logging
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from changewell.functions.changes import event_date, is_human
 from changewell.functions.text import prose, terms
 from changewell.functions.vectors import vector_sum
 from changewell.layouts import Layout
+from changewell.models.lda import TopicModel, fit_passes, with_topic_parts
 from changewell.operators.ranking import top_per_group
 from changewell.operators.skew import salted_join
 from changewell.scratch import checkpointed
@@ -46,7 +46,7 @@ def learn_topics(
 
     A single comment is too short to show which terms go together, so a document is all that one editor wrote
     in one wiki on one day. Links and addresses are left out, since they name pages and people. Every term takes
-    part, through its hash, and every pass learns from all documents. A topic's leading terms are those found in
+    part, through its hash, and every pass draws from all documents. A topic's leading terms are those found in
     most of its documents.
 
     Args:
@@ -64,9 +64,8 @@ def learn_topics(
         return no_rows(changes.sparkSession, WIKI_TOPICS)
 
     documents = _hashed_documents(uses, features)
-    model = _fit_until_settled(LDA(k=topics, subsamplingRate=1.0, learningOffset=0.1, seed=seed), documents, tolerance)
-    parts = vector_to_array("topicDistribution").alias("parts")
-    mixtures = checkpointed(model.transform(documents).select("document", "term_uses", parts))
+    model = _fit_until_settled(fit_passes(documents, topics, features, seed), tolerance)
+    mixtures = checkpointed(with_topic_parts(documents, model).select("document", "term_uses", "parts"))
     return (
         mixtures.select("document.wiki", "term_uses", F.posexplode("parts").alias("topic_no", "part"))
         .groupBy("wiki", "topic_no")
@@ -80,26 +79,21 @@ def learn_topics(
 
 def _hashed_documents(uses: DataFrame, features: int) -> DataFrame:
     """Each document's ``features``. Their partitions and order follow from the data alone, so a seed repeats a fit."""
-    # This gives the feature that HashingTF will choose, so one term per feature is enough to keep.
-    by_feature = uses.groupBy("document", F.pmod(F.hash(F.xxhash64("term")), F.lit(features)))
+    feature = F.pmod(F.hash(F.xxhash64("term")), F.lit(features))
     pooled = checkpointed(
-        by_feature.agg(F.min(F.xxhash64("term")).alias("term_hash"), *summed("term_uses"))
-        .groupBy("document")
-        .agg(F.collect_list("term_hash").alias("term_hashes"), *summed("term_uses"))
+        uses.groupBy("document").agg(F.sort_array(F.collect_set(feature)).alias("features"), *summed("term_uses"))
     )
     partitions = _FEWEST_PARTITIONS + pooled.count() // _DOCUMENTS_PER_PARTITION
-    ordered = pooled.repartition(partitions, "document").sortWithinPartitions("document")
-    hasher = HashingTF(numFeatures=features, binary=True, inputCol="term_hashes", outputCol="features")
-    return checkpointed(hasher.transform(ordered).drop("term_hashes"))
+    return checkpointed(pooled.repartition(partitions, "document").sortWithinPartitions("document"))
 
 
-def _fit_until_settled(lda: LDA, documents: DataFrame, tolerance: float) -> LDAModel:
-    """Spark can neither stop a fit early nor resume one, but with one seed a longer fit retraces a shorter one."""
+def _fit_until_settled(models: Iterator[TopicModel], tolerance: float) -> TopicModel:
+    """Follow one fit from pass to pass, comparing its topics with those after half as many passes."""
     passes = _FIRST_PASSES
-    before = lda.setMaxIter(passes).fit(documents).topicsMatrix().toArray()
+    before = next(islice(models, passes - 1, None)).weights
     while True:
-        model = lda.setMaxIter(2 * passes).fit(documents)
-        after = model.topicsMatrix().toArray()
+        model = next(islice(models, passes - 1, None))
+        after = model.weights
         moved_per_pass = np.abs(after - before).sum() / (2 * after.sum()) / passes
         passes, before = 2 * passes, after
         if moved_per_pass < tolerance:
