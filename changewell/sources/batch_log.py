@@ -25,11 +25,14 @@ class BatchLog:
     layout: Layout
     store: Store
 
-    def append(self, rows: DataFrame, token: str, note: Callable[[int], str] = lambda number: "") -> None:
+    def append(
+        self, rows: DataFrame, token: str, note: Callable[[int], str] = lambda number: "", clustered: bool = False
+    ) -> None:
         """Add ``rows`` as the next batch, unless the log has a batch with this token already.
 
         Args:
             note: Gives the text of the marker for the batch of this number, once its rows are written.
+            clustered: As for :meth:`Store.write`.
         """
         files, batches = Files(self.spark), self.tokens()
         if token in batches.values():
@@ -37,7 +40,7 @@ class BatchLog:
         number = max(batches, default=-1) + 1
         while files.exists(self.folder(number).path):
             number += 1
-        self.folder(number).write(rows.select(*self.layout.columns), self.layout, "errorifexists")
+        self.folder(number).write(rows.select(*self.layout.columns), self.layout, "errorifexists", clustered)
         files.claim(self.folder(number).path)
         files.write_text(self._marker(number, token), note(number))
 

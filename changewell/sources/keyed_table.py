@@ -1,15 +1,19 @@
 """Tables that hold one row per key and take upserts."""
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewell.layouts import LEGACY_CHANGES, RAW_CHANGES, Layout
 from changewell.operators.ranking import latest_per_key
+from changewell.operators.skew import has_hot_keys
+from changewell.session import shuffle_partitions
 from changewell.sources.batch_log import BATCH_NO, BatchLog
 from changewell.sources.files import Files
 from changewell.sources.misfiled import MisfiledRows
@@ -26,6 +30,9 @@ WHOLE = ""
 # A stream replays only its last batch, so a fold need not remember many tokens.
 _TOKENS_KEPT = 100
 
+# A task of a fold sorts the rows of at most about this many stored bytes, which fit its memory once unpacked.
+_FOLD_BYTES_PER_TASK = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class _Fold:
@@ -93,8 +100,9 @@ class FileTable:
         """Rewrite the dates that have upserts, so that they are read without merging. Others are left alone."""
         fold = self._last_fold()
         if tokens := self._log_after(fold.number).tokens():
-            touched, current = self._touched(fold, lambda rows: rows)
-            self._write_fold(current, fold, [token for _, token in sorted(tokens.items())], touched)
+            by_date = self.layout.key[:1] == (self.layout.partition_by,)
+            touched, current = self._touched_in_order(fold) if by_date else self._touched(fold, lambda rows: rows)
+            self._write_fold(current, fold, [token for _, token in sorted(tokens.items())], touched, by_date)
 
     def compact(self) -> list[str]:
         """Fold, and remove the superseded folders that this run wrote. Returns the others, which are safe to delete.
@@ -197,25 +205,52 @@ class FileTable:
         self, fold: _Fold, narrow: Callable[[DataFrame], DataFrame], wanted: Callable[[str], bool] = lambda part: True
     ) -> tuple[set[str], DataFrame]:
         """The parts that the log touches, and their current rows."""
-        log = self._log_after(fold.number)
-        batches = [log.folder(number) for number in log.tokens()]
-        logged = {batch.child(part).path: part for batch in batches for part in self._parts_in(batch) if wanted(part)}
+        logged, older = self._to_merge(fold, wanted)
         if not logged:
             return set(), no_rows(self.spark, self._versioned)
-        older = {part: number for part, number in self._settled(fold).items() if part in {WHOLE, *logged.values()}}
-        rows = log.read_folders(list(logged)).unionByName(self._read_parts(older), allowMissingColumns=True)
+        upserts = self._log_after(fold.number).read_folders(list(logged))
+        rows = upserts.unionByName(self._read_parts(older), allowMissingColumns=True)
         return {*older, *logged.values()}, self._merged(narrow(rows))
 
+    def _touched_in_order(self, fold: _Fold) -> tuple[set[str], DataFrame]:
+        """Like :meth:`_touched`, in sorted ranges of the key: one shuffle both merges the rows and lays out files."""
+        logged, older = self._to_merge(fold, lambda part: True)
+        if not logged:
+            return set(), no_rows(self.spark, self._versioned)
+        key, upserts = self.layout.key, self._log_after(fold.number).read_folders(list(logged))
+        # All versions of a key fall in one range, so those of a hot key are cut down first.
+        if has_hot_keys(upserts, key):
+            upserts = self._latest(upserts)
+        rows = upserts.unionByName(self._read_parts(older), allowMissingColumns=True)
+        size = sum(map(Files(self.spark).bytes_in, chain(logged, *self._paths(older))))
+        tasks = math.ceil(size / _FOLD_BYTES_PER_TASK)
+        # Unless it is given their number, Spark packs small ranges together.
+        is_large = tasks > shuffle_partitions(self.spark)
+        ranges = rows.repartitionByRange(tasks, *key) if is_large else rows.repartitionByRange(*key)
+        return {*older, *logged.values()}, self._merged(ranges).sortWithinPartitions(*key)
+
+    def _to_merge(self, fold: _Fold, wanted: Callable[[str], bool]) -> tuple[dict[str, str], dict[str, int | None]]:
+        """The part of each of the log's folders, and the holders of the settled parts that these touch."""
+        log = self._log_after(fold.number)
+        batches = [log.folder(number) for number in log.tokens()]
+        logged = {batch.child(part).path: part for batch in batches for part in self._parts_in(batch) if wanted(part)}
+        settled = self._settled(fold) if logged else {}
+        return logged, {part: number for part, number in settled.items() if part in {WHOLE, *logged.values()}}
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.layout.key, [*self.layout.version, BATCH_NO])
+
     def _merged(self, rows: DataFrame) -> DataFrame:
-        latest = latest_per_key(rows, self.layout.key, [*self.layout.version, BATCH_NO])
-        return latest.where(~F.col(DELETED).eqNullSafe(True)).select(*self._versioned.columns)
+        return self._latest(rows).where(~F.col(DELETED).eqNullSafe(True)).select(*self._versioned.columns)
 
     def _completed(self, rows: DataFrame) -> DataFrame:
         optional = {**self.layout.version, DELETED: "boolean"}
         blanks = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in rows.columns}
         return rows.withColumns(blanks).select(*self.layout.columns, *optional)
 
-    def _write_fold(self, rows: DataFrame, previous: _Fold, tokens: list[str], touched: Iterable[str]) -> None:
+    def _write_fold(
+        self, rows: DataFrame, previous: _Fold, tokens: list[str], touched: Iterable[str], clustered: bool = False
+    ) -> None:
         def note(number: int) -> str:
             folder = self._folds.folder(number)
             parts = {*touched, *self._parts_in(folder)}
@@ -225,7 +260,7 @@ class FileTable:
             holders = previous.holders | dict.fromkeys(sorted(parts), number)
             return json.dumps(asdict(_Fold(number, [*previous.tokens, *tokens][-_TOKENS_KEPT:], holders)))
 
-        self._folds.append(rows, uuid.uuid4().hex, note)
+        self._folds.append(rows, uuid.uuid4().hex, note, clustered)
         self.after_fold()
 
 
